@@ -29,10 +29,16 @@ def without_byte_order_mark(line: Column) -> Column:
 
 
 def split_record(line: Column) -> Column:
-    """The fields of one RFC 4180 record, unquoted. Null if the line is not such a record."""
-    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    unquoted_line = F.when(~line.rlike(r'["\r\n]'), F.split(line, ","))
-    return unquoted_line.when(line.rlike(_RECORD), F.transform(raw_fields, _unquote))
+    """The fields of one RFC 4180 record, quotes included. Null if the line is no such record."""
+    is_plain = ~(line.contains('"') | line.contains("\r") | line.contains("\n"))
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(is_plain, F.split(line, ",")).when(line.rlike(_RECORD), fields)
+
+
+def unquote(field: Column) -> Column:
+    """The text that a field of ``split_record`` stands for."""
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def parse_value(text: Column, kind: DataType) -> Column:
@@ -40,8 +46,3 @@ def parse_value(text: Column, kind: DataType) -> Column:
     if kind == StringType():
         return text
     return F.when(text.rlike(rf"\A{_SPELLINGS[kind]}\z"), text.try_cast(kind))
-
-
-def _unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

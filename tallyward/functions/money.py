@@ -6,6 +6,8 @@ row order or partitioning, and cannot drift across a reporting threshold.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, LongType
@@ -48,8 +50,8 @@ def to_cents(amount: ColumnOrName) -> Column:
 
 
 def from_cents(cents: ColumnOrName) -> Column:
-    """A number of cents as an amount."""
-    return column(cents).cast(DoubleType()) / 100
+    """A number of cents as the nearest double amount."""
+    return (column(cents) * Decimal("0.01")).cast(DoubleType())
 
 
 def sum_cents(amount: ColumnOrName) -> Column:

@@ -26,7 +26,7 @@ from tallyward.operators import quarantine
 from tallyward.operators.fact import convert
 from tallyward.operators.frames import named, side_by_side, union_all
 from tallyward.operators.quarantine import DEFECT, DUPLICATE
-from tallyward.scratch import staged
+from tallyward.scratch import materialize, temporary_tables
 from tallyward.sources import warehouse
 from tallyward.sources.store import TableStore, Write
 
@@ -59,7 +59,8 @@ def load_ledger_batch(
     def feed_audit(batch: LedgerBatch) -> list[Write]:
         return [Write(LOAD_AUDIT, _audit_row(batch, batch_start), "append")]
 
-    with staged(store.spark, _screen_against_stored(ledger, target)) as screened:
+    with temporary_tables():
+        screened = _screen_against_stored(ledger, target)
         LedgerBatch(screened, target).commit([feed_fact, feed_audit, *feeds], step)
 
 
@@ -92,7 +93,8 @@ def release_quarantine(target: LedgerTarget) -> DataFrame:
     retried = held.where(is_curable).withColumnsRenamed(
         {"reason": "original_reason", "reason_ledger": "reason"}
     )
-    with staged(store.spark, _screen_against_stored(retried, target)) as screened:
+    with temporary_tables():
+        screened = _screen_against_stored(retried, target)
         batch = LedgerBatch(screened.drop("original_reason"), target)
         still_held = held.where(~is_curable).unionByName(quarantine.quarantined(batch.screened))
         log = convert(screened, target.fx_rates, target.settings).select(
@@ -113,7 +115,8 @@ def release_quarantine(target: LedgerTarget) -> DataFrame:
 
 def _screen_against_stored(ledger: DataFrame, target: LedgerTarget) -> DataFrame:
     loaded = target.store.read_if_present(warehouse.FACT)
-    return quarantine.screen(ledger, target.accounts, target.fx_rates, target.settings, loaded)
+    screened = quarantine.screen(ledger, target.accounts, target.fx_rates, target.settings, loaded)
+    return materialize(screened)
 
 
 def _audit_row(batch: LedgerBatch, batch_start: date) -> DataFrame:

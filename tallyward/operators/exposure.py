@@ -40,7 +40,8 @@ def exposure_cube(fact: DataFrame) -> DataFrame:
         sum_cents("amount_usd").alias("cents"),
         F.count_if("is_large_transaction").alias("large_transaction_count"),
     )
-    periods = monthly.groupingSets([[*account, "month_start"], account], *account, "month_start").agg(
+    account_month = [*account, "month_start"]
+    periods = monthly.groupingSets([account_month, account], *account_month).agg(
         F.grouping("month_start").alias("all_months"),
         *[F.sum(name).alias(name) for name in figures],
     )

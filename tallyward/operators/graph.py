@@ -109,9 +109,10 @@ def chain_ends(parents: DataFrame) -> DataFrame:
             root=F.coalesce("next_lowest", "ahead"),
             found_lower=F.col("next_lowest") < F.col("lowest"),
         )
-        joined = lookup(walks.select("node", "ahead", "lowest"), onward, ["ahead"], spread_by="node")
+        joined = lookup(walks, onward, ["ahead"], spread_by="node")
         walks = materialize(joined.select("node", *doubled))
-        remaining, improved = walks.agg(F.count_distinct("ahead"), F.count_if("found_lower")).first()
+        progress = walks.agg(F.count_distinct("ahead"), F.count_if("found_lower"))
+        remaining, improved = progress.first()
         if remaining == destinations and not improved:
             return walks.select("node", "root")
         destinations = remaining

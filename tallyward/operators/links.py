@@ -79,7 +79,9 @@ def owner_exposure(summary: DataFrame, owners: DataFrame) -> DataFrame:
     )
 
 
-def group_structuring(fact: DataFrame, groups: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def group_structuring(
+    fact: DataFrame, groups: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each group's earliest burst that spans several accounts and reaches the threshold in total.
 
     A transaction counts for one window length, and an account counts for as long as any of its
@@ -132,7 +134,7 @@ def group_structuring(fact: DataFrame, groups: DataFrame, settings: Settings = D
 
 
 def _presence(rows: DataFrame, group: list[str], length: int) -> DataFrame:
-    """Spans without overlap, ``since`` to ``until``, in which an account has a row in the window."""
+    """Disjoint spans, ``since`` to ``until``, in which an account has a row in the window."""
     block = time_block("txn_time", length).alias("block")
     spans = rows.groupBy("account_id", *group, block).agg(
         to_micros(F.min("txn_time")).alias("since"),

@@ -67,7 +67,7 @@ def refresh_rates(fx_rates: DataFrame, quotes: DataFrame) -> DataFrame:
     is_current = stored["usd_rate"].isNotNull() & (stored["as_of_date"] >= quoted["as_of_date"])
     stays = quoted.isNull() | holds(is_current)
     outcome = first_that_applies({"inserted": stored.isNull(), "kept": stays}, otherwise="updated")
-    chosen = both.select("currency", *named(rate=F.when(stays, stored).otherwise(quoted), outcome=outcome))
+    chosen = both.withColumns({"rate": F.when(stays, stored).otherwise(quoted), "outcome": outcome})
     return chosen.select("currency", "rate.*", "outcome")
 
 

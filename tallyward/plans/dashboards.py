@@ -12,7 +12,7 @@ from tallyward.operators.frames import union_all
 from tallyward.operators.structuring import structuring_flags
 from tallyward.operators.summary import account_summary
 from tallyward.plans.books import Books, new_warehouse
-from tallyward.scratch import staged
+from tallyward.scratch import materialize, temporary_tables
 from tallyward.sources import exports
 from tallyward.sources.store import Write
 
@@ -22,7 +22,8 @@ ACCOUNT_SKETCHES = "active_account_sketches"
 def bi_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four CSV extracts; return rows, USD and text length as read back from the files."""
     books, store = Books(spark, data_dir), new_warehouse(spark).store
-    with staged(spark, books.fact) as fact:
+    with temporary_tables():
+        fact = materialize(books.fact)
         summary, flags = account_summary(fact, books.accounts), structuring_flags(fact)
         store.commit(*exports.csv_writes(fact, summary, flags))
     amounts = ("total_volume_usd", "amount_usd", "total_volume_usd", "total_amount_usd")

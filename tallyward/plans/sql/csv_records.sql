@@ -3,7 +3,8 @@ WITH named AS (
     SELECT
         *,
         map_from_entries([
-            (name, nullif(fields[list_position(header, name)], '')) FOR name IN list_distinct(header)
+            (name, nullif(fields[list_position(header, name)], ''))
+            FOR name IN list_distinct(header)
         ]) AS cell,
         CASE source_table
             WHEN 'ledger_csv' THEN cell['timestamp']

@@ -15,4 +15,6 @@ SELECT
     row_count - filled AS null_count,
     null_count / nullif(row_count, 0) AS null_rate,
     coalesce(null_rate <= $max_null_rate, false) AS passed
-FROM (UNPIVOT cells ON COLUMNS(* EXCLUDE (table_name, row_count)) INTO NAME column_name VALUE filled)
+FROM (
+    UNPIVOT cells ON COLUMNS(* EXCLUDE (table_name, row_count)) INTO NAME column_name VALUE filled
+)

@@ -10,7 +10,9 @@ WITH RECURSIVE owned AS (
 above (account_id, owner_id) AS (
     FROM owned
     UNION
-    SELECT above.account_id, owned.owner_id FROM above JOIN owned ON owned.account_id = above.owner_id
+    SELECT above.account_id, owned.owner_id
+    FROM above
+    JOIN owned ON owned.account_id = above.owner_id
 ),
 on_cycle AS (SELECT account_id FROM above WHERE account_id = owner_id),
 tops AS (

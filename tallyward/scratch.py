@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,8 @@ from tallyward.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_block_folders: ContextVar[list[TemporaryFolder]] = ContextVar("block_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the session's checkpoint folder. Only a local session may go without naming one."""
@@ -34,22 +37,26 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table that lasts as long as this process."""
-    spark = rows.sparkSession
-    return _write_and_read(rows, TemporaryFolder(spark, shared_folder(spark)))
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a temporary table, to be read by ``spark`` or their own session.
+
+    The table lasts until the enclosing ``temporary_tables`` block ends, or else the process.
+    """
+    spark = spark or rows.sparkSession
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    _block_folders.get([]).append(folder)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
-def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once into a table that ``spark`` can read until the block ends."""
-    folder = TemporaryFolder(spark, shared_folder(spark))
+def temporary_tables() -> Iterator[None]:
+    """Remove the tables that ``materialize`` made within the block when the block ends."""
+    folders: list[TemporaryFolder] = []
+    token = _block_folders.set(folders)
     try:
-        yield _write_and_read(rows, folder)
+        yield
     finally:
-        folder.discard()
-
-
-def _write_and_read(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
-    return folder.spark.read.schema(rows.schema).parquet(folder.path)
+        _block_folders.reset(token)
+        for folder in folders:
+            folder.discard()

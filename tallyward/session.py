@@ -17,6 +17,10 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site of every expression multiplies the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Batches repeat the same plans, which are more than the default of 100 generated classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

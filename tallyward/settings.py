@@ -38,8 +38,9 @@ class Settings:
     def __post_init__(self) -> None:
         ratings = self.valid_risk_ratings or Settings.valid_risk_ratings
         countries = self.high_risk_jurisdictions or ()
-        if isinstance(ratings, str) or isinstance(countries, str):
-            raise ValueError("risk ratings and jurisdictions must be lists of codes")
+        for codes in (ratings, countries):
+            if isinstance(codes, str) or not all(isinstance(code, str) for code in codes):
+                raise ValueError(f"ratings and jurisdictions must be lists of codes, not {codes!r}")
         object.__setattr__(self, "valid_risk_ratings", tuple(ratings))
         object.__setattr__(self, "high_risk_jurisdictions", tuple(countries))
         if not 0 <= self.max_null_rate <= 1:

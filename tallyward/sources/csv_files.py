@@ -20,7 +20,13 @@ WRITE_OPTIONS = _DIALECT | {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "emptyValue": "",
 }
-READ_OPTIONS = _DIALECT | {"multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+READ_OPTIONS = _DIALECT | {
+    "multiLine": "true",
+    "enforceSchema": "false",
+    "mode": "FAILFAST",
+    # Left unset, this is the NUL character, which the parser then drops from quoted values.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def write_csv(rows: DataFrame, path: str, *, single_file: bool = False) -> None:

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StructField, TimestampNTZType
 
 from tallyward import schemas
-from tallyward.functions.csv_text import parse_value, split_record, without_byte_order_mark
+from tallyward.functions.csv_text import parse_value, split_record, unquote, without_byte_order_mark
 from tallyward.functions.logic import first_that_applies
 from tallyward.operators import validation
 from tallyward.operators.frames import named
 from tallyward.operators.joins import lookup
 from tallyward.operators.skew import settle
-from tallyward.sources.reading_order import number_text_rows
+from tallyward.sources.reading_order import number_text_rows, with_chunk
 
 
 @dataclass(frozen=True)
@@ -52,10 +52,14 @@ FX_CSV = CsvSource("fx_csv", tuple(schemas.FX_RATES), validation.REQUIRED_RATE_C
 CSV_SOURCES = (ACCOUNTS_CSV, LEDGER_CSV, FX_CSV)
 
 
+def locate_lines(scan: DataFrame) -> DataFrame:
+    """The lines of a batch or streaming text scan, ready for ``number_text_rows``."""
+    return with_chunk(scan.select(*named(file_name="_metadata.file_path", line_text="value")))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a text file, folder or glob into one row per line. Large files are read in parallel."""
-    scan = spark.read.text(path).select(*named(file_name="_metadata.file_path", line_text="value"))
-    return number_text_rows(scan, "line_id")
+    return number_text_rows(locate_lines(spark.read.text(path)), "line_id")
 
 
 def check_headers(lines: DataFrame, source: CsvSource) -> DataFrame:
@@ -86,23 +90,25 @@ def parse_lines(lines: DataFrame, source: CsvSource) -> DataFrame:
     records = lookup(
         lines.where(F.col("line_text") != ""), settle(layouts), ["file_name"], spread_by="line_id"
     ).where(F.col("line_id") != F.col("header_id"))
-    # Exploding an array of one keeps Spark from copying the split into every filter downstream.
-    split = records.withColumn("values", F.explode(F.array(split_record(F.col("line_text")))))
 
-    texts = {
-        field.name: F.nullif(F.get("values", F.col("positions")[index] - 1), F.lit(""))
-        for index, field in enumerate(source.fields)
-    }
+    names = [field.name for field in source.fields]
+    picked = {name: F.get("values", F.col("positions")[i] - 1) for i, name in enumerate(names)}
+    texts = (
+        records.withColumn("values", split_record(F.col("line_text")))
+        .withColumns(picked)
+        .withColumns({name: F.nullif(unquote(F.col(name)), F.lit("")) for name in names})
+    )
     reasons = {
         "missing_required_column": F.col("lacks_column"),
         "malformed_record": ~F.array_size("values").eqNullSafe(F.col("width")),
         "bad_time": _any_ill_formed(source, (DateType, TimestampNTZType)),
         "bad_number": _any_ill_formed(source, (DoubleType,)),
     }
-    return split.withColumns(texts).select(
+    return texts.select(
         *schemas.CSV_LINES.names,
         *[_typed(field).alias(field.name) for field in source.fields],
-        first_that_applies(reasons).alias("reason"),
+        # Exploding an array of one keeps Spark from copying all the parsing into a later filter.
+        F.explode(F.array(first_that_applies(reasons))).alias("reason"),
     )
 
 
@@ -127,7 +133,7 @@ def _headers(lines: DataFrame, source: CsvSource) -> DataFrame:
         (F.count_if(F.col("line_text") != "") - (header != "").cast("int")).alias("record_count"),
     )
     required = F.lit([_header_name(name) for name in source.required])
-    names = F.coalesce(split_record(F.col("header")), F.array())
+    names = F.coalesce(F.transform(split_record(F.col("header")), unquote), F.array())
     return files.withColumn("names", names).withColumn("missing", F.array_except(required, "names"))
 
 

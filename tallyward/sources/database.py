@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.files import TemporaryFolder
+from tallyward.functions.logic import quoted
+from tallyward.functions.money import finite
 from tallyward.operators.frames import union_all
 from tallyward.sources.warehouse import FACT, STAR_SCHEMA, Warehouse
 
@@ -83,7 +85,7 @@ class Database:
     def control_totals(self) -> DataFrame:
         """The rows and distinct accounts of the four tables, as the database counts them."""
         with self._transaction() as connection:
-            account_id = _quoted(connection, "account_id")
+            account_id = _identifier(connection, "account_id")
         counts = f"COUNT(*) AS row_count, COUNT(DISTINCT {account_id}) AS account_count"
         return union_all(
             self.query(f"SELECT {counts} FROM {name}").select(
@@ -94,7 +96,9 @@ class Database:
         )
 
     def _load(self, rows: DataFrame, table: str) -> None:
-        writer = rows.write.options(
+        # Standard SQL has neither NaN nor infinity, so they are stored as null.
+        doubles = [name for name, kind in rows.dtypes if kind == "double"]
+        writer = rows.withColumns({name: finite(quoted(name)) for name in doubles}).write.options(
             numPartitions=self.connections, batchsize=10_000, createTableColumnTypes=KEY_TYPE
         )
         writer.jdbc(self.url, table, properties=dict(self.properties))
@@ -111,7 +115,8 @@ class Database:
                 _drop_if_present(connection, name)
                 statement.execute(rename.format(draft, name))
             for index, column in INDEXES.items():
-                statement.execute(f"CREATE INDEX {index} ON {FACT} ({_quoted(connection, column)})")
+                key = _identifier(connection, column)
+                statement.execute(f"CREATE INDEX {index} ON {FACT} ({key})")
 
     @contextmanager
     def _transaction(self) -> Iterator[Any]:
@@ -130,7 +135,7 @@ class Database:
             connection.close()
 
 
-def _quoted(connection: Any, column: str) -> str:
+def _identifier(connection: Any, column: str) -> str:
     quote = connection.getMetaData().getIdentifierQuoteString()
     return f"{quote}{column}{quote}"
 

@@ -24,18 +24,19 @@ def number_parquet_rows(scan: DataFrame, name: str) -> DataFrame:
     return _number(scan.select("*", *place), name)
 
 
+def with_chunk(scan: DataFrame) -> DataFrame:
+    """Note the file, and the chunk of it, that each row of a text scan comes from."""
+    chunk = named(_file="_metadata.file_path", _chunk="_metadata.file_block_start")
+    return scan.select("*", *chunk)
+
+
 def number_text_rows(scan: DataFrame, name: str) -> DataFrame:
-    """Put the reading order of a text or CSV scan in a new first column.
+    """Put the reading order of the unshuffled rows of ``with_chunk`` in a new first column.
 
-    Such a row's place is only known relative to the chunk of the file that a task read. The scan
-    is stored, so that the numbers hold even if the files would be cut differently next time.
+    Such a row's place is only known relative to the chunk that a task read. The scan is stored, so
+    that the numbers hold even if the files would be cut differently next time.
     """
-    place = named(
-        _file="_metadata.file_path",
-        _chunk="_metadata.file_block_start",
-        _row=F.monotonically_increasing_id(),
-    )
-    return _number(materialize(scan.select("*", *place)), name)
+    return _number(materialize(scan.withColumn("_row", F.monotonically_increasing_id())), name)
 
 
 def _number(placed: DataFrame, name: str) -> DataFrame:

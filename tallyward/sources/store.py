@@ -25,6 +25,8 @@ from tallyward.sources.csv_files import read_csv, write_csv
 
 # Folders are named like a partition column, which tells newer rows of a key from older ones.
 _VERSION = "store_version"
+# A table that has collected more upserts than this is rewritten, to keep reading it cheap.
+MAX_UPSERT_FOLDERS = 16
 
 
 @dataclass(frozen=True)
@@ -107,7 +109,9 @@ class TableStore:
         if entry.file_format == "csv":
             return read_csv(self.spark, paths, schema)
         reader = self.spark.read.format(entry.file_format).schema(schema)
-        rows = reader.option("basePath", f"{self.root}/{table}").load(paths) if paths else reader.load()
+        if not paths:
+            return reader.load()
+        rows = reader.option("basePath", f"{self.root}/{table}").load(paths)
         if entry.keys and len(paths) > 1:
             rows = first_rows(rows, entry.keys, [F.desc(_VERSION)])
         return rows.drop(_VERSION)
@@ -123,6 +127,9 @@ class TableStore:
                 write.file_format, write.rows.schema.jsonValue(), list(write.keys), kept + folders
             )
         self._save(manifest, step)
+        for write in writes:
+            if write.keys and len(manifest.tables[write.table].folders) > MAX_UPSERT_FOLDERS:
+                self.commit(Write(write.table, self.read(write.table)))
 
     def adopt(self, other: TableStore, tables: Iterable[str], step: str | None = None) -> None:
         """Replace tables, all at once, by those of another catalog in the same folder."""

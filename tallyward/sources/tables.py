@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from tallyward import schemas
 from tallyward.sources.reading_order import number_parquet_rows
@@ -25,18 +25,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(rows, schemas.BY_TABLE[name])
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+def conform(rows: DataFrame, schema: StructType, time_format: str | None = None) -> DataFrame:
     """Bind columns to ``schema`` by name. A value that cannot take its declared type is an error.
 
     Extra columns pass through. Missing ones stay missing, for validation to report; handing the
-    schema to Spark's reader would silently fill them with nulls.
+    schema to Spark's reader would silently fill them with nulls. Times given as text are read as
+    ISO 8601, unless ``time_format`` names a Spark datetime pattern.
     """
     for name, delivered_as in schemas.DELIVERED_NAMES.items():
         if name in schema.names and name not in rows.columns:
             rows = rows.withColumnRenamed(delivered_as, name)
     found = {field.name: field.dataType for field in rows.schema}
     casts = {
-        field.name: F.col(field.name).cast(field.dataType)
+        field.name: _as_declared(field, time_format)
         for field in schema
         if found.get(field.name, field.dataType) != field.dataType
     }
@@ -48,3 +49,9 @@ def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     identity = F.xxhash64("path", "length", "modificationTime")
     return str(reader.load(list(paths)).agg(F.bit_xor(identity)).first()[0])
+
+
+def _as_declared(field: StructField, time_format: str | None) -> Column:
+    if time_format and field.dataType == TimestampNTZType():
+        return F.to_timestamp_ntz(field.name, F.lit(time_format))
+    return F.col(field.name).cast(field.dataType)

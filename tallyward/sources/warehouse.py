@@ -41,7 +41,7 @@ def fact_write(fact: DataFrame, mode: str = "replace") -> Write:
 
 
 class Warehouse:
-    """The four tables of ``STAR_SCHEMA`` under one folder. For the arguments, see ``TableStore``."""
+    """The tables of ``STAR_SCHEMA`` under one folder. For the arguments, see ``TableStore``."""
 
     def __init__(self, spark: SparkSession, root: str, catalog: str = "published") -> None:
         self.spark = spark

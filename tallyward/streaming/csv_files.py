@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyward.jobs.compliance import REJECTED_LINES
 from tallyward.operators.frames import union_all
-from tallyward.scratch import staged
+from tallyward.scratch import materialize
 from tallyward.sources import csv_lines
 from tallyward.sources.csv_lines import LEDGER_CSV
+from tallyward.sources.reading_order import number_text_rows
 from tallyward.sources.store import TableStore, Write
 from tallyward.streaming import sink
 
@@ -28,17 +31,34 @@ def start_csv_ingest(
         store: where the three tables and the checkpoint go.
         interval: see ``sink.start``.
     """
+    return sink.start(lines, store, "csv", partial(_load_files, store), interval=interval)
+
+
+def watch_csv_folder(
+    folder: str, store: TableStore, *, interval: str | None = None
+) -> StreamingQuery:
+    """Like ``start_csv_ingest``, for text files that are moved into ``folder`` when complete.
+
+    ``line_id`` starts afresh with each batch, so it identifies a line only within its file.
+    """
+    return sink.start(
+        csv_lines.locate_lines(store.spark.readStream.text(folder)),
+        store,
+        "csv-folder",
+        partial(_load_files, store),
+        prepare=lambda batch: number_text_rows(batch, "line_id"),
+        interval=interval,
+    )
 
-    def commit(batch: DataFrame, step: str) -> None:
-        with staged(store.spark, csv_lines.parse_lines(batch, LEDGER_CSV)) as parsed:
-            store.commit(
-                Write(TYPED_LEDGER, csv_lines.accepted_rows(parsed), "append"),
-                Write(REJECTED_LINES, csv_lines.rejected_lines(parsed, LEDGER_CSV), "append"),
-                Write(LOADED_FILES, _describe_files(batch, parsed), "append"),
-                step=step,
-            )
 
-    return sink.start(lines, store, "csv", commit, interval=interval)
+def _load_files(store: TableStore, lines: DataFrame, step: str) -> None:
+    parsed = materialize(csv_lines.parse_lines(lines, LEDGER_CSV))
+    store.commit(
+        Write(TYPED_LEDGER, csv_lines.accepted_rows(parsed), "append"),
+        Write(REJECTED_LINES, csv_lines.rejected_lines(parsed, LEDGER_CSV), "append"),
+        Write(LOADED_FILES, _describe_files(lines, parsed), "append"),
+        step=step,
+    )
 
 
 def _describe_files(lines: DataFrame, parsed: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyward.scratch import staged
+from tallyward.scratch import materialize, temporary_tables
 from tallyward.sources.store import TableStore
 
 # State holds every transaction id ever seen, which is too much for the executors' heap.
@@ -47,7 +47,8 @@ def start(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         step = f"{name}/{batch_id}"
-        with staged(store.spark, prepare(batch)) as rows:
+        with temporary_tables():
+            rows = materialize(prepare(batch), store.spark)
             if not store.is_done(step):
                 commit(rows, step)
 
