@@ -18,6 +18,7 @@ from tallyward.operators import quarantine, validation
 from tallyward.operators.fact import compile_fact
 from tallyward.operators.frames import named, side_by_side
 from tallyward.operators.kpis import kpi_summary
+from tallyward.scratch import temporary_tables
 from tallyward.settings import DEFAULTS, Settings
 from tallyward.sources import exports, warehouse
 from tallyward.sources.store import Write
@@ -104,7 +105,8 @@ class ComplianceRun:
         for step, plan_writes in steps.items():
             if not self.audit.is_done(step):
                 logger.info("run %s: %s", self.run_id, step)
-                self.audit.commit(*plan_writes(), step=step)
+                with temporary_tables():
+                    self.audit.commit(*plan_writes(), step=step)
             if step == stop_after:
                 return self
         self.published.store.adopt(self.audit, PUBLISHED, step=self.run_id)

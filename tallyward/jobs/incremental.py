@@ -11,7 +11,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.logic import or_zero
 from tallyward.functions.money import from_cents, sum_cents
 from tallyward.functions.times import quarter_of
 from tallyward.jobs.compliance import QUARANTINED
@@ -24,7 +23,7 @@ from tallyward.jobs.ledger_batches import (
 )
 from tallyward.operators import quarantine
 from tallyward.operators.fact import convert
-from tallyward.operators.frames import named, side_by_side, union_all
+from tallyward.operators.frames import named, union_all
 from tallyward.operators.quarantine import DEFECT, DUPLICATE
 from tallyward.scratch import materialize, temporary_tables
 from tallyward.sources import warehouse
@@ -38,10 +37,16 @@ CURABLE = (quarantine.ORPHAN, quarantine.UNKNOWN_CURRENCY)
 
 
 def quarterly_batches(rows: DataFrame) -> dict[date, DataFrame]:
-    """Split rows by the calendar quarter of ``received_at``, in time order."""
-    quarter = quarter_of("received_at")
-    starts = sorted(start for (start,) in rows.select(quarter).distinct().collect())
-    return {start: rows.where(quarter == start) for start in starts}
+    """Split rows by the calendar quarter of ``received_at``, in time order.
+
+    Each batch also names its range of ``ledger_seq``, which lets a scan skip most other rows.
+    """
+    quarter, position = quarter_of("received_at"), F.col("ledger_seq")
+    extents = sorted(rows.groupBy(quarter).agg(F.min(position), F.max(position)).collect())
+    return {
+        start: rows.where(position.between(first, last) & (quarter == start))
+        for start, first, last in extents
+    }
 
 
 def load_ledger_batch(
@@ -121,19 +126,24 @@ def _screen_against_stored(ledger: DataFrame, target: LedgerTarget) -> DataFrame
 
 def _audit_row(batch: LedgerBatch, batch_start: date) -> DataFrame:
     """What became of the batch's rows, and the fact table's totals with them."""
-    counts = batch.screened.agg(
-        F.lit(batch_start).alias("batch_start"),
-        F.count("*").alias("rows_received"),
-        F.count_if(F.col(DEFECT) != DUPLICATE).alias("rows_invalid"),
-        F.count_if(F.col(DEFECT) == DUPLICATE).alias("rows_duplicate"),
-    )
-    inserted = batch.fact.agg(
-        F.count("*").alias("rows_inserted"), sum_cents("amount_usd").alias("cents_inserted")
+    target, defect = batch.target, F.col(DEFECT)
+    figures = named(
+        batch_start=F.lit(batch_start),
+        rows_received=F.count("*"),
+        rows_invalid=F.count_if(defect != DUPLICATE),
+        rows_duplicate=F.count_if(defect == DUPLICATE),
+        rows_inserted=F.count_if(defect.isNull()),
+        cents_inserted=sum_cents(F.when(defect.isNull(), F.col("amount_usd"))),
     )
-    earlier = batch.target.store.read_if_present(LOAD_AUDIT)
-    all_loads = inserted if earlier is None else union_all([earlier, inserted])
-    totals = all_loads.agg(
-        or_zero(F.sum("rows_inserted")).alias("stored_rows"),
+    loads = convert(batch.screened, target.fx_rates, target.settings).agg(*figures)
+    own = [
+        F.max(F.when(F.col("batch_start") == batch_start, F.col(name))).alias(name)
+        for name in loads.columns
+    ]
+    if (earlier := target.store.read_if_present(LOAD_AUDIT)) is not None:
+        loads = union_all([loads, earlier])
+    return loads.agg(
+        *own,
+        F.sum("rows_inserted").alias("stored_rows"),
         from_cents(F.sum("cents_inserted")).alias("stored_volume_usd"),
     )
-    return side_by_side(counts, inserted, totals)

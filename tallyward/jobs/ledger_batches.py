@@ -19,8 +19,9 @@ from tallyward.functions.times import HOUR, day_of, days, micros_between, to_mic
 from tallyward.jobs.compliance import QUARANTINED
 from tallyward.operators import quarantine, structuring, summary
 from tallyward.operators.accumulate import accumulate
-from tallyward.operators.fact import compile_fact
+from tallyward.operators.fact import compile_fact, convert
 from tallyward.operators.frames import named, union_all
+from tallyward.scratch import materialize
 from tallyward.settings import DEFAULTS, Settings
 from tallyward.sources import warehouse
 from tallyward.sources.store import TableStore, Write
@@ -123,11 +124,12 @@ def feed_structuring_alerts(batch: LedgerBatch) -> list[Write]:
     too small, but the batch has not changed such a window, so the stored alert then prevails.
     """
     store, settings = batch.target.store, batch.target.settings
-    fresh = structuring.opening_moments(structuring.moments(batch.fact, settings), settings)
-    timeline = fresh
+    priced = convert(quarantine.accepted(batch.screened), batch.target.fx_rates, settings)
+    openings = structuring.opening_moments(structuring.moments(priced, settings), settings)
+    timeline = fresh = materialize(openings.withColumn("at", to_micros("txn_time")))
     if (remembered := store.read_if_present(OPEN_WINDOWS)) is not None:
         timeline = (
-            union_all([fresh, _near_batch(remembered, batch)])
+            union_all([fresh, _near(remembered, fresh, days(settings.structuring_window_days))])
             .groupBy("account_id", "txn_time")
             .agg(*named(row_count=F.sum("row_count"), cents=F.sum("cents")))
         )
@@ -138,15 +140,13 @@ def feed_structuring_alerts(batch: LedgerBatch) -> list[Write]:
         compared = alerts.join(standing, "account_id", "left")
         alerts = compared.where(~holds(precedence >= F.col("standing"))).drop("standing")
     return [
-        Write(OPEN_WINDOWS, fresh.withColumn("at", to_micros("txn_time")), "append"),
+        Write(OPEN_WINDOWS, fresh, "append"),
         Write(warehouse.FLAGS, alerts, "upsert", keys=["account_id"]),
     ]
 
 
-def _near_batch(remembered: DataFrame, batch: LedgerBatch) -> DataFrame:
-    """The moments that can share a window with the batch. Parquet statistics skip the others."""
-    clean, at = quarantine.accepted(batch.screened), to_micros("txn_time")
-    length = days(batch.target.settings.structuring_window_days)
-    earliest, latest = clean.agg(F.min(at) - length, F.max(at) + length).first()
-    near = remembered.where(F.col("at").between(F.lit(earliest), F.lit(latest))).drop("at")
-    return near.join(clean.select("account_id").distinct(), "account_id", "left_semi")
+def _near(remembered: DataFrame, fresh: DataFrame, length: int) -> DataFrame:
+    """The moments that can share a window with fresh ones. Parquet statistics skip older files."""
+    earliest, latest = fresh.agg(F.min("at") - length, F.max("at") + length).first()
+    recent = remembered.where(F.col("at").between(F.lit(earliest), F.lit(latest)))
+    return recent.join(fresh.select("account_id").distinct(), "account_id", "left_semi")

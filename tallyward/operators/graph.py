@@ -1,24 +1,27 @@
 """Graph algorithms as repeated joins.
 
 Edges are rows of ``source`` and ``target``. Each pass is written to the shared folder, so plans
-stay short and a lost executor costs one pass at most. A hub's edges are salted by ``lookup`` and
-reduced by partial aggregation; no neighbour list is ever built.
+stay short and a lost executor costs one pass at most. A hub's edges are salted in joins and reduced by
+partial aggregation; no neighbour list is ever built.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.operators.frames import named, union_all
-from tallyward.operators.joins import lookup
-from tallyward.operators.skew import is_small
+from tallyward.operators.joins import lookup, salted_join
+from tallyward.operators.skew import find_hot_keys, is_small
 from tallyward.scratch import materialize
 
 # The search for nearest seeds goes this many hops between two writes.
 HOPS_PER_PASS = 6
+# A contraction merges nodes that are up to this many hops apart.
+MERGE_RADIUS = 4
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -33,20 +36,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that has a neighbour with a ``component``, which is one of its members.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass, every node
-    merges into whichever of itself and its neighbours has the lowest hash. The graph is expected
-    to shrink by a constant factor, so even a long chain takes a logarithmic number of passes.
+    merges into the node with the lowest hash near it. The graph is expected to shrink by a constant
+    factor, so even a long chain takes a logarithmic number of passes.
     """
     edges = materialize(both_directions(edges))
     labels = edges.select(*named(node="source", component="source")).distinct()
     for seed in count():
         if edges.isEmpty():
             return labels
-        choices = [
-            F.struct(*named(draw=F.xxhash64(F.lit(seed), end), node=end))
-            for end in ("source", "target")
-        ]
-        chosen = F.min(F.least(*choices))["node"].alias("new_name")
-        merges = materialize(edges.groupBy(F.col("source").alias("name")).agg(chosen))
+        draw = F.struct(F.xxhash64(F.lit(seed), "node"), "node")
+        nodes = edges.select(F.col("source").alias("node")).distinct().withColumn("best", draw)
+        nearby = _spread_least(edges, nodes, MERGE_RADIUS)
+        merges = materialize(nearby.select(*named(name="node", new_name="best.node")))
 
         half_renamed = _rename(edges, merges, "source", spread_by="target", profile=edges)
         renamed = _rename(half_renamed, merges, "target", spread_by="source", profile=edges)
@@ -71,17 +72,9 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     frontier = seeds.select("node", *named(hops=F.lit(0), seed="node"))
     found = [frontier]
     for depth in count(step=HOPS_PER_PASS):
-        # An edge of length 0 lets a node keep what it has, without reading the frontier twice.
-        stay = F.struct(*named(target="source", length=F.lit(0)))
-        move = F.struct(*named(target="target", length=F.lit(1)))
-        steps = edges.select(*named(node="source", via="target"), F.inline(F.array(stay, move)))
-        reached = frontier
-        for _ in range(HOPS_PER_PASS):
-            offer = F.struct((F.col("hops") + F.col("length")).alias("hops"), "seed")
-            offers = lookup(steps, reached, ["node"], "inner", spread_by="via")
-            best = offers.groupBy("target").agg(F.min(offer).alias("best"))
-            reached = best.select(F.col("target").alias("node"), "best.*")
-        reached = materialize(reached)
+        start = frontier.select("node", F.struct("hops", "seed").alias("best"))
+        spread = _spread_least(edges, start, HOPS_PER_PASS, _one_hop_further)
+        reached = materialize(spread.select("node", "best.*"))
         found.append(reached.where(F.col("hops") > depth))
 
         is_farthest = F.col("hops") == depth + HOPS_PER_PASS
@@ -118,6 +111,31 @@ def chain_ends(parents: DataFrame) -> DataFrame:
         destinations = remaining
 
 
+def _spread_least(
+    edges: DataFrame,
+    values: DataFrame,
+    hops: int,
+    across_edge: Callable[[Column], Column] = lambda value: value,
+) -> DataFrame:
+    """Let each ``node`` with edges take the least of its own and its neighbours' ``best`` values.
+
+    This is repeated ``hops`` times in one plan, in which the edges are shuffled only once.
+    """
+    hot, best = find_hot_keys(edges, ["source"]), F.col("best")
+    kept = F.struct(*named(node="source", best=best))
+    passed_on = F.struct(*named(node="target", best=across_edge(best)))
+    for _ in range(hops):
+        senders = values.withColumnRenamed("node", "source")
+        joined = salted_join(edges, senders, hot, "inner", spread_by="target")
+        offers = joined.select(F.inline(F.array(kept, passed_on)))
+        values = offers.groupBy("node").agg(F.min(best).alias("best"))
+    return values
+
+
+def _one_hop_further(best: Column) -> Column:
+    return best.withField("hops", best["hops"] + 1)
+
+
 def _rename(
     rows: DataFrame, merges: DataFrame, name: str, *, spread_by: str, profile: DataFrame
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.operators.skew import find_hot_keys, is_small
+from tallyward.operators.skew import HotKeys, find_hot_keys, is_small
 
 _SALT = "_salt"
 
@@ -34,25 +34,35 @@ def lookup(
     """Join ``rows`` to ``table`` without sending any hot key to a single task.
 
     A table within the session's broadcast limit is left for Spark to broadcast. Beyond the limit
-    both sides are shuffled; the rows of each hot key are then salted over several tasks, and the
-    table's row for that key is repeated for each of them.
+    both sides are shuffled, and the hot keys of ``rows`` are salted.
 
     Args:
         rows: the large side.
         table: at most one row per key.
         keys: columns that both sides have.
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
-        spread_by: a column of ``rows`` that varies within a key. The salt is its hash, so a
-            retried task sends each row where the first attempt did.
+        spread_by: a column of ``rows`` that varies within a key, to salt by.
         profile: a table with about the key frequencies of ``rows`` that is cheaper to read.
             A stream's hot keys can only be found through one.
     """
-    hot = None if is_small(table) else find_hot_keys(rows if profile is None else profile, keys)
-    if not hot:
+    if is_small(table):
         return join_null_safe(rows, table, keys, how)
+    hot = find_hot_keys(rows if profile is None else profile, keys)
+    return salted_join(rows, table, hot, how, spread_by)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, hot: HotKeys, how: str, spread_by: str
+) -> DataFrame:
+    """Join on ``hot.keys``, cutting a hot key's rows into pieces that each get the table's row.
+
+    The salt is a hash, so a retried task sends every row where the first attempt did.
+    """
+    if not hot:
+        return join_null_safe(rows, table, hot.keys, how)
     salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), hot.piece_count()))
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.piece_count() - 1)))
-    return join_null_safe(salted, repeated, [*keys, _SALT], how).drop(_SALT)
+    return join_null_safe(salted, repeated, [*hot.keys, _SALT], how).drop(_SALT)
 
 
 def mark_known(

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.logic import first_that_applies, holds
 from tallyward.functions.money import nan_to_null
-from tallyward.operators.joins import join_null_safe, mark_known
+from tallyward.operators.frames import named
+from tallyward.operators.joins import join_null_safe, lookup, mark_known
 from tallyward.operators.ordered import first_rows
 from tallyward.operators.skew import is_small
+from tallyward.scratch import materialize
 from tallyward.settings import DEFAULTS, Settings
 
 # Quarantine reasons, in the order of the rules.
@@ -73,15 +75,9 @@ def screen_rows(
     )
 
 
-def first_positions(rows: DataFrame) -> DataFrame:
-    """The ``ledger_seq`` at which each transaction id first occurs. Works on streams too."""
-    return rows.groupBy("transaction_id").agg(F.min("ledger_seq").alias("ledger_seq"))
-
-
-def charge_repeats(screened: DataFrame) -> DataFrame:
-    """Apply the fourth rule, given a column ``is_first`` that is true where an id is new."""
-    repeat = F.when(~holds(F.col("is_first")), DUPLICATE)
-    return screened.withColumn(DEFECT, F.coalesce(DEFECT, repeat)).drop("is_first")
+def charge_repeats(screened: DataFrame, is_repeat: Column) -> DataFrame:
+    """Apply the fourth rule to the rows of ``screen_rows`` that have passed so far."""
+    return screened.withColumn(DEFECT, F.coalesce(DEFECT, F.when(is_repeat, DUPLICATE)))
 
 
 def screen(
@@ -93,8 +89,8 @@ def screen(
 ) -> DataFrame:
     """Return every ledger row with its ``DEFECT``.
 
-    The first row of each id is found by aggregation and joined back on the unique ``ledger_seq``,
-    so the copies of a placeholder id never meet in one task.
+    A first pass over a few columns stores the ids that are contested, and the rows are then looked
+    up in that table. The copies of a placeholder id thus never meet in one task.
 
     Args:
         ledger: the raw rows.
@@ -104,11 +100,11 @@ def screen(
         loaded: rows accepted earlier, whose transaction ids are taken.
     """
     screened = screen_rows(ledger, accounts, fx_rates, settings)
-    firsts = first_positions(accepted(screened))
-    if loaded is not None:
-        firsts = join_null_safe(firsts, _ids_taken(loaded, ledger), ["transaction_id"], "left_anti")
-    marks = firsts.select("ledger_seq", F.lit(True).alias("is_first"))
-    return charge_repeats(screened.join(marks, "ledger_seq", "left"))
+    taken = None if loaded is None else _ids_taken(loaded, ledger)
+    contested = _contested_ids(accepted(screened), taken)
+    compared = lookup(screened, contested, ["transaction_id"], profile=ledger)
+    is_repeat = F.col("_taken") | (F.col("ledger_seq") > F.col("_first_seq"))
+    return charge_repeats(compared, is_repeat).drop("_first_seq", "_taken")
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -141,6 +137,18 @@ def quarantine_log(rejected: DataFrame) -> DataFrame:
     return counts.select(rule_no.alias("rule_no"), "reason", "row_count")
 
 
+def _contested_ids(valid: DataFrame, taken: DataFrame | None = None) -> DataFrame:
+    """Store the ids that several valid rows claim, or that are taken, with their first position."""
+    per_id = named(_first_seq=F.min("ledger_seq"), copies=F.count("*"))
+    claims = valid.groupBy("transaction_id").agg(*per_id)
+    if taken is None:
+        claims = claims.withColumn("_taken", F.lit(False))
+    else:
+        marks = taken.withColumn("_taken", F.lit(True))
+        claims = join_null_safe(claims, marks, ["transaction_id"], "left")
+    return materialize(claims.where(F.col("_taken") | (F.col("copies") > 1)).drop("copies"))
+
+
 def _ids_taken(loaded: DataFrame, batch: DataFrame) -> DataFrame:
     """The loaded ids, narrowed to those of a small batch so that history is not shuffled."""
     taken, offered = loaded.select("transaction_id"), batch.select("transaction_id").distinct()

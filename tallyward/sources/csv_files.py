@@ -29,14 +29,11 @@ READ_OPTIONS = _DIALECT | {
 }
 
 
-def write_csv(rows: DataFrame, path: str, *, single_file: bool = False) -> None:
-    """Write a new folder of CSV files with headers. Null, NaN and empty text are all left empty.
-
-    ``single_file`` sends all rows through one task, so it is only for small reports.
-    """
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a new folder of CSV files with headers. Null, NaN and empty text are left empty."""
     doubles = [field.name for field in rows.schema if field.dataType == DoubleType()]
     rows = rows.withColumns({name: nan_to_null(quoted(name)) for name in doubles})
-    (rows.coalesce(1) if single_file else rows).write.options(**WRITE_OPTIONS).csv(path)
+    rows.write.options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:

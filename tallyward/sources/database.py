@@ -66,11 +66,12 @@ class Database:
         A task that is retried after it committed inserts its rows twice. Row counts are therefore
         compared before the swap, and the tables in use stay as they are if any differs.
         """
+        snapshot = warehouse.snapshot()
         suffix = uuid.uuid4().hex[:8]
         drafts = {name: f"{name}_{suffix}" for name in STAR_SCHEMA}
         try:
             for name, draft in drafts.items():
-                self._load(warehouse.table(name), draft)
+                self._load(snapshot.table(name), draft)
             self._swap_in(drafts)
         finally:
             with self._transaction() as connection:

@@ -74,12 +74,27 @@ class TableStore:
         root: the folder.
         catalog: which list of tables to use. A run prepares tables in a catalog of its own, and
             the published one then adopts them without copying.
+        as_of: a ``version`` to keep reading, whatever is committed after it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, catalog: str = "published") -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, catalog: str = "published", as_of: int | None = None
+    ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.catalog = catalog
+        self._as_of = as_of
         self._manifests = Location(spark, f"{self.root}/manifests/{catalog}")
+        names = [name.removesuffix(".json") for name in self._manifests.names()]
+        self._newest_seen = max((int(name) for name in names if name.isdigit()), default=0)
+
+    def version(self) -> int:
+        """The number of the commit that reads see, counted from 1."""
+        if self._as_of is not None:
+            return self._as_of
+        while self._manifest_file(self._newest_seen + 1).exists():
+            self._newest_seen += 1
+        return self._newest_seen
 
     def tables(self) -> list[str]:
         """The names of all tables."""
@@ -153,11 +168,14 @@ class TableStore:
     def _paths(self, table: str, entry: _Table) -> list[str]:
         return [f"{self.root}/{table}/{folder}" for folder in entry.folders]
 
+    def _manifest_file(self, number: int) -> Location:
+        return self._manifests / f"{number:010d}.json"
+
     def _manifest(self) -> _Manifest:
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        if not names:
+        number = self.version()
+        if number == 0:
             return _Manifest()
-        content = json.loads((self._manifests / names[-1]).read_text())
+        content = json.loads(self._manifest_file(number).read_text())
         tables = {name: _Table(**entry) for name, entry in content["tables"].items()}
         return _Manifest(content["number"], content["steps"], tables)
 
@@ -165,7 +183,7 @@ class TableStore:
         manifest.number += 1
         if step is not None:
             manifest.steps.append(step)
-        (self._manifests / f"{manifest.number:010d}.json").write_text(json.dumps(asdict(manifest)))
+        self._manifest_file(manifest.number).write_text(json.dumps(asdict(manifest)))
 
 
 def _folders_kept(before: _Table | None, write: Write, written: Sequence[str]) -> list[str]:

@@ -43,9 +43,15 @@ def fact_write(fact: DataFrame, mode: str = "replace") -> Write:
 class Warehouse:
     """The tables of ``STAR_SCHEMA`` under one folder. For the arguments, see ``TableStore``."""
 
-    def __init__(self, spark: SparkSession, root: str, catalog: str = "published") -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, catalog: str = "published", as_of: int | None = None
+    ) -> None:
         self.spark = spark
-        self.store = TableStore(spark, root, catalog)
+        self.store = TableStore(spark, root, catalog, as_of)
+
+    def snapshot(self) -> Warehouse:
+        """The warehouse as it is now, for reading several tables of one and the same version."""
+        return Warehouse(self.spark, self.store.root, self.store.catalog, self.store.version())
 
     def table(self, name: str) -> DataFrame:
         """One of the four tables, without the columns that only serve its storage."""
@@ -68,9 +74,10 @@ class Warehouse:
 
         ``fact_transactions_by_month`` adds ``txn_month``, a filter on which skips whole folders.
         """
+        snapshot = self.snapshot()
         for name in STAR_SCHEMA:
-            self.table(name).createOrReplaceTempView(name)
-        self.store.read(FACT).createOrReplaceTempView(f"{FACT}_by_month")
+            snapshot.table(name).createOrReplaceTempView(name)
+        snapshot.store.read(FACT).createOrReplaceTempView(f"{FACT}_by_month")
 
     def sql(self, text: str, **parameters: Any) -> DataFrame:
         """Run Spark SQL over the tables. Markers such as ``:name`` are bound to ``parameters``."""

@@ -54,7 +54,7 @@ def start_ledger_stream(
         target.store,
         "ledger",
         lambda batch, step: LedgerBatch(batch, target).commit(feeds, step),
-        prepare=lambda batch: quarantine.charge_repeats(_resolve_markers(batch)),
+        prepare=_finish_screening,
         interval=interval,
     )
 
@@ -97,13 +97,16 @@ def start_quality_monitor(
 
 def _with_first_markers(rows: DataFrame, contenders: DataFrame) -> DataFrame:
     """Add one marker row per id among ``contenders``, at the position where it first occurred."""
-    markers = quarantine.first_positions(contenders).select("ledger_seq")
-    return union_all(
-        [rows.withColumn("is_marker", F.lit(False)), markers.withColumn("is_marker", F.lit(True))]
-    )
+    firsts = contenders.groupBy("transaction_id").agg(F.min("ledger_seq").alias("ledger_seq"))
+    markers = firsts.select("ledger_seq", F.lit(True).alias("is_marker"))
+    return union_all([rows.withColumn("is_marker", F.lit(False)), markers])
 
 
 def _resolve_markers(batch: DataFrame) -> DataFrame:
     """Turn marker rows into the column ``is_first``. A position has at most one row and marker."""
     is_first = F.bool_or("is_marker").over(Window.partitionBy("ledger_seq"))
     return batch.withColumn("is_first", is_first).where(~F.col("is_marker")).drop("is_marker")
+
+
+def _finish_screening(batch: DataFrame) -> DataFrame:
+    return quarantine.charge_repeats(_resolve_markers(batch), ~F.col("is_first")).drop("is_first")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyward import scratch
 from tallyward.sources import store as store_module
-from tallyward.sources.store import Write
+from tallyward.sources.store import TableStore, Write
 from tests.helpers import mapping, rows_of
 
 
@@ -27,6 +27,14 @@ def test_append_upsert_and_replace(spark, store):
     assert rows_of(first) == [(0, "a"), (1, "a")]
 
 
+def test_readers_follow_commits_unless_they_ask_for_a_version(spark, store):
+    reader = TableStore(spark, store.root)
+    for label in "ab":
+        store.commit(Write("t", labelled(spark, 0, 1, label)))
+    assert (reader.version(), rows_of(reader.read("t"))) == (2, [(0, "b")])
+    assert rows_of(TableStore(spark, store.root, as_of=1).read("t")) == [(0, "a")]
+
+
 def test_a_commit_that_fails_in_one_table_changes_none(spark, store):
     store.commit(Write("t", labelled(spark, 0, 1, "old")))
     failing = spark.range(1).where(F.raise_error("cut off").isNull())
