@@ -92,7 +92,7 @@ def _run(arguments: argparse.Namespace) -> None:
         Database(spark, arguments.database).replace_star_schema(run.published)
     _show_checks(run.final_report())
     run.totals().show(vertical=True)
-    top_accounts(run.published.table(SUMMARY)).show(truncate=40)
+    exports.with_two_decimals(top_accounts(run.published.table(SUMMARY))).show(truncate=40)
     for name in (*exports.CSV_EXPORTS, exports.KPI_EXPORT):
         print(name, *run.published.store.folders(exports.export_table(name)), sep=": ")
 

@@ -160,10 +160,13 @@ class ComplianceRun:
             Write(RATE_REPORT, validation.check_one_rate_per_currency(self.inputs.fx_rates)),
         ]
 
-    def _compile(self) -> list[Write]:
+    def _enforce_gate(self) -> None:
         report = self.audit.read(CLEAN_REPORT).unionByName(self.audit.read(RATE_REPORT))
         if not validation.is_valid(report):
             raise RunHalted(self, report)
+
+    def _compile(self) -> list[Write]:
+        self._enforce_gate()
         checked = quarantine.accepted(self.audit.read(SCREENED))
         fact = compile_fact(checked, self.inputs.accounts, self.inputs.fx_rates, self.settings)
         return [Write(warehouse.ACCOUNTS, self.inputs.accounts), warehouse.fact_write(fact)]

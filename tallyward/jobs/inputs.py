@@ -12,7 +12,7 @@ from tallyward.scratch import materialize
 from tallyward.session import in_parallel
 from tallyward.sources import csv_lines
 from tallyward.sources.csv_lines import CSV_SOURCES
-from tallyward.sources.tables import fingerprint, read_table, table_path
+from tallyward.sources.tables import fingerprint, read_tables, table_path
 
 # The files of a CSV delivery, in the order of ``CSV_SOURCES``.
 CSV_PATTERNS = ("accounts*.csv*", "transactions*.csv*", "fx_rates*.csv*")
@@ -40,7 +40,7 @@ class RunInputs:
 def from_parquet(spark: SparkSession, folder: str, register: str = "accounts") -> RunInputs:
     """Read the tables ``ledger``, ``fx_rates`` and the one that ``register`` names."""
     names = ("ledger", register, "fx_rates")
-    tables = [read_table(spark, folder, name) for name in names]
+    tables = read_tables(spark, folder, *names)
     paths = [table_path(folder, name) for name in names]
     return RunInputs(*tables, identity=fingerprint(spark, paths))
 
@@ -54,9 +54,9 @@ def from_csv_files(spark: SparkSession, folder: str) -> RunInputs:
 
 def from_csv_lines(spark: SparkSession, folder: str) -> RunInputs:
     """Read CSV files that were landed as Parquet tables with one row per line."""
-    lines = [read_table(spark, folder, source.name) for source in CSV_SOURCES]
-    paths = [table_path(folder, source.name) for source in CSV_SOURCES]
-    return _from_lines(spark, lines, fingerprint(spark, paths))
+    names = [source.name for source in CSV_SOURCES]
+    paths = [table_path(folder, name) for name in names]
+    return _from_lines(spark, read_tables(spark, folder, *names), fingerprint(spark, paths))
 
 
 def _from_lines(spark: SparkSession, lines: list[DataFrame], identity: str) -> RunInputs:

@@ -43,10 +43,10 @@ def anomaly_scores(fact: DataFrame, review_score: float = REVIEW_SCORE) -> DataF
 
     parts = {"amount": _amount_surprise()}
     parts |= {habit: F.col(f"{habit}_surprise")[F.col(habit)] for habit in HABITS}
-    rounded = {f"{name}_score": F.round(or_zero(part), 3) for name, part in parts.items()}
+    rounded = {f"{name}_score": _to_thousandths(or_zero(part)) for name, part in parts.items()}
     scored = lookup(rows, profiles, ["account_id"]).select(*shown, "is_flagged", *named(**rounded))
 
-    total = F.round(sum(F.col(name) for name in rounded), 3)
+    total = _to_thousandths(sum(F.col(name) for name in rounded))
     highest = F.nullif(F.greatest(*rounded), F.lit(0))
     causes = {name: F.col(f"{name}_score") == highest for name in parts}
     return scored.withColumns(
@@ -58,6 +58,10 @@ def anomaly_scores(fact: DataFrame, review_score: float = REVIEW_SCORE) -> DataF
     )
 
 
+def _to_thousandths(value: Column) -> Column:
+    return F.rint(value * 1000) / 1000
+
+
 def _habit_values() -> dict[str, Column]:
     """Each habit as one of a fixed set of values, which bounds the size of a profile."""
     kind, country = F.col("transaction_type"), F.col("counterparty_country")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
 from tallyward.functions.logic import holds, is_one_of, quoted
 from tallyward.operators.frames import report_lines
@@ -16,15 +16,40 @@ from tallyward.operators.joins import mark_known
 CRITICAL = "CRITICAL"
 WARNING = "WARNING"
 
-
-def is_missing(rows: DataFrame, name: str) -> Column:
+# The names and detail messages of the report. {found} stands for the figure that a check found.
+REQUIRED_NAME = "required_columns[{table}]"
+REQUIRED_PRESENT = "all required columns present"
+REQUIRED_MISSING = "missing columns: {missing}"
+UNIQUE_NAME = "{table}.{column} uniqueness"
+UNIQUE_DETAIL = "{found} duplicate values in '{column}'"
+REFERENCE_NAME = "referential_integrity[{table}.{column} -> {parent}.{column}]"
+ORPHAN_DETAIL = "{found} transactions reference a nonexistent account_id"
+NO_RATE_DETAIL = "{found} transactions use a currency with no FX rate on file"
+RANGE_NAME = "range_check[{table}.{column}]"
+RANGE_DETAIL = "{found} {table} have {column} < {minimum}"
+DOMAIN_NAME = "{table}.{column} domain"
+DOMAIN_DETAIL = "{found} rows have a '{column}' value outside {allowed}"
+NULL_RATE_NAME = "{table}.{column} null rate"
+NULL_RATE_DETAIL = "null rate {found}% (threshold {limit:.2%})"
+NOT_RUN_DETAIL = "not run: column '{column}' is missing"
+
+
+def is_missing(rows: DataFrame, column: str) -> Column:
     """Whether a column of ``rows`` is null or, for floating-point columns, NaN."""
-    value = quoted(name)
-    if isinstance(rows.schema[name].dataType, (DoubleType, FloatType)):
+    value = quoted(column)
+    if dict(rows.dtypes).get(column) in ("double", "float"):
         return value.isNull() | F.isnan(value)
     return value.isNull()
 
 
+class _Finding(NamedTuple):
+    """A check's aggregates: the number of failures, the verdict, and the figure to show."""
+
+    failing: Column
+    passed: Column
+    shown: Column
+
+
 @dataclass(frozen=True)
 class Checks:
     """A growing list of checks on one table. Each method returns the list with one more.
@@ -46,94 +71,88 @@ class Checks:
     _lines: tuple[dict[str, Column], ...] = ()
     _parents: tuple[tuple[DataFrame, str, str], ...] = ()
 
-    def required_columns(self, check_no: int, names: Sequence[str]) -> Checks:
+    def required_columns(self, check_no: int, columns: Sequence[str]) -> Checks:
         """Count the names that the table lacks. Case matters."""
-        missing = [name for name in names if name not in self.rows.columns]
-        detail = f"missing columns: {missing}" if missing else "all required columns present"
-        title = f"required_columns[{self.label}]"
-        return self._add(check_no, title, F.lit(len(missing)), F.lit(detail))
+        missing = [column for column in columns if column not in self.rows.columns]
+        finding = _Finding(F.lit(len(missing)), F.lit(not missing), F.lit(""))
+        detail = REQUIRED_MISSING if missing else REQUIRED_PRESENT
+        return self._add(check_no, CRITICAL, finding, REQUIRED_NAME, detail, missing=missing)
 
-    def unique(self, check_no: int, name: str) -> Checks:
+    def unique(self, check_no: int, column: str) -> Checks:
         """Count surplus rows, so that five copies of a value give four. Null is one value."""
-        title = f"{self.label}.{name} uniqueness"
-        if name not in self.rows.columns:
-            return self._add_not_run(check_no, title, name)
-        null_values = F.least(F.count_if(quoted(name).isNull()), F.lit(1))
-        surplus = F.count("*") - F.count_distinct(quoted(name)) - null_values
-        return self._add_count(check_no, title, surplus, f"duplicate values in '{name}'")
-
-    def references(self, check_no: int, name: str, parent: Checks, complaint: str) -> Checks:
+        value = quoted(column)
+        distinct = F.count_distinct(value) + F.least(F.count_if(value.isNull()), F.lit(1))
+        finding = self._none_allowed(column, F.count("*") - distinct)
+        return self._add(check_no, CRITICAL, finding, UNIQUE_NAME, UNIQUE_DETAIL, column=column)
+
+    def references(self, check_no: int, column: str, parent: Checks, detail: str) -> Checks:
         """Count rows whose value is not in the column of the same name of ``parent``'s table."""
-        title = f"referential_integrity[{self.label}.{name} -> {parent.label}.{name}]"
-        if name not in self.rows.columns or name not in parent.rows.columns:
-            return self._add_not_run(check_no, title, name)
-        flag = f"_known_{check_no}"
-        joined = replace(self, _parents=(*self._parents, (parent.rows, name, flag)))
-        dangling = F.count_if(~F.col(flag))
-        return joined._add_count(check_no, title, dangling, f"{self.label} {complaint}")
-
-    def at_least(self, check_no: int, name: str, minimum: float) -> Checks:
+        checks, finding, flag = self, None, f"_known_{check_no}"
+        if column in self.rows.columns and column in parent.rows.columns:
+            checks = replace(self, _parents=(*self._parents, (parent.rows, column, flag)))
+            finding = self._none_allowed(column, F.count_if(~F.col(flag)))
+        return checks._add(
+            check_no, CRITICAL, finding, REFERENCE_NAME, detail, column=column, parent=parent.label
+        )
+
+    def at_least(self, check_no: int, column: str, minimum: float) -> Checks:
         """Count values below ``minimum``. Null and NaN are not below anything."""
-        title = f"range_check[{self.label}.{name}]"
-        if name not in self.rows.columns:
-            return self._add_not_run(check_no, title, name)
-        too_low = F.count_if(quoted(name) < minimum)
-        return self._add_count(check_no, title, too_low, f"{self.label} have {name} < {minimum}")
+        finding = self._none_allowed(column, F.count_if(quoted(column) < minimum))
+        return self._add(
+            check_no, CRITICAL, finding, RANGE_NAME, RANGE_DETAIL, column=column, minimum=minimum
+        )
 
-    def one_of(self, check_no: int, name: str, allowed: Sequence[str]) -> Checks:
+    def one_of(self, check_no: int, column: str, allowed: Sequence[str]) -> Checks:
         """Count values outside ``allowed``, null among them."""
-        title = f"{self.label}.{name} domain"
-        if name not in self.rows.columns:
-            return self._add_not_run(check_no, title, name)
-        outside = F.count_if(~is_one_of(quoted(name), allowed))
-        complaint = f"rows have a '{name}' value outside {list(allowed)}"
-        return self._add_count(check_no, title, outside, complaint)
-
-    def null_rate(self, check_no: int, name: str, limit: float) -> Checks:
+        codes = list(allowed)
+        finding = self._none_allowed(column, F.count_if(~is_one_of(quoted(column), codes)))
+        return self._add(
+            check_no, CRITICAL, finding, DOMAIN_NAME, DOMAIN_DETAIL, column=column, allowed=codes
+        )
+
+    def null_rate(self, check_no: int, column: str, limit: float) -> Checks:
         """Count missing values, and warn if their share exceeds ``limit`` or the table is empty."""
-        title = f"{self.label}.{name} null rate"
-        if name not in self.rows.columns:
-            return self._add_not_run(check_no, title, name, WARNING)
-        missing, total = F.count_if(is_missing(self.rows, name)), F.count("*")
+        missing, total = F.count_if(is_missing(self.rows, column)), F.count("*")
+        passed = holds(F.try_divide(missing, total) <= limit)
         percent = F.rint(F.try_divide(missing * 10_000, total)) / 100
         shown = F.when(total > 0, F.format_string("%.2f", percent)).otherwise("nan")
-        detail = F.concat(F.lit("null rate "), shown, F.lit(f"% (threshold {limit:.2%})"))
-        passed = holds(F.try_divide(missing, total) <= limit)
-        return self._add(check_no, title, missing, detail, WARNING, passed)
+        finding = _Finding(missing, passed, shown) if column in self.rows.columns else None
+        return self._add(
+            check_no, WARNING, finding, NULL_RATE_NAME, NULL_RATE_DETAIL, column=column, limit=limit
+        )
 
     def run(self) -> DataFrame:
         """One row per check: check_no, check_name, severity, passed, failing_count, detail."""
         rows = self.rows
         for parent, key, flag in self._parents:
-            spread_by = next((name for name in self.rows.columns if name != key), key)
+            spread_by = next((column for column in self.rows.columns if column != key), key)
             rows = mark_known(rows, parent, key, flag, spread_by=spread_by, profile=self.rows)
         return report_lines(rows, self._lines)
 
-    def _add_count(self, check_no: int, title: str, failing: Column, complaint: str) -> Checks:
-        detail = F.concat(failing.cast("string"), F.lit(f" {complaint}"))
-        return self._add(check_no, title, failing, detail)
-
-    def _add_not_run(
-        self, check_no: int, title: str, name: str, severity: str = CRITICAL
-    ) -> Checks:
-        detail = F.lit(f"not run: column '{name}' is missing")
-        return self._add(check_no, title, F.lit(None), detail, severity)
+    def _none_allowed(self, column: str, failing: Column) -> _Finding | None:
+        """The finding of a check that passes at a count of zero; None if it cannot run."""
+        if column not in self.rows.columns:
+            return None
+        return _Finding(failing, failing == 0, failing.cast("string"))
 
     def _add(
         self,
         check_no: int,
-        title: str,
-        failing: Column,
-        detail: Column,
-        severity: str = CRITICAL,
-        passed: Column | None = None,
+        severity: str,
+        finding: _Finding | None,
+        name: str,
+        detail: str,
+        **terms: object,
     ) -> Checks:
+        if finding is None:
+            finding, detail = _Finding(F.lit(None), F.lit(False), F.lit("")), NOT_RUN_DETAIL
+        terms |= {"table": self.label, "found": "{found}"}
         line = {
             "check_no": F.lit(check_no),
-            "check_name": F.lit(title),
+            "check_name": F.lit(name.format(**terms)),
             "severity": F.lit(severity),
-            "passed": holds(failing == 0) if passed is None else passed,
-            "failing_count": failing.cast("long"),
-            "detail": detail,
+            "passed": finding.passed,
+            "failing_count": finding.failing.cast("long"),
+            "detail": F.replace(F.lit(detail.format(**terms)), F.lit("{found}"), finding.shown),
         }
         return replace(self, _lines=(*self._lines, line))

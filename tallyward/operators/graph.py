@@ -1,8 +1,8 @@
 """Graph algorithms as repeated joins.
 
 Edges are rows of ``source`` and ``target``. Each pass is written to the shared folder, so plans
-stay short and a lost executor costs one pass at most. A hub's edges are salted in joins and reduced by
-partial aggregation; no neighbour list is ever built.
+stay short and a lost executor costs one pass at most. A hub's edges are salted in joins and
+reduced by partial aggregation; no neighbour list is ever built.
 """
 
 from __future__ import annotations

@@ -28,6 +28,8 @@ REASONS = (ORPHAN, UNKNOWN_CURRENCY, LOW_AMOUNT, DUPLICATE)
 
 # The column that screening adds: one of the reasons, or null for a clean row.
 DEFECT = "quarantine_reason"
+# What ``contested_ids`` says about a transaction id.
+CONTEST_COLUMNS = ("winner_seq", "is_contested")
 
 
 def can_screen(ledger: DataFrame, accounts: DataFrame, fx_rates: DataFrame) -> bool:
@@ -75,9 +77,39 @@ def screen_rows(
     )
 
 
-def charge_repeats(screened: DataFrame, is_repeat: Column) -> DataFrame:
-    """Apply the fourth rule to the rows of ``screen_rows`` that have passed so far."""
-    return screened.withColumn(DEFECT, F.coalesce(DEFECT, F.when(is_repeat, DUPLICATE)))
+def contested_ids(rows: DataFrame, taken: DataFrame | None = None) -> DataFrame:
+    """The transaction ids that several of ``rows`` claim, or that are ``taken``. Works on streams.
+
+    ``winner_seq`` is the position of the row that keeps the id, or null if it was taken before.
+    """
+    per_id = named(winner_seq=F.min("ledger_seq"), is_contested=F.count("*") > 1)
+    claims = rows.groupBy("transaction_id").agg(*per_id)
+    if taken is not None:
+        marks, is_free = taken.withColumn("mark", F.lit(True)), F.col("mark").isNull()
+        claims = join_null_safe(claims, marks, ["transaction_id"], "left").select(
+            "transaction_id",
+            F.when(is_free, F.col("winner_seq")).alias("winner_seq"),
+            (F.col("is_contested") | ~is_free).alias("is_contested"),
+        )
+    return claims.where("is_contested")
+
+
+def mark_repeats(
+    rows: DataFrame, contested: DataFrame, profile: DataFrame | None = None
+) -> DataFrame:
+    """Add ``is_repeat``: whether the row's id is one of ``contested_ids`` and goes to another row.
+
+    The ids are stored first. They are usually few, and their true size then allows a broadcast.
+    """
+    compared = lookup(rows, materialize(contested), ["transaction_id"], profile=profile)
+    is_repeat = holds(F.col("is_contested")) & ~F.col("ledger_seq").eqNullSafe(F.col("winner_seq"))
+    return compared.withColumn("is_repeat", is_repeat).drop(*CONTEST_COLUMNS)
+
+
+def charge_repeats(marked: DataFrame) -> DataFrame:
+    """Apply the fourth rule to rows that went through ``screen_rows`` and ``mark_repeats``."""
+    defect = F.coalesce(DEFECT, F.when(F.col("is_repeat"), DUPLICATE))
+    return marked.withColumn(DEFECT, defect).drop("is_repeat")
 
 
 def screen(
@@ -101,10 +133,8 @@ def screen(
     """
     screened = screen_rows(ledger, accounts, fx_rates, settings)
     taken = None if loaded is None else _ids_taken(loaded, ledger)
-    contested = _contested_ids(accepted(screened), taken)
-    compared = lookup(screened, contested, ["transaction_id"], profile=ledger)
-    is_repeat = F.col("_taken") | (F.col("ledger_seq") > F.col("_first_seq"))
-    return charge_repeats(compared, is_repeat).drop("_first_seq", "_taken")
+    contested = contested_ids(accepted(screened), taken)
+    return charge_repeats(mark_repeats(screened, contested, profile=ledger))
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -137,18 +167,6 @@ def quarantine_log(rejected: DataFrame) -> DataFrame:
     return counts.select(rule_no.alias("rule_no"), "reason", "row_count")
 
 
-def _contested_ids(valid: DataFrame, taken: DataFrame | None = None) -> DataFrame:
-    """Store the ids that several valid rows claim, or that are taken, with their first position."""
-    per_id = named(_first_seq=F.min("ledger_seq"), copies=F.count("*"))
-    claims = valid.groupBy("transaction_id").agg(*per_id)
-    if taken is None:
-        claims = claims.withColumn("_taken", F.lit(False))
-    else:
-        marks = taken.withColumn("_taken", F.lit(True))
-        claims = join_null_safe(claims, marks, ["transaction_id"], "left")
-    return materialize(claims.where(F.col("_taken") | (F.col("copies") > 1)).drop("copies"))
-
-
 def _ids_taken(loaded: DataFrame, batch: DataFrame) -> DataFrame:
     """The loaded ids, narrowed to those of a small batch so that history is not shuffled."""
     taken, offered = loaded.select("transaction_id"), batch.select("transaction_id").distinct()

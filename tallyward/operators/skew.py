@@ -18,6 +18,8 @@ from tallyward.scratch import materialize
 PROBE_FRACTION = 0.01
 # A hot key is cut into several pieces per task's worth of rows, so that they spread evenly.
 PIECES_PER_TASK = 4
+# Up to this share of the broadcast limit, a table is not worth storing or probing.
+TINY_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -45,15 +47,19 @@ class HotKeys:
         return F.when(self.is_hot(), counts[F.xxhash64(*self.keys)]).otherwise(1)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Tell whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def is_small(rows: DataFrame, share: float = 1) -> bool:
+    """Tell whether Spark's size estimate is within ``share`` of its broadcast limit.
+
+    The limit is ``spark.sql.autoBroadcastJoinThreshold``. With broadcasts off, nothing is small.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= share * limit
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Make ``rows`` cheap to read several times: store it, unless it is known to be small."""
-    return rows if is_small(rows) else materialize(rows)
+    """Make ``rows`` cheap to read several times: store it, unless it is known to be tiny."""
+    return rows if is_small(rows, TINY_SHARE) else materialize(rows)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -62,7 +68,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     There are always fewer of them than shuffle partitions, which bounds what is collected. A stream
     cannot be measured and is taken to have none.
     """
-    if rows.isStreaming or is_small(rows):
+    if rows.isStreaming or is_small(rows, TINY_SHARE):
         return HotKeys(keys, {})
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probe = rows.select(F.xxhash64(*keys).alias("key")).sample(PROBE_FRACTION, seed=0)

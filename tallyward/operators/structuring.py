@@ -100,6 +100,17 @@ def rolling_activity(fact: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     return windows.select(*shown, "transactions_in_window", *figures)
 
 
+def all_hits(fact: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Like ``structuring_flags``, but one row for every time at which an account has a hit."""
+    hits = _moment_windows(fact, settings).where(is_hit(settings))
+    return hits.select(
+        "account_id",
+        F.col("txn_time").alias("window_end"),
+        "transactions_in_window",
+        from_cents("window_cents").alias("total_amount_usd"),
+    )
+
+
 def evidence(fact: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The transactions in each flagged window, numbered in time order."""
     shown = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.operators.checks import CRITICAL, Checks
+from tallyward.operators.checks import CRITICAL, NO_RATE_DETAIL, ORPHAN_DETAIL, Checks
 from tallyward.operators.frames import named, union_all, with_overall
 from tallyward.settings import DEFAULTS, Settings
 
@@ -31,8 +31,8 @@ def validate(
         Checks(ledger, "transactions")
         .required_columns(2, REQUIRED_LEDGER_COLUMNS)
         .unique(5, "transaction_id")
-        .references(6, "account_id", register, "reference a nonexistent account_id")
-        .references(7, "currency", rates, "use a currency with no FX rate on file")
+        .references(6, "account_id", register, ORPHAN_DETAIL)
+        .references(7, "currency", rates, NO_RATE_DETAIL)
         .at_least(8, "amount", settings.min_amount)
     )
     return union_all(checks.run() for checks in (register, transactions, rates))

@@ -13,7 +13,7 @@ from tallyward.operators.rates import refresh_rates
 from tallyward.operators.register import merge_updates
 from tallyward.operators.summary import account_summary
 from tallyward.scratch import materialize, new_folder
-from tallyward.sources.tables import read_table
+from tallyward.sources.tables import read_table, read_tables
 from tallyward.sources.warehouse import Warehouse
 
 # The fact columns that the account summary and the structuring flags are calculated from.
@@ -35,31 +35,19 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
 
 
 class Books:
-    """Lazy access to a bank's books under the default settings."""
+    """A bank's ``ledger``, ``accounts`` and ``fx_rates``, under the default settings."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = data_dir
+        self.ledger, self.accounts, self.fx_rates = read_tables(
+            spark, data_dir, "ledger", "accounts", "fx_rates"
+        )
 
     def table(self, name: str) -> DataFrame:
-        """Any source table."""
+        """Any further source table."""
         return read_table(self.spark, self.data_dir, name)
 
-    @cached_property
-    def ledger(self) -> DataFrame:
-        """The raw transactions."""
-        return self.table("ledger")
-
-    @cached_property
-    def accounts(self) -> DataFrame:
-        """The account register."""
-        return self.table("accounts")
-
-    @cached_property
-    def fx_rates(self) -> DataFrame:
-        """The static rate table."""
-        return self.table("fx_rates")
-
     @cached_property
     def fact(self) -> DataFrame:
         """The fact table."""

@@ -9,6 +9,7 @@ from tallyward.operators.fact import fact_from_raw
 from tallyward.operators.register import consolidate
 from tallyward.operators.summary import account_summary
 from tallyward.plans.books import Books
+from tallyward.sources.tables import read_tables
 
 
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,9 +20,8 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that only the current or the legacy register has, and fields that disagree."""
-    books = Books(spark, data_dir)
-    legacy = consolidate(books.table("legacy_accounts"))
-    return reconciliation.reconcile_registers(books.accounts, legacy)
+    accounts, extract = read_tables(spark, data_dir, "accounts", "legacy_accounts")
+    return reconciliation.reconcile_registers(accounts, consolidate(extract))
 
 
 def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

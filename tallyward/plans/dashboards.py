@@ -15,6 +15,7 @@ from tallyward.plans.books import Books, new_warehouse
 from tallyward.scratch import materialize, temporary_tables
 from tallyward.sources import exports
 from tallyward.sources.store import Write
+from tallyward.sources.tables import read_table
 
 ACCOUNT_SKETCHES = "active_account_sketches"
 
@@ -85,7 +86,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account ids that hold a thousandth or more of the raw ledger."""
-    return sketches.heavy_accounts(Books(spark, data_dir).ledger)
+    return sketches.heavy_accounts(read_table(spark, data_dir, "ledger"))
 
 
 def _control_totals(rows: DataFrame, name: str, amount: str) -> DataFrame:

@@ -18,6 +18,11 @@ def rolling_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return structuring.rolling_activity(Books(spark, data_dir).fact)
 
 
+def structuring_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 24-hour window that holds a burst, not only each account's first."""
+    return structuring.all_hits(Books(spark, data_dir).fact)
+
+
 def structuring_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that make up each structuring flag."""
     return structuring.evidence(Books(spark, data_dir).fact)

@@ -14,6 +14,7 @@ from tallyward.operators import rates, register
 from tallyward.operators.summary import SUMMARY_FIGURES
 from tallyward.plans.books import Books, new_warehouse
 from tallyward.sources.store import Write
+from tallyward.sources.tables import read_table, read_tables
 from tallyward.sources.warehouse import ACCOUNTS, SUMMARY, fact_write
 
 
@@ -47,34 +48,36 @@ def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the KYC change feed into the stored account dimension, and return the dimension."""
-    books, warehouse = Books(spark, data_dir), new_warehouse(spark)
-    warehouse.store.commit(Write(ACCOUNTS, books.accounts))
-    dimensions.merge_register_updates(books.table("account_updates"), warehouse.store)
+    accounts, updates = read_tables(spark, data_dir, "accounts", "account_updates")
+    warehouse = new_warehouse(spark)
+    warehouse.store.commit(Write(ACCOUNTS, accounts))
+    dimensions.merge_register_updates(updates, warehouse.store)
     return warehouse.table(ACCOUNTS)
 
 
 def register_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per account from the legacy extract's repeated, partly filled records."""
-    extract = Books(spark, data_dir).table("legacy_accounts")
+    extract = read_table(spark, data_dir, "legacy_accounts")
     return dimensions.consolidate_register(extract, new_warehouse(spark).store)
 
 
 def fx_rates_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the newest usable quotes into the stored rates; return what happened per currency."""
-    books, store = Books(spark, data_dir), new_warehouse(spark).store
-    store.commit(Write(dimensions.RATES, books.fx_rates))
-    return dimensions.refresh_stored_rates(books.table("fx_quotes"), store)
+    fx_rates, quotes = read_tables(spark, data_dir, "fx_rates", "fx_quotes")
+    store = new_warehouse(spark).store
+    store.commit(Write(dimensions.RATES, fx_rates))
+    return dimensions.refresh_stored_rates(quotes, store)
 
 
 def fx_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusable days, gaps and sudden jumps in the market feed."""
-    return rates.feed_quality(Books(spark, data_dir).table("fx_quotes"))
+    return rates.feed_quality(read_table(spark, data_dir, "fx_quotes"))
 
 
 def account_risk_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the dated history of each account's jurisdiction, rating and KYC status."""
-    books, store = Books(spark, data_dir), new_warehouse(spark).store
-    return dimensions.rebuild_risk_history(books.accounts, books.table("account_updates"), store)
+    accounts, updates = read_tables(spark, data_dir, "accounts", "account_updates")
+    return dimensions.rebuild_risk_history(accounts, updates, new_warehouse(spark).store)
 
 
 def fact_point_in_time_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +93,9 @@ def fact_as_of_fx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _deliveries(rows: DataFrame) -> list[tuple[date, DataFrame]]:
-    """The quarters as a scheduler that retries its last task delivers them; no rows are a batch."""
-    batches = list(incremental.quarterly_batches(rows).items()) or [(date.today(), rows)]
+    """The quarters as a scheduler delivers them when it retries its last task.
+
+    Without any rows there is still one empty batch, which creates the tables.
+    """
+    batches = list(incremental.quarterly_batches(rows).items()) or [(date(1970, 1, 1), rows)]
     return [*batches, batches[-1]]

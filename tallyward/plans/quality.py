@@ -11,6 +11,7 @@ from tallyward.operators.frames import union_all
 from tallyward.plans.books import Books, new_warehouse
 from tallyward.settings import DEFAULTS
 from tallyward.sources.store import Write
+from tallyward.sources.tables import read_table, read_tables
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def validation_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated transaction ids, telling plain resends from conflicting entries."""
-    return profiling.repeated_transaction_ids(Books(spark, data_dir).ledger)
+    return profiling.repeated_transaction_ids(read_table(spark, data_dir, "ledger"))
 
 
 def unmatched_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,6 @@ def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values outside the allowed codes in both registers and the ledger."""
-    books = Books(spark, data_dir)
     register_domains = {
         "risk_rating": DEFAULTS.valid_risk_ratings,
         "account_type": schemas.ACCOUNT_TYPES,
@@ -64,17 +64,14 @@ def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         "legacy_accounts": register_domains,
         "ledger": {"transaction_type": schemas.TRANSACTION_TYPES},
     }
-    return union_all(
-        profiling.domain_violations(books.table(name), name, allowed)
-        for name, allowed in domains.items()
-    )
+    tables = read_tables(spark, data_dir, *domains)
+    return union_all(map(profiling.domain_violations, tables, domains, domains.values()))
 
 
 def null_rate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of missing values in every column of the registers, the ledger and the rates."""
-    books = Books(spark, data_dir)
     names = ("accounts", "legacy_accounts", "ledger", "fx_rates")
-    return union_all(profiling.null_rates(books.table(name), name) for name in names)
+    return union_all(map(profiling.null_rates, read_tables(spark, data_dir, *names), names))
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

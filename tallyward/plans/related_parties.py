@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators import links
 from tallyward.plans.books import Books
+from tallyward.sources.tables import read_tables
 
 
 def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups that shared owners, signatories, addresses or clearing tie accounts into."""
-    books = Books(spark, data_dir)
-    return links.account_groups(books.table("account_links"), books.accounts)
+    return links.account_groups(*read_tables(spark, data_dir, "account_links", "accounts"))
 
 
 def linked_group_structuring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,8 +22,7 @@ def linked_group_structuring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_risk_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many links separate each account from the nearest high-risk account."""
-    books = Books(spark, data_dir)
-    return links.distance_to_high_risk(books.table("account_links"), books.accounts)
+    return links.distance_to_high_risk(*read_tables(spark, data_dir, "account_links", "accounts"))
 
 
 def ultimate_owner_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from tallyward.jobs.ledger_batches import Feed
 from tallyward.operators.summary import SUMMARY_FIGURES
 from tallyward.plans.books import Books, new_warehouse
 from tallyward.sources.store import TableStore, Write
+from tallyward.sources.tables import read_table, read_tables
 from tallyward.sources.warehouse import ACCOUNTS, FACT, FLAGS, SUMMARY
 from tallyward.streaming.csv_files import LOADED_FILES, start_csv_ingest
 from tallyward.streaming.ledger import DAILY_QUALITY, start_ledger_stream, start_quality_monitor
@@ -78,10 +79,11 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_register_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the KYC change feed as it was recorded, out of order; return the final register."""
-    books, warehouse = Books(spark, data_dir), new_warehouse(spark)
-    warehouse.store.commit(Write(ACCOUNTS, books.accounts))
+    accounts, updates = read_tables(spark, data_dir, "accounts", "account_updates")
+    warehouse = new_warehouse(spark)
+    warehouse.store.commit(Write(ACCOUNTS, accounts))
     replay(
-        books.table("account_updates"),
+        updates,
         "update_id",
         _landing_dir(warehouse.store),
         lambda stream: start_register_stream(stream, warehouse.store),
@@ -93,7 +95,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load transaction files as they land, in any order; return what each of them held."""
     store = new_warehouse(spark).store
     replay(
-        Books(spark, data_dir).table("ledger_csv"),
+        read_table(spark, data_dir, "ledger_csv"),
         F.hash("file_name"),
         _landing_dir(store),
         lambda stream: start_csv_ingest(stream, store),

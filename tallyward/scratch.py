@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyward.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Modest row groups let many tasks share the reading of what a few tasks wrote.
+SPLITTABLE_PARQUET = {"parquet.block.row.count.limit": "100000"}
 
 _block_folders: ContextVar[list[TemporaryFolder]] = ContextVar("block_folders")
 
@@ -45,7 +47,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark))
     _block_folders.get([]).append(folder)
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.options(**SPLITTABLE_PARQUET).mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 

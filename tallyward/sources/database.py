@@ -27,6 +27,7 @@ URL_SETTING = "spark.tallyward.database.url"
 INDEXES = {"fact_by_account": "account_id", "fact_by_time": "txn_time"}
 # Spark's default text type cannot be indexed in every database.
 KEY_TYPE = "account_id VARCHAR(255)"
+LOAD_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -63,8 +64,8 @@ class Database:
     def replace_star_schema(self, warehouse: Warehouse) -> None:
         """Load the four tables under temporary names, then swap them in in one transaction.
 
-        A task that is retried after it committed inserts its rows twice. Row counts are therefore
-        compared before the swap, and the tables in use stay as they are if any differs.
+        A task that is retried after it committed inserts its rows twice. A table whose row count
+        is off is therefore loaded again, and the tables in use stay as they are until all agree.
         """
         snapshot = warehouse.snapshot()
         suffix = uuid.uuid4().hex[:8]
@@ -83,29 +84,29 @@ class Database:
         reader = self.spark.read.format("jdbc").options(**self.properties)
         return reader.option("url", self.url).option("query", text).load()
 
-    def control_totals(self) -> DataFrame:
-        """The rows and distinct accounts of the four tables, as the database counts them."""
-        with self._transaction() as connection:
-            account_id = _identifier(connection, "account_id")
-        counts = f"COUNT(*) AS row_count, COUNT(DISTINCT {account_id}) AS account_count"
+    def row_counts(self) -> DataFrame:
+        """The rows of the four tables, as the database counts them."""
         return union_all(
-            self.query(f"SELECT {counts} FROM {name}").select(
-                F.lit(name).alias("table_name"),
-                *[F.col(n).cast("long").alias(n) for n in ("row_count", "account_count")],
-            )
+            self._count(name).select(F.lit(name).alias("table_name"), "row_count")
             for name in STAR_SCHEMA
         )
 
-    def _load(self, rows: DataFrame, table: str) -> None:
+    def _count(self, table: str) -> DataFrame:
+        counted = self.query(f"SELECT COUNT(*) AS n FROM {table}")
+        return counted.select(counted[0].cast("long").alias("row_count"))
+
+    def _load(self, rows: DataFrame, draft: str) -> None:
         # Standard SQL has neither NaN nor infinity, so they are stored as null.
         doubles = [name for name, kind in rows.dtypes if kind == "double"]
         writer = rows.withColumns({name: finite(quoted(name)) for name in doubles}).write.options(
             numPartitions=self.connections, batchsize=10_000, createTableColumnTypes=KEY_TYPE
         )
-        writer.jdbc(self.url, table, properties=dict(self.properties))
-        expected, (loaded,) = rows.count(), self.query(f"SELECT COUNT(*) AS n FROM {table}").first()
-        if loaded != expected:
-            raise RuntimeError(f"{table} holds {loaded} rows instead of {expected}")
+        expected = rows.count()
+        for _ in range(LOAD_ATTEMPTS):
+            writer.jdbc(self.url, draft, "overwrite", dict(self.properties))
+            if self._count(draft).first().row_count == expected:
+                return
+        raise RuntimeError(f"{draft} does not hold exactly {expected} rows")
 
     def _swap_in(self, drafts: Mapping[str, str]) -> None:
         is_derby = self.url.startswith("jdbc:derby")

@@ -37,14 +37,14 @@ def csv_writes(fact: DataFrame, summary: DataFrame, flags: DataFrame) -> list[Wr
     """The writes that replace the four ``CSV_EXPORTS``. ``fact`` is read twice."""
     extracts = (by_volume(summary), flagged_transactions(fact), jurisdiction_exposure(fact), flags)
     return [
-        Write(export_table(name), _with_two_decimals(rows), file_format="csv")
+        Write(export_table(name), with_two_decimals(rows), file_format="csv")
         for name, rows in zip(CSV_EXPORTS, extracts)
     ]
 
 
 def kpi_write(kpis: DataFrame) -> Write:
     """The write that replaces the JSON object, given the one row of ``kpis.kpi_summary``."""
-    return Write(export_table(KPI_EXPORT), _with_two_decimals(kpis), file_format="json")
+    return Write(export_table(KPI_EXPORT), with_two_decimals(kpis), file_format="json")
 
 
 def read_export(store: TableStore, name: str) -> DataFrame:
@@ -52,8 +52,8 @@ def read_export(store: TableStore, name: str) -> DataFrame:
     return _cast_usd(store.read(export_table(name)), "double")
 
 
-def _with_two_decimals(rows: DataFrame) -> DataFrame:
-    """A double would be printed with an exponent from ten million on."""
+def with_two_decimals(rows: DataFrame) -> DataFrame:
+    """Prepare USD columns for printing, where a double gets an exponent from ten million on."""
     return _cast_usd(rows, DecimalType(38, 2))
 
 

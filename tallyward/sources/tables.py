@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from tallyward import schemas
+from tallyward.session import in_parallel
 from tallyward.sources.reading_order import number_parquet_rows
 
 
@@ -25,6 +26,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(rows, schemas.BY_TABLE[name])
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Open several sources at once. Finding each one's columns takes a small Spark job."""
+    return in_parallel(spark, lambda name: read_table(spark, data_dir, name), names)
+
+
 def conform(rows: DataFrame, schema: StructType, time_format: str | None = None) -> DataFrame:
     """Bind columns to ``schema`` by name. A value that cannot take its declared type is an error.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +19,7 @@ from tallyward.jobs.ledger_batches import Feed, LedgerBatch, LedgerTarget
 from tallyward.operators import quarantine
 from tallyward.operators.accumulate import accumulate
 from tallyward.operators.frames import named, union_all
+from tallyward.operators.quarantine import CONTEST_COLUMNS
 from tallyward.sources.store import Write
 from tallyward.streaming import sink
 
@@ -49,14 +50,12 @@ def start_ledger_stream(
     screened = quarantine.screen_rows(
         ledger, target.accounts, target.fx_rates, target.settings, profile
     )
-    return sink.start(
-        _with_first_markers(screened, quarantine.accepted(screened)),
-        target.store,
-        "ledger",
-        lambda batch, step: LedgerBatch(batch, target).commit(feeds, step),
-        prepare=_finish_screening,
-        interval=interval,
-    )
+
+    def commit(batch: DataFrame, step: str) -> None:
+        LedgerBatch(quarantine.charge_repeats(_mark_repeats(batch)), target).commit(feeds, step)
+
+    stream = _with_contested_ids(screened, quarantine.accepted(screened))
+    return sink.start(stream, target.store, "ledger", commit, interval=interval)
 
 
 def start_quality_monitor(
@@ -75,38 +74,30 @@ def start_quality_monitor(
         "orphan_rows": F.count_if(~F.col("is_known_account")),
         "unknown_currency_rows": F.count_if(~F.col("is_known_currency")),
         "low_amount_rows": F.count_if(quarantine.is_low_amount(target.settings)),
-        "repeated_id_rows": F.count_if(~F.col("is_first")),
+        "repeated_id_rows": F.count_if("is_repeat"),
         "late_rows": F.count_if(micros_between("txn_time", "received_at") > MONITOR_LATENESS),
     }
     keys = ["received_date"]
 
-    def count_defects(batch: DataFrame) -> DataFrame:
-        rows = _resolve_markers(batch).withColumn("received_date", day_of("received_at"))
-        return rows.groupBy(*keys).agg(*named(**counts))
-
-    def commit(fresh: DataFrame, step: str) -> None:
+    def commit(batch: DataFrame, step: str) -> None:
+        rows = _mark_repeats(batch).withColumn("received_date", day_of("received_at"))
+        fresh = rows.groupBy(*keys).agg(*named(**counts))
         changed = accumulate(fresh, target.store.read_if_present(DAILY_QUALITY), keys, added=counts)
         target.store.commit(Write(DAILY_QUALITY, changed, "upsert", keys=keys), step=step)
 
     marked = quarantine.mark_references(ledger, target.accounts, target.fx_rates, profile)
-    stream = _with_first_markers(marked, ledger)
-    return sink.start(
-        stream, target.store, "quality", commit, prepare=count_defects, interval=interval
-    )
-
-
-def _with_first_markers(rows: DataFrame, contenders: DataFrame) -> DataFrame:
-    """Add one marker row per id among ``contenders``, at the position where it first occurred."""
-    firsts = contenders.groupBy("transaction_id").agg(F.min("ledger_seq").alias("ledger_seq"))
-    markers = firsts.select("ledger_seq", F.lit(True).alias("is_marker"))
-    return union_all([rows.withColumn("is_marker", F.lit(False)), markers])
+    stream = _with_contested_ids(marked, ledger)
+    return sink.start(stream, target.store, "quality", commit, interval=interval)
 
 
-def _resolve_markers(batch: DataFrame) -> DataFrame:
-    """Turn marker rows into the column ``is_first``. A position has at most one row and marker."""
-    is_first = F.bool_or("is_marker").over(Window.partitionBy("ledger_seq"))
-    return batch.withColumn("is_first", is_first).where(~F.col("is_marker")).drop("is_marker")
+def _with_contested_ids(rows: DataFrame, contenders: DataFrame) -> DataFrame:
+    """Send along with each batch of rows the state of the contested ids that the batch touched."""
+    return union_all([rows, quarantine.contested_ids(contenders)])
 
 
-def _finish_screening(batch: DataFrame) -> DataFrame:
-    return quarantine.charge_repeats(_resolve_markers(batch), ~F.col("is_first")).drop("is_first")
+def _mark_repeats(batch: DataFrame) -> DataFrame:
+    """Take the two kinds of row apart again, and look the ledger rows up in the ids."""
+    is_id = F.col("is_contested").isNotNull()
+    rows = batch.where(~is_id).drop(*CONTEST_COLUMNS)
+    contested = batch.where(is_id).select("transaction_id", *CONTEST_COLUMNS)
+    return quarantine.mark_repeats(rows, contested)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyward.functions.logic import ColumnOrName, column
+from tallyward.scratch import SPLITTABLE_PARQUET
 
 
 def split_in_order(rows: DataFrame, position: ColumnOrName, parts: int) -> list[DataFrame]:
@@ -43,6 +44,6 @@ def replay(
         deliveries: how many batches to aim for.
     """
     for delivery in split_in_order(rows, position, deliveries):
-        delivery.write.mode("append").parquet(landing_dir)
+        delivery.write.options(**SPLITTABLE_PARQUET).mode("append").parquet(landing_dir)
         stream = rows.sparkSession.readStream.schema(rows.schema).parquet(landing_dir)
         start(stream).awaitTermination()

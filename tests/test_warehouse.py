@@ -52,7 +52,7 @@ def test_publishing_replaces_the_tables_in_the_warehouse_and_the_database(spark,
 
     late = warehouse.sql("SELECT ledger_seq FROM fact_transactions WHERE ledger_seq < :n", n=9)
     assert rows_of(late) == [(7,), (8,)]
-    counts = mapping(database.control_totals(), "table_name", "row_count")
+    counts = mapping(database.row_counts(), "table_name", "row_count")
     assert counts == dict(zip(STAR_SCHEMA, (1, 3, 1, 1)))
     tables = database.query("SELECT lower(tablename) t FROM sys.systables WHERE tabletype = 'T'")
     assert rows_of(tables) == sorted(zip(STAR_SCHEMA))
