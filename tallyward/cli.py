@@ -2,35 +2,55 @@
 
 from __future__ import annotations
 
-import argparse
+import inspect
 import logging
 import sys
-from collections.abc import Sequence
+import textwrap
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyward.jobs import dimensions, incremental, ledger_batches
 from tallyward.jobs.compliance import RunHalted, run_compliance
 from tallyward.jobs.inputs import READERS
+from tallyward.jobs.ledger_batches import LedgerTarget
 from tallyward.operators.summary import top_accounts
 from tallyward.operators.validation import with_messages
 from tallyward.plans.catalog import QUERIES
 from tallyward.session import build_session
-from tallyward.settings import DEFAULTS, Settings
+from tallyward.settings import DEFAULTS, SESSION_SETTING, Settings
 from tallyward.sources import exports
 from tallyward.sources.csv_files import write_csv
 from tallyward.sources.database import Database
+from tallyward.sources.store import TableStore
+from tallyward.sources.tables import read_table, read_table_stream, read_tables
 from tallyward.sources.warehouse import SUMMARY, Warehouse
+from tallyward.streaming.ledger import start_ledger_stream
 
 EXIT_HALTED = 3
 
+# What a load or the stream can keep current besides the fact table and the quarantine.
+FEEDS = {
+    "summary": ledger_batches.feed_account_summary,
+    "alerts": ledger_batches.feed_structuring_alerts,
+    "exposure": ledger_batches.feed_daily_exposure,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Carry out one command and return its exit status."""
     arguments = _parser().parse_args(argv)
+    if arguments.command is None:
+        print("\n\n".join(_describe(name) for name in QUERIES))
+        return 0
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyward").setLevel(logging.INFO)
+    settings = Settings.from_file(arguments.settings) if arguments.settings else DEFAULTS
+    spark = build_session(conf={SESSION_SETTING: settings.to_json(), **dict(arguments.conf)})
     try:
-        arguments.command(arguments)
+        arguments.command(spark, arguments)
     except RunHalted as halt:
         _show_checks(halt.report)
         print(f"Halted, nothing was published: {halt}", file=sys.stderr)
@@ -38,37 +58,105 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyward", description=__doc__)
-    _add_pairs(parser, "--conf", "a Spark setting")
+def run(spark: SparkSession, arguments: Namespace) -> None:
+    """Validate, quarantine, compile, publish and export."""
+    settings = Settings.from_session(spark)
+    done = run_compliance(spark, arguments.input, arguments.output, settings, arguments.format)
+    if arguments.database:
+        Database(spark, arguments.database).replace_star_schema(done.published)
+    _show_checks(done.final_report())
+    done.totals().show(vertical=True)
+    exports.with_two_decimals(top_accounts(done.published.table(SUMMARY))).show(truncate=40)
+    for name in (*exports.CSV_EXPORTS, exports.KPI_EXPORT):
+        print(name, *done.published.store.folders(exports.export_table(name)), sep=": ")
+
+
+def sql(spark: SparkSession, arguments: Namespace) -> None:
+    """Query what a run has published."""
+    answer = Warehouse(spark, arguments.output).sql(arguments.text, **dict(arguments.param))
+    _deliver(answer, arguments.csv)
+
+
+def query(spark: SparkSession, arguments: Namespace) -> None:
+    """Run a ready-made query."""
+    _deliver(QUERIES[arguments.name](spark, arguments.input), arguments.csv)
+
+
+def load(spark: SparkSession, arguments: Namespace) -> None:
+    """Add the input's ledger to the stored tables as one batch."""
+    target, feeds = _target(spark, arguments), _feeds(arguments)
+    ledger = read_table(spark, arguments.input, "ledger")
+    incremental.load_ledger_batch(ledger, arguments.batch, target, feeds)
+    target.store.read(incremental.LOAD_AUDIT).orderBy("batch_start", ascending=False).show()
+
+
+def stream(spark: SparkSession, arguments: Namespace) -> None:
+    """Add the files that arrive in the input's ledger folder to the stored tables."""
+    start_ledger_stream(
+        read_table_stream(spark, arguments.input, "ledger"),
+        _target(spark, arguments),
+        [ledger_batches.feed_fact, *_feeds(arguments)],
+        profile=read_table(spark, arguments.input, "ledger"),
+        interval=arguments.interval,
+    ).awaitTermination()
+
+
+def release(spark: SparkSession, arguments: Namespace) -> None:
+    """Retry what earlier loads quarantined against the input's register and rates."""
+    outcomes = incremental.release_quarantine(_target(spark, arguments), _feeds(arguments))
+    outcomes.groupBy("outcome").count().show(truncate=False)
+
+
+def backfill(spark: SparkSession, arguments: Namespace) -> None:
+    """Rewrite one stored month at the input's rates."""
+    warehouse, settings = Warehouse(spark, arguments.output), Settings.from_session(spark)
+    fx_rates = read_table(spark, arguments.input, "fx_rates")
+    warehouse.revalue_month(arguments.month, fx_rates, settings)
+
+
+def merge(spark: SparkSession, arguments: Namespace) -> None:
+    """Apply the input's account updates to the stored account dimension."""
+    updates = read_table(spark, arguments.input, "account_updates")
+    store = TableStore(spark, arguments.output)
+    dimensions.merge_register_updates(updates, store, Settings.from_session(spark))
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tallyward", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", help="validate, quarantine, compile, publish and export")
-    run.add_argument("input_dir")
-    run.add_argument("output_dir")
-    run.add_argument("--format", choices=READERS, default="parquet", help="of the inputs")
-    run.add_argument("--settings", metavar="FILE", help="JSON or YAML thresholds to override")
-    run.add_argument("--database", metavar="JDBC_URL", help="also copy the star schema there")
-    run.set_defaults(command=_run)
-
-    sql = commands.add_parser("sql", help="query what a run has published")
-    sql.add_argument("output_dir")
-    sql.add_argument("text")
-    _add_pairs(sql, "--param", "the value of a marker :KEY")
-    sql.set_defaults(command=_sql)
-
-    query = commands.add_parser("query", help="run a ready-made query on Parquet sources")
-    query.add_argument("name", choices=QUERIES, metavar="name")
-    query.add_argument("input_dir")
-    query.set_defaults(command=_query)
-
-    for command in (sql, query):
-        command.add_argument("--csv", metavar="FOLDER", help="write all rows instead of a preview")
-    commands.add_parser("list", help="describe the ready-made queries").set_defaults(command=_list)
+    def add(command: Callable[[SparkSession, Namespace], None], *names: str) -> ArgumentParser:
+        added = commands.add_parser(command.__name__, help=command.__doc__)
+        added.set_defaults(command=command)
+        for name in names:
+            added.add_argument(name, choices=QUERIES if name == "name" else None, metavar=name)
+        added.add_argument("--settings", metavar="FILE", help="JSON or YAML thresholds to override")
+        _add_pairs(added, "--conf", "a Spark setting")
+        return added
+
+    runs = add(run, "input", "output")
+    runs.add_argument("--format", choices=READERS, default="parquet", help="of the input")
+    runs.add_argument("--database", metavar="JDBC_URL", help="also copy the star schema there")
+
+    questions, queries = add(sql, "output", "text"), add(query, "name", "input")
+    _add_pairs(questions, "--param", "the text that stands for the marker :KEY")
+    for reports in (questions, queries):
+        reports.add_argument("--csv", metavar="FOLDER", help="write all rows instead of a preview")
+    commands.add_parser("list", help="Describe the ready-made queries.").set_defaults(command=None)
+
+    loads, streams = add(load, "input", "output"), add(stream, "input", "output")
+    loads.add_argument("batch", type=date.fromisoformat, help="the day on which its period starts")
+    streams.add_argument("--interval", help='keep running, with batches such as "15 minutes" apart')
+    for batches in (loads, streams, add(release, "input", "output")):
+        batches.add_argument("--feed", choices=FEEDS, action="append", default=[])
+
+    add(merge, "input", "output")
+    backfills = add(backfill, "input", "output")
+    backfills.add_argument("month", type=date.fromisoformat, help="any day in it")
     return parser
 
 
-def _add_pairs(parser: argparse.ArgumentParser, option: str, meaning: str) -> None:
+def _add_pairs(parser: ArgumentParser, option: str, meaning: str) -> None:
     def pair(text: str) -> tuple[str, str]:
         key, value = text.split("=", 1)
         return key, value
@@ -78,37 +166,18 @@ def _add_pairs(parser: argparse.ArgumentParser, option: str, meaning: str) -> No
     )
 
 
-def _session(arguments: argparse.Namespace) -> SparkSession:
-    return build_session(conf=dict(arguments.conf))
-
-
-def _run(arguments: argparse.Namespace) -> None:
-    settings = Settings.from_file(arguments.settings) if arguments.settings else DEFAULTS
-    spark = _session(arguments)
-    run = run_compliance(
-        spark, arguments.input_dir, arguments.output_dir, settings, arguments.format
-    )
-    if arguments.database:
-        Database(spark, arguments.database).replace_star_schema(run.published)
-    _show_checks(run.final_report())
-    run.totals().show(vertical=True)
-    exports.with_two_decimals(top_accounts(run.published.table(SUMMARY))).show(truncate=40)
-    for name in (*exports.CSV_EXPORTS, exports.KPI_EXPORT):
-        print(name, *run.published.store.folders(exports.export_table(name)), sep=": ")
-
-
-def _sql(arguments: argparse.Namespace) -> None:
-    warehouse = Warehouse(_session(arguments), arguments.output_dir)
-    _deliver(warehouse.sql(arguments.text, **dict(arguments.param)), arguments.csv)
+def _target(spark: SparkSession, arguments: Namespace) -> LedgerTarget:
+    accounts, fx_rates = read_tables(spark, arguments.input, "accounts", "fx_rates")
+    store = TableStore(spark, arguments.output)
+    return LedgerTarget(store, accounts, fx_rates, Settings.from_session(spark)).checked()
 
 
-def _query(arguments: argparse.Namespace) -> None:
-    _deliver(QUERIES[arguments.name](_session(arguments), arguments.input_dir), arguments.csv)
+def _feeds(arguments: Namespace) -> list[ledger_batches.Feed]:
+    return [feed for name, feed in FEEDS.items() if name in arguments.feed]
 
 
-def _list(arguments: argparse.Namespace) -> None:
-    for name, query in QUERIES.items():
-        print(f"{name}\n    {query.__doc__}")
+def _describe(name: str) -> str:
+    return f"{name}\n" + textwrap.indent(inspect.getdoc(QUERIES[name]), "    ")
 
 
 def _show_checks(report: DataFrame) -> None:

@@ -86,11 +86,14 @@ def merge_summary_batch(
     store.commit(Write(warehouse.SUMMARY, changed, "upsert", keys=["account_id"]), step=step)
 
 
-def release_quarantine(target: LedgerTarget) -> DataFrame:
+def release_quarantine(target: LedgerTarget, feeds: Iterable[Feed] = ()) -> DataFrame:
     """Screen curable quarantined rows again, against the target's newer register and rates.
 
     Rows that now pass move to the fact table and the others keep their new reason, in one commit,
-    so that no row can be released twice. Returns the ``outcome`` of each retried row.
+    so that no row can be released twice. Further ``feeds`` get the released rows too. Returns the
+    ``outcome`` of each retried row.
+
+    Not for a store that the ledger stream feeds: its state would not know the released ids.
     """
     store = target.store
     held = store.read(QUARANTINED)
@@ -114,6 +117,7 @@ def release_quarantine(target: LedgerTarget) -> DataFrame:
             warehouse.fact_write(batch.fact, "append"),
             Write(QUARANTINED, still_held),
             Write(RELEASE_LOG, log),
+            *batch.writes(feeds),
         )
     return store.read(RELEASE_LOG)
 

@@ -19,8 +19,10 @@ from tallyward.functions.times import HOUR, day_of, days, micros_between, to_mic
 from tallyward.jobs.compliance import QUARANTINED
 from tallyward.operators import quarantine, structuring, summary
 from tallyward.operators.accumulate import accumulate
+from tallyward.operators.checks import Checks
 from tallyward.operators.fact import compile_fact, convert
 from tallyward.operators.frames import named, union_all
+from tallyward.operators.validation import failures
 from tallyward.scratch import materialize
 from tallyward.settings import DEFAULTS, Settings
 from tallyward.sources import warehouse
@@ -43,6 +45,15 @@ class LedgerTarget:
     fx_rates: DataFrame
     settings: Settings = DEFAULTS
 
+    def checked(self) -> LedgerTarget:
+        """Return the target after making sure that no repeated key would multiply fact rows."""
+        register = Checks(self.accounts, "accounts").unique(1, "account_id")
+        rates = Checks(self.fx_rates, "fx_rates").unique(2, "currency")
+        failed = failures(union_all([register.run(), rates.run()])).collect()
+        if failed:
+            raise ValueError("; ".join(check.detail for check in failed))
+        return self
+
 
 @dataclass(frozen=True)
 class LedgerBatch:
@@ -58,9 +69,13 @@ class LedgerBatch:
         clean = quarantine.accepted(self.screened)
         return compile_fact(clean, target.accounts, target.fx_rates, target.settings)
 
+    def writes(self, feeds: Iterable[Feed]) -> list[Write]:
+        """What the feeds make of the batch."""
+        return [write for feed in feeds for write in feed(self)]
+
     def commit(self, feeds: Iterable[Feed], step: str) -> None:
-        """Store what all feeds make of the batch, and record it as done, in one commit."""
-        self.target.store.commit(*(write for feed in feeds for write in feed(self)), step=step)
+        """Store all feeds' writes and record the batch as done, in one commit."""
+        self.target.store.commit(*self.writes(feeds), step=step)
 
 
 Feed = Callable[[LedgerBatch], list[Write]]

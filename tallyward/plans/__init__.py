@@ -1,5 +1,6 @@
 """Ready-made queries: functions of a session and a folder of source tables that return a report.
 
-Queries that store something write to a new folder under ``spark.checkpoint.dir``. To choose the
-location or the settings, call the jobs and operators that they are made of.
+They use the default thresholds, which their descriptions quote, unless the session overrides some
+in ``spark.tallyward.settings``. Queries that store something write to a new folder under
+``spark.checkpoint.dir``; to choose the location, call the job that they are made of.
 """

@@ -9,36 +9,57 @@ from tallyward.plans.books import Books
 
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean transactions with their account's risk context, USD amounts and three flags."""
+    """Clean transactions with their account's risk context, USD amounts and three flags.
+
+    Every other report starts here. A row without an amount or a rate stays, with a null USD amount.
+    """
     return Books(spark, data_dir).fact
 
 
 def flagged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions that are large, or involve a high-risk counterparty or jurisdiction."""
+    """Transactions that are large, or involve a high-risk counterparty or jurisdiction.
+
+    The analysts' transaction-level worklist. A row with several flags appears once.
+    """
     return fact.flagged_transactions(Books(spark, data_dir).fact)
 
 
 def account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals and the compliance priority of every active account, busiest first."""
+    """Totals and the compliance priority of every active account, busiest first.
+
+    Answers which accounts to review first. Accounts without transactions are absent.
+    """
     return summary.by_volume(Books(spark, data_dir).summary)
 
 
 def priority_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rates and points behind every active account's priority."""
+    """The rates and points behind every active account's priority.
+
+    Shows how close an account is to the next band, and why it is where it is.
+    """
     return summary.explain_scores(Books(spark, data_dir).summary)
 
 
 def high_priority_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts of HIGH priority, with the points that put them there."""
+    """The accounts of HIGH priority, with the points that put them there.
+
+    The points let an analyst justify to an auditor why each account was picked.
+    """
     return summary.explain_scores(Books(spark, data_dir).summary.where(summary.is_high_priority()))
 
 
 def top_accounts_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five accounts with the highest USD volume."""
+    """The five accounts with the highest USD volume.
+
+    The headline of a run's summary. Ties go to the lower account id.
+    """
     return summary.top_accounts(Books(spark, data_dir).summary)
 
 
 def kyc_review_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts whose identity check is pending, expired or missing, with their activity."""
+    """Accounts whose identity check is pending, expired or missing, with their activity.
+
+    Idle accounts are included. Volume and last activity help to decide whose file to chase first.
+    """
     books = Books(spark, data_dir)
     return summary.kyc_warnings(books.fact, books.accounts)

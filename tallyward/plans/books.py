@@ -11,8 +11,10 @@ from tallyward.operators import quarantine
 from tallyward.operators.fact import fact_from_raw
 from tallyward.operators.rates import refresh_rates
 from tallyward.operators.register import merge_updates
+from tallyward.operators.structuring import structuring_flags
 from tallyward.operators.summary import account_summary
 from tallyward.scratch import materialize, new_folder
+from tallyward.settings import Settings
 from tallyward.sources.tables import read_table, read_tables
 from tallyward.sources.warehouse import Warehouse
 
@@ -35,11 +37,12 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
 
 
 class Books:
-    """A bank's ``ledger``, ``accounts`` and ``fx_rates``, under the default settings."""
+    """A bank's ``ledger``, ``accounts`` and ``fx_rates``, and the session's ``settings``."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = data_dir
+        self.settings = Settings.from_session(spark)
         self.ledger, self.accounts, self.fx_rates = read_tables(
             spark, data_dir, "ledger", "accounts", "fx_rates"
         )
@@ -51,7 +54,7 @@ class Books:
     @cached_property
     def fact(self) -> DataFrame:
         """The fact table."""
-        return fact_from_raw(self.ledger, self.accounts, self.fx_rates)
+        return fact_from_raw(self.ledger, self.accounts, self.fx_rates, self.settings)
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -61,12 +64,14 @@ class Books:
     @cached_property
     def quarantined(self) -> DataFrame:
         """The ledger rows that are not in the fact table, with their reasons."""
-        return quarantine.quarantined(quarantine.screen(self.ledger, self.accounts, self.fx_rates))
+        screened = quarantine.screen(self.ledger, self.accounts, self.fx_rates, self.settings)
+        return quarantine.quarantined(screened)
 
     @cached_property
     def updated_accounts(self) -> DataFrame:
         """The register after the whole change feed."""
-        return materialize(merge_updates(self.accounts, self.table("account_updates")))
+        updates = self.table("account_updates")
+        return materialize(merge_updates(self.accounts, updates, self.settings))
 
     @cached_property
     def updated_rates(self) -> DataFrame:
@@ -77,10 +82,15 @@ class Books:
         """Compute the fact table's measures and ``more`` columns once, for several readers."""
         return materialize(self.fact.select(*_MEASURED, *more))
 
+    def summary_and_flags(self, fact: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The account summary and the structuring flags of stored fact rows."""
+        return account_summary(fact, self.accounts), structuring_flags(fact, self.settings)
+
     def left_out_of(self, fact: DataFrame) -> DataFrame:
         """The quarantined rows without reasons: cheaper than screening if ``fact`` is stored."""
         return self.ledger.join(fact, "ledger_seq", "left_anti")
 
     def new_target(self) -> LedgerTarget:
         """An empty store for ledger batches, which are checked against these books."""
-        return LedgerTarget(new_warehouse(self.spark).store, self.accounts, self.fx_rates)
+        store = new_warehouse(self.spark).store
+        return LedgerTarget(store, self.accounts, self.fx_rates, self.settings)

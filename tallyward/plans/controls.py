@@ -13,20 +13,30 @@ from tallyward.sources.tables import read_tables
 
 
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Proof per currency that each raw row and amount is in the fact table or in quarantine."""
+    """Proof per currency that each raw row and amount is in the fact table or in quarantine.
+
+    The three sides are computed separately, and the query fails if they do not balance.
+    """
     books = Books(spark, data_dir)
     return reconciliation.reconcile_ledger(books.ledger, books.fact, books.quarantined)
 
 
 def register_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts that only the current or the legacy register has, and fields that disagree."""
+    """Accounts that only the current or the legacy register has, and fields that disagree.
+
+    The checklist for retiring the legacy register.
+    """
     accounts, extract = read_tables(spark, data_dir, "accounts", "legacy_accounts")
     return reconciliation.reconcile_registers(accounts, consolidate(extract))
 
 
 def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts whose priority a rerun with the updated register and rates would change."""
+    """Accounts whose priority a rerun with the updated register and rates would change.
+
+    Previews the effect of new reference data before it is published. A change in volume alone is
+    not listed.
+    """
     books = Books(spark, data_dir)
-    rerun = fact_from_raw(books.ledger, books.updated_accounts, books.updated_rates)
+    rerun = fact_from_raw(books.ledger, books.updated_accounts, books.updated_rates, books.settings)
     new_summary = account_summary(rerun, books.updated_accounts)
     return reconciliation.compare_summaries(books.summary, new_summary)

@@ -10,7 +10,6 @@ from tallyward.functions.money import sum_money
 from tallyward.operators import exposure, kpis, sketches
 from tallyward.operators.frames import union_all
 from tallyward.operators.structuring import structuring_flags
-from tallyward.operators.summary import account_summary
 from tallyward.plans.books import Books, new_warehouse
 from tallyward.scratch import materialize, temporary_tables
 from tallyward.sources import exports
@@ -21,11 +20,14 @@ ACCOUNT_SKETCHES = "active_account_sketches"
 
 
 def bi_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the four CSV extracts; return rows, USD and text length as read back from the files."""
+    """Write the four CSV extracts; return rows, USD and text length as read back from the files.
+
+    The totals prove that quotes, commas and line breaks in names and memos survived the export.
+    """
     books, store = Books(spark, data_dir), new_warehouse(spark).store
     with temporary_tables():
         fact = materialize(books.fact)
-        summary, flags = account_summary(fact, books.accounts), structuring_flags(fact)
+        summary, flags = books.summary_and_flags(fact)
         store.commit(*exports.csv_writes(fact, summary, flags))
     amounts = ("total_volume_usd", "amount_usd", "total_volume_usd", "total_amount_usd")
     return union_all(
@@ -35,57 +37,89 @@ def bi_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_summary_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the key figures as one JSON object, and return it as read back."""
+    """Write the key figures as one JSON object, and return it as read back.
+
+    The one-glance view for executives. No field is ever null or missing.
+    """
     books, store = Books(spark, data_dir), new_warehouse(spark).store
     fact = books.slim_fact()
-    summary, flags = account_summary(fact, books.accounts), structuring_flags(fact)
+    summary, flags = books.summary_and_flags(fact)
     figures = kpis.kpi_summary(fact, books.left_out_of(fact), books.accounts, summary, flags)
     store.commit(exports.kpi_write(figures))
     return exports.read_export(store, exports.KPI_EXPORT)
 
 
 def monthly_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key figures month by month, with the growth in volume."""
+    """The key figures month by month, with the growth in volume.
+
+    Puts a month's alerts and quarantine in context. The ratio is null if the month before had no
+    volume.
+    """
     books = Books(spark, data_dir)
     fact = books.slim_fact()
-    return kpis.monthly_trend(fact, books.left_out_of(fact), structuring_flags(fact))
+    flags = structuring_flags(fact, books.settings)
+    return kpis.monthly_trend(fact, books.left_out_of(fact), flags)
 
 
 def exposure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exposure by jurisdiction, rating and month with every subtotal, for drill-down."""
+    """Exposure by jurisdiction, rating and month with every subtotal, for drill-down.
+
+    Distinct accounts cannot be added up across cells, so a dashboard needs each subtotal
+    ready-made.
+    """
     return exposure.exposure_cube(Books(spark, data_dir).fact)
 
 
 def corridor_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flows between account jurisdictions and counterparty countries, high-risk ones marked."""
-    return exposure.corridor_exposure(Books(spark, data_dir).fact)
+    """Flows between account jurisdictions and counterparty countries, high-risk ones marked.
+
+    Shows where each jurisdiction's money goes, with each corridor's share and rank.
+    """
+    books = Books(spark, data_dir)
+    return exposure.corridor_exposure(books.fact, books.settings)
 
 
 def late_arrival_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly jurisdiction figures that rows received after the month's end have changed."""
+    """The monthly jurisdiction figures that rows received after the month's end have changed.
+
+    Tells which filed reports need correcting, and by how much.
+    """
     return exposure.late_arrival_restatement(Books(spark, data_dir).fact)
 
 
 def client_exposure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exposure added up over all accounts held under one client name."""
+    """Exposure added up over all accounts held under one client name.
+
+    A client can look modest in each account and large overall. Case and spacing of the name are
+    ignored.
+    """
     books = Books(spark, data_dir)
     return exposure.client_exposure(books.summary, books.accounts)
 
 
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per jurisdiction and month; estimate active accounts from the sketches."""
+    """Store a sketch per jurisdiction and month; estimate active accounts from the sketches.
+
+    Sketches can be merged, so figures to date need no second pass over the ledger.
+    """
     store = new_warehouse(spark).store
     store.commit(Write(ACCOUNT_SKETCHES, sketches.account_sketches(Books(spark, data_dir).fact)))
     return sketches.active_account_estimates(store.read(ACCOUNT_SKETCHES))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of USD amounts per account type and transaction type."""
+    """Estimated percentiles of USD amounts per account type and transaction type.
+
+    Shows where the reporting threshold falls within each kind of business.
+    """
     return sketches.amount_quantiles(Books(spark, data_dir).fact)
 
 
 def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The account ids that hold a thousandth or more of the raw ledger."""
+    """The account ids that hold a thousandth or more of the raw ledger.
+
+    A one-scan check before a run, which also exposes placeholder ids.
+    """
     return sketches.heavy_accounts(read_table(spark, data_dir, "ledger"))
 
 

@@ -9,56 +9,101 @@ from tallyward.plans.books import Books
 
 
 def structuring_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's first burst of three sub-threshold transactions within 24 hours."""
-    return structuring.structuring_flags(Books(spark, data_dir).fact)
+    """Each account's first burst of three sub-threshold transactions within 24 hours.
+
+    Splitting a payment keeps each part below the reporting threshold; the burst gives it away. Only
+    the count is tested, not the total.
+    """
+    books = Books(spark, data_dir)
+    return structuring.structuring_flags(books.fact, books.settings)
 
 
 def rolling_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sub-threshold transaction with its account's trailing 24-hour count and total."""
-    return structuring.rolling_activity(Books(spark, data_dir).fact)
+    """Every sub-threshold transaction with its account's trailing 24-hour count and total.
+
+    The figures behind the structuring rule, for charting an account and for seeing near misses.
+    """
+    books = Books(spark, data_dir)
+    return structuring.rolling_activity(books.fact, books.settings)
 
 
 def structuring_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every 24-hour window that holds a burst, not only each account's first."""
-    return structuring.all_hits(Books(spark, data_dir).fact)
+    """Every 24-hour window that holds a burst, not only each account's first.
+
+    One row per account and time, for investigators who want the whole timeline.
+    """
+    books = Books(spark, data_dir)
+    return structuring.all_hits(books.fact, books.settings)
 
 
 def structuring_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions that make up each structuring flag."""
-    return structuring.evidence(Books(spark, data_dir).fact)
+    """The transactions that make up each structuring flag.
+
+    Numbered in time order, they add up to the flag's count and total and can go straight into a
+    case file.
+    """
+    books = Books(spark, data_dir)
+    return structuring.evidence(books.fact, books.settings)
 
 
 def structuring_over_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts whose bursts add up to the reporting threshold, with the first and the worst."""
-    return structuring.windows_over_threshold(Books(spark, data_dir).fact)
+    """Accounts whose bursts add up to the reporting threshold, with the first and the worst.
+
+    A stricter view than the flags: it leaves out bursts of trivial amounts.
+    """
+    books = Books(spark, data_dir)
+    return structuring.windows_over_threshold(books.fact, books.settings)
 
 
 def structuring_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All of an account's bursts, merged into episodes, to show repeat behaviour."""
-    return structuring.episodes(Books(spark, data_dir).fact)
+    """All of an account's bursts, merged into episodes, to show repeat behaviour.
+
+    An episode ends when a whole window passes without a hit. No transaction belongs to two.
+    """
+    books = Books(spark, data_dir)
+    return structuring.episodes(books.fact, books.settings)
 
 
 def daily_cash_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which an account's cash transactions add up to the reporting threshold."""
-    return monitoring.daily_cash_totals(Books(spark, data_dir).fact)
+    """Days on which an account's cash transactions add up to the reporting threshold.
+
+    ``only_in_aggregate`` marks the days that the large-transaction flag would miss.
+    """
+    books = Books(spark, data_dir)
+    return monitoring.daily_cash_totals(books.fact, books.settings)
 
 
 def account_dormancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each registered account is never active, dormant, reactivated or active."""
+    """Whether each registered account is never active, dormant, reactivated or active.
+
+    Sudden activity after 90 silent days is a classic sign of a taken-over account. Silence is
+    measured up to the ledger's latest date.
+    """
     books = Books(spark, data_dir)
     return monitoring.dormancy(books.fact, books.accounts)
 
 
 def suspected_double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments repeated under another id within two minutes."""
+    """Payments repeated under another id within two minutes.
+
+    The uniqueness check cannot see these, and they inflate both volumes and structuring counts.
+    """
     return monitoring.double_postings(Books(spark, data_dir).fact)
 
 
 def peer_group_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts with far more volume than others of their type and rating."""
+    """Accounts with far more volume than others of their type and rating.
+
+    A fixed threshold means little across retail and institutional clients. The fence lies three
+    quartile ranges above the peers' third quartile.
+    """
     return monitoring.peer_outliers(Books(spark, data_dir).summary)
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to 25 transactions per type and flag status, drawn so that an auditor can repeat it."""
+    """Up to 25 transactions per type and flag status, drawn so that an auditor can repeat it.
+
+    The draw depends only on a hash of the transaction id, so nobody can steer it and a rerun gives
+    the same rows.
+    """
     return monitoring.audit_sample(Books(spark, data_dir).fact)

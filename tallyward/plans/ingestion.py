@@ -16,22 +16,35 @@ from tallyward.sources.tables import read_table
 
 
 def ingest_ledger_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed ledger, in reading order, from transaction files of differing layouts."""
+    """One typed ledger, in reading order, from transaction files of differing layouts.
+
+    Unreadable lines are left out, and listed by ``ingest_rejected_lines``. Repeats and invalid
+    values stay, because judging them is validation's job.
+    """
     return csv_lines.accepted_rows(_parse(spark, data_dir, csv_lines.LEDGER_CSV))
 
 
 def ingest_accounts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A typed register from account files, with ids and codes exactly as written."""
+    """A typed register from account files, with ids and codes exactly as written.
+
+    Nothing is trimmed or guessed: an id keeps its leading zeros, and ``NA`` is a country.
+    """
     return csv_lines.accepted_rows(_parse(spark, data_dir, csv_lines.ACCOUNTS_CSV))
 
 
 def ingest_fx_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A typed rate table from exchange-rate files."""
+    """A typed rate table from exchange-rate files.
+
+    A rate with a decimal comma is rejected rather than misread.
+    """
     return csv_lines.accepted_rows(_parse(spark, data_dir, csv_lines.FX_CSV))
 
 
 def ingest_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the unreadable lines of all three sources with their reasons, and return them."""
+    """Store the unreadable lines of all three sources with their reasons, and return them.
+
+    Together with the accepted rows, this accounts for every record that was delivered.
+    """
     rejected = union_all(
         csv_lines.rejected_lines(_parse(spark, data_dir, source), source) for source in CSV_SOURCES
     )
@@ -41,7 +54,10 @@ def ingest_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which required columns each delivered file lacks, before anything is loaded."""
+    """Which required columns each delivered file lacks, before anything is loaded.
+
+    A file that lacks one is rejected whole, so ``record_count`` shows how much is at stake.
+    """
     return union_all(
         csv_lines.check_headers(read_table(spark, data_dir, source.name), source)
         for source in CSV_SOURCES
@@ -49,7 +65,11 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_or_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the ledger as CSV on first request; return what a later request loads from the files."""
+    """Save the ledger as CSV on first request; return what a later request loads from the files.
+
+    Files that already lie at the location win, so an expensive extract runs only once. CSV cannot
+    tell empty text or NaN from null; all other values come back unchanged.
+    """
     path = f"{new_folder(spark, 'raw')}/transactions"
     csv_files.load_or_materialize(
         spark, path, schemas.LEDGER, lambda: read_table(spark, data_dir, "ledger")

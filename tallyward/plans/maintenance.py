@@ -13,13 +13,18 @@ from tallyward.jobs.compliance import QUARANTINED
 from tallyward.operators import rates, register
 from tallyward.operators.summary import SUMMARY_FIGURES
 from tallyward.plans.books import Books, new_warehouse
+from tallyward.settings import Settings
 from tallyward.sources.store import Write
 from tallyward.sources.tables import read_table, read_tables
 from tallyward.sources.warehouse import ACCOUNTS, SUMMARY, fact_write
 
 
 def ledger_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the ledger quarter by quarter, with the last delivered twice; return the load audit."""
+    """Load the ledger quarter by quarter, with the last delivered twice; return the load audit.
+
+    A load touches only its own batch, apart from looking up ids that are taken. The repeated
+    delivery must leave no trace.
+    """
     books = Books(spark, data_dir)
     target = books.new_target()
     for start, batch in _deliveries(books.ledger):
@@ -29,7 +34,11 @@ def ledger_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge fact rows into the summary quarter by quarter, with the last delivered twice."""
+    """Merge fact rows into the summary quarter by quarter, with the last delivered twice.
+
+    Totals are merged rather than recomputed, and ``previous_priority`` shows what an account's
+    latest batch changed.
+    """
     books, store = Books(spark, data_dir), new_warehouse(spark).store
     for start, batch in _deliveries(books.slim_fact("received_at")):
         incremental.merge_summary_batch(batch, start, books.accounts, store)
@@ -38,7 +47,10 @@ def account_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retry quarantined rows against the updated register and rates; return each one's outcome."""
+    """Retry quarantined rows against the updated register and rates; return each one's outcome.
+
+    Rows that only waited for their account or currency join the fact table without a full rerun.
+    """
     books = Books(spark, data_dir)
     target = books.new_target()
     target.store.commit(fact_write(books.fact), Write(QUARANTINED, books.quarantined))
@@ -47,22 +59,33 @@ def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the KYC change feed into the stored account dimension, and return the dimension."""
+    """Merge the KYC change feed into the stored account dimension, and return the dimension.
+
+    Per account, the update that took effect last wins. Updates with an invalid rating are stored
+    for review instead.
+    """
     accounts, updates = read_tables(spark, data_dir, "accounts", "account_updates")
     warehouse = new_warehouse(spark)
     warehouse.store.commit(Write(ACCOUNTS, accounts))
-    dimensions.merge_register_updates(updates, warehouse.store)
+    dimensions.merge_register_updates(updates, warehouse.store, Settings.from_session(spark))
     return warehouse.table(ACCOUNTS)
 
 
 def register_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One record per account from the legacy extract's repeated, partly filled records."""
+    """One record per account from the legacy extract's repeated, partly filled records.
+
+    Prepares a migration: each column takes its first known value, and ``has_conflict`` marks
+    accounts for a manual look.
+    """
     extract = read_table(spark, data_dir, "legacy_accounts")
     return dimensions.consolidate_register(extract, new_warehouse(spark).store)
 
 
 def fx_rates_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the newest usable quotes into the stored rates; return what happened per currency."""
+    """Upsert the newest usable quotes into the stored rates; return what happened per currency.
+
+    A stored rate gives way only to a newer quote, or if it is missing or undated.
+    """
     fx_rates, quotes = read_tables(spark, data_dir, "fx_rates", "fx_quotes")
     store = new_warehouse(spark).store
     store.commit(Write(dimensions.RATES, fx_rates))
@@ -70,26 +93,41 @@ def fx_rates_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fx_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unusable days, gaps and sudden jumps in the market feed."""
+    """Unusable days, gaps and sudden jumps in the market feed.
+
+    A misplaced decimal point in one quote would move many transactions across the threshold.
+    """
     return rates.feed_quality(read_table(spark, data_dir, "fx_quotes"))
 
 
 def account_risk_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the dated history of each account's jurisdiction, rating and KYC status."""
+    """Store and return the dated history of each account's jurisdiction, rating and KYC status.
+
+    An audit has to judge a past decision by what was known at the time.
+    """
     accounts, updates = read_tables(spark, data_dir, "accounts", "account_updates")
-    return dimensions.rebuild_risk_history(accounts, updates, new_warehouse(spark).store)
+    store = new_warehouse(spark).store
+    return dimensions.rebuild_risk_history(accounts, updates, store, Settings.from_session(spark))
 
 
 def fact_point_in_time_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction with the risk state that its account had when it happened."""
-    history = account_risk_history(spark, data_dir)
-    return register.risk_at_transaction_time(Books(spark, data_dir).fact, history)
+    """Each transaction with the risk state that its account had when it happened.
+
+    Unlike the fact table, this does not apply one version of the register to the whole year. The
+    state is null where the account did not exist.
+    """
+    books, history = Books(spark, data_dir), account_risk_history(spark, data_dir)
+    return register.risk_at_transaction_time(books.fact, history, books.settings)
 
 
 def fact_as_of_fx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction at its own day's market rate, and whether that crosses the threshold."""
+    """Each transaction at its own day's market rate, and whether that crosses the threshold.
+
+    Measures what the simplification of one static rate per currency costs in missed or needless
+    flags.
+    """
     books = Books(spark, data_dir)
-    return rates.at_market_rates(books.fact, books.table("fx_quotes"))
+    return rates.at_market_rates(books.fact, books.table("fx_quotes"), books.settings)
 
 
 def _deliveries(rows: DataFrame) -> list[tuple[date, DataFrame]]:

@@ -9,35 +9,52 @@ from tallyward.jobs.compliance import QUARANTINED
 from tallyward.operators import joins, profiling, quarantine, validation
 from tallyward.operators.frames import union_all
 from tallyward.plans.books import Books, new_warehouse
-from tallyward.settings import DEFAULTS
+from tallyward.settings import Settings
 from tallyward.sources.store import Write
 from tallyward.sources.tables import read_table, read_tables
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The result of each of the ten checks on the raw sources."""
+    """The result of each of the ten checks on the raw sources.
+
+    All checks always run, so that one delivery shows all of its problems at once.
+    """
     return _report(spark, data_dir).drop("detail").orderBy("check_no")
 
 
 def validation_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The checks in words for the audit file, with the verdict on the raw sources."""
+    """The checks in words for the audit file, with the verdict on the raw sources.
+
+    The verdict is INVALID as soon as one critical check fails; a warning does not affect it.
+    """
     messages = validation.with_messages(_report(spark, data_dir))
     return messages.select("check_no", "status", "detail", "verdict").orderBy("check_no")
 
 
 def validation_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Only the checks that the raw sources fail, critical ones and warnings told apart."""
+    """Only the checks that the raw sources fail, critical ones and warnings told apart.
+
+    Meant for alerting, where an empty result means that all is well.
+    """
     failed = validation.failures(_report(spark, data_dir))
     return failed.select("check_no", "check_name", "severity", "failing_count").orderBy("check_no")
 
 
 def duplicate_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated transaction ids, telling plain resends from conflicting entries."""
+    """Repeated transaction ids, telling plain resends from conflicting entries.
+
+    A resend is harmless once removed. A conflict means that a real payment may be sitting in
+    quarantine.
+    """
     return profiling.repeated_transaction_ids(read_table(spark, data_dir, "ledger"))
 
 
 def unmatched_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account ids and currencies that the ledger uses and the register or the rates lack."""
+    """Account ids and currencies that the ledger uses and the register or the rates lack.
+
+    One row per value as it was written, so that a padded id or a new currency is fixed once and not
+    row by row.
+    """
     books = Books(spark, data_dir)
     parents = {"account_id": books.accounts, "currency": books.fx_rates}
     return union_all(
@@ -46,16 +63,23 @@ def unmatched_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw ledger rows behind the account reference check, for the register's owners."""
+    """The raw ledger rows behind the account reference check, for the register's owners.
+
+    These are the rows themselves; ``unmatched_references`` counts them per account id.
+    """
     books = Books(spark, data_dir)
     orphans = joins.unmatched(books.ledger, books.accounts, "account_id")
     return orphans.select("ledger_seq", "transaction_id", "account_id", "txn_time", "received_at")
 
 
 def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Values outside the allowed codes in both registers and the ledger."""
+    """Values outside the allowed codes in both registers and the ledger.
+
+    Rules compare codes exactly, so a rating such as ``low`` would otherwise go unscored without
+    anyone noticing. Null counts as a violation.
+    """
     register_domains = {
-        "risk_rating": DEFAULTS.valid_risk_ratings,
+        "risk_rating": Settings.from_session(spark).valid_risk_ratings,
         "account_type": schemas.ACCOUNT_TYPES,
         "kyc_status": schemas.KYC_STATUSES,
     }
@@ -69,29 +93,44 @@ def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_rate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of missing values in every column of the registers, the ledger and the rates."""
+    """The share of missing values in every column of the registers, the ledger and the rates.
+
+    Applies the limit of the KYC check everywhere, to show where a feed has started to arrive
+    incomplete.
+    """
     names = ("accounts", "legacy_accounts", "ledger", "fx_rates")
-    return union_all(map(profiling.null_rates, read_tables(spark, data_dir, *names), names))
+    tables, settings = read_tables(spark, data_dir, *names), Settings.from_session(spark)
+    return union_all(profiling.null_rates(*table, settings) for table in zip(tables, names))
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger rows that pass all four quarantine rules."""
+    """The ledger rows that pass all four quarantine rules.
+
+    For consumers that want a trustworthy ledger without the conversions and flags of the fact
+    table.
+    """
     books = Books(spark, data_dir)
-    return quarantine.clean(books.ledger, books.accounts, books.fx_rates)
+    return quarantine.clean(books.ledger, books.accounts, books.fx_rates, books.settings)
 
 
 def quarantined_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the ledger rows that break a rule, each with its first reason, and return them."""
+    """Store the ledger rows that break a rule, each with its first reason, and return them.
+
+    No row is dropped silently: each is either here or among the clean transactions.
+    """
     store = new_warehouse(spark).store
     store.commit(Write(QUARANTINED, Books(spark, data_dir).quarantined))
     return store.read(QUARANTINED)
 
 
 def quarantine_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of quarantined rows per reason, in the order of the rules."""
+    """The number of quarantined rows per reason, in the order of the rules.
+
+    A row counts once, under the first rule it breaks, so the log reconciles with the ledger's size.
+    """
     return quarantine.quarantine_log(Books(spark, data_dir).quarantined).orderBy("rule_no")
 
 
 def _report(spark: SparkSession, data_dir: str) -> DataFrame:
     books = Books(spark, data_dir)
-    return validation.validate(books.ledger, books.accounts, books.fx_rates)
+    return validation.validate(books.ledger, books.accounts, books.fx_rates, books.settings)

@@ -6,27 +6,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators import links
 from tallyward.plans.books import Books
+from tallyward.settings import Settings
 from tallyward.sources.tables import read_tables
 
 
 def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups that shared owners, signatories, addresses or clearing tie accounts into."""
+    """The groups that shared owners, signatories, addresses or clearing tie accounts into.
+
+    Related parties should be reviewed together. A group is named after its lowest account id, and
+    an account without links is a group of one.
+    """
     return links.account_groups(*read_tables(spark, data_dir, "account_links", "accounts"))
 
 
 def linked_group_structuring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups whose accounts together reach the threshold in small transactions within a day."""
-    groups = linked_account_groups(spark, data_dir)
-    return links.group_structuring(Books(spark, data_dir).fact, groups)
+    """Groups whose accounts together reach the threshold in small transactions within a day.
+
+    Spreading a payment over related accounts evades the per-account rule. Each group's earliest
+    such window is reported.
+    """
+    books = Books(spark, data_dir)
+    groups = links.account_groups(books.table("account_links"), books.accounts)
+    return links.group_structuring(books.fact, groups, books.settings)
 
 
 def high_risk_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many links separate each account from the nearest high-risk account."""
-    return links.distance_to_high_risk(*read_tables(spark, data_dir, "account_links", "accounts"))
+    """How many links separate each account from the nearest high-risk account.
+
+    Closeness to a HIGH rating or a high-risk country is a risk that the account's own record does
+    not show. Without a path, the distance is null.
+    """
+    account_links, accounts = read_tables(spark, data_dir, "account_links", "accounts")
+    return links.distance_to_high_risk(account_links, accounts, Settings.from_session(spark))
 
 
 def ultimate_owner_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exposure added up at the top of each chain of ownership."""
+    """Exposure added up at the top of each chain of ownership.
+
+    Shows who stands behind layers of holding accounts. Circular ownership is credited to the lowest
+    id on the cycle and marked.
+    """
     books = Books(spark, data_dir)
     owners = links.ultimate_owners(books.table("account_links"), books.accounts)
     return links.owner_exposure(books.summary, owners)

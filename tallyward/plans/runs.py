@@ -16,38 +16,48 @@ from tallyward.operators.frames import union_all
 from tallyward.operators.structuring import structuring_flags
 from tallyward.operators.summary import account_summary
 from tallyward.scratch import new_folder
-from tallyward.settings import DEFAULTS, Settings
+from tallyward.settings import Settings
 from tallyward.sources.warehouse import FACT, FLAGS, STAR_SCHEMA, SUMMARY
 
 logger = logging.getLogger(__name__)
 
-# A branch policy with a lower reporting threshold and a longer window than the defaults.
-BRANCH_POLICY = DEFAULTS.overlay(
-    {
-        "validation": {"min_amount": 25},
-        "compliance": {
-            "large_transaction_usd_threshold": 5000,
-            "high_risk_jurisdictions": ["KP", "IR", "MM"],
-            "structuring_window_days": 3,
-        },
-    }
-)
+# What a branch with a lower reporting threshold and a longer window overrides.
+BRANCH_POLICY = {
+    "validation": {"min_amount": 25},
+    "compliance": {
+        "large_transaction_usd_threshold": 5000,
+        "high_risk_jurisdictions": ["KP", "IR", "MM"],
+        "structuring_window_days": 3,
+    },
+}
 
 
 def compliance_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate, quarantine, compile, store and export; return the run's status and totals."""
+    """Validate, quarantine, compile, store and export; return the run's status and totals.
+
+    This is the scheduled job. If the gate halts it, the status is HALTED and the three counts that
+    come from published tables are null.
+    """
     return _run(inputs.from_parquet(spark, data_dir), new_folder(spark, "run")).totals()
 
 
 def compliance_run_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run on a branch's raw CSV lines; return the published summary, which is empty if it halts."""
+    """Run on a branch's raw CSV lines; return the published summary, which is empty if it halts.
+
+    Branches without a Parquet feed get the same gate and outputs. Unreadable lines are stored for
+    review and do not halt the run.
+    """
     run = _run(inputs.from_csv_lines(spark, data_dir), new_folder(spark, "run"))
     summary, _ = _summary_and_flags(run)
     return summary
 
 
 def compliance_run_custom_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run under the branch policy; return each account's priority and structuring flag."""
+    """Run under the branch policy; return each account's priority and structuring flag.
+
+    The same settings drive validation, quarantine and scoring, so a stricter policy needs no code
+    of its own. A halted run gives no rows.
+    """
     run = _run(inputs.from_parquet(spark, data_dir), new_folder(spark, "run"), BRANCH_POLICY)
     summary, flags = _summary_and_flags(run)
     return summary.join(flags, "account_id", "left").select(
@@ -63,14 +73,22 @@ def compliance_run_custom_settings(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def compliance_run_halted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run against the legacy register; return the checks that quarantine could not cure."""
+    """Run against the legacy register; return the checks that quarantine could not cure.
+
+    Quarantine never repairs a register, so its defects stop publication. The result tells the
+    register's owners what to fix; ``halts_run`` is false for mere warnings.
+    """
     run = _run(inputs.from_parquet(spark, data_dir, "legacy_accounts"), new_folder(spark, "run"))
     failed = validation.failures(run.final_report())
     return failed.select("check_no", "check_name", "severity", "failing_count", "halts_run")
 
 
 def compliance_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a run halfway through its tables, start it again, and count what it ends up storing."""
+    """Stop a run halfway through its tables, start it again, and count what it ends up storing.
+
+    A recovery drill: the second attempt needs no cleanup, and each output must have as many
+    distinct keys as rows.
+    """
     output_dir = new_folder(spark, "run")
     _run(inputs.from_parquet(spark, data_dir), output_dir, stop_after="compile")
     run = _run(inputs.from_parquet(spark, data_dir), output_dir)
@@ -90,7 +108,11 @@ def compliance_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run up to the gate; show each check before and after quarantine, and the decision."""
+    """Run up to the gate; show each check before and after quarantine, and the decision.
+
+    Lets an operator see whether a delivery is fit for reporting before anything is compiled. The
+    second validation reads the stored clean rows.
+    """
     sources = inputs.from_parquet(spark, data_dir)
     run = _run(sources, new_folder(spark, "run"), stop_after="revalidate")
     raw_report = run.audit.read(compliance.RAW_REPORT)
@@ -100,10 +122,11 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def _run(
     sources: inputs.RunInputs,
     output_dir: str,
-    settings: Settings = DEFAULTS,
+    overrides: dict | None = None,
     stop_after: str | None = None,
 ) -> ComplianceRun:
     """Execute a run for a report, in which a halt is a result and not an error."""
+    settings = Settings.from_session(sources.ledger.sparkSession).overlay(overrides or {})
     run = ComplianceRun(sources, output_dir, settings)
     try:
         run.execute(stop_after)

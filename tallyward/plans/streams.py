@@ -9,6 +9,7 @@ from tallyward.jobs import ledger_batches
 from tallyward.jobs.ledger_batches import Feed
 from tallyward.operators.summary import SUMMARY_FIGURES
 from tallyward.plans.books import Books, new_warehouse
+from tallyward.settings import Settings
 from tallyward.sources.store import TableStore, Write
 from tallyward.sources.tables import read_table, read_tables
 from tallyward.sources.warehouse import ACCOUNTS, FACT, FLAGS, SUMMARY
@@ -22,7 +23,11 @@ _DESCRIPTIVE = ("transaction_type", "received_at", "memo")
 
 
 def stream_ledger_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed the fact table and the quarantine from the ledger stream; return the fact rows."""
+    """Feed the fact table and the quarantine from the ledger stream; return the fact rows.
+
+    Gives the same rows as the batch job, however late a repeat arrives and wherever the stream was
+    stopped.
+    """
     store = _replay_ledger(Books(spark, data_dir), ledger_batches.feed_fact)
     return store.read(FACT).select(
         "ledger_seq",
@@ -38,21 +43,32 @@ def stream_ledger_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_account_priority(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep account totals and priorities current from the ledger stream; return the last state."""
+    """Keep account totals and priorities current from the ledger stream; return the last state.
+
+    Only the accounts that a batch touches are written. A priority can fall as well as rise.
+    """
     books = Books(spark, data_dir)
     store = _replay_ledger(books, ledger_batches.feed_account_summary, without=_DESCRIPTIVE)
     return store.read(SUMMARY).select("account_id", *SUMMARY_FIGURES, "last_ledger_seq")
 
 
 def stream_structuring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise and revise structuring alerts from the ledger stream; return the standing ones."""
+    """Raise and revise structuring alerts from the ledger stream; return the standing ones.
+
+    An alert appears with the batch that completes its burst. A late row can move it earlier or add
+    to it.
+    """
     books = Books(spark, data_dir)
     store = _replay_ledger(books, ledger_batches.feed_structuring_alerts, without=_DESCRIPTIVE)
     return store.read(FLAGS)
 
 
 def stream_daily_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep daily exposure per jurisdiction current from rows that arrive within 72 hours."""
+    """Keep daily exposure per jurisdiction current from rows that arrive within 72 hours.
+
+    Figures older than three days stay put for the dashboard's readers; later and undated rows are
+    stored apart.
+    """
     store = _replay_ledger(Books(spark, data_dir), ledger_batches.feed_daily_exposure)
     return store.read(ledger_batches.DAILY_EXPOSURE).select(
         "txn_date",
@@ -65,7 +81,10 @@ def stream_daily_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count defects and late arrivals per day of receipt from the ledger stream."""
+    """Count defects and late arrivals per day of receipt from the ledger stream.
+
+    Shows on which day a feed went wrong, without waiting for the next run.
+    """
     books = Books(spark, data_dir)
     target = books.new_target()
     replay(
@@ -78,7 +97,10 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_register_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the KYC change feed as it was recorded, out of order; return the final register."""
+    """Apply the KYC change feed as it was recorded, out of order; return the final register.
+
+    A stale or repeated update neither overwrites a newer one nor brings a deleted account back.
+    """
     accounts, updates = read_tables(spark, data_dir, "accounts", "account_updates")
     warehouse = new_warehouse(spark)
     warehouse.store.commit(Write(ACCOUNTS, accounts))
@@ -86,13 +108,16 @@ def stream_register_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         updates,
         "update_id",
         _landing_dir(warehouse.store),
-        lambda stream: start_register_stream(stream, warehouse.store),
+        lambda stream: start_register_stream(stream, warehouse.store, Settings.from_session(spark)),
     )
     return warehouse.table(ACCOUNTS)
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load transaction files as they land, in any order; return what each of them held."""
+    """Load transaction files as they land, in any order; return what each of them held.
+
+    Each file is loaded once, and the result lets its sender confirm what was accepted.
+    """
     store = new_warehouse(spark).store
     replay(
         read_table(spark, data_dir, "ledger_csv"),

@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.models import anomalies, escalation, segments, weights
 from tallyward.operators import calibration
-from tallyward.operators.structuring import structuring_flags
-from tallyward.operators.summary import account_summary
 from tallyward.plans.books import Books, new_warehouse
 from tallyward.sources.store import Write
 
@@ -19,44 +17,69 @@ MODEL_QUALITY = "escalation_model_quality"
 
 
 def structuring_settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts that windows of 1, 3 and 7 days would raise at 3, 5 and 10 transactions."""
-    return calibration.structuring_sweep(Books(spark, data_dir).fact)
+    """The alerts that windows of 1, 3 and 7 days would raise at 3, 5 and 10 transactions.
+
+    Lets a team size its workload before it changes the settings.
+    """
+    books = Books(spark, data_dir)
+    return calibration.structuring_sweep(books.fact, books.settings)
 
 
 def large_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Large transactions, priorities and structuring flags under four reporting thresholds."""
+    """Large transactions, priorities and structuring flags under four reporting thresholds.
+
+    The threshold cuts both ways: raising it flags fewer large transactions and makes more of them
+    structuring candidates.
+    """
     books = Books(spark, data_dir)
-    return calibration.large_threshold_sweep(books.slim_fact(), books.accounts)
+    return calibration.large_threshold_sweep(books.slim_fact(), books.accounts, books.settings)
 
 
 def priority_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How priorities would rise if one flagged transaction were enough to score."""
+    """How priorities would rise if one flagged transaction were enough to score.
+
+    Shows why the score uses shares: by presence alone, most busy accounts would be HIGH.
+    """
     return calibration.compare_with_presence_rule(Books(spark, data_dir).summary)
 
 
 def priority_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's priority quarter by quarter, and the direction in which it moved."""
+    """Each account's priority quarter by quarter, and the direction in which it moved.
+
+    Each quarter is scored on its own, so a change in behaviour is not diluted by a long history.
+    """
     books = Books(spark, data_dir)
     return calibration.priority_migration(books.fact, books.accounts)
 
 
 def priority_review_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Analysts' escalation rates per priority, with and without a structuring flag."""
+    """Analysts' escalation rates per priority, with and without a structuring flag.
+
+    If the rules work, escalations concentrate where the priority is high. An account's latest
+    closed review counts.
+    """
     books = Books(spark, data_dir)
     fact = books.slim_fact()
-    summary, flags = account_summary(fact, books.accounts), structuring_flags(fact)
+    summary, flags = books.summary_and_flags(fact)
     return calibration.review_backtest(summary, flags, books.table("account_reviews"))
 
 
 def priority_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The odds ratio of an escalation for each factor of the point score."""
+    """The odds ratio of an escalation for each factor of the point score.
+
+    A check on the hand-set points, in a form that stays as explainable as the score.
+    """
     books = Books(spark, data_dir)
     labelled = calibration.with_decisions(books.summary, books.table("account_reviews"))
     return weights.fit_factor_weights(labelled)
 
 
 def escalation_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every active account's probability of escalation; held-out quality is stored and logged."""
+    """Every active account's probability of escalation; held-out quality is stored and logged.
+
+    A challenger to the point score. A quarter of the reviewed accounts is never trained on, so that
+    the two can be compared fairly.
+    """
     scored = _escalation_scores(spark, data_dir)
     store = new_warehouse(spark).store
     store.commit(Write(MODEL_QUALITY, escalation.held_out_quality(scored)))
@@ -65,21 +88,32 @@ def escalation_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def escalation_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the learned model and the point score rank held-out escalations."""
+    """How well the learned model and the point score rank held-out escalations.
+
+    The model is only worth its opacity if its area under the ROC curve is clearly higher.
+    """
     return escalation.held_out_quality(_escalation_scores(spark, data_dir))
 
 
 def account_behavior_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five segments of accounts that behave alike, for reviewing thresholds per segment."""
+    """Five segments of accounts that behave alike, for reviewing thresholds per segment.
+
+    Accounts are clustered by activity, typical amount and the two flag rates.
+    """
     return segments.behaviour_segments(Books(spark, data_dir).summary)
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each transaction is for its account, and which unflagged ones need a look."""
+    """How unusual each transaction is for its account, and which unflagged ones need a look.
+
+    Catches what fixed rules cannot: an amount, hour, type or country that is ordinary in general
+    but not for this account.
+    """
     return anomalies.anomaly_scores(Books(spark, data_dir).fact)
 
 
 def _escalation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     books = Books(spark, data_dir)
-    features = escalation.account_features(books.slim_fact("transaction_type"), books.accounts)
+    fact = books.slim_fact("transaction_type")
+    features = escalation.account_features(fact, books.accounts, books.settings)
     return escalation.score_accounts(features, books.table("account_reviews"))

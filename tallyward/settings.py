@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass, fields, replace
+from dataclasses import asdict, dataclass, fields, replace
 from pathlib import Path
 from typing import Any
 
+from pyspark.sql import SparkSession
+
 # A settings file may group its keys under these headings.
 SECTIONS = ("validation", "compliance")
+# The session setting from which the ready-made queries take overrides, as a JSON object.
+SESSION_SETTING = "spark.tallyward.settings"
 
 
 @dataclass(frozen=True)
@@ -63,6 +67,15 @@ class Settings:
             raise ValueError(f"unknown settings: {sorted(unknown)}")
         return replace(self, **changes)
 
+    def to_json(self) -> str:
+        """The settings in the form that ``SESSION_SETTING`` and ``from_file`` accept."""
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_session(cls, spark: SparkSession) -> Settings:
+        """Overlay the session's ``SESSION_SETTING``, if it has one, on the defaults."""
+        return cls().overlay(json.loads(spark.conf.get(SESSION_SETTING, "{}")))
+
     @classmethod
     def from_file(cls, path: str) -> Settings:
         """Overlay a JSON or YAML file on the defaults. YAML needs the optional PyYAML package."""

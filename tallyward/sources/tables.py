@@ -31,6 +31,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return in_parallel(spark, lambda name: read_table(spark, data_dir, name), names)
 
 
+def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read the files that arrive in a source's folder, with the columns of those already there."""
+    path = table_path(data_dir, name)
+    arrivals = spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)
+    return conform(arrivals, schemas.BY_TABLE[name])
+
+
 def conform(rows: DataFrame, schema: StructType, time_format: str | None = None) -> DataFrame:
     """Bind columns to ``schema`` by name. A value that cannot take its declared type is an error.
 

@@ -94,7 +94,7 @@ class Warehouse:
 
     def publish(self, fact: DataFrame, accounts: DataFrame, settings: Settings = DEFAULTS) -> None:
         """Replace all four tables in one step, deriving two of them from the stored fact rows."""
-        draft = Warehouse(self.spark, self.store.root, f"drafts/{uuid.uuid4().hex}")
+        draft = self._new_draft()
         draft.store.commit(Write(ACCOUNTS, accounts), fact_write(fact))
         draft.store.commit(*draft.derived_writes(settings))
         self.store.adopt(draft.store, STAR_SCHEMA)
@@ -104,11 +104,20 @@ class Warehouse:
     ) -> None:
         """Rewrite the fact rows of the month that holds the day ``month`` at other rates.
 
-        The files of all other months stay as they are. Commit ``derived_writes`` afterwards to
-        bring the summary and the flags in line.
+        The files of all other months stay as they are. In a complete star schema, the summary and
+        the flags change in the same step. Extracts keep the figures of the run that wrote them.
         """
-        rows = self.store.read(FACT).where(F.col(MONTH) == month.replace(day=1)).drop(MONTH)
-        self.store.commit(fact_write(convert(rows, fx_rates, settings), "replace_partitions"))
+        draft, tables = self._new_draft(), self.store.tables()
+        draft.store.adopt(self.store, tables)
+        rows = draft.store.read(FACT).where(F.col(MONTH) == month.replace(day=1)).drop(MONTH)
+        draft.store.commit(fact_write(convert(rows, fx_rates, settings), "replace_partitions"))
+        if set(STAR_SCHEMA) <= set(tables):
+            draft.store.commit(*draft.derived_writes(settings))
+        self.store.adopt(draft.store, tables)
+
+    def _new_draft(self) -> Warehouse:
+        """An empty catalog in the same folder, in which to prepare a change of several steps."""
+        return Warehouse(self.spark, self.store.root, f"drafts/{uuid.uuid4().hex}")
 
 
 def _zoneless(moment: datetime) -> Column:

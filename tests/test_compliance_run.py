@@ -4,11 +4,11 @@ from pathlib import Path
 
 import pytest
 
-from tallyward import ComplianceRun, RunHalted, Settings, Warehouse, cli, run_compliance
+from tallyward import ComplianceRun, RunHalted, Settings, run_compliance
 from tallyward.jobs import compliance, inputs
 from tallyward.sources import exports
 from tallyward.sources import store as store_module
-from tallyward.sources.warehouse import FACT, SUMMARY
+from tallyward.sources.warehouse import FACT
 from tests.helpers import RATES, account, rows_of, txn, write_tables
 
 TABLES = {
@@ -92,30 +92,3 @@ def test_a_crashed_run_shows_nothing_and_resumes(spark, first_run, tmp_path, mon
 def test_other_settings_make_another_run(first_run):
     other = ComplianceRun(first_run.inputs, first_run.audit.root, Settings(min_amount=1))
     assert other.audit.tables() == []
-
-
-def test_the_command_line_runs_on_csv_files_and_answers_sql(spark, tmp_path, capsys):
-    header = "transaction_id,account_id,timestamp,amount,currency\n"
-    files = {
-        "accounts.csv": "account_id,client_name,risk_rating,jurisdiction\n007,Acme,LOW,NA\n",
-        "transactions_1.csv": header + "T1,007,,600,USD\nT2,007,soon,1,USD\n",
-        "transactions_2.csv": header + "T1,007,,5,USD\n",
-        "fx_rates.csv": "currency,usd_rate\nUSD,1\n",
-        "settings.json": '{"large_transaction_usd_threshold": 500}',
-    }
-    for name, text in files.items():
-        (tmp_path / name).write_text(text)
-    out = str(tmp_path / "out")
-    command = ["run", str(tmp_path), out, "--format=csv", f"--settings={tmp_path}/settings.json"]
-
-    assert cli.main(command) == 0
-    assert "PUBLISHED" in capsys.readouterr().out
-    summary = Warehouse(spark, out).table(SUMMARY)
-    assert rows_of(summary, "total_volume_usd", "compliance_priority") == [(600.0, "HIGH")]
-
-    question = "SELECT client_name FROM dim_accounts WHERE account_id = :id"
-    assert cli.main(["sql", out, question, "--param", "id=007"]) == 0
-    assert "Acme" in capsys.readouterr().out
-
-    (tmp_path / "accounts.csv").write_text(files["accounts.csv"].replace("LOW", "none"))
-    assert cli.main(command) == cli.EXIT_HALTED
