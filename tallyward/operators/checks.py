@@ -1,4 +1,4 @@
-"""Data-quality checks for any table, fused into one pass over it."""
+"""Data-quality checks for any table, fused into as few passes as possible."""
 
 from __future__ import annotations
 
@@ -9,9 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.logic import holds, is_one_of, quoted
-from tallyward.operators.frames import report_lines
-from tallyward.operators.joins import mark_known
+from tallyward.functions.logic import holds, is_one_of, or_zero, quoted
+from tallyward.operators.frames import report_lines, union_all
+from tallyward.operators.joins import join_null_safe
 
 CRITICAL = "CRITICAL"
 WARNING = "WARNING"
@@ -69,7 +69,7 @@ class Checks:
     rows: DataFrame
     label: str
     _lines: tuple[dict[str, Column], ...] = ()
-    _parents: tuple[tuple[DataFrame, str, str], ...] = ()
+    _separate: tuple[Checks, ...] = ()
 
     def required_columns(self, check_no: int, columns: Sequence[str]) -> Checks:
         """Count the names that the table lacks. Case matters."""
@@ -86,14 +86,20 @@ class Checks:
         return self._add(check_no, CRITICAL, finding, UNIQUE_NAME, UNIQUE_DETAIL, column=column)
 
     def references(self, check_no: int, column: str, parent: Checks, detail: str) -> Checks:
-        """Count rows whose value is not in the column of the same name of ``parent``'s table."""
-        checks, finding, flag = self, None, f"_known_{check_no}"
+        """Count rows whose value is not in the column of the same name of ``parent``'s table.
+
+        Rows are counted per value first, so only distinct values take part in the join.
+        """
+        separate, finding = Checks(self.rows, self.label), None
         if column in self.rows.columns and column in parent.rows.columns:
-            checks = replace(self, _parents=(*self._parents, (parent.rows, column, flag)))
-            finding = self._none_allowed(column, F.count_if(~F.col(flag)))
-        return checks._add(
+            used = self.rows.groupBy(column).agg(F.count("*").alias("_uses"))
+            known = parent.rows.select(column).distinct()
+            separate = Checks(join_null_safe(used, known, [column], "left_anti"), self.label)
+            finding = self._none_allowed(column, or_zero(F.sum("_uses")))
+        separate = separate._add(
             check_no, CRITICAL, finding, REFERENCE_NAME, detail, column=column, parent=parent.label
         )
+        return replace(self, _separate=(*self._separate, separate))
 
     def at_least(self, check_no: int, column: str, minimum: float) -> Checks:
         """Count values below ``minimum``. Null and NaN are not below anything."""
@@ -123,11 +129,8 @@ class Checks:
 
     def run(self) -> DataFrame:
         """One row per check: check_no, check_name, severity, passed, failing_count, detail."""
-        rows = self.rows
-        for parent, key, flag in self._parents:
-            spread_by = next((column for column in self.rows.columns if column != key), key)
-            rows = mark_known(rows, parent, key, flag, spread_by=spread_by, profile=self.rows)
-        return report_lines(rows, self._lines)
+        fused = [report_lines(self.rows, self._lines)] if self._lines else []
+        return union_all([*fused, *(checks.run() for checks in self._separate)])
 
     def _none_allowed(self, column: str, failing: Column) -> _Finding | None:
         """The finding of a check that passes at a count of zero; None if it cannot run."""

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.operators.skew import HotKeys, find_hot_keys, is_small
+from tallyward.operators.skew import HotKeys, find_hot_keys, fits_hash_join, is_small
 
 _SALT = "_salt"
 
@@ -56,27 +56,26 @@ def salted_join(
 ) -> DataFrame:
     """Join on ``hot.keys``, cutting a hot key's rows into pieces that each get the table's row.
 
-    The salt is a hash, so a retried task sends every row where the first attempt did.
+    The salt is a hash, so a retried task sends every row where the first attempt did. If the table
+    fits into the tasks' memory it is hashed there, which spares sorting the large side.
     """
-    if not hot:
-        return join_null_safe(rows, table, hot.keys, how)
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), hot.piece_count()))
-    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.piece_count() - 1)))
-    return join_null_safe(salted, repeated, [*hot.keys, _SALT], how).drop(_SALT)
+    keys = list(hot.keys)
+    # A hint would keep Spark from broadcasting a table that is small once its columns are pruned.
+    if fits_hash_join(table) and not is_small(table.select(*keys)):
+        table = table.hint("shuffle_hash")
+    if hot:
+        keys.append(_SALT)
+        rows = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), hot.piece_count()))
+        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.piece_count() - 1)))
+    return join_null_safe(rows, table, keys, how).drop(_SALT)
 
 
 def mark_known(
-    rows: DataFrame,
-    parent: DataFrame,
-    key: str,
-    flag: str,
-    *,
-    spread_by: str = "ledger_seq",
-    profile: DataFrame | None = None,
+    rows: DataFrame, parent: DataFrame, key: str, flag: str, *, profile: DataFrame | None = None
 ) -> DataFrame:
     """Add the boolean ``flag``: whether ``parent`` holds the row's key, however often."""
     known = parent.select(key).distinct().withColumn(flag, F.lit(True))
-    marked = lookup(rows, known, [key], spread_by=spread_by, profile=profile)
+    marked = lookup(rows, known, [key], profile=profile)
     return marked.withColumn(flag, F.col(flag).isNotNull())
 
 

@@ -98,7 +98,8 @@ def running(
         **measures: the new columns, by name.
     """
     rows = rows.withColumns({name: measure.value for name, measure in measures.items()})
-    hot = find_hot_keys(rows, keys)
+    # Slicing costs an extra pass over a group, which only pays if it outweighs a whole task.
+    hot = find_hot_keys(rows, keys, task_share=1)
     if not hot:
         return _within_groups(rows, keys, order, measures)
     ordinary = _within_groups(rows.where(~hot.is_hot()), keys, order, measures)

@@ -20,11 +20,13 @@ PROBE_FRACTION = 0.01
 PIECES_PER_TASK = 4
 # Up to this share of the broadcast limit, a table is not worth storing or probing.
 TINY_SHARE = 0.1
+# In stored bytes, which grow several times over in a hash table that cannot spill.
+HASH_BYTES_PER_TASK = 16 * 2**20
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Key values that hold more than one task's share of a table.
+    """Key values that hold too much of a table for one task.
 
     Attributes:
         keys: the key columns.
@@ -53,8 +55,12 @@ def is_small(rows: DataFrame, share: float = 1) -> bool:
     The limit is ``spark.sql.autoBroadcastJoinThreshold``. With broadcasts off, nothing is small.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= share * limit
+    return _estimated_bytes(rows) <= share * limit
+
+
+def fits_hash_join(rows: DataFrame) -> bool:
+    """Tell whether each task of a shuffle can hold an even share of ``rows`` in memory."""
+    return _estimated_bytes(rows) <= HASH_BYTES_PER_TASK * _shuffle_tasks(rows)
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -62,17 +68,24 @@ def settle(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows, TINY_SHARE) else materialize(rows)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Estimate which values of ``keys`` exceed an even share of a shuffle.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], task_share: float = 0.5) -> HotKeys:
+    """Estimate which values of ``keys`` would fill more than ``task_share`` of a shuffle's task.
 
-    There are always fewer of them than shuffle partitions, which bounds what is collected. A stream
+    There can only be a few of them per shuffle partition, which bounds what is collected. A stream
     cannot be measured and is taken to have none.
     """
     if rows.isStreaming or is_small(rows, TINY_SHARE):
         return HotKeys(keys, {})
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probe = rows.select(F.xxhash64(*keys).alias("key")).sample(PROBE_FRACTION, seed=0)
-    even_share = max(probe.count() / tasks, 1)
-    hot = probe.groupBy("key").count().where(F.col("count") > even_share).collect()
-    hot.sort(key=lambda row: row["count"], reverse=True)
-    return HotKeys(keys, {key: math.ceil(PIECES_PER_TASK * n / even_share) for key, n in hot})
+    per_task = probe.count() / _shuffle_tasks(rows)
+    hot = probe.groupBy("key").count().where(F.col("count") > max(task_share * per_task, 1))
+    counts = sorted(hot.collect(), key=lambda row: row["count"], reverse=True)
+    return HotKeys(keys, {key: math.ceil(PIECES_PER_TASK * n / per_task) for key, n in counts})
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

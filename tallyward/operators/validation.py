@@ -18,7 +18,7 @@ REQUIRED_RATE_COLUMNS = ("currency", "usd_rate")
 def validate(
     ledger: DataFrame, accounts: DataFrame, fx_rates: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Run all ten checks, in one pass per table. They are independent: a row can fail several."""
+    """Run all ten checks. They are independent: a row can fail several."""
     register = (
         Checks(accounts, "accounts")
         .required_columns(1, REQUIRED_ACCOUNT_COLUMNS)

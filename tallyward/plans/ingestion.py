@@ -12,7 +12,7 @@ from tallyward.scratch import new_folder
 from tallyward.sources import csv_files, csv_lines
 from tallyward.sources.csv_lines import CSV_SOURCES, CsvSource
 from tallyward.sources.store import Write
-from tallyward.sources.tables import read_table
+from tallyward.sources.tables import empty_table, read_table
 
 
 def ingest_ledger_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def load_or_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, path, schemas.LEDGER, lambda: read_table(spark, data_dir, "ledger")
     )
     return csv_files.load_or_materialize(
-        spark, path, schemas.LEDGER, lambda: spark.createDataFrame([], schemas.LEDGER)
+        spark, path, schemas.LEDGER, lambda: empty_table(spark, "ledger")
     )
 
 

@@ -7,7 +7,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward import schemas
 from tallyward.jobs import compliance, inputs
 from tallyward.jobs.compliance import QUARANTINED, ComplianceRun, RunHalted
 from tallyward.operators import validation
@@ -17,6 +16,7 @@ from tallyward.operators.structuring import structuring_flags
 from tallyward.operators.summary import account_summary
 from tallyward.scratch import new_folder
 from tallyward.settings import Settings
+from tallyward.sources.tables import empty_table
 from tallyward.sources.warehouse import FACT, FLAGS, STAR_SCHEMA, SUMMARY
 
 logger = logging.getLogger(__name__)
@@ -140,8 +140,7 @@ def _summary_and_flags(run: ComplianceRun) -> tuple[DataFrame, DataFrame]:
     if run.is_published():
         return run.published.table(SUMMARY), run.published.table(FLAGS)
     ledger, accounts, fx_rates = (
-        run.published.spark.createDataFrame([], schema)
-        for schema in (schemas.LEDGER, schemas.ACCOUNTS, schemas.FX_RATES)
+        empty_table(run.published.spark, name) for name in ("ledger", "accounts", "fx_rates")
     )
-    fact = compile_fact(ledger.where(F.lit(False)), accounts, fx_rates)
+    fact = compile_fact(ledger, accounts, fx_rates)
     return account_summary(fact, accounts), structuring_flags(fact)

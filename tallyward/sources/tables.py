@@ -38,6 +38,12 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return conform(arrivals, schemas.BY_TABLE[name])
 
 
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """A source table without rows."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schemas.BY_TABLE[name]]
+    return spark.range(0).select(*nulls)
+
+
 def conform(rows: DataFrame, schema: StructType, time_format: str | None = None) -> DataFrame:
     """Bind columns to ``schema`` by name. A value that cannot take its declared type is an error.
 

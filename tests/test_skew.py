@@ -48,10 +48,15 @@ def test_only_frequent_keys_are_hot(large_spark):
 def test_a_salted_lookup_equals_a_plain_join(large_spark, how):
     rows, table = skewed_rows(large_spark), names(large_spark)
     salted = lookup(rows, table, ["key"], how)
-    assert "Broadcast" not in physical_plan(salted)
+    assert "ShuffledHashJoin" in physical_plan(salted)
     assert_same_table(salted.toArrow(), join_null_safe(rows, table, ["key"], how).toArrow())
 
 
+def test_a_table_too_large_for_memory_is_merged_instead(spark):
+    huge = spark.range(10**12).withColumnRenamed("id", "key")
+    assert "SortMergeJoin" in physical_plan(lookup(skewed_rows(spark), huge, ["key"]))
+
+
 def test_a_salted_lookup_gives_no_task_a_whole_hot_key(spark):
     session = session_with(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"})
     joined = lookup(skewed_rows(session), names(session), ["key"])
