@@ -176,7 +176,7 @@ class ComplianceRun:
 
     def _export(self) -> list[Write]:
         accounts, fact, summary, flags = map(self._draft.table, warehouse.STAR_SCHEMA)
-        kpis = kpi_summary(fact, self.audit.read(QUARANTINED), accounts, summary, flags)
+        kpis = kpi_summary(fact, self.audit.read(SCREENED), accounts, summary, flags)
         return [*exports.csv_writes(fact, summary, flags), exports.kpi_write(kpis)]
 
 

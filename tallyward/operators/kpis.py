@@ -1,4 +1,8 @@
-"""The figures that executives see of a run."""
+"""The figures that executives see of a run.
+
+Every raw ledger row is either compiled or quarantined, so quarantined rows are counted by
+difference instead of screening the ledger a second time.
+"""
 
 from __future__ import annotations
 
@@ -14,7 +18,7 @@ from tallyward.operators.summary import is_high_priority
 
 
 def kpi_summary(
-    fact: DataFrame, rejected: DataFrame, accounts: DataFrame, summary: DataFrame, flags: DataFrame
+    fact: DataFrame, ledger: DataFrame, accounts: DataFrame, summary: DataFrame, flags: DataFrame
 ) -> DataFrame:
     """One row of totals. ``accounts_reported`` counts the whole register, idle accounts too."""
     totals = side_by_side(
@@ -24,14 +28,14 @@ def kpi_summary(
             F.count_if(is_flagged()).alias("flagged_transaction_count"),
             sum_money("amount_usd").alias("total_volume_usd"),
         ),
-        rejected.agg(F.count("*").alias("rows_quarantined")),
+        ledger.agg(F.count("*").alias("raw_rows")),
         summary.agg(F.count_if(is_high_priority()).alias("high_priority_count")),
         flags.agg(F.count("*").alias("structuring_flag_count")),
     )
     return totals.select(
         "accounts_reported",
         "transactions_compiled",
-        "rows_quarantined",
+        (F.col("raw_rows") - F.col("transactions_compiled")).alias("rows_quarantined"),
         "flagged_transaction_count",
         "high_priority_count",
         "structuring_flag_count",
@@ -39,7 +43,7 @@ def kpi_summary(
     )
 
 
-def monthly_trend(fact: DataFrame, rejected: DataFrame, flags: DataFrame) -> DataFrame:
+def monthly_trend(fact: DataFrame, ledger: DataFrame, flags: DataFrame) -> DataFrame:
     """The figures per month with transactions, and volume relative to the month just before."""
     dated = fact.where(F.col("txn_time").isNotNull())
     months = dated.groupBy(month_of("txn_time").alias("month_start")).agg(
@@ -53,12 +57,12 @@ def monthly_trend(fact: DataFrame, rejected: DataFrame, flags: DataFrame) -> Dat
         F.col("total_volume_usd").alias("volume_before"),
     )
     return (
-        months.join(_count_per_month(rejected, "txn_time", "rejected"), "month_start", "left")
+        months.join(_count_per_month(ledger, "txn_time", "raw_rows"), "month_start", "left")
         .join(_count_per_month(flags, "window_end", "flags"), "month_start", "left")
         .join(month_before, "month_start", "left")
         .select(
             *months.columns,
-            or_zero("rejected").alias("rows_quarantined"),
+            (F.col("raw_rows") - F.col("row_count")).alias("rows_quarantined"),
             or_zero("flags").alias("new_structuring_flags"),
             F.try_divide("total_volume_usd", "volume_before").alias("volume_ratio"),
         )

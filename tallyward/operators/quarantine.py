@@ -78,7 +78,7 @@ def screen_rows(
 
 
 def contested_ids(rows: DataFrame, taken: DataFrame | None = None) -> DataFrame:
-    """The transaction ids that several of ``rows`` claim, or that are ``taken``. Works on streams.
+    """The transaction ids that several of ``rows`` claim, or that are ``taken``.
 
     ``winner_seq`` is the position of the row that keeps the id, or null if it was taken before.
     """

@@ -86,10 +86,6 @@ class Books:
         """The account summary and the structuring flags of stored fact rows."""
         return account_summary(fact, self.accounts), structuring_flags(fact, self.settings)
 
-    def left_out_of(self, fact: DataFrame) -> DataFrame:
-        """The quarantined rows without reasons: cheaper than screening if ``fact`` is stored."""
-        return self.ledger.join(fact, "ledger_seq", "left_anti")
-
     def new_target(self) -> LedgerTarget:
         """An empty store for ledger batches, which are checked against these books."""
         store = new_warehouse(self.spark).store

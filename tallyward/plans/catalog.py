@@ -23,7 +23,6 @@ from tallyward.plans import (
 )
 
 AREAS = (
-    runs,
     ingestion,
     quality,
     accounts,
@@ -31,6 +30,7 @@ AREAS = (
     related_parties,
     warehousing,
     dashboards,
+    runs,
     maintenance,
     streams,
     controls,

@@ -44,7 +44,7 @@ def kpi_summary_json(spark: SparkSession, data_dir: str) -> DataFrame:
     books, store = Books(spark, data_dir), new_warehouse(spark).store
     fact = books.slim_fact()
     summary, flags = books.summary_and_flags(fact)
-    figures = kpis.kpi_summary(fact, books.left_out_of(fact), books.accounts, summary, flags)
+    figures = kpis.kpi_summary(fact, books.ledger, books.accounts, summary, flags)
     store.commit(exports.kpi_write(figures))
     return exports.read_export(store, exports.KPI_EXPORT)
 
@@ -58,7 +58,7 @@ def monthly_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     books = Books(spark, data_dir)
     fact = books.slim_fact()
     flags = structuring_flags(fact, books.settings)
-    return kpis.monthly_trend(fact, books.left_out_of(fact), flags)
+    return kpis.monthly_trend(fact, books.ledger, flags)
 
 
 def exposure_cube(spark: SparkSession, data_dir: str) -> DataFrame:

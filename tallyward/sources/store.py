@@ -12,6 +12,7 @@ import json
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import lru_cache
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,6 +88,8 @@ class TableStore:
         self._manifests = Location(spark, f"{self.root}/manifests/{catalog}")
         names = [name.removesuffix(".json") for name in self._manifests.names()]
         self._newest_seen = max((int(name) for name in names if name.isdigit()), default=0)
+        # A manifest never changes once it is written.
+        self._manifest_text = lru_cache(maxsize=1)(lambda n: self._manifest_file(n).read_text())
 
     def version(self) -> int:
         """The number of the commit that reads see, counted from 1."""
@@ -175,7 +178,7 @@ class TableStore:
         number = self.version()
         if number == 0:
             return _Manifest()
-        content = json.loads(self._manifest_file(number).read_text())
+        content = json.loads(self._manifest_text(number))
         tables = {name: _Table(**entry) for name, entry in content["tables"].items()}
         return _Manifest(content["number"], content["steps"], tables)
 

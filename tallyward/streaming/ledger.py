@@ -1,9 +1,10 @@
 """The ledger as a stream.
 
 A repeated transaction id must be recognised however late it comes. Spark's state store therefore
-keeps the lowest ``ledger_seq`` of every id, without a watermark, and a batch costs one state lookup
-per id rather than a scan of history. ``dropDuplicates`` would not do: it keeps an arbitrary row of
-a batch, and loses the others, which belong in quarantine. Batches must arrive in ledger order.
+remembers every id, without a watermark, and a batch costs one state lookup per id rather than a
+scan of history. An id goes to the first batch that brings it, and within that batch to the lowest
+``ledger_seq``. ``dropDuplicates`` would not do: it keeps an arbitrary row of a batch, and loses the
+others, which belong in quarantine.
 """
 
 from __future__ import annotations
@@ -91,8 +92,12 @@ def start_quality_monitor(
 
 
 def _with_contested_ids(rows: DataFrame, contenders: DataFrame) -> DataFrame:
-    """Send along with each batch of rows the state of the contested ids that the batch touched."""
-    return union_all([rows, quarantine.contested_ids(contenders)])
+    """Send along with each batch of rows what ``quarantine.contested_ids`` would say about it."""
+    # In a stream this time identifies the batch, and stays the same when a batch is run again.
+    stamped = contenders.withColumn("_batch", F.current_timestamp())
+    is_new = F.min("_batch") == F.max("_batch")
+    per_id = named(winner_seq=F.when(is_new, F.min("ledger_seq")), is_contested=F.count("*") > 1)
+    return union_all([rows, stamped.groupBy("transaction_id").agg(*per_id).where("is_contested")])
 
 
 def _mark_repeats(batch: DataFrame) -> DataFrame:

@@ -74,6 +74,12 @@ def test_a_crash_on_either_side_of_the_commit_loses_and_doubles_nothing(
     assert rows_of(store.read(ledger_batches.UNTIMELY), "ledger_seq") == [(4,)]
 
 
+def test_an_id_stays_with_its_first_batch_if_rows_come_again_or_out_of_order(store):
+    for rows in ([txn(5), txn(6)], [txn(5), txn(1, transaction_id="T6"), txn(2)]):
+        deliver(store, rows, ledger_batches.feed_fact)
+    assert mapping(store.read(FACT), "transaction_id", "ledger_seq") == {"T2": 2, "T5": 5, "T6": 6}
+
+
 def test_a_stale_update_neither_overwrites_nor_revives_an_account(spark, store):
     def update(update_id, key, hour, **changes):
         stamp = {"update_id": update_id, "effective_at": at(hour), "is_deleted": False}
