@@ -6,9 +6,11 @@ moves times that fall into a daylight-saving gap. Nothing here does.
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, TimestampNTZType
 
 from tallyward.functions.logic import ColumnOrName, column
 
@@ -23,6 +25,12 @@ def days(count: float) -> int:
     return round(count * DAY)
 
 
+def literal(value: date | datetime) -> Column:
+    """A day or a zoneless time. ``lit`` would apply a time zone, and fails on very early years."""
+    kind = TimestampNTZType() if isinstance(value, datetime) else DateType()
+    return F.lit(value.isoformat()).cast(kind)
+
+
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Microseconds from ``start`` to ``end``."""
     return F.call_function("div", column(end) - column(start), F.expr("INTERVAL 1 MICROSECOND"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.money import from_cents, sum_cents
-from tallyward.functions.times import quarter_of
+from tallyward.functions.times import literal, quarter_of
 from tallyward.jobs.compliance import QUARANTINED
 from tallyward.jobs.ledger_batches import (
     Feed,
@@ -44,7 +44,7 @@ def quarterly_batches(rows: DataFrame) -> dict[date, DataFrame]:
     quarter, position = quarter_of("received_at"), F.col("ledger_seq")
     extents = sorted(rows.groupBy(quarter).agg(F.min(position), F.max(position)).collect())
     return {
-        start: rows.where(position.between(first, last) & (quarter == start))
+        start: rows.where(position.between(first, last) & (quarter == literal(start)))
         for start, first, last in extents
     }
 
@@ -77,7 +77,7 @@ def merge_summary_batch(
     if store.is_done(step):
         return
     stored = store.read_if_present(warehouse.SUMMARY)
-    changed = updated_summary(fact, stored, accounts).withColumn("last_batch", F.lit(batch_start))
+    changed = updated_summary(fact, stored, accounts).withColumn("last_batch", literal(batch_start))
     if stored is None:
         changed = changed.withColumn("previous_priority", F.lit(None).cast("string"))
     else:
@@ -132,7 +132,7 @@ def _audit_row(batch: LedgerBatch, batch_start: date) -> DataFrame:
     """What became of the batch's rows, and the fact table's totals with them."""
     target, defect = batch.target, F.col(DEFECT)
     figures = named(
-        batch_start=F.lit(batch_start),
+        batch_start=literal(batch_start),
         rows_received=F.count("*"),
         rows_invalid=F.count_if(defect != DUPLICATE),
         rows_duplicate=F.count_if(defect == DUPLICATE),
@@ -141,7 +141,7 @@ def _audit_row(batch: LedgerBatch, batch_start: date) -> DataFrame:
     )
     loads = convert(batch.screened, target.fx_rates, target.settings).agg(*figures)
     own = [
-        F.max(F.when(F.col("batch_start") == batch_start, F.col(name))).alias(name)
+        F.max(F.when(F.col("batch_start") == literal(batch_start), F.col(name))).alias(name)
         for name in loads.columns
     ]
     if (earlier := target.store.read_if_present(LOAD_AUDIT)) is not None:

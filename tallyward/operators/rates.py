@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tallyward.functions.logic import first_that_applies, holds
 from tallyward.functions.money import finite, nan_to_null, to_usd
 from tallyward.functions.times import day_of
-from tallyward.operators.frames import named
+from tallyward.operators.frames import named, union_all
 from tallyward.operators.joins import lookup
 from tallyward.operators.ordered import first_rows
-from tallyward.operators.skew import is_small, settle
 from tallyward.scratch import materialize
 from tallyward.settings import DEFAULTS, Settings
 
@@ -71,32 +70,29 @@ def refresh_rates(fx_rates: DataFrame, quotes: DataFrame) -> DataFrame:
     return chosen.select("currency", "rate.*", "outcome")
 
 
-def rate_calendar(quotes: DataFrame) -> DataFrame:
-    """The quote in force on every ``day`` from a currency's first usable quote to its last."""
-    quoted = daily_rates(quotes).dropna(subset="usd_rate")
-    next_quote = F.lead("as_of_date").over(Window.partitionBy("currency").orderBy("as_of_date"))
-    spans = quoted.withColumn("until", F.coalesce(F.date_sub(next_quote, 1), "as_of_date"))
-    return spans.select(
-        "currency",
-        F.explode(F.sequence(F.unix_date("as_of_date"), F.unix_date("until"))).alias("day"),
-        *named(quote_date="as_of_date", market_rate="usd_rate"),
-    )
+def rates_in_force(transactions: DataFrame, quotes: DataFrame) -> DataFrame:
+    """For each currency and ``day`` with transactions, the latest usable quote up to that day."""
+    used = transactions.select("currency", day_of("txn_time").alias("day")).distinct()
+    quote = F.struct(*named(quote_date="as_of_date", market_rate="usd_rate"))
+    usable = daily_rates(quotes).dropna(subset="usd_rate")
+    quoted = usable.select("currency", *named(day="as_of_date", quote=quote))
+    is_request = F.col("quote").isNull()
+    timeline = Window.partitionBy("currency").orderBy("day", is_request)
+    filled = union_all([used, quoted]).withColumn("in_force", F.last("quote", True).over(timeline))
+    return filled.where(is_request).select("currency", "day", "in_force.*")
 
 
-def at_market_rates(fact: DataFrame, quotes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def at_market_rates(
+    fact: DataFrame, ledger: DataFrame, quotes: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Value each transaction at the latest quote up to its own day, however old that is.
 
-    Spelling the quotes out per day turns the as-of join into an equi-join with a table of
-    currencies times days. A transaction after a currency's last quote looks up that last day.
+    The as-of join is solved once per currency and day, which leaves an equi-join for the rows. The
+    days are taken from the raw ``ledger``, which is cheaper to read again than its fact table.
     """
-    calendar = materialize(rate_calendar(quotes))
-    last_days = settle(calendar.groupBy("currency").agg(F.max("day").alias("last_day")))
-    rows = fact.select("ledger_seq", "currency", "txn_time", "amount", "amount_usd")
-    own_day, last_day = F.unix_date(day_of("txn_time")), F.col("last_day")
-    keyed = lookup(rows, last_days, ["currency"]).withColumn(
-        "day", F.when(own_day > last_day, last_day).otherwise(own_day)
-    )
-    valued = lookup(keyed if is_small(calendar) else settle(keyed), calendar, ["currency", "day"])
+    in_force = materialize(rates_in_force(ledger, quotes))
+    rows, profile = (table.withColumn("day", day_of("txn_time")) for table in (fact, ledger))
+    valued = lookup(rows, in_force, ["currency", "day"], profile=profile)
 
     market = to_usd("amount", "market_rate")
     threshold = settings.large_transaction_usd_threshold

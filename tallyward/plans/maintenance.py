@@ -127,7 +127,7 @@ def fact_as_of_fx(spark: SparkSession, data_dir: str) -> DataFrame:
     flags.
     """
     books = Books(spark, data_dir)
-    return rates.at_market_rates(books.fact, books.table("fx_quotes"), books.settings)
+    return rates.at_market_rates(books.fact, books.ledger, books.table("fx_quotes"), books.settings)
 
 
 def _deliveries(rows: DataFrame) -> list[tuple[date, DataFrame]]:

@@ -6,10 +6,10 @@ import uuid
 from datetime import date, datetime, timedelta
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.functions.times import month_of
+from tallyward.functions.times import literal, month_of
 from tallyward.operators.fact import convert
 from tallyward.operators.joins import matched
 from tallyward.operators.register import live_accounts
@@ -60,9 +60,9 @@ class Warehouse:
 
     def transactions_between(self, start: datetime, end: datetime) -> DataFrame:
         """Fact rows from ``start`` up to but not including ``end``. Other months are not read."""
-        last_moment = end - timedelta(microseconds=1)
-        in_months = F.col(MONTH).between(start.date().replace(day=1), last_moment.date())
-        in_period = F.col("txn_time").between(_zoneless(start), _zoneless(last_moment))
+        first, last = literal(start), literal(end - timedelta(microseconds=1))
+        in_months = F.col(MONTH).between(month_of(first), month_of(last))
+        in_period = F.col("txn_time").between(first, last)
         return self.store.read(FACT).where(in_months & in_period).drop(MONTH)
 
     def transactions_of(self, requests: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ class Warehouse:
         """
         draft, tables = self._new_draft(), self.store.tables()
         draft.store.adopt(self.store, tables)
-        rows = draft.store.read(FACT).where(F.col(MONTH) == month.replace(day=1)).drop(MONTH)
+        rows = draft.store.read(FACT).where(F.col(MONTH) == month_of(literal(month))).drop(MONTH)
         draft.store.commit(fact_write(convert(rows, fx_rates, settings), "replace_partitions"))
         if set(STAR_SCHEMA) <= set(tables):
             draft.store.commit(*draft.derived_writes(settings))
@@ -118,7 +118,3 @@ class Warehouse:
     def _new_draft(self) -> Warehouse:
         """An empty catalog in the same folder, in which to prepare a change of several steps."""
         return Warehouse(self.spark, self.store.root, f"drafts/{uuid.uuid4().hex}")
-
-
-def _zoneless(moment: datetime) -> Column:
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -20,6 +20,7 @@ def warehouse(spark, tmp_path):
 
 def test_a_run_on_csv_files_can_be_queried_corrected_and_halted(warehouse, tmp_path, capsys):
     header = "transaction_id,account_id,timestamp,amount,currency\n"
+    # Made up for the test, with one line corrupted on purpose.
     files = {
         "accounts.csv": "account_id,client_name,risk_rating,jurisdiction\n007,Acme,LOW,NA\n",
         "transactions_1.csv": header + "T1,007,2025-06-09 10:00:00,600,EUR\nT2,007,soon,1,EUR\n",

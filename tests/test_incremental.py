@@ -1,5 +1,5 @@
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 from tallyward.jobs import dimensions, incremental
 from tallyward.jobs.compliance import QUARANTINED
@@ -30,6 +30,16 @@ def test_batches_are_deduplicated_against_history_and_loaded_once(spark, store):
     assert mapping(audit, "batch_start", "stored_volume_usd") == {first: 100.0, second: 200.0}
 
 
+def test_a_placeholder_date_is_a_quarter_like_any_other(spark):
+    received = [datetime(2025, 4, 1), datetime.min, datetime(2025, 6, 30, 23, 59)]
+    ledger = frame(spark, "ledger", [txn(n, received_at=time) for n, time in enumerate(received)])
+    batches = incremental.quarterly_batches(ledger)
+    assert [(start, rows_of(rows, "ledger_seq")) for start, rows in batches.items()] == [
+        (date.min, [(1,)]),
+        (date(2025, 4, 1), [(0,), (2,)]),
+    ]
+
+
 def test_nothing_is_released_twice(spark, store):
     ledger = [
         txn(1, account_id="B", transaction_id="T2"),

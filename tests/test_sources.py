@@ -14,6 +14,7 @@ from tests.helpers import arrow_table, at, frame, mapping, rows_of, session_with
 
 
 def hostile_ledger():
+    """Rows whose text is made up for the test, out of everything that troubles CSV."""
     rng = random.Random(0)
     pieces = ["a", " ", ",", '"', "\\", "\n", "\r", "\r\n", "\t", "#", "é", "\0", "NA"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(2000)]
