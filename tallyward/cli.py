@@ -20,7 +20,7 @@ from tallyward.operators.summary import top_accounts
 from tallyward.operators.validation import with_messages
 from tallyward.plans.catalog import QUERIES
 from tallyward.session import build_session
-from tallyward.settings import DEFAULTS, SESSION_SETTING, Settings
+from tallyward.settings import SESSION_SETTING, Settings
 from tallyward.sources import exports
 from tallyward.sources.csv_files import write_csv
 from tallyward.sources.database import Database
@@ -47,10 +47,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyward").setLevel(logging.INFO)
-    settings = Settings.from_file(arguments.settings) if arguments.settings else DEFAULTS
-    spark = build_session(conf={SESSION_SETTING: settings.to_json(), **dict(arguments.conf)})
     try:
-        arguments.command(spark, arguments)
+        arguments.command(_session(arguments), arguments)
     except RunHalted as halt:
         _show_checks(halt.report)
         print(f"Halted, nothing was published: {halt}", file=sys.stderr)
@@ -166,6 +164,15 @@ def _add_pairs(parser: ArgumentParser, option: str, meaning: str) -> None:
     )
 
 
+def _session(arguments: Namespace) -> SparkSession:
+    """The session for a command. A settings file takes the place of the session's own overrides."""
+    spark = build_session(conf=dict(arguments.conf))
+    if arguments.settings:
+        spark = spark.newSession()
+        spark.conf.set(SESSION_SETTING, Settings.from_file(arguments.settings).to_json())
+    return spark
+
+
 def _target(spark: SparkSession, arguments: Namespace) -> LedgerTarget:
     accounts, fx_rates = read_tables(spark, arguments.input, "accounts", "fx_rates")
     store = TableStore(spark, arguments.output)

@@ -111,6 +111,15 @@ class TableStore:
         """Where a table's current files lie, for tools that read them directly."""
         return self._paths(table, self._manifest().tables[table])
 
+    def unused_folders(self, table: str) -> list[str]:
+        """The versions of a table that hold none of its current files, for a retention policy.
+
+        Age alone does not tell, since appended folders stay current. Ask while no job is writing.
+        """
+        in_use = {folder.partition("/")[0] for folder in self._manifest().tables[table].folders}
+        location = Location(self.spark, f"{self.root}/{table}")
+        return [f"{location.path}/{name}" for name in location.names() if name not in in_use]
+
     def read(self, table: str) -> DataFrame:
         """A table as it is now. Later commits do not change the result."""
         rows = self.read_if_present(table)

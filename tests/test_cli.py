@@ -73,6 +73,12 @@ def test_the_stream_takes_what_has_landed(spark, warehouse, tmp_path):
     assert (warehouse.table(FACT).count(), warehouse.table(FLAGS).count()) == (3, 1)
 
 
+def test_thresholds_that_the_session_was_started_with_apply(spark, awkward_dir, capsys):
+    spark.conf.set(SESSION_SETTING, '{"min_amount": 100}')
+    cli.main(["query", "validation_messages", awkward_dir])
+    assert "have amount < 100" in capsys.readouterr().out
+
+
 def test_queries_are_listed_and_can_be_written_out(awkward_dir, tmp_path, capsys):
     cli.main(["list"])
     assert QUERIES.keys() <= set(capsys.readouterr().out.splitlines())

@@ -22,7 +22,10 @@ def test_append_upsert_and_replace(spark, store):
     store.commit(Write("t", labelled(spark, 2, 3, "b"), "append"))
     store.commit(Write("t", labelled(spark, 1, 2, "c"), "upsert", keys=["id"]))
     assert mapping(store.read("t"), "id", "label") == {0: "a", 1: "c", 2: "b"}
+    assert store.unused_folders("t") == []
+    earlier = store.folders("t")
     store.commit(Write("t", labelled(spark, 9, 10, "d")))
+    assert store.unused_folders("t") == earlier
     assert rows_of(store.read("t")) == [(9, "d")]
     assert rows_of(first) == [(0, "a"), (1, "a")]
 

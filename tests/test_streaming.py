@@ -1,5 +1,7 @@
 """Each delivery is taken by a query of its own, so every test also resumes from a checkpoint."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,7 +14,7 @@ from tallyward.operators.quarantine import DUPLICATE, LOW_AMOUNT
 from tallyward.operators.register import live_accounts
 from tallyward.sources.store import Write
 from tallyward.sources.warehouse import ACCOUNTS, FACT, FLAGS, SUMMARY
-from tallyward.streaming import csv_files
+from tallyward.streaming import csv_files, sink
 from tallyward.streaming.ledger import start_ledger_stream
 from tallyward.streaming.register import start_register_stream
 from tallyward.streaming.replay import split_in_order
@@ -80,6 +82,12 @@ def test_an_id_stays_with_its_first_batch_if_rows_come_again_or_out_of_order(sto
     assert mapping(store.read(FACT), "transaction_id", "ledger_seq") == {"T2": 2, "T5": 5, "T6": 6}
 
 
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, store):
+    deliver(store, [txn(1)])
+    assert list(Path(store.root).glob("checkpoints/ledger/state/**/*.changelog"))
+    assert {spark.conf.get(key, None) for key in sink.STATE_SETTINGS} == {None}
+
+
 def test_a_stale_update_neither_overwrites_nor_revives_an_account(spark, store):
     def update(update_id, key, hour, **changes):
         stamp = {"update_id": update_id, "effective_at": at(hour), "is_deleted": False}
