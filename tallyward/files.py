@@ -19,6 +19,15 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def make_folder(self) -> None:
+        """Create this folder and its parents, unless they exist."""
+        self._fs.mkdirs(self._path)
+
     def exists(self) -> bool:
         """Tell whether anything is stored here."""
         return self._fs.exists(self._path)
@@ -63,7 +72,7 @@ class TemporaryFolder(Location):
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         super().__init__(spark, f"{parent}/tallyward-{uuid.uuid4().hex}")
-        self._fs.mkdirs(self._path)
+        self.make_folder()
         self._fs.deleteOnExit(self._path)
 
     def discard(self) -> None:
