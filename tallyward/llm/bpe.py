@@ -29,9 +29,12 @@ from tallyward.llm.tokenizer_files import byte_alphabet
 # A task remembers the ids of this many distinct words, of up to so many characters.
 REMEMBERED_WORDS, REMEMBERED_CHARS = 500_000, 64
 _DECODED_ROWS = 256
-# Unicode's White_Space. No token reaches from other characters into it, so texts can be cut there.
+# No token reaches from other characters into Unicode's white space, or from a letter into
+# punctuation, so texts can be cut into words there.
 _BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORD = re.compile(f"[{_BLANK}]*+[^{_BLANK}]*+")
+_LATIN = "".join(filter(str.isalpha, map(chr, range(256))))
+_WORD = re.compile(f"[{_BLANK}]*+(?:[{_LATIN}]++(?=[ .,;:!?])|[^{_BLANK}]*+)")
+_PLAIN_WORD = re.compile(f" ?[{_LATIN}]+")
 
 
 def encode(text: ColumnOrName, tokenizer_json: str) -> Column:
@@ -92,18 +95,16 @@ class _Packer(dict):
         front = Tokenizer.from_str(json.dumps(definition | without_model))
         self._normalize = front.normalizer.normalize_str if front.normalizer else str
         self._split = front.pre_tokenizer.pre_tokenize_str
+        self._plain_spelling = self._spelling_table()
 
     def pack(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, _WORD.findall(text)))
 
     def __missing__(self, word: str) -> bytes:
-        ids = []
-        for part in self._special.split(word):
-            if part in self._special_ids:
-                ids.append(self._special_ids[part])
-            else:
-                for piece, _ in self._split(self._normalize(part)):
-                    ids += self._encoder.encode(piece)
+        if self._plain_spelling and _PLAIN_WORD.fullmatch(word):
+            ids = self._encoder.encode(word.translate(self._plain_spelling))
+        else:
+            ids = [id_ for part in self._special.split(word) for id_ in self._ids(part)]
         packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
@@ -111,6 +112,20 @@ class _Packer(dict):
             self[word] = packed
         return packed
 
+    def _ids(self, part: str) -> list[int]:
+        if part in self._special_ids:
+            return [self._special_ids[part]]
+        return [id_ for piece in self._pieces(part) for id_ in self._encoder.encode(piece)]
+
+    def _pieces(self, text: str) -> list[str]:
+        return [piece for piece, _ in self._split(self._normalize(text))]
+
+    def _spelling_table(self) -> dict[int, str]:
+        """What the library makes of each Latin letter, if it keeps words of them in one piece."""
+        table = {ord(letter): "".join(self._pieces(letter)) for letter in f" {_LATIN}"}
+        sample = f" {_LATIN}{_LATIN[::-1]}"
+        return table if self._pieces(sample) == [sample.translate(table)] else {}
+
 
 def _share(tokenizer_json: str) -> Broadcast:
     """Check that the tokenizer is a plain byte-level BPE, and send its few megabytes to the tasks."""
