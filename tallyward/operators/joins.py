@@ -1,6 +1,7 @@
 """Equi-joins from a large, possibly skewed table to a table with one row per key.
 
-In all of them a null key matches a null key.
+In all of them a null key matches a null key. Keys must have the same type on both sides, except
+that integers may differ in width.
 """
 
 from __future__ import annotations
@@ -10,8 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.operators.skew import HotKeys, find_hot_keys, fits_hash_join, is_small
-
+from tallyward.operators.skew import (
+    HotKeys,
+    find_hot_keys,
+    fits_hash_join,
+    is_small,
+    key_digest,
+    key_types,
+)
+
+# A sieve has at most this many rows of two longs, however many keys it holds.
+SIEVE_WORDS = 2**20
 _SALT = "_salt"
 
 
@@ -43,8 +53,9 @@ def lookup(
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         spread_by: a column of ``rows`` that varies within a key, to salt by.
         profile: a table with about the key frequencies of ``rows`` that is cheaper to read.
-            A stream's hot keys can only be found through one.
+            Without one, all keys of a stream are salted.
     """
+    _require_same_key_types(rows, table, keys)
     if is_small(table):
         return join_null_safe(rows, table, keys, how)
     hot = find_hot_keys(rows if profile is None else profile, keys)
@@ -91,3 +102,32 @@ def unmatched(
 ) -> DataFrame:
     """Keep the rows whose key is not in ``parent``."""
     return lookup(rows, parent.select(key).distinct(), [key], "left_anti", spread_by=spread_by)
+
+
+def with_maybe(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the boolean ``maybe``, which is false only if no row of ``members`` has the same keys.
+
+    ``rows`` are not shuffled. They pass a *sieve*: a one-hash Bloom filter that is kept as a table
+    of 64-bit words and is always small enough to broadcast. The few rows that it lets through by
+    mistake are left to an exact join.
+    """
+    _require_same_key_types(rows, members, keys)
+    digest = key_digest(rows, keys)
+    word = F.pmod(F.shiftright(digest, 6), F.lit(SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
+    sieve = members.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    joined = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return joined.withColumn("maybe", is_set).drop("_word", "_bits")
+
+
+def sifted(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys are in ``members``, and a few others; see ``with_maybe``."""
+    packed = rows.select(*keys, F.struct("*").alias("_row"))
+    return with_maybe(packed, members, keys).where("maybe").select("_row.*")
+
+
+def _require_same_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    ours, theirs = key_types(left, keys), key_types(right, keys)
+    if ours != theirs:
+        raise TypeError(f"cannot join on {list(keys)}: the types {ours} and {theirs} differ")

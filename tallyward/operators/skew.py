@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,12 @@ PIECES_PER_TASK = 4
 TINY_SHARE = 0.1
 # In stored bytes, which grow several times over in a hash table that cannot spill.
 HASH_BYTES_PER_TASK = 16 * 2**20
+# A stream cannot be measured, so each of its keys is cut into this many pieces.
+STREAM_PIECES = 16
+
+_INTEGERS = ("tinyint", "smallint", "int", "bigint")
+# What has been found out about each table, so that a job probes it only once.
+_probed: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
@@ -30,23 +37,40 @@ class HotKeys:
 
     Attributes:
         keys: the key columns.
+        digest: the hash of a row's keys.
         pieces: for the hash of each hot value, the number of pieces to cut its rows into.
+        other_pieces: that number for all other values.
     """
 
     keys: Sequence[str]
+    digest: Column
     pieces: dict[int, int]
+    other_pieces: int = 1
 
     def __bool__(self) -> bool:
-        return bool(self.pieces)
+        return bool(self.pieces) or self.other_pieces > 1
 
     def is_hot(self) -> Column:
         """Whether a row has one of the hot values. Never null."""
-        return F.xxhash64(*self.keys).isin(list(self.pieces))
+        return self.digest.isin(list(self.pieces))
 
     def piece_count(self) -> Column:
-        """The number of pieces for a row's value: 1 unless it is hot."""
+        """The number of pieces for a row's value."""
+        if not self.pieces:
+            return F.lit(self.other_pieces)
         counts = F.map_from_arrays(F.lit(list(self.pieces)), F.lit(list(self.pieces.values())))
-        return F.when(self.is_hot(), counts[F.xxhash64(*self.keys)]).otherwise(1)
+        return F.when(self.is_hot(), counts[self.digest]).otherwise(self.other_pieces)
+
+
+def key_types(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The types in which ``keys`` are compared and hashed. All integers count as one type."""
+    return ["bigint" if kind in _INTEGERS else kind for _, kind in rows.select(*keys).dtypes]
+
+
+def key_digest(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash that is equal for equal keys in all tables with the same ``key_types``."""
+    typed = zip(keys, key_types(rows, keys))
+    return F.xxhash64(*[F.col(key).cast(kind) if kind == "bigint" else key for key, kind in typed])
 
 
 def is_small(rows: DataFrame, share: float = 1) -> bool:
@@ -71,16 +95,27 @@ def settle(rows: DataFrame) -> DataFrame:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], task_share: float = 0.5) -> HotKeys:
     """Estimate which values of ``keys`` would fill more than ``task_share`` of a shuffle's task.
 
-    There can only be a few of them per shuffle partition, which bounds what is collected. A stream
-    cannot be measured and is taken to have none.
+    There can only be a few of them per shuffle partition, which bounds what is collected.
     """
-    if rows.isStreaming or is_small(rows, TINY_SHARE):
-        return HotKeys(keys, {})
-    probe = rows.select(F.xxhash64(*keys).alias("key")).sample(PROBE_FRACTION, seed=0)
-    per_task = probe.count() / _shuffle_tasks(rows)
-    hot = probe.groupBy("key").count().where(F.col("count") > max(task_share * per_task, 1))
-    counts = sorted(hot.collect(), key=lambda row: row["count"], reverse=True)
-    return HotKeys(keys, {key: math.ceil(PIECES_PER_TASK * n / per_task) for key, n in counts})
+    digest = key_digest(rows, keys)
+    if rows.isStreaming:
+        return HotKeys(keys, digest, {}, STREAM_PIECES)
+    if is_small(rows, TINY_SHARE):
+        return HotKeys(keys, digest, {})
+    known, question = _probed.setdefault(rows, {}), (*keys, task_share)
+    if question not in known:
+        known[question] = _hot_pieces(rows.select(digest.alias("key")), task_share)
+    return HotKeys(keys, digest, known[question])
+
+
+def _hot_pieces(digests: DataFrame, task_share: float) -> dict[int, int]:
+    """One pass over a sample gives both its size and its most frequent keys."""
+    tasks = _shuffle_tasks(digests)
+    counts = digests.sample(PROBE_FRACTION, seed=0).rollup("key").count()
+    leaders = dict(counts.orderBy(F.desc("count")).take(math.ceil(tasks / task_share) + 1))
+    per_task = leaders.pop(None, 0) / tasks
+    least = max(task_share * per_task, 1)
+    return {k: math.ceil(PIECES_PER_TASK * n / per_task) for k, n in leaders.items() if n > least}
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
