@@ -50,6 +50,14 @@ class _Finding(NamedTuple):
     shown: Column
 
 
+class _Reference(NamedTuple):
+    """A reference check: its ``column``, the ``known`` values with a mark, and its report line."""
+
+    column: str
+    known: DataFrame
+    line: dict[str, Column]
+
+
 @dataclass(frozen=True)
 class Checks:
     """A growing list of checks on one table. Each method returns the list with one more.
@@ -69,7 +77,7 @@ class Checks:
     rows: DataFrame
     label: str
     _lines: tuple[dict[str, Column], ...] = ()
-    _separate: tuple[Checks, ...] = ()
+    _references: tuple[_Reference, ...] = ()
 
     def required_columns(self, check_no: int, columns: Sequence[str]) -> Checks:
         """Count the names that the table lacks. Case matters."""
@@ -88,18 +96,15 @@ class Checks:
     def references(self, check_no: int, column: str, parent: Checks, detail: str) -> Checks:
         """Count rows whose value is not in the column of the same name of ``parent``'s table.
 
-        Rows are counted per value first, so only distinct values take part in the join.
+        All reference checks share one pass that counts the rows per combination of their values.
         """
-        separate, finding = Checks(self.rows, self.label), None
-        if column in self.rows.columns and column in parent.rows.columns:
-            used = self.rows.groupBy(column).agg(F.count("*").alias("_uses"))
-            known = parent.rows.select(column).distinct()
-            separate = Checks(join_null_safe(used, known, [column], "left_anti"), self.label)
-            finding = self._none_allowed(column, or_zero(F.sum("_uses")))
-        separate = separate._add(
-            check_no, CRITICAL, finding, REFERENCE_NAME, detail, column=column, parent=parent.label
-        )
-        return replace(self, _separate=(*self._separate, separate))
+        mark, terms = f"_known_{check_no}", {"column": column, "parent": parent.label}
+        finding = self._none_allowed(column, or_zero(F.sum(F.when(F.isnull(mark), F.col("_uses")))))
+        if finding is None or column not in parent.rows.columns:
+            return self._add(check_no, CRITICAL, None, REFERENCE_NAME, detail, **terms)
+        line = self._add(check_no, CRITICAL, finding, REFERENCE_NAME, detail, **terms)._lines[-1]
+        known = parent.rows.select(column).distinct().withColumn(mark, F.lit(True))
+        return replace(self, _references=(*self._references, _Reference(column, known, line)))
 
     def at_least(self, check_no: int, column: str, minimum: float) -> Checks:
         """Count values below ``minimum``. Null and NaN are not below anything."""
@@ -130,7 +135,19 @@ class Checks:
     def run(self) -> DataFrame:
         """One row per check: check_no, check_name, severity, passed, failing_count, detail."""
         fused = [report_lines(self.rows, self._lines)] if self._lines else []
-        return union_all([*fused, *(checks.run() for checks in self._separate)])
+        if self._references:
+            fused.append(report_lines(self._marked_uses(), [r.line for r in self._references]))
+        return union_all(fused)
+
+    def _marked_uses(self) -> DataFrame:
+        """Row counts, with the mark of each reference check that they pass."""
+        used, marks = self.rows.withColumn("_uses", F.lit(1)), []
+        for done, (column, known, _) in enumerate(self._references):
+            pending = dict.fromkeys(reference.column for reference in self._references[done:])
+            used = used.groupBy(*pending, *marks).agg(F.sum("_uses").alias("_uses"))
+            used = join_null_safe(used, known, [column], "left")
+            marks.append(known.columns[-1])
+        return used
 
     def _none_allowed(self, column: str, failing: Column) -> _Finding | None:
         """The finding of a check that passes at a count of zero; None if it cannot run."""

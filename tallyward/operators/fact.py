@@ -26,6 +26,7 @@ def compile_fact(
     fx_rates: DataFrame,
     settings: Settings = DEFAULTS,
     how: str = "left",
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """Enrich, convert and flag transactions. Extra ledger columns pass through.
 
@@ -35,6 +36,7 @@ def compile_fact(
         fx_rates: one row per currency; its date plays no part.
         settings: supplies the large threshold and the high-risk countries.
         how: ``left`` keeps rows of unknown accounts or currencies, ``inner`` leaves them out.
+        profile: see ``joins.lookup``.
     """
     require_columns(transactions, _LEDGER_INPUTS, "the ledger")
     require_columns(accounts, ("account_id", *ACCOUNT_CONTEXT), "the register")
@@ -42,9 +44,10 @@ def compile_fact(
         name: name + CLASH_SUFFIX for name in ACCOUNT_CONTEXT if name in transactions.columns
     }
     context = accounts.select("account_id", *ACCOUNT_CONTEXT).withColumnsRenamed(clashes)
-    enriched = lookup(transactions, context, ["account_id"], how)
+    profile = transactions if profile is None else profile
+    enriched = lookup(transactions, context, ["account_id"], how, profile=profile)
     risky = settings.high_risk_jurisdictions
-    return convert(enriched, fx_rates, settings, how, profile=transactions).withColumns(
+    return convert(enriched, fx_rates, settings, how, profile).withColumns(
         {
             "is_high_risk_counterparty": is_one_of("counterparty_country", risky),
             "is_high_risk_jurisdiction_account": is_one_of("jurisdiction", risky),
@@ -57,7 +60,7 @@ def fact_from_raw(
 ) -> DataFrame:
     """The same rows as ``compile_fact(clean(...))``, joining each dimension only once."""
     valid_amounts = ledger.where(~is_low_amount(settings))
-    return first_per_id(compile_fact(valid_amounts, accounts, fx_rates, settings, "inner"))
+    return first_per_id(compile_fact(valid_amounts, accounts, fx_rates, settings, "inner", ledger))
 
 
 def convert(

@@ -19,7 +19,7 @@ from tallyward.functions.times import days, micros_between, time_block, to_micro
 from tallyward.operators.frames import named
 from tallyward.operators.joins import lookup
 from tallyward.operators.ordered import first_rows, following, running, total_so_far
-from tallyward.operators.skew import settle
+from tallyward.operators.skew import find_hot_keys, settle
 from tallyward.operators.trailing import Trailing, trailing_totals
 from tallyward.settings import DEFAULTS, Settings
 
@@ -80,9 +80,24 @@ def reaches_threshold(cents: str, settings: Settings) -> Column:
     return F.col(cents) >= to_cents(F.lit(float(settings.large_transaction_usd_threshold)))
 
 
-def structuring_flags(fact: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per account with a hit, describing its earliest."""
-    return earliest_hits(moments(fact, settings), settings)
+def structuring_flags(
+    fact: DataFrame, settings: Settings = DEFAULTS, profile: DataFrame | None = None
+) -> DataFrame:
+    """One row per account with a hit, describing its earliest.
+
+    One shuffle by account serves all steps for ordinary accounts. A hot account is reduced per
+    moment and per block before its rows meet. For ``profile``, see ``joins.lookup``.
+    """
+
+    def flags(rows: DataFrame) -> DataFrame:
+        return earliest_hits(moments(rows, settings), settings)
+
+    rows = candidates(fact, settings).select("account_id", "txn_time", "amount_usd")
+    hot = find_hot_keys(fact if profile is None else profile, ["account_id"])
+    if not hot:
+        return flags(rows.repartition("account_id"))
+    ordinary = rows.where(~hot.is_hot()).repartition("account_id")
+    return flags(ordinary).unionByName(flags(rows.where(hot.is_hot())))
 
 
 def rolling_activity(fact: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,7 +1,8 @@
 """Sums over a trailing window of time, in linear time however dense the window is.
 
-A sliding frame adds up all its rows again each time it moves. Here each row adds its value when it
-happens and takes it back when it leaves the window, which turns the window into a running total.
+A sliding frame adds up all its rows again each time it moves. Here a window is the difference of two
+running totals. In a hot group, which is cut into slices, each row instead adds its value when it
+happens and takes it back when it leaves the window, so that one running total is enough.
 """
 
 from __future__ import annotations
@@ -9,11 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyward.functions.logic import or_zero
 from tallyward.functions.times import to_micros
 from tallyward.operators.ordered import running, total_so_far
+from tallyward.operators.skew import find_hot_keys
 
 
 class Trailing(NamedTuple):
@@ -35,6 +38,29 @@ def trailing_totals(
             in each other's window.
         **sums: the new columns, by name.
     """
+    hot = find_hot_keys(rows, keys, task_share=1)
+    if not hot:
+        return _by_difference(rows, keys, sums)
+    ordinary = _by_difference(rows.where(~hot.is_hot()), keys, sums)
+    return ordinary.unionByName(_by_visits(rows.where(hot.is_hot()), keys, row_id, sums))
+
+
+def _by_difference(rows: DataFrame, keys: Sequence[str], sums: dict[str, Trailing]) -> DataFrame:
+    in_time_order = Window.partitionBy(*keys).orderBy("_at")
+
+    def total(name: str, age: int) -> Column:
+        frame = in_time_order.rangeBetween(Window.unboundedPreceding, -age)
+        return or_zero(F.sum(name).over(frame))
+
+    values = {name: window.value for name, window in sums.items()}
+    totals = {name: total(name, 0) - total(name, window.length) for name, window in sums.items()}
+    timed = rows.withColumns({**values, "_at": to_micros("txn_time")})
+    return timed.withColumns(totals).drop("_at")
+
+
+def _by_visits(
+    rows: DataFrame, keys: Sequence[str], row_id: str | None, sums: dict[str, Trailing]
+) -> DataFrame:
     # Each row is visited when it enters (age 0) and when it leaves each window. Where times can
     # tie, one more visit (age -1) reads the totals once all rows of that moment have entered.
     reading_age = -1 if row_id else 0

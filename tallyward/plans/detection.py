@@ -15,7 +15,7 @@ def structuring_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     the count is tested, not the total.
     """
     books = Books(spark, data_dir)
-    return structuring.structuring_flags(books.fact, books.settings)
+    return structuring.structuring_flags(books.fact, books.settings, profile=books.ledger)
 
 
 def rolling_activity(spark: SparkSession, data_dir: str) -> DataFrame:

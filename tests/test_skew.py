@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from tallyward.operators import ordered
 from tallyward.operators.joins import join_null_safe, lookup
 from tallyward.operators.skew import find_hot_keys, is_small
-from tallyward.plans import accounts, detection
-from tests.helpers import AS_IF_LARGE, assert_same_table, physical_plan, session_with
+from tallyward.operators.structuring import structuring_flags
+from tallyward.plans import accounts, detection, quality
+from tallyward.scratch import materialize
+from tests.helpers import AS_IF_LARGE, assert_same_table, fact_of, physical_plan, session_with, txn
 
 ROWS = 60_000
 
@@ -52,6 +54,38 @@ def test_a_salted_lookup_equals_a_plain_join(large_spark, how):
     assert_same_table(salted.toArrow(), join_null_safe(rows, table, ["key"], how).toArrow())
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_integer_keys_of_different_width_join_alike_at_every_size(spark, large_spark, how):
+    def joined(session):
+        narrow = skewed_rows(session).withColumn("key", F.col("key").cast("int"))
+        return lookup(narrow, names(session), ["key"], how).toArrow()
+
+    assert_same_table(joined(large_spark), joined(spark))
+
+
+def test_keys_of_other_unequal_types_are_refused_at_every_size(spark, large_spark):
+    for session in (spark, large_spark):
+        as_text = skewed_rows(session).withColumn("key", F.col("key").cast("string"))
+        with pytest.raises(TypeError, match="differ"):
+            lookup(as_text, names(session), ["key"])
+
+
+def test_a_stream_without_a_profile_is_salted_throughout(large_spark):
+    stream = large_spark.readStream.format("rate").load()
+    assert find_hot_keys(stream, ["value"]).other_pieces > 1
+
+
+def test_ordinary_accounts_are_shuffled_once_for_their_flags(spark):
+    fact = materialize(fact_of(spark, map(txn, range(3))))
+    assert physical_plan(structuring_flags(fact)).count("Exchange") == 1
+
+
+def test_a_validation_scans_the_ledger_twice(spark, awkward_dir):
+    session = session_with(spark, {"spark.sql.maxMetadataStringLength": "1000"})
+    plan = physical_plan(quality.validation_report(session, awkward_dir))
+    assert plan.count("ledger.parquet") == 2
+
+
 def test_a_table_too_large_for_memory_is_merged_instead(spark):
     huge = spark.range(10**12).withColumnRenamed("id", "key")
     assert "SortMergeJoin" in physical_plan(lookup(skewed_rows(spark), huge, ["key"]))
