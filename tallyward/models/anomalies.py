@@ -7,15 +7,14 @@ logarithm of how much less likely the transaction is than the account's most typ
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.logic import first_that_applies, is_one_of, or_zero
+from tallyward.functions.logic import first_that_applies, or_zero
 from tallyward.operators.fact import is_flagged
 from tallyward.operators.frames import named
 from tallyward.operators.joins import lookup
 from tallyward.operators.skew import settle
-from tallyward.schemas import TRANSACTION_TYPES
 
 HOURS_PER_BAND = 4
 # The general pattern weighs as much as this many of the account's own transactions.
@@ -39,12 +38,17 @@ def anomaly_scores(fact: DataFrame, review_score: float = REVIEW_SCORE) -> DataF
     shown = ("ledger_seq", "transaction_id", "account_id", "txn_time", "amount_usd")
     derived = named(is_flagged=is_flagged(), size=F.log1p(F.abs("amount_usd")), **_habit_values())
     rows = settle(fact.select(*shown, *derived))
-    profiles = settle(_amount_profiles(rows).join(_habit_profiles(rows), "account_id"))
+    compared = lookup(rows, settle(_amount_profiles(rows)), ["account_id"])
+    surprises = settle(_habit_surprises(rows))
+    for habit in HABITS:
+        own = surprises.where(F.col("habit") == habit).drop("habit")
+        own = own.withColumnsRenamed({"value": habit, "surprise": f"{habit}_surprise"})
+        compared = lookup(compared, own, ["account_id", habit], profile=rows)
 
     parts = {"amount": _amount_surprise()}
-    parts |= {habit: F.col(f"{habit}_surprise")[F.col(habit)] for habit in HABITS}
+    parts |= {habit: F.col(f"{habit}_surprise") for habit in HABITS}
     rounded = {f"{name}_score": _to_thousandths(or_zero(part)) for name, part in parts.items()}
-    scored = lookup(rows, profiles, ["account_id"]).select(*shown, "is_flagged", *named(**rounded))
+    scored = compared.select(*shown, "is_flagged", *named(**rounded))
 
     total = _to_thousandths(sum(F.col(name) for name in rounded))
     highest = F.nullif(F.greatest(*rounded), F.lit(0))
@@ -63,14 +67,9 @@ def _to_thousandths(value: Column) -> Column:
 
 
 def _habit_values() -> dict[str, Column]:
-    """Each habit as one of a fixed set of values, which bounds the size of a profile."""
-    kind, country = F.col("transaction_type"), F.col("counterparty_country")
+    """Each habit as text. Null and every odd code are values of their own."""
     band = F.floor(F.hour("txn_time") / HOURS_PER_BAND).cast("string")
-    return {
-        "hour": F.coalesce(band, F.lit("other")),
-        "type": F.when(is_one_of(kind, TRANSACTION_TYPES), kind).otherwise("other"),
-        "country": F.when(country.rlike(r"\A[A-Z]{2}\z"), country).otherwise("other"),
-    }
+    return dict(zip(HABITS, (band, F.col("transaction_type"), F.col("counterparty_country"))))
 
 
 def _amount_profiles(rows: DataFrame) -> DataFrame:
@@ -91,23 +90,16 @@ def _amount_surprise() -> Column:
     return (size - mean) ** 2 / (2 * variance * (1 + 1 / others))
 
 
-def _habit_profiles(rows: DataFrame) -> DataFrame:
-    """Per account and habit, a map from each value that it used to the score of using it."""
+def _habit_surprises(rows: DataFrame) -> DataFrame:
+    """For each account, habit and value that it used, the score of using it."""
     usage = rows.unpivot("account_id", list(HABITS), "habit", "value")
     uses = settle(usage.groupBy("account_id", "habit", "value").agg(F.count("*").alias("uses")))
-    overall = uses.groupBy("habit", "value").agg(F.sum("uses").alias("uses"))
-    share = F.col("uses") / F.sum("uses").over(Window.partitionBy("habit"))
-    shares = settle(overall.select("habit", "value", share.alias("share")))
+    share = (F.sum("uses") / rows.count()).alias("share")
+    shares = settle(uses.groupBy("habit", "value").agg(share))
 
     weight = F.col("uses") - 1 + PRIOR_WEIGHT * F.col("share")
-    weighed = lookup(uses, shares, ["habit", "value"], spread_by="account_id")
-    return weighed.groupBy("account_id").agg(
-        *[_surprise_map(habit, weight).alias(f"{habit}_surprise") for habit in HABITS]
+    weighed = settle(lookup(uses, shares, ["habit", "value"], spread_by="account_id"))
+    usual = weighed.groupBy("account_id", "habit").agg(F.max(weight).alias("most_usual"))
+    return lookup(weighed, usual, ["account_id", "habit"], spread_by="value").select(
+        "account_id", "habit", "value", F.log(F.col("most_usual") / weight).alias("surprise")
     )
-
-
-def _surprise_map(habit: str, weight: Column) -> Column:
-    is_habit = F.col("habit") == habit
-    weights = F.map_from_entries(F.collect_list(F.when(is_habit, F.struct("value", weight))))
-    most_usual = F.max(F.when(is_habit, weight))
-    return F.transform_values(weights, lambda value, own: F.log(most_usual / own))

@@ -145,6 +145,12 @@ def test_planted_departures_score_highest_with_their_cause(spark):
     assert {-1, -3, -4} <= for_review <= {-1, -2, -3, -4}
 
 
+def test_a_new_odd_code_stands_out_among_missing_ones(spark):
+    ledger = [txn(n, transaction_type=None) for n in range(50)] + [txn(50, transaction_type="odd")]
+    scores = mapping(anomalies.anomaly_scores(fact_of(spark, ledger)), "ledger_seq", "type_score")
+    assert scores[0] == 0 and scores[50] > 5
+
+
 def test_every_odd_row_gets_a_finite_score(large_spark, awkward_dir):
     scored = tuning.transaction_anomaly_scores(large_spark, awkward_dir)
     scores = mapping(scored, "ledger_seq", "anomaly_score")
