@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.jobs import dimensions, incremental, ledger_batches
-from tallyward.jobs.compliance import RunHalted, run_compliance
+from tallyward.jobs.compliance import ComplianceRun, RunHalted
 from tallyward.jobs.inputs import READERS
 from tallyward.jobs.ledger_batches import LedgerTarget
 from tallyward.operators.summary import top_accounts
@@ -59,14 +59,16 @@ def main(argv: Sequence[str] | None = None) -> int:
 def run(spark: SparkSession, arguments: Namespace) -> None:
     """Validate, quarantine, compile, publish and export."""
     settings = Settings.from_session(spark)
-    done = run_compliance(spark, arguments.input, arguments.output, settings, arguments.format)
+    inputs = READERS[arguments.format](spark, arguments.input)
+    done = ComplianceRun(inputs, arguments.output, settings, arguments.exports).execute()
     if arguments.database:
         Database(spark, arguments.database).replace_star_schema(done.published)
     _show_checks(done.final_report())
     done.totals().show(vertical=True)
+    print(f"unreadable records set aside: {done.unreadable_records()}")
     exports.with_two_decimals(top_accounts(done.published.table(SUMMARY))).show(truncate=40)
     for name in (*exports.CSV_EXPORTS, exports.KPI_EXPORT):
-        print(name, *done.published.store.folders(exports.export_table(name)), sep=": ")
+        print(name, done.exports.path(name), sep=": ")
 
 
 def sql(spark: SparkSession, arguments: Namespace) -> None:
@@ -82,12 +84,19 @@ def query(spark: SparkSession, arguments: Namespace) -> None:
 
 def load(spark: SparkSession, arguments: Namespace) -> None:
     """Add the input's ledger to the stored tables as one batch."""
-    target, feeds = _target(spark, arguments), _feeds(arguments)
+    target, feeds = _target(spark, arguments), [ledger_batches.feed_gate, *_feeds(arguments)]
     ledger = read_table(spark, arguments.input, "ledger")
     incremental.load_ledger_batch(ledger, arguments.batch, target, feeds)
     target.store.read(incremental.LOAD_AUDIT).orderBy("batch_start", ascending=False).show()
 
 
+def refresh(spark: SparkSession, arguments: Namespace) -> None:
+    """Add the input's ledger as one delivery, and update all tables and exports."""
+    target, ledger = _target(spark, arguments), read_table(spark, arguments.input, "ledger")
+    figures = incremental.refresh_warehouse(ledger, arguments.batch, target, arguments.exports)
+    exports.with_two_decimals(figures).show(vertical=True)
+
+
 def stream(spark: SparkSession, arguments: Namespace) -> None:
     """Add the files that arrive in the input's ledger folder to the stored tables."""
     start_ledger_stream(
@@ -143,7 +152,11 @@ def _parser() -> ArgumentParser:
     commands.add_parser("list", help="Describe the ready-made queries.").set_defaults(command=None)
 
     loads, streams = add(load, "input", "output"), add(stream, "input", "output")
-    loads.add_argument("batch", type=date.fromisoformat, help="the day on which its period starts")
+    refreshes = add(refresh, "input", "output")
+    for dated in (loads, refreshes):
+        dated.add_argument("batch", type=date.fromisoformat, help="the first day of its period")
+    for exporting in (runs, refreshes):
+        exporting.add_argument("--exports", metavar="FOLDER", help="instead of output/exports")
     streams.add_argument("--interval", help='keep running, with batches such as "15 minutes" apart')
     for batches in (loads, streams, add(release, "input", "output")):
         batches.add_argument("--feed", choices=FEEDS, action="append", default=[])

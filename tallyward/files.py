@@ -32,6 +32,10 @@ class Location:
         """Tell whether anything is stored here."""
         return self._fs.exists(self._path)
 
+    def matches_anything(self) -> bool:
+        """Tell whether anything is stored at this path, read as a glob."""
+        return bool(self._fs.globStatus(self._path))
+
     def names(self) -> list[str]:
         """List this folder in name order. A missing folder is empty."""
         if not self.exists():
@@ -70,8 +74,8 @@ class Location:
 class TemporaryFolder(Location):
     """A uniquely named folder that this process makes, and that goes when the process ends."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        super().__init__(spark, f"{parent}/tallyward-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, label: str = "tallyward") -> None:
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 

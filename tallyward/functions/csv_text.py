@@ -21,6 +21,16 @@ _SPELLINGS = {
     TimestampNTZType(): _DATE + r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?",
     DoubleType(): r"-?[0-9]+(\.[0-9]+)?",
 }
+# What spreadsheets and data-frame libraries write besides: bare dates, exponents and NaN.
+_COMMON_SPELLINGS = {
+    DateType(): _DATE + "([ T]00:00:00)?",
+    TimestampNTZType(): _DATE + r"([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?",
+    DoubleType(): r"(?i:[-+]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[-+]?[0-9]+)?|inf|infinity)|nan)",
+}
+# The end of a quoted field that began on an earlier line, and a field that a later line ends.
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_CLOSING_LINE = rf'\A{_QUOTED_TEXT}"(?:,(?>{_FIELD}))*+\r?\z'
+_OPENING_LINE = rf'\A(?:(?>{_FIELD}),)*+"{_QUOTED_TEXT}\z'
 
 
 def without_byte_order_mark(line: Column) -> Column:
@@ -35,14 +45,43 @@ def split_record(line: Column) -> Column:
     return F.when(is_plain, F.split(line, ",")).when(line.rlike(_RECORD), fields)
 
 
+def has_odd_quotes(line: Column) -> Column:
+    """Whether a line on its own leaves a quote unmatched."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def can_open_record(line: Column) -> Column:
+    """Whether a line can be the first of a record that has a line break inside quotes."""
+    return line.rlike(_OPENING_LINE)
+
+
+def can_close_record(line: Column) -> Column:
+    """Whether a line can be the last of such a record."""
+    return line.rlike(_CLOSING_LINE)
+
+
+def plain_decimal(value: Column) -> Column:
+    """A double as text with all its digits and without an exponent."""
+    text = value.cast("string")
+    digits = F.translate(F.substring_index(text, "E", 1), "-.", "")
+    whole = F.substring_index(text, "E", -1).cast("int") + 1
+    padded = F.rpad(digits, F.greatest(F.length(digits), whole + 1), "0")
+    large = F.concat(F.left(padded, whole), F.lit("."), F.substr(padded, whole + 1))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole), digits)
+    sign = F.when(value < 0, "-").otherwise("")
+    shifted = F.concat(sign, F.when(whole > 0, large).otherwise(small))
+    return F.when(text.contains("E"), shifted).otherwise(text)
+
+
 def unquote(field: Column) -> Column:
     """The text that a field of ``split_record`` stands for."""
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def parse_value(text: Column, kind: DataType) -> Column:
+def parse_value(text: Column, kind: DataType, strict: bool = True) -> Column:
     """Text as a value of type ``kind``. Null if it is ill formed or no such day or time exists."""
     if kind == StringType():
         return text
-    return F.when(text.rlike(rf"\A{_SPELLINGS[kind]}\z"), text.try_cast(kind))
+    spelling = (_SPELLINGS if strict else _COMMON_SPELLINGS)[kind]
+    return F.when(text.rlike(rf"\A{spelling}\z"), text.try_cast(kind))

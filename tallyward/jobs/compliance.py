@@ -2,7 +2,7 @@
 
 A run prepares everything in a catalog of its own and records each finished step there. Started
 again on the same inputs and settings, it goes on after the last of them. Readers see nothing of it
-until the final step switches all tables and exports over at once.
+until the final step switches all tables over at once and then puts the exports in place.
 """
 
 from __future__ import annotations
@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from tallyward.jobs.inputs import READERS, RunInputs
 from tallyward.operators import quarantine, validation
+from tallyward.operators.exposure import jurisdiction_totals
 from tallyward.operators.fact import compile_fact
 from tallyward.operators.frames import named, side_by_side
-from tallyward.operators.kpis import kpi_summary
 from tallyward.scratch import temporary_tables
 from tallyward.settings import DEFAULTS, Settings
-from tallyward.sources import exports, warehouse
+from tallyward.sources import warehouse
+from tallyward.sources.exports import KPI_EXPORT, ExportFolder
 from tallyward.sources.store import Write
-from tallyward.sources.warehouse import Warehouse
+from tallyward.sources.warehouse import QUARANTINED, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -31,16 +32,12 @@ RAW_REPORT = "validation_raw"
 CLEAN_REPORT = "validation_clean"
 RATE_REPORT = "validation_rates"
 SCREENED = "screened_transactions"
-QUARANTINED = "quarantined_transactions"
 QUARANTINE_LOG = "quarantine_log"
 REJECTED_LINES = "rejected_lines"
+FILE_HEADERS = "file_headers"
+JURISDICTION_TOTALS = "jurisdiction_totals"
 
-PUBLISHED = (
-    *warehouse.STAR_SCHEMA,
-    *map(exports.export_table, (*exports.CSV_EXPORTS, exports.KPI_EXPORT)),
-    QUARANTINED,
-    QUARANTINE_LOG,
-)
+PUBLISHED = (*warehouse.STAR_SCHEMA, QUARANTINED, QUARANTINE_LOG)
 
 RUN_TOTALS = (
     "accounts_reported",
@@ -60,8 +57,7 @@ class RunHalted(RuntimeError):
     """
 
     def __init__(self, run: ComplianceRun, report: DataFrame) -> None:
-        blocking = report.where(validation.blocks_reporting()).orderBy("check_no").collect()
-        super().__init__("; ".join(f"{check.check_name}: {check.detail}" for check in blocking))
+        super().__init__(validation.complaints(report))
         self.run = run
         self.report = report
 
@@ -70,11 +66,18 @@ class ComplianceRun:
     """One run over given inputs and settings.
 
     Attributes:
-        audit: the run's own tables, from the validation reports to the prepared exports.
+        audit: the run's own tables, from the validation reports to the key figures.
         published: what readers of ``output_dir`` see.
+        exports: the files for dashboards, in ``export_dir`` or else in ``output_dir/exports``.
     """
 
-    def __init__(self, inputs: RunInputs, output_dir: str, settings: Settings = DEFAULTS) -> None:
+    def __init__(
+        self,
+        inputs: RunInputs,
+        output_dir: str,
+        settings: Settings = DEFAULTS,
+        export_dir: str | None = None,
+    ) -> None:
         spark = inputs.ledger.sparkSession
         self.inputs = inputs
         self.settings = settings
@@ -82,12 +85,13 @@ class ComplianceRun:
         self._draft = Warehouse(spark, output_dir, f"runs/{self.run_id}")
         self.audit = self._draft.store
         self.published = Warehouse(spark, output_dir)
+        self.exports = ExportFolder(spark, export_dir or f"{output_dir}/exports")
 
     def execute(self, stop_after: str | None = None) -> ComplianceRun:
         """Do the steps that are not done yet, then publish.
 
         Args:
-            stop_after: ``screen``, ``revalidate``, ``compile``, ``analyse`` or ``export``, to end
+            stop_after: ``screen``, ``revalidate``, ``compile``, ``analyse`` or ``sum_up``, to end
                 there without publishing, for instance to inspect the quarantine first.
 
         Raises:
@@ -98,7 +102,7 @@ class ComplianceRun:
             "revalidate": self._revalidate,
             "compile": self._compile,
             "analyse": self._analyse,
-            "export": self._export,
+            "sum_up": self._sum_up,
         }
         if stop_after is not None and stop_after not in steps:
             raise ValueError(f"stop_after must be one of {list(steps)}")
@@ -109,7 +113,8 @@ class ComplianceRun:
                     self.audit.commit(*plan_writes(), step=step)
             if step == stop_after:
                 return self
-        self.published.store.adopt(self.audit, PUBLISHED, step=self.run_id)
+        with self.exports.replacing(self._extracts() | {KPI_EXPORT: self.audit.read(KPI_EXPORT)}):
+            self.published.store.adopt(self.audit, PUBLISHED, step=self.run_id)
         return self
 
     def is_published(self) -> bool:
@@ -120,10 +125,15 @@ class ComplianceRun:
         """The ten checks after quarantine, or before it if the run did not get that far."""
         return self.audit.read(CLEAN_REPORT if self.audit.is_done("revalidate") else RAW_REPORT)
 
+    def unreadable_records(self) -> int:
+        """How many delivered records were set aside before validation."""
+        rejected = self.audit.read_if_present(REJECTED_LINES)
+        return 0 if rejected is None else rejected.count()
+
     def totals(self) -> DataFrame:
         """One row that sums the run up. Figures that it did not get far enough for are null."""
         if self.is_published():
-            status, known = "PUBLISHED", exports.read_export(self.audit, exports.KPI_EXPORT)
+            status, known = "PUBLISHED", self.audit.read(KPI_EXPORT)
         else:
             counts = [self.inputs.accounts.agg(F.count("*").alias("accounts_reported"))]
             if (rejected := self.audit.read_if_present(QUARANTINED)) is not None:
@@ -142,8 +152,8 @@ class ComplianceRun:
     def _screen(self) -> list[Write]:
         inputs = self.inputs
         writes = [Write(RAW_REPORT, self._validate(inputs.ledger))]
-        if inputs.rejected_lines is not None:
-            writes.append(Write(REJECTED_LINES, inputs.rejected_lines))
+        findings = {REJECTED_LINES: inputs.rejected_lines, FILE_HEADERS: inputs.file_headers}
+        writes += [Write(name, rows) for name, rows in findings.items() if rows is not None]
         if not quarantine.can_screen(inputs.ledger, inputs.accounts, inputs.fx_rates):
             self.audit.commit(*writes)
             raise RunHalted(self, self.audit.read(RAW_REPORT))
@@ -154,7 +164,7 @@ class ComplianceRun:
         screened = self.audit.read(SCREENED)
         rejected = quarantine.quarantined(screened)
         return [
-            Write(QUARANTINED, rejected),
+            warehouse.quarantine_write(rejected),
             Write(QUARANTINE_LOG, quarantine.quarantine_log(rejected)),
             Write(CLEAN_REPORT, self._validate(quarantine.accepted(screened))),
             Write(RATE_REPORT, validation.check_one_rate_per_currency(self.inputs.fx_rates)),
@@ -167,17 +177,20 @@ class ComplianceRun:
 
     def _compile(self) -> list[Write]:
         self._enforce_gate()
-        checked = quarantine.accepted(self.audit.read(SCREENED))
-        fact = compile_fact(checked, self.inputs.accounts, self.inputs.fx_rates, self.settings)
-        return [Write(warehouse.ACCOUNTS, self.inputs.accounts), warehouse.fact_write(fact)]
+        inputs, checked = self.inputs, quarantine.accepted(self.audit.read(SCREENED))
+        dimensions = inputs.accounts, inputs.fx_rates
+        fact = compile_fact(checked, *dimensions, self.settings, profile=inputs.ledger)
+        return [Write(warehouse.ACCOUNTS, inputs.accounts), warehouse.fact_write(fact)]
 
     def _analyse(self) -> list[Write]:
-        return self._draft.derived_writes(self.settings)
+        totals = jurisdiction_totals(self._draft.table(warehouse.FACT))
+        return [*self._draft.derived_writes(self.settings), Write(JURISDICTION_TOTALS, totals)]
+
+    def _sum_up(self) -> list[Write]:
+        return [Write(KPI_EXPORT, self._extracts()[KPI_EXPORT])]
 
-    def _export(self) -> list[Write]:
-        accounts, fact, summary, flags = map(self._draft.table, warehouse.STAR_SCHEMA)
-        kpis = kpi_summary(fact, self.audit.read(SCREENED), accounts, summary, flags)
-        return [*exports.csv_writes(fact, summary, flags), exports.kpi_write(kpis)]
+    def _extracts(self) -> dict[str, DataFrame]:
+        return self._draft.extracts(self.audit.read(JURISDICTION_TOTALS))
 
 
 def run_compliance(

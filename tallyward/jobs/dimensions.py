@@ -28,7 +28,8 @@ def merge_register_updates(
     An update that is repeated, or arrives after a later one, therefore changes nothing.
     """
     winners = register.winning_updates(updates, settings)
-    changes = register.newer_than_stored(winners, store.read(warehouse.ACCOUNTS))
+    stored = store.read(warehouse.ACCOUNTS, near=updates.select("account_id"))
+    changes = register.newer_than_stored(winners, stored)
     unusable = updates.where(~register.is_usable_update(settings)).distinct()
     store.commit(
         Write(warehouse.ACCOUNTS, changes, "upsert", keys=["account_id"]),

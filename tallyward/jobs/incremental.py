@@ -1,6 +1,7 @@
 """Scheduled loads that extend the stored tables instead of rebuilding them.
 
-A batch is known by the day on which its period starts. One that is delivered again is ignored.
+A batch is known by the day on which its period starts. One that is delivered again is ignored, and
+other rows under the same day are refused.
 """
 
 from __future__ import annotations
@@ -13,21 +14,26 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.money import from_cents, sum_cents
 from tallyward.functions.times import literal, quarter_of
-from tallyward.jobs.compliance import QUARANTINED
 from tallyward.jobs.ledger_batches import (
     Feed,
     LedgerBatch,
     LedgerTarget,
+    feed_account_summary,
     feed_fact,
+    feed_gate,
+    feed_structuring_alerts,
     updated_summary,
 )
-from tallyward.operators import quarantine
+from tallyward.operators import quarantine, validation
+from tallyward.operators.exposure import jurisdiction_totals
 from tallyward.operators.fact import convert
-from tallyward.operators.frames import named, union_all
+from tallyward.operators.frames import content_digest, named, union_all
 from tallyward.operators.quarantine import DEFECT, DUPLICATE
 from tallyward.scratch import materialize, temporary_tables
 from tallyward.sources import warehouse
+from tallyward.sources.exports import KPI_EXPORT, ExportFolder
 from tallyward.sources.store import TableStore, Write
+from tallyward.sources.warehouse import QUARANTINED, Warehouse
 
 LOAD_AUDIT = "load_audit"
 RELEASE_LOG = "quarantine_releases"
@@ -57,26 +63,54 @@ def load_ledger_batch(
     A transaction id that the fact table already holds counts as a duplicate. Further ``feeds``
     are committed together with the batch.
     """
-    store, step = target.store, f"ledger/{batch_start}"
-    if store.is_done(step):
+    step = _step_for(ledger, f"ledger/{batch_start}", target.store)
+    if target.store.is_done(step):
         return
+    if not quarantine.can_screen(ledger, target.accounts, target.fx_rates):
+        validation.require_valid(target.gate_report(ledger))
 
     def feed_audit(batch: LedgerBatch) -> list[Write]:
         return [Write(LOAD_AUDIT, _audit_row(batch, batch_start), "append")]
 
     with temporary_tables():
-        screened = _screen_against_stored(ledger, target)
-        LedgerBatch(screened, target).commit([feed_fact, feed_audit, *feeds], step)
+        screened = _screen_against_stored(quarantine.once_each(ledger), target)
+        LedgerBatch(screened, target).commit([*feeds, feed_fact, feed_audit], step)
+
+
+def refresh_warehouse(
+    ledger: DataFrame, batch_start: date, target: LedgerTarget, export_dir: str | None = None
+) -> DataFrame:
+    """Gate one delivery, then bring all four warehouse tables and the exports up to date.
+
+    The result equals that of one full run over all deliveries so far. A refresh that was cut off
+    after its tables is completed by repeating it. Returns the key figures.
+
+    Raises:
+        GateClosed: if a CRITICAL check still fails after quarantine. Nothing changes then.
+    """
+    store = target.store
+    feeds = [feed_gate, feed_account_summary, feed_structuring_alerts]
+    load_ledger_batch(ledger, batch_start, target, feeds)
+    step = f"exports/{batch_start}"
+    if not store.is_done(step):
+        published = Warehouse(store.spark, store.root, store.catalog).snapshot()
+        with temporary_tables():
+            totals = materialize(jurisdiction_totals(published.table(warehouse.FACT)))
+            extracts = published.extracts(totals)
+            extracts[KPI_EXPORT] = materialize(extracts[KPI_EXPORT])
+            ExportFolder(store.spark, export_dir or f"{store.root}/exports").replace(extracts)
+            store.commit(Write(KPI_EXPORT, extracts[KPI_EXPORT]), step=step)
+    return store.read(KPI_EXPORT)
 
 
 def merge_summary_batch(
     fact: DataFrame, batch_start: date, accounts: DataFrame, store: TableStore
 ) -> None:
     """Merge new fact rows into the stored account summary, noting what the priority was before."""
-    step = f"summary/{batch_start}"
+    step = _step_for(fact, f"summary/{batch_start}", store)
     if store.is_done(step):
         return
-    stored = store.read_if_present(warehouse.SUMMARY)
+    stored = store.read_if_present(warehouse.SUMMARY, near=fact.select("account_id"))
     changed = updated_summary(fact, stored, accounts).withColumn("last_batch", literal(batch_start))
     if stored is None:
         changed = changed.withColumn("previous_priority", F.lit(None).cast("string"))
@@ -96,15 +130,12 @@ def release_quarantine(target: LedgerTarget, feeds: Iterable[Feed] = ()) -> Data
     Not for a store that the ledger stream feeds: its state would not know the released ids.
     """
     store = target.store
-    held = store.read(QUARANTINED)
-    is_curable = F.col("reason").isin(*CURABLE)
-    retried = held.where(is_curable).withColumnsRenamed(
-        {"reason": "original_reason", "reason_ledger": "reason"}
-    )
+    curable = store.read(QUARANTINED).where(F.col("reason").isin(*CURABLE))
+    retried = curable.withColumnsRenamed({"reason": "original_reason", "reason_ledger": "reason"})
     with temporary_tables():
         screened = _screen_against_stored(retried, target)
         batch = LedgerBatch(screened.drop("original_reason"), target)
-        still_held = held.where(~is_curable).unionByName(quarantine.quarantined(batch.screened))
+        still_held = quarantine.quarantined(batch.screened)
         log = convert(screened, target.fx_rates, target.settings).select(
             "ledger_seq",
             "transaction_id",
@@ -115,13 +146,21 @@ def release_quarantine(target: LedgerTarget, feeds: Iterable[Feed] = ()) -> Data
         )
         store.commit(
             warehouse.fact_write(batch.fact, "append"),
-            Write(QUARANTINED, still_held),
+            warehouse.quarantine_write(still_held, "append", retires=CURABLE),
             Write(RELEASE_LOG, log),
             *batch.writes(feeds),
         )
     return store.read(RELEASE_LOG)
 
 
+def _step_for(rows: DataFrame, batch: str, store: TableStore) -> str:
+    """The step that records a batch with its content. Raises if it was taken with other content."""
+    step = f"{batch}/{content_digest(rows)}"
+    if any(done.startswith(batch) and done != step for done in store.steps()):
+        raise ValueError(f"the batch {batch} was already loaded with other rows")
+    return step
+
+
 def _screen_against_stored(ledger: DataFrame, target: LedgerTarget) -> DataFrame:
     loaded = target.store.read_if_present(warehouse.FACT)
     screened = quarantine.screen(ledger, target.accounts, target.fx_rates, target.settings, loaded)

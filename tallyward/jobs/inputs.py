@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyward.files import Location
 from tallyward.operators.frames import union_all
 from tallyward.scratch import materialize
 from tallyward.session import in_parallel
 from tallyward.sources import csv_lines
+from tallyward.sources.csv_files import save_source
 from tallyward.sources.csv_lines import CSV_SOURCES
+from tallyward.sources.csv_records import read_delivery
 from tallyward.sources.tables import fingerprint, read_tables, table_path
 
-# The files of a CSV delivery, in the order of ``CSV_SOURCES``.
-CSV_PATTERNS = ("accounts*.csv*", "transactions*.csv*", "fx_rates*.csv*")
+# How the names of each table's CSV files begin, in the order of ``CSV_SOURCES``.
+CSV_STEMS = {"accounts": "accounts", "ledger": "transactions", "fx_rates": "fx_rates"}
 
 
 @dataclass(frozen=True)
@@ -28,6 +32,7 @@ class RunInputs:
         fx_rates: the rate table.
         rejected_lines: delivered lines that could not be read, to be stored for review.
         identity: equal for equal content. An interrupted run is only resumed under the same one.
+        file_headers: the required columns that each delivered file lacks, to be stored too.
     """
 
     ledger: DataFrame
@@ -35,6 +40,7 @@ class RunInputs:
     fx_rates: DataFrame
     rejected_lines: DataFrame | None = None
     identity: str = field(default_factory=lambda: uuid.uuid4().hex)
+    file_headers: DataFrame | None = None
 
 
 def from_parquet(spark: SparkSession, folder: str, register: str = "accounts") -> RunInputs:
@@ -45,11 +51,30 @@ def from_parquet(spark: SparkSession, folder: str, register: str = "accounts") -
     return RunInputs(*tables, identity=fingerprint(spark, paths))
 
 
-def from_csv_files(spark: SparkSession, folder: str) -> RunInputs:
-    """Read the files in ``folder`` that match ``CSV_PATTERNS``."""
-    paths = [f"{folder}/{pattern}" for pattern in CSV_PATTERNS]
-    lines = [csv_lines.read_lines(spark, path) for path in paths]
-    return _from_lines(spark, lines, fingerprint(spark, paths))
+def from_csv_files(
+    spark: SparkSession, folder: str, produce: Callable[[str], DataFrame] | None = None
+) -> RunInputs:
+    """Read ordinary CSV exports, such as ``transactions_1.csv`` or a folder ``transactions``.
+
+    A source that ``folder`` lacks is asked of ``produce`` by its table name, and saved there for
+    later runs. Sources that are there are never written to.
+    """
+    paths = [f"{folder}/{{{stem},{stem}*.csv*}}" for stem in CSV_STEMS.values()]
+    for (table, stem), path in zip(CSV_STEMS.items(), paths):
+        if produce and not Location(spark, path).matches_anything():
+            save_source(_as_delivered(produce(table)), Location(spark, folder) / stem)
+    deliveries = in_parallel(
+        spark, lambda pair: read_delivery(spark, *pair, "ledger_seq"), list(zip(paths, CSV_SOURCES))
+    )
+    (accounts, ledger, fx_rates), rejected, headers = zip(*deliveries)
+    return RunInputs(
+        ledger,
+        accounts.drop("ledger_seq"),
+        fx_rates.drop("ledger_seq"),
+        union_all(rejected),
+        fingerprint(spark, paths),
+        union_all(headers),
+    )
 
 
 def from_csv_lines(spark: SparkSession, folder: str) -> RunInputs:
@@ -59,6 +84,11 @@ def from_csv_lines(spark: SparkSession, folder: str) -> RunInputs:
     return _from_lines(spark, read_tables(spark, folder, *names), fingerprint(spark, paths))
 
 
+def _as_delivered(rows: DataFrame) -> DataFrame:
+    """A table as a source system would export it: a ledger's order is that of its records."""
+    return rows.orderBy("ledger_seq").drop("ledger_seq") if "ledger_seq" in rows.columns else rows
+
+
 def _from_lines(spark: SparkSession, lines: list[DataFrame], identity: str) -> RunInputs:
     parsed = in_parallel(spark, materialize, list(map(csv_lines.parse_lines, lines, CSV_SOURCES)))
     accounts, ledger, fx_rates = (csv_lines.accepted_rows(rows) for rows in parsed)

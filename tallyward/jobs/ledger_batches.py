@@ -15,18 +15,18 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.logic import holds
 from tallyward.functions.money import from_cents, sum_cents
-from tallyward.functions.times import HOUR, day_of, days, micros_between, to_micros
-from tallyward.jobs.compliance import QUARANTINED
-from tallyward.operators import quarantine, structuring, summary
+from tallyward.functions.times import HOUR, day_of, days, micros_between, time_block, to_micros
+from tallyward.jobs.compliance import CLEAN_REPORT
+from tallyward.operators import quarantine, structuring, summary, validation
 from tallyward.operators.accumulate import accumulate
-from tallyward.operators.checks import Checks
 from tallyward.operators.fact import compile_fact, convert
-from tallyward.operators.frames import named, union_all
-from tallyward.operators.validation import failures
+from tallyward.operators.frames import content_digest, named, union_all
+from tallyward.operators.joins import sifted
 from tallyward.scratch import materialize
 from tallyward.settings import DEFAULTS, Settings
 from tallyward.sources import warehouse
 from tallyward.sources.store import TableStore, Write
+from tallyward.sources.tables import empty_table
 
 OPEN_WINDOWS = "structuring_moments"
 DAILY_EXPOSURE = "daily_exposure"
@@ -34,6 +34,8 @@ UNTIMELY = "untimely_transactions"
 
 # The live dashboard takes a transaction only if it was received within this time.
 DASHBOARD_LATENESS = 72 * HOUR
+# Remembered moments are stored in one folder per period of this length.
+MOMENT_PERIOD = days(32)
 
 
 @dataclass(frozen=True)
@@ -46,14 +48,26 @@ class LedgerTarget:
     settings: Settings = DEFAULTS
 
     def checked(self) -> LedgerTarget:
-        """Return the target after making sure that no repeated key would multiply fact rows."""
-        register = Checks(self.accounts, "accounts").unique(1, "account_id")
-        rates = Checks(self.fx_rates, "fx_rates").unique(2, "currency")
-        failed = failures(union_all([register.run(), rates.run()])).collect()
-        if failed:
-            raise ValueError("; ".join(check.detail for check in failed))
+        """Return the target, or raise ``GateClosed`` if its register or rates would halt a run."""
+        validation.require_valid(self.gate_report(empty_table(self.store.spark, "ledger")))
         return self
 
+    def gate_report(self, clean: DataFrame) -> DataFrame:
+        """All the checks that a run must pass, on these clean rows."""
+        report = validation.validate(clean, self.accounts, self.fx_rates, self.settings)
+        return report.unionByName(validation.check_one_rate_per_currency(self.fx_rates))
+
+    def register_writes(self) -> list[Write]:
+        """The write that makes the register the stored dimension, unless it already is."""
+        stored = self.store.read_if_present(warehouse.ACCOUNTS)
+        if stored is not None and content_digest(stored) == self._register_digest:
+            return []
+        return [Write(warehouse.ACCOUNTS, self.accounts)]
+
+    @cached_property
+    def _register_digest(self) -> str:
+        return content_digest(self.accounts)
+
 
 @dataclass(frozen=True)
 class LedgerBatch:
@@ -81,11 +95,19 @@ class LedgerBatch:
 Feed = Callable[[LedgerBatch], list[Write]]
 
 
+def feed_gate(batch: LedgerBatch) -> list[Write]:
+    """Validate the clean rows with the register and rates. Raises ``GateClosed`` as a run halts."""
+    report = materialize(batch.target.gate_report(quarantine.accepted(batch.screened)))
+    validation.require_valid(report)
+    return [Write(CLEAN_REPORT, report)]
+
+
 def feed_fact(batch: LedgerBatch) -> list[Write]:
-    """Append clean rows to the fact table, and the others to the quarantine."""
+    """Append clean rows to the fact table and the others to the quarantine; store the register."""
     return [
         warehouse.fact_write(batch.fact, "append"),
-        Write(QUARANTINED, quarantine.quarantined(batch.screened), "append"),
+        warehouse.quarantine_write(quarantine.quarantined(batch.screened), "append"),
+        *batch.target.register_writes(),
     ]
 
 
@@ -103,7 +125,8 @@ def updated_summary(fact: DataFrame, stored: DataFrame | None, accounts: DataFra
 
 def feed_account_summary(batch: LedgerBatch) -> list[Write]:
     """Update the totals and the priority of the accounts in the batch."""
-    stored = batch.target.store.read_if_present(warehouse.SUMMARY)
+    touched = batch.screened.select("account_id")
+    stored = batch.target.store.read_if_present(warehouse.SUMMARY, near=touched)
     changed = updated_summary(batch.fact, stored, batch.target.accounts)
     return [Write(warehouse.SUMMARY, changed, "upsert", keys=["account_id"])]
 
@@ -141,7 +164,8 @@ def feed_structuring_alerts(batch: LedgerBatch) -> list[Write]:
     store, settings = batch.target.store, batch.target.settings
     priced = convert(quarantine.accepted(batch.screened), batch.target.fx_rates, settings)
     openings = structuring.opening_moments(structuring.moments(priced, settings), settings)
-    timeline = fresh = materialize(openings.withColumn("at", to_micros("txn_time")))
+    times = {"at": to_micros("txn_time"), "period": time_block("txn_time", MOMENT_PERIOD)}
+    timeline = fresh = materialize(openings.withColumns(times))
     if (remembered := store.read_if_present(OPEN_WINDOWS)) is not None:
         timeline = (
             union_all([fresh, _near(remembered, fresh, days(settings.structuring_window_days))])
@@ -149,19 +173,21 @@ def feed_structuring_alerts(batch: LedgerBatch) -> list[Write]:
             .agg(*named(row_count=F.sum("row_count"), cents=F.sum("cents")))
         )
     alerts = structuring.earliest_hits(timeline, settings)
-    if (raised := store.read_if_present(warehouse.FLAGS)) is not None:
+    if (raised := store.read_if_present(warehouse.FLAGS, fresh.select("account_id"))) is not None:
         precedence = F.struct("window_end", (-F.col("transactions_in_window")).alias("fuller"))
         standing = raised.select("account_id", precedence.alias("standing"))
         compared = alerts.join(standing, "account_id", "left")
         alerts = compared.where(~holds(precedence >= F.col("standing"))).drop("standing")
     return [
-        Write(OPEN_WINDOWS, fresh, "append"),
+        Write(OPEN_WINDOWS, fresh, "append", partition_by="period"),
         Write(warehouse.FLAGS, alerts, "upsert", keys=["account_id"]),
     ]
 
 
 def _near(remembered: DataFrame, fresh: DataFrame, length: int) -> DataFrame:
-    """The moments that can share a window with fresh ones. Parquet statistics skip older files."""
-    earliest, latest = fresh.agg(F.min("at") - length, F.max("at") + length).first()
-    recent = remembered.where(F.col("at").between(F.lit(earliest), F.lit(latest)))
-    return recent.join(fresh.select("account_id").distinct(), "account_id", "left_semi")
+    """The moments that can share a window with fresh ones. Other periods are not read."""
+    earliest, latest = map(F.lit, fresh.agg(F.min("at") - length, F.max("at") + length).first())
+    in_periods = F.col("period").between(earliest - MOMENT_PERIOD, latest)
+    recent = remembered.where(in_periods & F.col("at").between(earliest, latest))
+    touched = fresh.select("account_id").distinct()
+    return sifted(recent, touched, ["account_id"]).join(touched, "account_id", "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.logic import is_one_of, or_zero
-from tallyward.functions.money import from_cents, sum_cents, sum_money
+from tallyward.functions.money import from_cents, sum_cents, sum_money, to_cents
 from tallyward.functions.priority import highest_priority
 from tallyward.functions.times import day_of, month_of
 from tallyward.operators.fact import is_flagged
@@ -18,12 +18,25 @@ from tallyward.settings import DEFAULTS, Settings
 
 def jurisdiction_exposure(fact: DataFrame) -> DataFrame:
     """Active accounts, USD volume and large transactions per jurisdiction, largest first."""
-    totals = fact.groupBy("jurisdiction").agg(
+    return exposure_report(jurisdiction_totals(fact))
+
+
+def jurisdiction_totals(fact: DataFrame) -> DataFrame:
+    """In one pass, all that the exposure report and the key figures need of the fact table."""
+    return fact.groupBy("jurisdiction").agg(
         F.count_distinct("account_id").alias("account_count"),
-        F.when(F.count("amount_usd") > 0, sum_money("amount_usd")).alias("total_volume_usd"),
+        F.count("*").alias("row_count"),
+        F.sum(to_cents("amount_usd")).alias("cents"),
         F.count_if("is_large_transaction").alias("large_transaction_count"),
+        F.count_if(is_flagged()).alias("flagged_count"),
     )
-    return totals.orderBy(F.desc_nulls_last("total_volume_usd"), F.asc_nulls_last("jurisdiction"))
+
+
+def exposure_report(totals: DataFrame) -> DataFrame:
+    """``jurisdiction_exposure``, from ``jurisdiction_totals``."""
+    volume = from_cents("cents").alias("total_volume_usd")
+    report = totals.select("jurisdiction", "account_count", volume, "large_transaction_count")
+    return report.orderBy(F.desc_nulls_last("total_volume_usd"), F.asc_nulls_last("jurisdiction"))
 
 
 def exposure_cube(fact: DataFrame) -> DataFrame:

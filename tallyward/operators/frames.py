@@ -8,7 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.logic import ColumnOrName, column
+from tallyward.functions.logic import ColumnOrName, column, quoted
+
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def named(**columns: ColumnOrName) -> list[Column]:
@@ -23,6 +25,13 @@ def require_columns(rows: DataFrame, names: Iterable[str], label: str) -> None:
         raise ValueError(f"{label} lacks the columns {missing}")
 
 
+def content_digest(rows: DataFrame) -> str:
+    """A digest of all values that does not depend on the order of rows or columns."""
+    values = F.to_json(F.struct(*map(quoted, sorted(rows.columns))), _EXACT_TIMES)
+    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64(values).cast("decimal(20)"))).first()
+    return f"{count}:{total}"
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that a part lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

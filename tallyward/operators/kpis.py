@@ -1,8 +1,4 @@
-"""The figures that executives see of a run.
-
-Every raw ledger row is either compiled or quarantined, so quarantined rows are counted by
-difference instead of screening the ledger a second time.
-"""
+"""The figures that executives see of a run."""
 
 from __future__ import annotations
 
@@ -10,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.logic import or_zero
-from tallyward.functions.money import sum_money
+from tallyward.functions.money import from_cents, sum_money
 from tallyward.functions.times import month_of
 from tallyward.operators.fact import is_flagged
 from tallyward.operators.frames import side_by_side
@@ -18,24 +14,31 @@ from tallyward.operators.summary import is_high_priority
 
 
 def kpi_summary(
-    fact: DataFrame, ledger: DataFrame, accounts: DataFrame, summary: DataFrame, flags: DataFrame
+    jurisdictions: DataFrame,
+    quarantined: DataFrame,
+    accounts: DataFrame,
+    summary: DataFrame,
+    flags: DataFrame,
 ) -> DataFrame:
-    """One row of totals. ``accounts_reported`` counts the whole register, idle accounts too."""
+    """One row of totals, given ``exposure.jurisdiction_totals`` and the other tables of a run.
+
+    ``accounts_reported`` counts the whole register, idle accounts too.
+    """
     totals = side_by_side(
         accounts.agg(F.count("*").alias("accounts_reported")),
-        fact.agg(
-            F.count("*").alias("transactions_compiled"),
-            F.count_if(is_flagged()).alias("flagged_transaction_count"),
-            sum_money("amount_usd").alias("total_volume_usd"),
+        jurisdictions.agg(
+            or_zero(F.sum("row_count")).alias("transactions_compiled"),
+            or_zero(F.sum("flagged_count")).alias("flagged_transaction_count"),
+            from_cents(or_zero(F.sum("cents"))).alias("total_volume_usd"),
         ),
-        ledger.agg(F.count("*").alias("raw_rows")),
+        quarantined.agg(F.count("*").alias("rows_quarantined")),
         summary.agg(F.count_if(is_high_priority()).alias("high_priority_count")),
         flags.agg(F.count("*").alias("structuring_flag_count")),
     )
     return totals.select(
         "accounts_reported",
         "transactions_compiled",
-        (F.col("raw_rows") - F.col("transactions_compiled")).alias("rows_quarantined"),
+        "rows_quarantined",
         "flagged_transaction_count",
         "high_priority_count",
         "structuring_flag_count",

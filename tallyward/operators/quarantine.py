@@ -7,15 +7,14 @@ sees only rows that passed the others, so an invalid row does not use up its tra
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyward.functions.logic import first_that_applies, holds
 from tallyward.functions.money import nan_to_null
 from tallyward.operators.frames import named
-from tallyward.operators.joins import join_null_safe, lookup, mark_known
+from tallyward.operators.joins import join_null_safe, lookup, mark_known, sifted
 from tallyward.operators.ordered import first_rows
-from tallyward.operators.skew import is_small
 from tallyward.scratch import materialize
 from tallyward.settings import DEFAULTS, Settings
 
@@ -137,6 +136,24 @@ def screen(
     return charge_repeats(mark_repeats(screened, contested, profile=ledger))
 
 
+def once_each(delivery: DataFrame) -> DataFrame:
+    """Take a row that a delivery holds several times only once.
+
+    Raises:
+        ValueError: if different rows share a ``ledger_seq``, so that neither is first.
+    """
+
+    def repeated_position(rows: DataFrame) -> Row | None:
+        return rows.groupBy("ledger_seq").count().where(F.col("count") > 1).first()
+
+    if not repeated_position(delivery):
+        return delivery
+    distinct = materialize(delivery.distinct())
+    if clash := repeated_position(distinct):
+        raise ValueError(f"different rows have the ledger_seq {clash.ledger_seq}")
+    return distinct
+
+
 def accepted(screened: DataFrame) -> DataFrame:
     """The screened rows that broke no rule, with the ledger's own columns."""
     return screened.where(F.col(DEFECT).isNull()).drop(DEFECT)
@@ -168,8 +185,5 @@ def quarantine_log(rejected: DataFrame) -> DataFrame:
 
 
 def _ids_taken(loaded: DataFrame, batch: DataFrame) -> DataFrame:
-    """The loaded ids, narrowed to those of a small batch so that history is not shuffled."""
-    taken, offered = loaded.select("transaction_id"), batch.select("transaction_id").distinct()
-    if is_small(offered):
-        return join_null_safe(taken, offered, ["transaction_id"], "left_semi")
-    return taken
+    """The loaded ids, narrowed to about those of the batch so that history is not shuffled."""
+    return sifted(loaded.select("transaction_id"), batch, ["transaction_id"])

@@ -30,6 +30,7 @@ SUMMARY_FIGURES = (
     "high_risk_counterparty_count",
     "compliance_priority",
 )
+SUMMARY_COLUMNS = ("account_id", *ACCOUNT_CONTEXT, *SUMMARY_FIGURES)
 
 
 def first_value(name: str, order: str) -> Column:
@@ -44,37 +45,35 @@ def account_totals(fact: DataFrame, *periods: Column) -> DataFrame:
     aggregation. Only those that the ledger supplied itself are taken from the fact rows.
     """
     own_context = [name for name in ACCOUNT_CONTEXT if name + CLASH_SUFFIX in fact.columns]
-    figures = named(
-        transaction_count=F.count("transaction_id"),
-        priced_count=F.count("amount_usd"),
-        volume_cents=sum_cents("amount_usd"),
-        large_transaction_count=F.count_if("is_large_transaction"),
-        high_risk_counterparty_count=F.count_if("is_high_risk_counterparty"),
-        max_transaction_usd=F.max("amount_usd"),
-        last_txn_time=F.max("txn_time"),
-        last_ledger_seq=F.max("ledger_seq"),
-        **{name: first_value(name, "ledger_seq") for name in own_context},
-    )
+    figures = named(**_totals(), **{name: first_value(name, "ledger_seq") for name in own_context})
     return fact.where(F.col("account_id").isNotNull()).groupBy("account_id", *periods).agg(*figures)
 
 
 def score_totals(totals: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add the account's attributes, its USD total and average, and its compliance priority."""
     context = [name for name in ACCOUNT_CONTEXT if name not in totals.columns]
-    volume = from_cents("volume_cents")
-    return totals.join(accounts.select("account_id", *context), "account_id", "left").withColumns(
-        {
-            "total_volume_usd": volume,
-            "avg_transaction_usd": round_to_cent(F.try_divide(volume, "priced_count")),
-            "compliance_priority": priority(risk_factors()),
-        }
-    )
+    return _scored(totals.join(accounts.select("account_id", *context), "account_id", "left"))
 
 
 def account_summary(fact: DataFrame, accounts: DataFrame) -> DataFrame:
     """One scored row per account with transactions, in no particular order."""
-    scored = score_totals(account_totals(fact), accounts)
-    return scored.select("account_id", *ACCOUNT_CONTEXT, *SUMMARY_FIGURES)
+    return score_totals(account_totals(fact), accounts).select(*SUMMARY_COLUMNS)
+
+
+def summary_of_stored(fact: DataFrame) -> DataFrame:
+    """The summary and its mergeable totals, with the first non-null attributes of the fact rows.
+
+    The register is not asked, since it may have changed after the rows were stored.
+    """
+    figures = named(**_totals(), first_seq=F.min("ledger_seq"))
+    rows = fact.where(F.col("account_id").isNotNull())
+    variants = rows.groupBy("account_id", *ACCOUNT_CONTEXT).agg(*figures)
+    totals = variants.groupBy("account_id").agg(
+        *[first_value(name, "first_seq").alias(name) for name in ACCOUNT_CONTEXT],
+        *[F.sum(name).alias(name) for name in ADDED_TOTALS],
+        *[F.max(name).alias(name) for name in GREATEST_TOTALS],
+    )
+    return _scored(totals)
 
 
 def by_volume(summary: DataFrame) -> DataFrame:
@@ -135,3 +134,27 @@ def kyc_warnings(fact: DataFrame, accounts: DataFrame) -> DataFrame:
         from_cents(or_zero("volume_cents")).alias("total_volume_usd"),
         "last_txn_time",
     )
+
+
+def _totals() -> dict[str, Column]:
+    return {
+        "transaction_count": F.count("transaction_id"),
+        "priced_count": F.count("amount_usd"),
+        "volume_cents": sum_cents("amount_usd"),
+        "large_transaction_count": F.count_if("is_large_transaction"),
+        "high_risk_counterparty_count": F.count_if("is_high_risk_counterparty"),
+        "max_transaction_usd": F.max("amount_usd"),
+        "last_txn_time": F.max("txn_time"),
+        "last_ledger_seq": F.max("ledger_seq"),
+    }
+
+
+def _scored(totals: DataFrame) -> DataFrame:
+    volume = from_cents("volume_cents")
+    return totals.withColumns(
+        {
+            "total_volume_usd": volume,
+            "avg_transaction_usd": round_to_cent(F.try_divide(volume, "priced_count")),
+            "compliance_priority": priority(risk_factors()),
+        }
+    )

@@ -15,6 +15,10 @@ REQUIRED_LEDGER_COLUMNS = ("transaction_id", "account_id", "amount", "currency",
 REQUIRED_RATE_COLUMNS = ("currency", "usd_rate")
 
 
+class GateClosed(ValueError):
+    """A CRITICAL check failed that quarantine cannot cure. Nothing was stored."""
+
+
 def validate(
     ledger: DataFrame, accounts: DataFrame, fx_rates: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -59,6 +63,18 @@ def is_valid(report: DataFrame) -> bool:
     return report.where(blocks_reporting()).count() == 0
 
 
+def require_valid(report: DataFrame) -> None:
+    """Evaluate the report, and raise ``GateClosed`` unless reporting may proceed."""
+    if complaint := complaints(report):
+        raise GateClosed(complaint)
+
+
+def complaints(report: DataFrame) -> str:
+    """The failed CRITICAL checks in one line, which is empty if there are none."""
+    blocking = sorted(report.where(blocks_reporting()).collect())
+    return "; ".join(f"{check.check_name}: {check.detail}" for check in blocking)
+
+
 def with_messages(report: DataFrame) -> DataFrame:
     """Add a readable ``status`` per check, and the ``verdict`` on the whole report."""
     count = F.col("failing_count")

@@ -11,7 +11,7 @@ from tallyward.operators import exposure, kpis, sketches
 from tallyward.operators.frames import union_all
 from tallyward.operators.structuring import structuring_flags
 from tallyward.plans.books import Books, new_warehouse
-from tallyward.scratch import materialize, temporary_tables
+from tallyward.scratch import materialize, new_folder, temporary_tables
 from tallyward.sources import exports
 from tallyward.sources.store import Write
 from tallyward.sources.tables import read_table
@@ -19,34 +19,41 @@ from tallyward.sources.tables import read_table
 ACCOUNT_SKETCHES = "active_account_sketches"
 
 
-def bi_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def bi_exports(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """Write the four CSV extracts; return rows, USD and text length as read back from the files.
 
     The totals prove that quotes, commas and line breaks in names and memos survived the export.
+    Earlier extracts in ``export_dir`` are replaced; without it, the files are temporary.
     """
-    books, store = Books(spark, data_dir), new_warehouse(spark).store
+    books = Books(spark, data_dir)
+    folder = exports.ExportFolder(spark, export_dir or new_folder(spark, "exports"))
     with temporary_tables():
         fact = materialize(books.fact)
-        summary, flags = books.summary_and_flags(fact)
-        store.commit(*exports.csv_writes(fact, summary, flags))
+        totals = exposure.jurisdiction_totals(fact)
+        extracts = exports.csv_extracts(fact, totals, *books.summary_and_flags(fact))
+        folder.replace(extracts)
     amounts = ("total_volume_usd", "amount_usd", "total_volume_usd", "total_amount_usd")
     return union_all(
-        _control_totals(exports.read_export(store, name), name, amount)
-        for name, amount in zip(exports.CSV_EXPORTS, amounts)
+        _control_totals(folder.read(name, rows.schema), name, amount)
+        for (name, rows), amount in zip(extracts.items(), amounts)
     )
 
 
-def kpi_summary_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_summary_json(
+    spark: SparkSession, data_dir: str, export_dir: str | None = None
+) -> DataFrame:
     """Write the key figures as one JSON object, and return it as read back.
 
-    The one-glance view for executives. No field is ever null or missing.
+    The one-glance view for executives. No field is ever null or missing. An earlier object in
+    ``export_dir`` is replaced; without it, the file is temporary.
     """
-    books, store = Books(spark, data_dir), new_warehouse(spark).store
-    fact = books.slim_fact()
-    summary, flags = books.summary_and_flags(fact)
-    figures = kpis.kpi_summary(fact, books.ledger, books.accounts, summary, flags)
-    store.commit(exports.kpi_write(figures))
-    return exports.read_export(store, exports.KPI_EXPORT)
+    books = Books(spark, data_dir)
+    folder = exports.ExportFolder(spark, export_dir or new_folder(spark, "exports"))
+    fact = books.slim_fact("jurisdiction")
+    totals, (summary, flags) = exposure.jurisdiction_totals(fact), books.summary_and_flags(fact)
+    figures = kpis.kpi_summary(totals, books.quarantined, books.accounts, summary, flags)
+    folder.replace({exports.KPI_EXPORT: figures})
+    return folder.read(exports.KPI_EXPORT, figures.schema)
 
 
 def monthly_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,15 +8,43 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.functions.times import literal
 from tallyward.jobs import dimensions, incremental
-from tallyward.jobs.compliance import QUARANTINED
 from tallyward.operators import rates, register
+from tallyward.operators.frames import named, union_all
 from tallyward.operators.summary import SUMMARY_FIGURES
+from tallyward.operators.validation import GateClosed
 from tallyward.plans.books import Books, new_warehouse
 from tallyward.settings import Settings
 from tallyward.sources.store import Write
 from tallyward.sources.tables import read_table, read_tables
-from tallyward.sources.warehouse import ACCOUNTS, SUMMARY, fact_write
+from tallyward.sources.warehouse import ACCOUNTS, SUMMARY, fact_write, quarantine_write
+
+_REFRESH_REPORT = (
+    "batch_start date, run_status string, transactions_compiled long, rows_quarantined long, "
+    "flagged_transaction_count long, high_priority_count long, structuring_flag_count long, "
+    "total_volume_usd double"
+)
+
+
+def warehouse_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the warehouse and exports quarter by quarter; return the key figures after each.
+
+    The recurring run on an append-only ledger: only the new delivery is screened and compiled. One
+    that the gate halts changes nothing, and its figures are null.
+    """
+    books = Books(spark, data_dir)
+    target, reports = books.new_target(), {}
+    batches = list(incremental.quarterly_batches(books.ledger).items())
+    for start, batch in batches + batches[-1:]:
+        try:
+            status, figures = "PUBLISHED", incremental.refresh_warehouse(batch, start, target)
+        except GateClosed:
+            status, figures = "HALTED", spark.range(1)
+        labels = named(batch_start=literal(start), run_status=F.lit(status))
+        reports[start] = figures.select("*", *labels)
+    empty = spark.createDataFrame([], _REFRESH_REPORT)
+    return union_all([empty, *reports.values()]).select(empty.columns).orderBy("batch_start")
 
 
 def ledger_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +81,7 @@ def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     books = Books(spark, data_dir)
     target = books.new_target()
-    target.store.commit(fact_write(books.fact), Write(QUARANTINED, books.quarantined))
+    target.store.commit(fact_write(books.fact), quarantine_write(books.quarantined))
     updated = replace(target, accounts=books.updated_accounts, fx_rates=books.updated_rates)
     return incremental.release_quarantine(updated)
 

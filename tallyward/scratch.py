@@ -6,7 +6,6 @@ A written table cuts lineage, outlives any executor and gives Spark a true size
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -35,8 +34,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Return an unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """Make an empty folder in the shared one. It goes when the process ends."""
+    return TemporaryFolder(spark, shared_folder(spark), label).path
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructType
 
 from tallyward.files import Location
+from tallyward.functions.csv_text import plain_decimal
 from tallyward.functions.logic import quoted
 from tallyward.functions.money import nan_to_null
+from tallyward.schemas import DELIVERED_NAMES
 from tallyward.sources.tables import conform
 
 # RFC 4180. Spark's defaults would escape with backslashes, trim values and cut off microseconds.
@@ -32,7 +34,7 @@ READ_OPTIONS = _DIALECT | {
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files with headers. Null, NaN and empty text are left empty."""
     doubles = [field.name for field in rows.schema if field.dataType == DoubleType()]
-    rows = rows.withColumns({name: nan_to_null(quoted(name)) for name in doubles})
+    rows = rows.withColumns({name: plain_decimal(nan_to_null(quoted(name))) for name in doubles})
     rows.write.options(**WRITE_OPTIONS).csv(path)
 
 
@@ -47,13 +49,18 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) ->
 def load_or_materialize(
     spark: SparkSession, path: str, schema: StructType, produce: Callable[[], DataFrame]
 ) -> DataFrame:
-    """Read the CSV data at ``path``, first saving what ``produce`` returns if there is none.
-
-    The files get their final name only when complete, so an interrupted save is never reused.
-    """
+    """Read the CSV data at ``path``, first saving what ``produce`` returns if there is none."""
     location = Location(spark, path)
     if not location.exists():
-        draft = location.draft()
-        write_csv(produce(), draft.path)
-        draft.rename_to(location)
+        save_source(produce(), location)
     return read_csv(spark, path, schema)
+
+
+def save_source(rows: DataFrame, location: Location) -> None:
+    """Write a source under the headers that it is delivered with.
+
+    The files get their final name only when complete, so an interrupted save is never reused.
+    """
+    draft = location.draft()
+    write_csv(rows.withColumnsRenamed(DELIVERED_NAMES), draft.path)
+    draft.rename_to(location)

@@ -24,6 +24,8 @@ from tallyward.operators.joins import lookup
 from tallyward.operators.skew import settle
 from tallyward.sources.reading_order import number_text_rows, with_chunk
 
+MAX_COLUMNS = 1000
+
 
 @dataclass(frozen=True)
 class CsvSource:
@@ -33,11 +35,15 @@ class CsvSource:
         name: what reports call the source.
         fields: the typed columns to produce. Any that a file lacks is null; others are ignored.
         required: the columns without which a whole file is rejected.
+        strict: whether exponents, and dates in the place of times, are ill formed.
+        extras: the headers of further text columns, to produce as the array ``extras``.
     """
 
     name: str
     fields: tuple[StructField, ...]
     required: tuple[str, ...]
+    strict: bool = True
+    extras: tuple[str, ...] = ()
 
 
 ACCOUNTS_CSV = CsvSource(
@@ -74,12 +80,24 @@ def check_headers(lines: DataFrame, source: CsvSource) -> DataFrame:
     )
 
 
+def delivered_columns(lines: DataFrame, source: CsvSource) -> tuple[list[str], list[str]]:
+    """The headers that any file has, in their order, and the required columns that any lacks."""
+    headers = settle(_headers(lines, source))
+    places = headers.select(F.posexplode("names")).groupBy("col").agg(F.min("pos").alias("pos"))
+    found = [row.col for row in places.orderBy("pos", "col").take(MAX_COLUMNS + 1)]
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"the files of {source.name} have more than {MAX_COLUMNS} columns")
+    lacking = {name for (name,) in headers.select(F.explode("missing")).distinct().collect()}
+    return found, [name for name in source.required if _header_name(name) in lacking]
+
+
 def parse_lines(lines: DataFrame, source: CsvSource) -> DataFrame:
     """Every record with its typed columns and, if it cannot be accepted, the first ``reason``.
 
     Only an empty field is null, and nothing is trimmed: the country ``NA`` and leading zeros stay.
     """
-    positions = [F.array_position("names", _header_name(field.name)) for field in source.fields]
+    headers = [*(_header_name(field.name) for field in source.fields), *source.extras]
+    positions = [F.array_position("names", header) for header in headers]
     layouts = _headers(lines, source).select(
         "file_name",
         "header_id",
@@ -91,7 +109,8 @@ def parse_lines(lines: DataFrame, source: CsvSource) -> DataFrame:
         lines.where(F.col("line_text") != ""), settle(layouts), ["file_name"], spread_by="line_id"
     ).where(F.col("line_id") != F.col("header_id"))
 
-    names = [field.name for field in source.fields]
+    extras = [f"extra_{number}" for number in range(len(source.extras))]
+    names = [*(field.name for field in source.fields), *extras]
     picked = {name: F.get("values", F.col("positions")[i] - 1) for i, name in enumerate(names)}
     texts = (
         records.withColumn("values", split_record(F.col("line_text")))
@@ -106,7 +125,8 @@ def parse_lines(lines: DataFrame, source: CsvSource) -> DataFrame:
     }
     return texts.select(
         *schemas.CSV_LINES.names,
-        *[_typed(field).alias(field.name) for field in source.fields],
+        *[_typed(field, source).alias(field.name) for field in source.fields],
+        *([F.array(*extras).alias("extras")] if extras else []),
         # Exploding an array of one keeps Spark from copying all the parsing into a later filter.
         F.explode(F.array(first_that_applies(reasons))).alias("reason"),
     )
@@ -141,13 +161,13 @@ def _header_name(name: str) -> str:
     return schemas.DELIVERED_NAMES.get(name, name)
 
 
-def _typed(field: StructField) -> Column:
-    return parse_value(F.col(field.name), field.dataType)
+def _typed(field: StructField, source: CsvSource) -> Column:
+    return parse_value(F.col(field.name), field.dataType, source.strict)
 
 
 def _any_ill_formed(source: CsvSource, kinds: tuple[type, ...]) -> Column:
     ill_formed = [
-        F.col(field.name).isNotNull() & _typed(field).isNull()
+        F.col(field.name).isNotNull() & _typed(field, source).isNull()
         for field in source.fields
         if isinstance(field.dataType, kinds)
     ]

@@ -20,13 +20,16 @@ from tallyward.functions.money import finite
 from tallyward.operators.frames import union_all
 from tallyward.sources.warehouse import FACT, STAR_SCHEMA, Warehouse
 
-# The session setting that holds the JDBC URL.
+# The session settings that hold the JDBC URL, and the number of tasks that may write at once.
 URL_SETTING = "spark.tallyward.database.url"
+CONNECTIONS_SETTING = "spark.tallyward.database.connections"
+DEFAULT_CONNECTIONS = "8"
 
 # Indexes on the fact table, by name.
 INDEXES = {"fact_by_account": "account_id", "fact_by_time": "txn_time"}
-# Spark's default text type cannot be indexed in every database.
-KEY_TYPE = "account_id VARCHAR(255)"
+# Spark's default text type cannot be indexed or grouped in every database. A column is declared
+# VARCHAR with the first of these widths that its values fit, and keeps the default beyond them.
+TEXT_WIDTHS = (255, 4000)
 LOAD_ATTEMPTS = 3
 
 
@@ -38,13 +41,11 @@ class Database:
         spark: the session to write with.
         url: the JDBC URL; the only thing that differs between databases.
         properties: connection properties, such as ``user`` and ``password``.
-        connections: how many tasks may write at the same time.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Database:
@@ -99,18 +100,42 @@ class Database:
         # Standard SQL has neither NaN nor infinity, so they are stored as null.
         doubles = [name for name, kind in rows.dtypes if kind == "double"]
         writer = rows.withColumns({name: finite(quoted(name)) for name in doubles}).write.options(
-            numPartitions=self.connections, batchsize=10_000, createTableColumnTypes=KEY_TYPE
+            numPartitions=self.spark.conf.get(CONNECTIONS_SETTING, DEFAULT_CONNECTIONS),
+            batchsize=10_000,
         )
+        widths = _text_widths(rows)
+        if widths and not self._is_derby():
+            declared = [f"`{name.replace('`', '``')}` VARCHAR({n})" for name, n in widths.items()]
+            writer = writer.option("createTableColumnTypes", ", ".join(declared))
         expected = rows.count()
         for _ in range(LOAD_ATTEMPTS):
             writer.jdbc(self.url, draft, "overwrite", dict(self.properties))
             if self._count(draft).first().row_count == expected:
-                return
-        raise RuntimeError(f"{draft} does not hold exactly {expected} rows")
+                break
+        else:
+            raise RuntimeError(f"{draft} does not hold exactly {expected} rows")
+        if self._is_derby():
+            self._retype(draft, rows.columns, widths)
+
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby")
+
+    def _retype(self, table: str, columns: list[str], widths: Mapping[str, int]) -> None:
+        """Spark cannot put null into Derby's VARCHAR, so there text gets that type after loading."""
+        with self._transaction() as connection:
+            names = {column: _identifier(connection, column) for column in columns}
+            values = ", ".join(
+                f"CAST({name} AS VARCHAR({widths[column]})) AS {name}" if column in widths else name
+                for column, name in names.items()
+            )
+            statement, loaded = connection.createStatement(), f"{table}_untyped"
+            statement.execute(f"RENAME TABLE {table} TO {loaded}")
+            statement.execute(f"CREATE TABLE {table} AS SELECT {values} FROM {loaded} WITH NO DATA")
+            statement.execute(f"INSERT INTO {table} SELECT {values} FROM {loaded}")
+            statement.execute(f"DROP TABLE {loaded}")
 
     def _swap_in(self, drafts: Mapping[str, str]) -> None:
-        is_derby = self.url.startswith("jdbc:derby")
-        rename = "RENAME TABLE {} TO {}" if is_derby else "ALTER TABLE {} RENAME TO {}"
+        rename = "RENAME TABLE {} TO {}" if self._is_derby() else "ALTER TABLE {} RENAME TO {}"
         with self._transaction() as connection:
             statement = connection.createStatement()
             for name, draft in drafts.items():
@@ -137,6 +162,17 @@ class Database:
             connection.close()
 
 
+def _text_widths(rows: DataFrame) -> dict[str, int]:
+    """For each text column that fits one of ``TEXT_WIDTHS``, the first that it fits."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    longest = rows.agg(F.count("*"), *[F.max(F.octet_length(quoted(n))) for n in texts]).first()[1:]
+    return {
+        name: fitting[0]
+        for name, size in zip(texts, longest)
+        if (fitting := [width for width in TEXT_WIDTHS if width >= (size or 0)])
+    }
+
+
 def _identifier(connection: Any, column: str) -> str:
     quote = connection.getMetaData().getIdentifierQuoteString()
     return f"{quote}{column}{quote}"

@@ -1,15 +1,26 @@
-"""Flat files for dashboard tools: four CSV extracts and a JSON object of key figures."""
+"""Flat files for dashboard tools: four CSV extracts and a JSON object of key figures.
+
+Each export has a fixed folder that any CSV or JSON reader can use. A new export is written beside
+it and then takes its place. The one before is kept under ``_superseded``; nothing is deleted.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StructType
 
-from tallyward.operators.exposure import jurisdiction_exposure
+from tallyward.files import Location
+from tallyward.operators.exposure import exposure_report
 from tallyward.operators.fact import flagged_transactions
 from tallyward.operators.summary import by_volume
-from tallyward.sources.store import TableStore, Write
+from tallyward.session import in_parallel
+from tallyward.sources.csv_files import read_csv, write_csv
 
 CSV_EXPORTS = (
     "account_summary",
@@ -28,35 +39,65 @@ USD_COLUMNS = (
 )
 
 
-def export_table(name: str) -> str:
-    """The name under which a store keeps an export."""
-    return f"exports/{name}"
-
-
-def csv_writes(fact: DataFrame, summary: DataFrame, flags: DataFrame) -> list[Write]:
-    """The writes that replace the four ``CSV_EXPORTS``. ``fact`` is read twice."""
-    extracts = (by_volume(summary), flagged_transactions(fact), jurisdiction_exposure(fact), flags)
-    return [
-        Write(export_table(name), with_two_decimals(rows), file_format="csv")
-        for name, rows in zip(CSV_EXPORTS, extracts)
-    ]
-
-
-def kpi_write(kpis: DataFrame) -> Write:
-    """The write that replaces the JSON object, given the one row of ``kpis.kpi_summary``."""
-    return Write(export_table(KPI_EXPORT), with_two_decimals(kpis), file_format="json")
-
-
-def read_export(store: TableStore, name: str) -> DataFrame:
-    """Read an export's current files back."""
-    return _cast_usd(store.read(export_table(name)), "double")
+class ExportFolder:
+    """The exports under one folder, each in the subfolder of its name."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self._root = Location(spark, path)
+
+    def path(self, name: str) -> str:
+        """Where an export's current files lie."""
+        return (self._root / name).path
+
+    def read(self, name: str, schema: StructType) -> DataFrame:
+        """Read an export's current files back."""
+        if name == KPI_EXPORT:
+            return self.spark.read.schema(schema).json(self.path(name))
+        return read_csv(self.spark, self.path(name), schema)
+
+    def replace(self, extracts: Mapping[str, DataFrame]) -> None:
+        """Put these rows in the place of the exports of the same names."""
+        self._install(self._prepare(extracts))
+
+    @contextmanager
+    def replacing(self, extracts: Mapping[str, DataFrame]) -> Iterator[None]:
+        """Write the files before the block, and put them in place only if the block succeeds."""
+        drafts = self._prepare(extracts)
+        yield
+        self._install(drafts)
+
+    def _prepare(self, extracts: Mapping[str, DataFrame]) -> dict[str, Location]:
+        def write(name: str) -> Location:
+            draft = self._root / "_drafts" / f"{name}-{uuid.uuid4().hex}"
+            rows = with_two_decimals(extracts[name])
+            if name == KPI_EXPORT:
+                rows.write.json(draft.path)
+            else:
+                write_csv(rows, draft.path)
+            return draft
+
+        return dict(zip(extracts, in_parallel(self.spark, write, list(extracts))))
+
+    def _install(self, drafts: Mapping[str, Location]) -> None:
+        superseded = self._root / "_superseded" / f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+        for name, draft in drafts.items():
+            current = self._root / name
+            if current.exists():
+                superseded.make_folder()
+                current.rename_to(superseded / name)
+            draft.rename_to(current)
+
+
+def csv_extracts(
+    fact: DataFrame, jurisdictions: DataFrame, summary: DataFrame, flags: DataFrame
+) -> dict[str, DataFrame]:
+    """The rows of the four ``CSV_EXPORTS``, given ``exposure.jurisdiction_totals``."""
+    flagged, exposure = flagged_transactions(fact), exposure_report(jurisdictions)
+    return dict(zip(CSV_EXPORTS, (by_volume(summary), flagged, exposure, flags)))
 
 
 def with_two_decimals(rows: DataFrame) -> DataFrame:
-    """Prepare USD columns for printing, where a double gets an exponent from ten million on."""
-    return _cast_usd(rows, DecimalType(38, 2))
-
-
-def _cast_usd(rows: DataFrame, kind: DecimalType | str) -> DataFrame:
+    """Prepare USD columns for printing, with exactly two decimals and no exponent."""
     present = [name for name in USD_COLUMNS if name in rows.columns]
-    return rows.withColumns({name: F.col(name).cast(kind) for name in present})
+    return rows.withColumns({name: F.col(name).cast(DecimalType(38, 2)) for name in present})

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import lru_cache
 from typing import Literal
@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyward.files import Location
+from tallyward.operators.joins import sifted
 from tallyward.operators.ordered import first_rows
 from tallyward.session import in_parallel
-from tallyward.sources.csv_files import read_csv, write_csv
 
 # Folders are named like a partition column, which tells newer rows of a key from older ones.
 _VERSION = "store_version"
@@ -41,7 +41,8 @@ class Write:
             ``replace_partitions`` for which ``rows`` holds anything.
         keys: for an upsert, the columns that identify a row.
         partition_by: a column with one folder per value, which filters on it can skip.
-        file_format: only Parquet supports partitions and modes other than ``replace``.
+        retires: values of ``partition_by`` whose earlier rows leave the table in any mode.
+        options: for the Parquet writer.
     """
 
     table: str
@@ -49,7 +50,8 @@ class Write:
     mode: Literal["replace", "append", "upsert", "replace_partitions"] = "replace"
     keys: Sequence[str] = ()
     partition_by: str | None = None
-    file_format: Literal["parquet", "csv", "json"] = "parquet"
+    retires: Sequence[str] = ()
+    options: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass
@@ -103,9 +105,13 @@ class TableStore:
         """The names of all tables."""
         return sorted(self._manifest().tables)
 
+    def steps(self) -> list[str]:
+        """The steps that commits have recorded, in their order."""
+        return self._manifest().steps
+
     def is_done(self, step: str) -> bool:
         """Tell whether a commit has recorded ``step``."""
-        return step in self._manifest().steps
+        return step in self.steps()
 
     def folders(self, table: str) -> list[str]:
         """Where a table's current files lie, for tools that read them directly."""
@@ -120,25 +126,29 @@ class TableStore:
         location = Location(self.spark, f"{self.root}/{table}")
         return [f"{location.path}/{name}" for name in location.names() if name not in in_use]
 
-    def read(self, table: str) -> DataFrame:
-        """A table as it is now. Later commits do not change the result."""
-        rows = self.read_if_present(table)
+    def read(self, table: str, near: DataFrame | None = None) -> DataFrame:
+        """A table as it is now. Later commits do not change the result.
+
+        Given values of its key columns in ``near``, the rows of most other keys are left out
+        before anything is shuffled.
+        """
+        rows = self.read_if_present(table, near)
         if rows is None:
             raise LookupError(f"there is no table {table} in {self.root}")
         return rows
 
-    def read_if_present(self, table: str) -> DataFrame | None:
+    def read_if_present(self, table: str, near: DataFrame | None = None) -> DataFrame | None:
         """Like ``read``, but None for a table that has not been written yet."""
         entry = self._manifest().tables.get(table)
         if entry is None:
             return None
         schema, paths = StructType.fromJson(entry.schema), self._paths(table, entry)
-        if entry.file_format == "csv":
-            return read_csv(self.spark, paths, schema)
         reader = self.spark.read.format(entry.file_format).schema(schema)
         if not paths:
             return reader.load()
         rows = reader.option("basePath", f"{self.root}/{table}").load(paths)
+        if near is not None:
+            rows = sifted(rows, near, near.columns)
         if entry.keys and len(paths) > 1:
             rows = first_rows(rows, entry.keys, [F.desc(_VERSION)])
         return rows.drop(_VERSION)
@@ -151,7 +161,7 @@ class TableStore:
         for write, folders in zip(writes, written):
             kept = _folders_kept(manifest.tables.get(write.table), write, folders)
             manifest.tables[write.table] = _Table(
-                write.file_format, write.rows.schema.jsonValue(), list(write.keys), kept + folders
+                "parquet", write.rows.schema.jsonValue(), list(write.keys), kept + folders
             )
         self._save(manifest, step)
         for write in writes:
@@ -167,15 +177,10 @@ class TableStore:
     def _write(self, write: Write, version: str) -> list[str]:
         """Write the rows and return their folders, relative to the table's."""
         path = f"{self.root}/{write.table}/{version}"
-        if write.partition_by:
-            write.rows.write.partitionBy(write.partition_by).parquet(path)
-            partitions = [name for name in Location(self.spark, path).names() if "=" in name]
-            return [f"{version}/{partition}" for partition in partitions]
-        if write.file_format == "csv":
-            write_csv(write.rows, path)
-        else:
-            write.rows.write.format(write.file_format).save(path)
-        return [version]
+        write.rows.write.options(**write.options).parquet(path, partitionBy=write.partition_by)
+        if not write.partition_by:
+            return [version]
+        return [f"{version}/{name}" for name in Location(self.spark, path).names() if "=" in name]
 
     def _paths(self, table: str, entry: _Table) -> list[str]:
         return [f"{self.root}/{table}/{folder}" for folder in entry.folders]
@@ -202,7 +207,7 @@ def _folders_kept(before: _Table | None, write: Write, written: Sequence[str]) -
     """The table's earlier folders that remain part of it after ``write``."""
     if before is None or write.mode == "replace":
         return []
+    replaced = {f"{write.partition_by}={value}" for value in write.retires}
     if write.mode == "replace_partitions":
-        replaced = {folder.rpartition("/")[2] for folder in written}
-        return [folder for folder in before.folders if folder.rpartition("/")[2] not in replaced]
-    return before.folders
+        replaced |= {folder.rpartition("/")[2] for folder in written}
+    return [folder for folder in before.folders if folder.rpartition("/")[2] not in replaced]

@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import uuid
 from datetime import date, datetime, timedelta
+from functools import reduce
+from operator import or_
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.times import literal, month_of
 from tallyward.operators.fact import convert
-from tallyward.operators.joins import matched
+from tallyward.operators.joins import matched, unmatched
+from tallyward.operators.kpis import kpi_summary
 from tallyward.operators.register import live_accounts
 from tallyward.operators.structuring import structuring_flags
-from tallyward.operators.summary import account_summary, by_volume
+from tallyward.operators.summary import SUMMARY_COLUMNS, by_volume, summary_of_stored
+from tallyward.operators.validation import check_one_rate_per_currency, require_valid
 from tallyward.settings import DEFAULTS, Settings
+from tallyward.sources.exports import KPI_EXPORT, csv_extracts
 from tallyward.sources.store import TableStore, Write
 
 ACCOUNTS = "dim_accounts"
@@ -23,21 +28,30 @@ FACT = "fact_transactions"
 SUMMARY = "account_summary"
 FLAGS = "structuring_flags"
 STAR_SCHEMA = (ACCOUNTS, FACT, SUMMARY, FLAGS)
+QUARANTINED = "quarantined_transactions"
 
 # The fact table's partition column: the first day of the transaction's month.
 MONTH = "txn_month"
+# Short pages let Parquet's page index skip all but the neighbours of an account.
+_FACT_OPTIONS = {"parquet.page.row.count.limit": "1000"}
+# A request for any number of accounts reaches the scan as at most this many ranges of ids.
+PUSHED_RANGES = 64
 
 
 def fact_write(fact: DataFrame, mode: str = "replace") -> Write:
     """Lay fact rows out for lookups: a folder per month, and in it files by account and time.
 
-    A period then reads only its folders, and an account only the row groups whose statistics
-    include it. Ranges that end in ``ledger_seq`` spread a busy account over many files.
+    A period then reads only its folders, and an account only the pages whose statistics include it.
+    Rebalancing spreads a busy account over many files, and needs no pass to sample the rows.
     """
-    order = [MONTH, "account_id", "txn_time", "ledger_seq"]
-    dated = fact.withColumn(MONTH, month_of("txn_time"))
-    arranged = dated.repartitionByRange(*order).sortWithinPartitions(*order)
-    return Write(FACT, arranged, mode, partition_by=MONTH)
+    dated = fact.withColumn(MONTH, month_of("txn_time")).hint("rebalance", MONTH, "account_id")
+    arranged = dated.sortWithinPartitions(MONTH, "account_id", "txn_time", "ledger_seq")
+    return Write(FACT, arranged, mode, partition_by=MONTH, options=_FACT_OPTIONS)
+
+
+def quarantine_write(rows: DataFrame, mode: str = "replace", retires: tuple = ()) -> Write:
+    """Store quarantined rows by reason, so that a retry only touches those that it can cure."""
+    return Write(QUARANTINED, rows, mode, partition_by="reason", retires=retires)
 
 
 class Warehouse:
@@ -56,6 +70,8 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """One of the four tables, without the columns that only serve its storage."""
         rows = self.store.read(name)
+        if name == SUMMARY:
+            return rows.select(*SUMMARY_COLUMNS)
         return live_accounts(rows) if name == ACCOUNTS else rows.drop(MONTH)
 
     def transactions_between(self, start: datetime, end: datetime) -> DataFrame:
@@ -67,17 +83,19 @@ class Warehouse:
 
     def transactions_of(self, requests: DataFrame) -> DataFrame:
         """Fact rows of the accounts that ``requests`` names, however often, in ``account_id``."""
-        return matched(self.table(FACT), requests, "account_id")
+        return matched(self.table(FACT).where(_in_ranges_of(requests)), requests, "account_id")
 
     def register_views(self) -> None:
-        """Make the tables, as they are now, available by name in this session's SQL.
+        """Make the tables that exist available, as they are now, by name in this session's SQL.
 
-        ``fact_transactions_by_month`` adds ``txn_month``, a filter on which skips whole folders.
+        The fact table also shows ``txn_month``, a filter on which skips whole folders.
         """
         snapshot = self.snapshot()
         for name in STAR_SCHEMA:
-            snapshot.table(name).createOrReplaceTempView(name)
-        snapshot.store.read(FACT).createOrReplaceTempView(f"{FACT}_by_month")
+            self.spark.catalog.dropTempView(name)
+            if name in snapshot.store.tables():
+                rows = snapshot.store.read(name) if name == FACT else snapshot.table(name)
+                rows.createOrReplaceTempView(name)
 
     def sql(self, text: str, **parameters: Any) -> DataFrame:
         """Run Spark SQL over the tables. Markers such as ``:name`` are bound to ``parameters``."""
@@ -88,10 +106,16 @@ class Warehouse:
         """The summary and the structuring flags that belong to the stored fact table."""
         fact = self.table(FACT)
         return [
-            Write(SUMMARY, by_volume(account_summary(fact, self.table(ACCOUNTS)))),
+            Write(SUMMARY, by_volume(summary_of_stored(fact))),
             Write(FLAGS, structuring_flags(fact, settings)),
         ]
 
+    def extracts(self, jurisdictions: DataFrame) -> dict[str, DataFrame]:
+        """The rows of all five exports, given the fact table's ``exposure.jurisdiction_totals``."""
+        accounts, fact, summary, flags = map(self.table, STAR_SCHEMA)
+        kpis = kpi_summary(jurisdictions, self.store.read(QUARANTINED), accounts, summary, flags)
+        return {**csv_extracts(fact, jurisdictions, summary, flags), KPI_EXPORT: kpis}
+
     def publish(self, fact: DataFrame, accounts: DataFrame, settings: Settings = DEFAULTS) -> None:
         """Replace all four tables in one step, deriving two of them from the stored fact rows."""
         draft = self._new_draft()
@@ -104,13 +128,22 @@ class Warehouse:
     ) -> None:
         """Rewrite the fact rows of the month that holds the day ``month`` at other rates.
 
-        The files of all other months stay as they are. In a complete star schema, the summary and
-        the flags change in the same step. Extracts keep the figures of the run that wrote them.
+        Rows in a currency that ``fx_rates`` omits keep their values, and the files of all other
+        months stay as they are. In a complete star schema, the summary and the flags change in the
+        same step. Extracts keep the figures of the run that wrote them.
+
+        Raises:
+            GateClosed: if a currency has several rates.
         """
+        require_valid(check_one_rate_per_currency(fx_rates))
         draft, tables = self._new_draft(), self.store.tables()
         draft.store.adopt(self.store, tables)
         rows = draft.store.read(FACT).where(F.col(MONTH) == month_of(literal(month))).drop(MONTH)
-        draft.store.commit(fact_write(convert(rows, fx_rates, settings), "replace_partitions"))
+        revalued = convert(rows, fx_rates, settings, "inner")
+        untouched = unmatched(rows, fx_rates, "currency")
+        draft.store.commit(fact_write(revalued.unionByName(untouched), "replace_partitions"))
+        if draft.table(FACT).count() != self.table(FACT).count():
+            raise RuntimeError("the new rates would change the number of fact rows")
         if set(STAR_SCHEMA) <= set(tables):
             draft.store.commit(*draft.derived_writes(settings))
         self.store.adopt(draft.store, tables)
@@ -118,3 +151,17 @@ class Warehouse:
     def _new_draft(self) -> Warehouse:
         """An empty catalog in the same folder, in which to prepare a change of several steps."""
         return Warehouse(self.spark, self.store.root, f"drafts/{uuid.uuid4().hex}")
+
+
+def _in_ranges_of(requests: DataFrame) -> Column:
+    """A filter that Parquet can prune by, and that all requested accounts pass."""
+    account = F.col("account_id")
+    ranged = requests.select(account).distinct().repartitionByRange(PUSHED_RANGES, account)
+    bounds = F.min(account), F.max(account), F.bool_or(account.isNull())
+    tests = [F.lit(False)]
+    for _, low, high, has_null in ranged.groupBy(F.spark_partition_id()).agg(*bounds).collect():
+        if has_null:
+            tests.append(account.isNull())
+        if low is not None:
+            tests.append(account == low if low == high else account.between(low, high))
+    return reduce(or_, tests)

@@ -45,7 +45,7 @@ def start_ledger_stream(
         target: the store, the static register and rates, and the settings.
         feeds: any of the feeds in ``jobs.ledger_batches``. They share one state and one commit.
         profile: a static table of typical ledger rows, from which hot accounts are recognised if
-            the register is too large to broadcast.
+            the register is too large to broadcast. Without it, every account is salted then.
         interval: see ``sink.start``.
     """
     screened = quarantine.screen_rows(
@@ -103,6 +103,6 @@ def _with_contested_ids(rows: DataFrame, contenders: DataFrame) -> DataFrame:
 def _mark_repeats(batch: DataFrame) -> DataFrame:
     """Take the two kinds of row apart again, and look the ledger rows up in the ids."""
     is_id = F.col("is_contested").isNotNull()
-    rows = batch.where(~is_id).drop(*CONTEST_COLUMNS)
+    rows = quarantine.once_each(batch.where(~is_id).drop(*CONTEST_COLUMNS))
     contested = batch.where(is_id).select("transaction_id", *CONTEST_COLUMNS)
     return quarantine.mark_repeats(rows, contested)

@@ -119,3 +119,20 @@ def assert_same_table(actual, expected):
 
 def physical_plan(table):
     return table._jdf.queryExecution().executedPlan().toString()
+
+
+def plan_metric(table, operator, metric):
+    """Compute the table, and add up a metric of the plan's operators whose name starts so."""
+    table.collect()
+    total, pending = 0, [table._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        name = node.nodeName()
+        if name.startswith(operator):
+            total += node.metrics().apply(metric).value()
+        if name == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += [node.children().apply(at) for at in range(node.children().size())]
+    return total

@@ -34,7 +34,8 @@ def test_a_run_on_csv_files_can_be_queried_corrected_and_halted(warehouse, tmp_p
     command = ["run", str(tmp_path), out, "--format=csv", f"--settings={tmp_path}/settings.json"]
 
     assert cli.main(command) == 0
-    assert "PUBLISHED" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "PUBLISHED" in printed and "unreadable records set aside: 1" in printed
     figures = ("total_volume_usd", "compliance_priority")
     assert rows_of(warehouse.table(SUMMARY), *figures) == [(600.0, "HIGH")]
 
@@ -51,6 +52,11 @@ def test_a_run_on_csv_files_can_be_queried_corrected_and_halted(warehouse, tmp_p
 
     (tmp_path / "accounts.csv").write_text(files["accounts.csv"].replace("LOW", "none"))
     assert cli.main(command) == cli.EXIT_HALTED
+    (tmp_path / "accounts.csv").write_text(files["accounts.csv"])
+    (tmp_path / "transactions_3.csv").write_text(header.replace("amount", "Amount"))
+    assert cli.main(command) == cli.EXIT_HALTED
+    assert "missing columns: ['amount']" in capsys.readouterr().err
+    assert warehouse.table(FACT).count() == 1
 
 
 def test_loads_and_releases_keep_their_feeds_current(warehouse, tmp_path):

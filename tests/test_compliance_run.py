@@ -7,7 +7,6 @@ import pytest
 from tallyward import ComplianceRun, RunHalted, Settings, run_compliance
 from tallyward.jobs import compliance, inputs
 from tallyward.sources import exports
-from tallyward.sources import store as store_module
 from tallyward.sources.warehouse import FACT
 from tests.helpers import RATES, account, rows_of, txn, write_tables
 
@@ -24,13 +23,15 @@ def first_run(spark, tmp_path_factory):
     return run_compliance(spark, write_tables(folder / "in", **TABLES), str(folder / "out"))
 
 
-def export_lines(store, name):
-    (folder,) = store.folders(exports.export_table(name))
-    return [line for part in Path(folder).glob("part-*") for line in part.read_text().splitlines()]
+def export_lines(run, name):
+    """What a tool that knows only the export's fixed path finds there."""
+    parts = Path(run.audit.root, "exports", name).rglob("part-*")
+    return [line for part in parts for line in part.read_text().splitlines()]
 
 
 def published_folders(run):
-    return {table: run.published.store.folders(table) for table in run.published.store.tables()}
+    tables = {table: run.published.store.folders(table) for table in run.published.store.tables()}
+    return tables, [export_lines(run, name) for name in (*exports.CSV_EXPORTS, exports.KPI_EXPORT)]
 
 
 def test_a_run_publishes_despite_warnings(first_run):
@@ -41,10 +42,10 @@ def test_a_run_publishes_despite_warnings(first_run):
 def test_exports_are_plain_files_with_two_decimals(first_run):
     amounts = ",".join(["123456789.50"] * 3)
     summary = f'A,"Smith, ""Jo""",RETAIL,US,LOW,VERIFIED,1,{amounts},1,0,MEDIUM'
-    assert export_lines(first_run.audit, "account_summary")[1:] == [summary]
+    assert export_lines(first_run, "account_summary")[1:] == [summary]
     header = "account_id,window_end,transactions_in_window,total_amount_usd"
-    assert export_lines(first_run.audit, "structuring_flags") == [header]
-    (kpis,) = map(json.loads, export_lines(first_run.audit, exports.KPI_EXPORT))
+    assert export_lines(first_run, "structuring_flags") == [header]
+    (kpis,) = map(json.loads, export_lines(first_run, exports.KPI_EXPORT))
     assert (kpis["total_volume_usd"], kpis["structuring_flag_count"]) == (123456789.5, 0)
 
 
@@ -78,7 +79,7 @@ def test_a_crashed_run_shows_nothing_and_resumes(spark, first_run, tmp_path, mon
     output_dir, before = first_run.audit.root, published_folders(first_run)
     crashed = ComplianceRun(inputs.from_parquet(spark, input_dir), output_dir)
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(store_module, "write_csv", crash)
+        patch.setattr(exports, "write_csv", crash)
         crashed.execute()
     assert published_folders(first_run) == before
     compiled_before_the_crash = crashed.audit.folders(FACT)
@@ -86,7 +87,9 @@ def test_a_crashed_run_shows_nothing_and_resumes(spark, first_run, tmp_path, mon
     resumed = run_compliance(spark, input_dir, output_dir)
     assert resumed.published.store.folders(FACT) == compiled_before_the_crash
     assert rows_of(resumed.published.table(FACT), "ledger_seq") == [(5,), (6,)]
-    assert len(export_lines(resumed.published.store, "account_summary")) == 2
+    assert len(export_lines(resumed, "account_summary")) == 2
+    (kpis,) = map(json.loads, export_lines(resumed, exports.KPI_EXPORT))
+    assert kpis["transactions_compiled"] == 2
 
 
 def test_other_settings_make_another_run(first_run):

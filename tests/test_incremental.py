@@ -1,12 +1,15 @@
 from dataclasses import replace
 from datetime import date, datetime
 
+import pytest
+
 from tallyward.jobs import dimensions, incremental
 from tallyward.jobs.compliance import QUARANTINED
 from tallyward.jobs.ledger_batches import LedgerTarget, feed_account_summary
 from tallyward.operators.quarantine import DUPLICATE, LOW_AMOUNT, ORPHAN
+from tallyward.operators.validation import GateClosed
 from tallyward.sources.store import Write
-from tallyward.sources.warehouse import FACT, SUMMARY
+from tallyward.sources.warehouse import FACT, SUMMARY, Warehouse
 from tests.helpers import RATES, account, frame, mapping, rows_of, txn
 
 
@@ -30,6 +33,39 @@ def test_batches_are_deduplicated_against_history_and_loaded_once(spark, store):
     assert mapping(audit, "batch_start", "stored_volume_usd") == {first: 100.0, second: 200.0}
 
 
+def test_a_load_takes_a_repeated_row_once_and_refuses_conflicts(spark, store):
+    def load(day, *rows):
+        incremental.load_ledger_batch(frame(spark, "ledger", rows), date(2025, 1, day), target)
+
+    target = target_for(spark, store, "A")
+    load(1, txn(1), txn(1))
+    with pytest.raises(ValueError, match="already loaded with other rows"):
+        load(1, txn(1), txn(2))
+    with pytest.raises(ValueError, match="ledger_seq 3"):
+        load(2, txn(3), txn(3, amount=5.0))
+    joined = "SELECT ledger_seq FROM fact_transactions JOIN dim_accounts USING (account_id)"
+    assert rows_of(Warehouse(spark, store.root).sql(joined)) == [(1,)]
+
+
+def test_a_refresh_completes_a_burst_across_deliveries_unless_the_gate_halts_it(spark, store):
+    def refresh(day, target, *rows):
+        ledger = frame(spark, "ledger", rows)
+        figures = incremental.refresh_warehouse(ledger, date(2025, 1, day), target)
+        return rows_of(figures, "transactions_compiled", "structuring_flag_count")
+
+    good = target_for(spark, store, "A")
+    bad = replace(good, accounts=frame(spark, "accounts", [account("A", risk_rating="bogus")]))
+    assert refresh(1, good, txn(1), txn(2)) == [(2, 0)]
+    version = store.version()
+    for halted in (bad.checked, lambda: refresh(2, bad, txn(3))):
+        with pytest.raises(GateClosed, match="risk_rating"):
+            halted()
+    assert refresh(1, good, txn(1), txn(2)) == [(2, 0)]
+    assert store.version() == version
+    assert refresh(2, good, txn(3)) == [(3, 1)]
+    assert spark.read.csv(f"{store.root}/exports/structuring_flags", header=True).count() == 1
+
+
 def test_a_placeholder_date_is_a_quarter_like_any_other(spark):
     received = [datetime(2025, 4, 1), datetime.min, datetime(2025, 6, 30, 23, 59)]
     ledger = frame(spark, "ledger", [txn(n, received_at=time) for n, time in enumerate(received)])

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyward import schemas
-from tallyward.sources import csv_files, csv_lines, tables
+from tallyward.sources import csv_files, csv_lines, csv_records, tables
 from tests.helpers import arrow_table, at, frame, mapping, rows_of, session_with, txn
 
 
@@ -27,7 +27,7 @@ def hostile_ledger():
 def test_any_value_survives_csv_for_spark_and_for_other_readers(spark, tmp_path):
     ledger, path = hostile_ledger(), str(tmp_path / "ledger")
     original = frame(spark, "ledger", ledger)
-    csv_files.write_csv(original, path)
+    csv_files.load_or_materialize(spark, path, schemas.LEDGER, lambda: original)
 
     memos = {}
     for part in Path(path).glob("*.csv"):
@@ -36,6 +36,35 @@ def test_any_value_survives_csv_for_spark_and_for_other_readers(spark, tmp_path)
     assert memos == {row["ledger_seq"]: row["memo"] for row in ledger}
     assert rows_of(csv_files.read_csv(spark, path, schemas.LEDGER)) == rows_of(original)
 
+    in_splits = session_with(spark, {"spark.sql.files.maxPartitionBytes": "9000"})
+    delivery = csv_records.read_delivery(in_splits, path, csv_lines.LEDGER_CSV, "ledger_seq")
+    shown = ("txn_time", "transaction_id", "amount", "memo")
+    assert rows_of(delivery.rows, *shown) == rows_of(original, *shown)
+
+
+def test_numbers_are_written_with_all_digits_and_no_exponent(spark, tmp_path):
+    numbers = spark.createDataFrame([(12345678.5,), (-1e9,), (1.25e-5,), (0.5,)], "amount double")
+    csv_files.write_csv(numbers.coalesce(1), str(tmp_path / "out"))
+    (part,) = (tmp_path / "out").glob("*.csv")
+    assert part.read_text().split() == ["amount", "12345678.5", "-1000000000.0", "0.0000125", "0.5"]
+
+
+def test_an_ordinary_export_loses_only_its_unreadable_records(spark, tmp_path):
+    # Made up for the test, with a quote left open on purpose.
+    records = [
+        "transaction_id,account_id,timestamp,amount,currency,memo,desk.no,Memo",
+        'T1,A,2025-01-01,1.25E4,USD,"never closed,7,x',
+        "T2,A,2025-01-01,1.25E4,USD,,07,x",
+        'T3,A,2025-01-01T01:00,5,USD,"two\r\n\r\n""lines""",8,y',
+    ]
+    (tmp_path / "ledger.csv").write_bytes("\r\n".join(records).encode())
+    delivery = csv_records.read_delivery(spark, str(tmp_path), csv_lines.LEDGER_CSV, "ledger_seq")
+    assert rows_of(delivery.rows, "txn_time", "amount", "memo", "`desk.no`", "Memo_delivered") == [
+        (at(), 12500.0, None, "07", "x"),
+        (at(1), 5.0, 'two\r\n\r\n"lines"', "8", "y"),
+    ]
+    assert rows_of(delivery.rejected, "line_text") == [(records[1],)]
+
 
 def test_csv_from_other_tools_is_bound_by_name(spark, tmp_path):
     path = tmp_path / "ledger.csv"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyward import scratch
 from tallyward.sources import store as store_module
 from tallyward.sources.store import TableStore, Write
-from tests.helpers import mapping, rows_of
+from tests.helpers import mapping, plan_metric, rows_of
 
 
 def labelled(spark, start, end, label):
@@ -57,6 +57,15 @@ def test_upserts_are_folded_together_once_they_pile_up(spark, store, monkeypatch
     assert mapping(store.read("t"), "id", "label") == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3}
 
 
+def test_reading_near_some_keys_shuffles_only_their_rows(large_spark, tmp_path):
+    store = TableStore(large_spark, str(tmp_path))
+    for label, end in (("old", 50_000), ("new", 5)):
+        store.commit(Write("t", labelled(large_spark, 0, end, label), "upsert", keys=["id"]))
+    near = store.read("t", near=large_spark.range(4, 6))
+    assert mapping(near, "id", "label").items() >= {4: "new", 5: "old"}.items()
+    assert plan_metric(near, "Exchange", "shuffleRecordsWritten") < 20
+
+
 def test_temporary_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
     lasting = scratch.materialize(spark.range(3))
     with scratch.temporary_tables():

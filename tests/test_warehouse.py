@@ -1,10 +1,23 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyward.operators.validation import GateClosed
 from tallyward.sources.database import INDEXES, Database
-from tallyward.sources.warehouse import FACT, STAR_SCHEMA, Warehouse, fact_write
-from tests.helpers import account, fact_of, frame, mapping, physical_plan, rows_of, txn
+from tallyward.sources.store import Write
+from tallyward.sources.warehouse import ACCOUNTS, FACT, STAR_SCHEMA, SUMMARY, Warehouse, fact_write
+from tests.helpers import (
+    RATES,
+    account,
+    fact_of,
+    frame,
+    mapping,
+    physical_plan,
+    plan_metric,
+    rows_of,
+    txn,
+)
 
 TIMES = [datetime(2025, 1, 31, 23), datetime(2025, 2, 1), datetime(2025, 3, 1), None]
 LEDGER = [txn(n, txn_time=time, currency="EUR", amount=9000.0) for n, time in enumerate(TIMES)]
@@ -44,6 +57,41 @@ def test_revaluing_a_month_leaves_the_files_of_the_others(spark, warehouse):
     assert replaced.endswith("2025-02-01")
 
 
+def test_revaluing_refuses_repeated_rates_and_keeps_omitted_currencies(spark, warehouse):
+    before = rows_of(warehouse.table(FACT))
+    with pytest.raises(GateClosed, match="currency uniqueness"):
+        warehouse.revalue_month(date(2025, 2, 1), frame(spark, "fx_rates", RATES * 2))
+    warehouse.revalue_month(date(2025, 2, 1), frame(spark, "fx_rates", RATES[:1]))
+    assert rows_of(warehouse.table(FACT)) == before
+
+
+def test_the_summary_follows_the_fact_rows_after_an_account_has_left(spark, warehouse):
+    register = [account("A", risk_rating="HIGH")]
+    warehouse.publish(fact_of(spark, LEDGER, register), frame(spark, "accounts", register))
+    warehouse.store.commit(Write(ACCOUNTS, frame(spark, "accounts", [account("B")])))
+    warehouse.revalue_month(date(2025, 2, 1), frame(spark, "fx_rates", RATES))
+    summary = rows_of(warehouse.table(SUMMARY), "client_name", "risk_rating", "compliance_priority")
+    assert summary == [("Client A", "HIGH", "HIGH")]
+
+
+def test_one_account_or_one_month_skips_most_of_the_table(spark, warehouse):
+    n, size = F.col("id"), 240_000
+    fact = spark.range(size).select(
+        n.alias("ledger_seq"),
+        F.nullif(F.format_string("A%04d", n % 1000), F.lit("A0000")).alias("account_id"),
+        F.expr("make_timestamp_ntz(2025, id div 20000 + 1, 5, 0, 0, 0)").alias("txn_time"),
+    )
+    warehouse.store.commit(fact_write(fact))
+    requests = spark.createDataFrame([("A0500",), ("A0500",), (None,)], "account_id string")
+    for answer, rows in (
+        (warehouse.transactions_of(requests), 480),
+        (warehouse.sql("SELECT * FROM fact_transactions WHERE account_id = 'A0700'"), 240),
+        (warehouse.sql("SELECT * FROM fact_transactions WHERE txn_month = '2025-03-01'"), 20_000),
+    ):
+        assert answer.count() == rows
+        assert plan_metric(answer, "Scan parquet", "numOutputRows") < size / 5
+
+
 def test_publishing_replaces_the_tables_in_the_warehouse_and_the_database(spark, warehouse):
     database, accounts = Database.from_session(spark), frame(spark, "accounts", [account("A")])
     for ledger in (LEDGER, [txn(7), txn(8), txn(9)]):
@@ -54,6 +102,8 @@ def test_publishing_replaces_the_tables_in_the_warehouse_and_the_database(spark,
     assert rows_of(late) == [(7,), (8,)]
     counts = mapping(database.row_counts(), "table_name", "row_count")
     assert counts == dict(zip(STAR_SCHEMA, (1, 3, 1, 1)))
+    grouped = 'SELECT "jurisdiction", count(*) n FROM fact_transactions GROUP BY "jurisdiction"'
+    assert rows_of(database.query(grouped)) == [("US", 3)]
     tables = database.query("SELECT lower(tablename) t FROM sys.systables WHERE tabletype = 'T'")
     assert rows_of(tables) == sorted(zip(STAR_SCHEMA))
     structures = database.query("SELECT lower(conglomeratename) c FROM sys.sysconglomerates")
