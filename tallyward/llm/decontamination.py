@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.llm.sieve import row_key, with_maybe
+from tallyward.llm.rows import row_key
 from tallyward.llm.text import folded_words, indexes, let, sorted_set
 from tallyward.operators.frames import named, union_all
-from tallyward.operators.joins import lookup
+from tallyward.operators.joins import lookup, with_maybe
 from tallyward.scratch import materialize
 
 WINDOW_WORDS = 10

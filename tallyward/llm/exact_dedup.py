@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.logic import ColumnOrName
-from tallyward.llm.sieve import keep_rows, row_key, with_maybe
+from tallyward.llm.rows import keep_rows, row_key
 from tallyward.llm.text import or_empty
 from tallyward.operators.frames import named
-from tallyward.operators.joins import lookup
+from tallyward.operators.joins import lookup, with_maybe
 from tallyward.scratch import materialize
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"

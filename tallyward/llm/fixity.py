@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.logic import first_that_applies
-from tallyward.llm.sieve import with_maybe
 from tallyward.llm.warc import list_records
 from tallyward.operators.frames import named, union_all
+from tallyward.operators.joins import sifted
 from tallyward.scratch import materialize
 
 # For each level above the records, the log2 of the bytes that a node spans. The root spans all.
@@ -73,8 +73,8 @@ def compare_trees(expected: DataFrame, actual: DataFrame) -> DataFrame:
 
 def audit_replica(spark: SparkSession, master_folder: str, replica_folder: str) -> DataFrame:
     """Hash two folders of archives and compare them; see ``compare_trees``."""
-    trees = [merkle_trees(list_records(spark, folder)) for folder in (master_folder, replica_folder)]
-    return compare_trees(*trees)
+    expected = merkle_trees(list_records(spark, master_folder))
+    return compare_trees(expected, merkle_trees(list_records(spark, replica_folder)))
 
 
 def _range_start(bits: int) -> Column:
@@ -89,10 +89,10 @@ def _paired(expected: DataFrame, actual: DataFrame, level: int) -> DataFrame:
 
 
 def _children(tree: DataFrame, parents: DataFrame, level: int) -> DataFrame:
-    keys = ["archive", "parent"]
-    nodes = tree.where(F.col("level") == level).withColumn("parent", _range_start(RANGE_BITS[level]))
+    keys, parent = ["archive", "parent"], _range_start(RANGE_BITS[level])
+    nodes = tree.where(F.col("level") == level).withColumn("parent", parent)
     opened = parents.select("archive", F.col("offset").alias("parent"))
-    return with_maybe(nodes, opened, keys).where("maybe").join(opened, keys, "left_semi")
+    return sifted(nodes, opened, keys).join(opened, keys, "left_semi")
 
 
 def _diagnosis(leaves: DataFrame) -> list[DataFrame]:

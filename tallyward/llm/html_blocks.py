@@ -101,7 +101,7 @@ def blocks_of(html: str, known: dict[tuple, Slot]) -> list[Block]:
         return stack.pop().tag
 
     hidden_tag, hidden_depth = None, 0
-    pieces = iter([*_MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}")), None, None, None, None])
+    pieces = iter([*_MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}")), *[None] * 4])
     for text, _, closing, tag, attributes in zip(*[pieces] * 5):
         if text and not hidden_depth:
             parts.append(unescape(text))

@@ -148,11 +148,8 @@ def _in_article(blocks: Sequence[Block]) -> list[bool]:
         chars[block.slot.key] += len(block.text)
         links[block.slot.key] += block.link_chars
     slots = list({block.slot.key: block.slot for block in blocks}.values())
-    prose = [
-        slot
-        for slot in slots
-        if not slot.furniture and (slot.tag == "h1" or links[slot.key] <= LINK_SHARE * chars[slot.key])
-    ]
+    menus = {s.key for s in slots if s.tag != "h1" and links[s.key] > LINK_SHARE * chars[s.key]}
+    prose = [slot for slot in slots if not slot.furniture and slot.key not in menus]
     region = _region(slots, prose, chars) if prose else None
     kept = {slot.key for slot in prose if _belongs(slot, region)}
     return [block.slot.key in kept for block in blocks]

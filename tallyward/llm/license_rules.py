@@ -38,7 +38,7 @@ _NC, _SA, _ND = "non ?commercial", "share ?alike", "no ?deriv(?:s|atives|ative w
 _WORDING = [
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
     ("mit", "substantial", "this permission notice shall be included in all copies or substantial"),
-    ("isc", "fee", "distribute this software for any purpose with or without fee is hereby granted"),
+    ("isc", "fee", "this software for any purpose with or without fee is hereby granted"),
     ("hpnd", "fee", "and its documentation for any purpose (?:and )?without fee is hereby granted"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without"),
     ("bsd-3-clause", "endorse", "neither the name of (?:\\S+ ){1,15}may be used to endorse"),

@@ -1,33 +1,14 @@
-"""Telling wide rows apart without shuffling them.
-
-A sieve is a one-hash Bloom filter kept as a table of 64-bit words. However many keys it holds, it
-has at most ``WORDS`` rows, so it can always be broadcast. It never misses a key; the few rows that
-it lets through by mistake are left to an exact join.
-"""
+"""Applying verdicts on documents to their rows, without shuffling the texts that simply stay."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.operators.joins import with_maybe
 from tallyward.operators.ordered import first_rows
 from tallyward.scratch import materialize
 
-WORDS = 2**20
-
-
-def with_maybe(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the boolean ``maybe``, which is false only if no row of ``members`` has the same keys."""
-    digest = F.xxhash64(*keys)
-    word = F.pmod(F.shiftright(digest, 6), F.lit(WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
-    sieve = members.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    joined = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
-    is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
-    return joined.withColumn("maybe", is_set).drop("_word", "_bits")
-
 
 def row_key() -> Column:
     """A 128-bit name for a document's id and text. Never null; repeated rows share it."""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.logic import ColumnOrName
 from tallyward.llm.batches import portions
-from tallyward.llm.sieve import keep_rows, row_key
+from tallyward.llm.rows import keep_rows, row_key
 from tallyward.llm.text import or_empty
 from tallyward.operators.frames import named, union_all
 from tallyward.operators.graph import connected_components

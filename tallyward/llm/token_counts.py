@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyward.llm.batches import portion_bounds, portions
-from tallyward.llm.sieve import row_key
+from tallyward.llm.rows import row_key
 from tallyward.llm.text import indexes, or_empty
 from tallyward.llm.tokenizer_files import byte_alphabet
 from tallyward.operators.frames import named, union_all

@@ -75,7 +75,9 @@ def resource_records(pages: DataFrame, captured_at: datetime) -> DataFrame:
     return pages.select(record.cast("binary").alias("record"))
 
 
-def write_archives(records: DataFrame, folder: str, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
+def write_archives(
+    records: DataFrame, folder: str, archive_bytes: int = ARCHIVE_BYTES
+) -> DataFrame:
     """Store each ``record`` as a gzip member, in files of about ``archive_bytes``.
 
     The folder must hold nothing yet. A file gets its name only when it is complete, and a retried
@@ -93,7 +95,8 @@ def write_archives(records: DataFrame, folder: str, archive_bytes: int = ARCHIVE
         for number, first in enumerate(members):
             name = f"part{TaskContext.get().partitionId():05d}-{number:05d}.warc.gz"
             sizes = write_file(uri, name, _up_to(archive_bytes, first, members))
-            yield pa.record_batch({"archive": [name], "records": [len(sizes)], "bytes": [sum(sizes)]})
+            written = {"archive": name, "records": len(sizes), "bytes": sum(sizes)}
+            yield pa.RecordBatch.from_pylist([written])
 
     present = records.select("record").dropna()
     return materialize(present.mapInArrow(write, "archive string, records long, bytes long"))
@@ -118,12 +121,14 @@ def list_records(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTE
     options = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": True}
     files = spark.read.format("binaryFile").options(**options).load(uri)
     starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(split_bytes))
-    splits = files.select(*named(archive=F.substr("path", F.lit(len(uri) + 2)), start=F.explode(starts)))
+    archive = F.substr("path", F.lit(len(uri) + 2))
+    splits = files.select(*named(archive=archive, start=F.explode(starts)))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with open_file(uri, split["archive"]) as file:
-                found = _records(file, split["archive"], split["start"], split["start"] + split_bytes)
+            name, start = split["archive"], split["start"]
+            with open_file(uri, name) as file:
+                found = _records(file, name, start, start + split_bytes)
                 yield pa.RecordBatch.from_pylist(list(found), _RECORD)
 
     # An explicit count keeps Spark from merging these short rows into one task.
