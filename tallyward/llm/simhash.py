@@ -11,8 +11,7 @@ of a fingerprint in one cell, and the task that gets the cell spells them out. F
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -34,7 +33,7 @@ BITS = 64
 SHINGLE_SEED = 42
 # No task holds more rows of one cell than this; a fuller cell is split on further bits.
 CELL_ROWS = 40_000
-CELL_STEP_BITS = 4
+FIRST_CELL_BITS, CELL_STEP_BITS = 8, 8
 _BLOCK = 2**18
 _FILTER_BITS = 25
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
@@ -132,10 +131,10 @@ def spanning_links(nodes: DataFrame, max_distance: int, cell_rows: int = CELL_RO
 
 def _cells(nodes: DataFrame, reach: int, cell_rows: int) -> DataFrame:
     """Send each ``node`` to every ``cell`` that holds a variant within ``reach`` bits of it."""
-    rows, bits, done = nodes.withColumn("variant", F.col("node")), 0, []
-    count = nodes.count()
-    while not bits or count * _ball_size(bits, reach) > cell_rows << bits:
-        rows, bits = _refined(rows, bits, reach)
+    count, bits, done = nodes.count(), FIRST_CELL_BITS, []
+    while count * len(_masks(bits, range(reach + 1))) > cell_rows << bits:
+        bits += 1
+    rows = _refined(nodes.withColumn("variant", F.col("node")), 0, bits, reach)
     while bits < BITS:
         sizes = rows.groupBy("cell").count()
         crowded = materialize(sizes.where(F.col("count") > cell_rows).select("cell"))
@@ -143,23 +142,25 @@ def _cells(nodes: DataFrame, reach: int, cell_rows: int) -> DataFrame:
             break
         done.append(lookup(rows, crowded, ["cell"], "left_anti", spread_by="node"))
         rest = materialize(lookup(rows, crowded, ["cell"], "left_semi", spread_by="node"))
-        rows, bits = _refined(rest, bits, reach)
+        more_bits = min(bits + CELL_STEP_BITS, BITS)
+        rows, bits = _refined(rest, bits, more_bits, reach), more_bits
     return union_all([*done, rows])
 
 
-def _refined(rows: DataFrame, bits: int, reach: int) -> tuple[DataFrame, int]:
-    """Vary the next few bits in every way that stays within ``reach``, and add them to the cell."""
-    bits += CELL_STEP_BITS
-    pattern = F.explode(F.sequence(F.lit(0), F.lit(2**CELL_STEP_BITS - 1).cast("long")))
-    variant = F.col("variant").bitwiseXOR(F.shiftleft("pattern", BITS - bits)).alias("variant")
-    varied = rows.select("node", "variant", pattern.alias("pattern")).select("node", variant)
-    near = varied.where(F.bit_count(F.col("variant").bitwiseXOR(F.col("node"))) <= reach)
-    cell = F.shiftrightunsigned("variant", BITS - bits)
-    return near.withColumns({"cell": cell, "cell_bits": F.lit(bits)}), bits
+def _refined(rows: DataFrame, bits: int, more_bits: int, reach: int) -> DataFrame:
+    """Lengthen the cells to ``more_bits``, varying the new bits in every way within ``reach``."""
+    choices = [_masks(more_bits - bits, range(reach - spent + 1)) for spent in range(reach + 1)]
+    spent = F.bit_count(F.col("variant").bitwiseXOR(F.col("node")))
+    pattern = F.explode(F.lit(choices).cast("array<array<long>>")[spent]).alias("pattern")
+    variant = F.col("variant").bitwiseXOR(F.shiftleft("pattern", BITS - more_bits))
+    varied = rows.select("node", "variant", pattern).select("node", variant.alias("variant"))
+    cell = F.shiftrightunsigned("variant", BITS - more_bits)
+    return varied.withColumns({"cell": cell, "cell_bits": F.lit(more_bits)})
 
 
-def _ball_size(bits: int, radius: int) -> int:
-    return sum(math.comb(bits, flips) for flips in range(radius + 1))
+def _masks(bits: int, flip_counts: Iterable[int]) -> list[int]:
+    singles = [1 << bit for bit in range(bits)]
+    return [sum(chosen) for flips in flip_counts for chosen in combinations(singles, flips)]
 
 
 def _shell(
@@ -169,8 +170,7 @@ def _shell(
     spent = np.bitwise_count(own ^ variant)
     for flips in range(min(distance, free_bits) + 1):
         rows = np.flatnonzero(spent == distance - flips)
-        singles = [1 << bit for bit in range(free_bits)]
-        masks = np.fromiter(map(sum, combinations(singles, flips)), np.uint64)
+        masks = np.array(_masks(free_bits, [flips]), np.uint64)
         step = max(_BLOCK // len(masks), 1)
         for start in range(0, len(rows), step):
             block = rows[start : start + step]
