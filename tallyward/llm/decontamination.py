@@ -7,6 +7,9 @@ on the kept hashes finds every shared span while it looks at only a fraction of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,8 @@ from tallyward.operators.joins import lookup, with_maybe
 from tallyward.scratch import materialize
 
 WINDOW_WORDS = 10
+# Enough for the words of the longest text that Spark can hold.
+_POSITION_BITS = 30
 
 
 def benchmark_overlap(
@@ -63,21 +68,32 @@ def winnow(words: Column, span: int) -> Column:
     Each is the ``hash`` of a k-gram, with k half the span, and the position it starts ``at``.
     """
     gram = (span + 1) // 2
-    choices = span - gram + 1
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    grams = _rolled(hashes, gram, lambda done, a, b: F.shiftleft(a, 2 * done + 1).bitwiseXOR(b))
+    # With its position in the low bits, the smallest hash of a window also says where it stands.
+    placed = F.transform(grams, lambda code, at: F.shiftleft(code, _POSITION_BITS).bitwiseOR(at))
+    smallest = _rolled(placed, span - gram + 1, lambda done, a, b: F.least(a, b))
 
-    def select(hashes: Column) -> Column:
-        def smallest(start: Column) -> Column:
-            window = F.slice(hashes, start + 1, choices)
-            return start + F.array_position(window, F.array_min(window)).cast("int") - 1
+    def unpacked(mark: Column) -> Column:
+        at = mark.bitwiseAND(2**_POSITION_BITS - 1).cast("int")
+        return F.struct(*named(hash=F.shiftright(mark, _POSITION_BITS), at=at))
 
-        chosen = F.array_distinct(F.transform(indexes(F.size(words) - span + 1), smallest))
-        return F.transform(chosen, lambda at: F.struct(*named(hash=hashes[at], at=at)))
+    return F.transform(F.array_distinct(smallest), unpacked)
 
-    grams = F.transform(
-        indexes(F.size(words) - gram + 1),
-        lambda at: F.xxhash64(F.lit(span), *[words[at + step] for step in range(gram)]),
-    )
-    return let(grams, select)
+
+def _rolled(values: Column, width: int, combine: Callable[[int, Column, Column], Column]) -> Column:
+    """Combine every ``width`` consecutive values, doubling the width that is done in each pass."""
+
+    def widen(done: int, step: int, own: Column) -> Column:
+        count = F.greatest(F.size(own) - step, F.lit(0))
+        halves = F.slice(own, 1, count), F.slice(own, step + 1, count)
+        return F.zip_with(*halves, lambda a, b: combine(done, a, b))
+
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values, done = let(values, partial(widen, done, step)), done + step
+    return values
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
