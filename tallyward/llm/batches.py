@@ -8,8 +8,19 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 PORTION_BYTES = 2**20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * PORTION_BYTES
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in small batches, unless the session has chosen a size itself.
+
+    Spark's default of 64 MB is buffered several times over, outside the heap, for every task.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def portion_bounds(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:

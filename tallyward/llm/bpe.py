@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyward.functions.logic import ColumnOrName, column
-from tallyward.llm.batches import portions
+from tallyward.llm.batches import limit_batches, portions
 from tallyward.llm.bpe_automaton import PrefixEncoder
 from tallyward.llm.text import or_empty
 from tallyward.llm.tokenizer_files import byte_alphabet
 
 # A task remembers the ids of this many distinct words, of up to so many characters.
-REMEMBERED_WORDS, REMEMBERED_CHARS = 500_000, 64
+REMEMBERED_WORDS, REMEMBERED_CHARS = 300_000, 64
 _DECODED_ROWS = 256
 # No token reaches from other characters into Unicode's white space, or from a letter into
 # punctuation, so texts can be cut into words there.
@@ -128,11 +128,11 @@ class _Packer(dict):
 
 
 def _share(tokenizer_json: str) -> Broadcast:
-    """Check that the tokenizer is a plain byte-level BPE, and send its few megabytes to the tasks."""
+    """Check that the tokenizer is a plain byte-level BPE, and send its few megabytes out."""
     definition = json.loads(tokenizer_json)
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     last_step = splitter.get("pretokenizers", [splitter])[-1]
-    options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    options = list(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
     options += [
         token[name]
         for token in definition["added_tokens"]
@@ -142,6 +142,7 @@ def _share(tokenizer_json: str) -> Broadcast:
     kinds = (model.get("type"), last_step.get("type"), decoder)
     if kinds != ("BPE", "ByteLevel", "ByteLevel") or last_step["add_prefix_space"] or any(options):
         raise ValueError("only byte-level BPE without dropout, prefixes or stripping is supported")
+    limit_batches(SparkSession.active())
     return SparkSession.active().sparkContext.broadcast(tokenizer_json)
 
 
@@ -168,7 +169,8 @@ def _decoder(tokenizer_json: str) -> Callable[[pa.ListArray], pa.Array]:
 
     def decoded(ids: pa.ListArray) -> pa.Array:
         offsets = pc.subtract(ids.offsets, ids.offsets[0])
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, table.take(ids.flatten())), separator)
+        spelled_out = pa.ListArray.from_arrays(offsets, table.take(ids.flatten()))
+        joined = pc.binary_join(spelled_out, separator)
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
     return decoded

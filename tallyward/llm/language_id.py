@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.logic import ColumnOrName
-from tallyward.llm.batches import portions
+from tallyward.llm.batches import limit_batches, portions
 from tallyward.llm.text import indexes, let, or_empty
 
 UNDETERMINED = "und"
@@ -89,6 +89,7 @@ def identify(model: LanguageModel, text: ColumnOrName = "text", min_lead: float
     ``min_lead``; a tie goes to the first label. A text that is null or has no letter, and any text
     if the model knows no language, is ``und`` with score 0. Only the text decides.
     """
+    limit_batches(SparkSession.active())
     # At most 2**HASH_BITS weights for each of the 100 bits that MAX_LANGUAGES need.
     shared = SparkSession.active().sparkContext.broadcast(vars(model))
 

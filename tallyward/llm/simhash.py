@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.logic import ColumnOrName
-from tallyward.llm.batches import portions
+from tallyward.llm.batches import limit_batches, portions
 from tallyward.llm.rows import keep_rows, row_key
 from tallyward.llm.text import or_empty
 from tallyward.operators.frames import named, union_all
@@ -79,6 +79,7 @@ def near_duplicates(
         For each row: ``doc_id``, ``fingerprint``, ``component_id`` (the group's smallest id) and
         the ``carried`` expressions of ``docs`` under their names.
     """
+    limit_batches(docs.sparkSession)
     node = fingerprint("text", shingle_words).alias("node")
     members = materialize(docs.select(node, F.struct("doc_id", *named(**carried)).alias("payload")))
     # From here on all copies of a fingerprint are one node.

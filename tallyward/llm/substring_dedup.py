@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.llm.batches import covered, portion_bounds
+from tallyward.llm.batches import covered, limit_batches, portion_bounds
 from tallyward.llm.recompression import window_cores, window_names
 from tallyward.llm.text import or_empty
 from tallyward.operators.frames import named
@@ -74,6 +74,7 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
         For each row: the integer ``doc_id``, the kept words joined by spaces as ``text``,
         ``n_words``, ``n_removed`` and the ``removed`` spans (``start`` from 0, ``end`` exclusive).
     """
+    limit_batches(docs.sparkSession)
     doc_id, variant = F.col("doc_id").cast("long"), F.hash(or_empty("text"))
     rank = F.coalesce(doc_id, variant + _NAMELESS_RANK)
     texts = docs.select(*named(doc_id=doc_id, rank=rank, variant=variant, text=or_empty("text")))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyward.llm.batches import portion_bounds, portions
+from tallyward.llm.batches import limit_batches, portion_bounds, portions
 from tallyward.llm.rows import row_key
 from tallyward.llm.text import indexes, or_empty
 from tallyward.llm.tokenizer_files import byte_alphabet
@@ -63,6 +63,7 @@ def count_tokens(
     is_plain = splitter.get("use_regex") and not splitter.get("add_prefix_space")
     if not is_plain or definition["normalizer"] or definition["model"].get("type") != "BPE":
         raise ValueError("splice points can only be proven for a plain byte-level BPE tokenizer")
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     # One of two neighbours must see the whole of any special string in their overlap.
     specials = [len(token["content"].encode()) for token in definition["added_tokens"]]
@@ -80,7 +81,8 @@ def count_tokens(
             yield pa.array([len(encoder.ids(content.decode())) for content in contents], pa.int64())
 
     whole = token_count(F.when(is_huge, F.lit(b"")).otherwise(data))
-    counted = texts.select("doc_id", "key", *named(n_bytes=F.length(data).cast("long"), whole=whole))
+    sizes = named(n_bytes=F.length(data).cast("long"), whole=whole)
+    counted = texts.select("doc_id", "key", *sizes)
     return counted.join(spliced, "key", "left").select(
         "doc_id",
         "n_bytes",
@@ -103,8 +105,9 @@ def _spliced_counts(huge: DataFrame, shared: Broadcast, chunk: int, overlap: int
 
         opening = F.max("from_byte").over(Window.partitionBy("key", "origin").orderBy("number"))
         gaps = unsettled.select("key", opening.alias("origin"), "to_byte").dropna()
-        per_text = gaps.groupBy("key").agg(F.collect_list(F.struct("origin", "to_byte")).alias("gaps"))
-        stretches = huge.join(per_text, "key").select("key", F.inline(F.transform("gaps", _stretch)))
+        listed = F.collect_list(F.struct("origin", "to_byte")).alias("gaps")
+        reopened = huge.join(gaps.groupBy("key").agg(listed), "key")
+        stretches = reopened.select("key", F.inline(F.transform("gaps", _stretch)))
         overlap *= WIDENING
 
 
@@ -130,7 +133,7 @@ def _chunks(stretches: DataFrame, size: int, overlap: int) -> DataFrame:
 
 
 def _encoded(chunks: DataFrame, shared: Broadcast, zone: int) -> DataFrame:
-    """Replace each chunk's bytes by the places at its ``head`` and ``tail`` where it may be spliced.
+    """Replace each chunk's bytes by the possible splices at its ``head`` and ``tail``.
 
     Both map a byte offset in the text to the number of the chunk's tokens before it.
     """
@@ -150,7 +153,7 @@ def _encoded(chunks: DataFrame, shared: Broadcast, zone: int) -> DataFrame:
 
 
 def _seams(encoded: DataFrame) -> DataFrame:
-    """For each chunk: its splices ``from_byte`` and ``to_byte``, and the ``tokens`` between them."""
+    """For each chunk: its splices ``from_byte`` and ``to_byte``, and the ``tokens`` between."""
     along = Window.partitionBy("key", "origin").orderBy("number")
     is_repeat = F.lag("number").over(along).eqNullSafe(F.col("number"))
     once = encoded.withColumn("is_repeat", is_repeat).where(~F.col("is_repeat"))
