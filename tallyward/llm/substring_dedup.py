@@ -13,13 +13,14 @@ no more than any other. Only the answers, keyed by document, are joined to the t
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.llm.batches import covered, limit_batches, portion_bounds
@@ -30,6 +31,7 @@ from tallyward.scratch import materialize
 
 WINDOW_WORDS = 13
 _NAMELESS_RANK = 2**63 - 2**32
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _RESULT = (
     "doc_id long, text string, n_words long, n_removed long, "
     "removed array<struct<start: long, end: long>>"
@@ -106,7 +108,19 @@ def _gathered(rows: DataFrame, document: list[str], value: str, name: str) -> Da
     """Store one array per document, which is never longer than the document has words."""
     # Gathering before the shuffle would only wrap single values in arrays.
     together = rows.select(*document, value).repartition(*document).groupBy(*document)
-    return materialize(together.agg(F.collect_list(value).alias(name)))
+    with _shuffles_released(rows.sparkSession):
+        return materialize(together.agg(F.collect_list(value).alias(name)))
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Ask Spark to free a step's shuffles when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
 
 
 def _cores(batch: pa.RecordBatch, words: _Words, width: int) -> dict:
