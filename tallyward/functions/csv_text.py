@@ -45,6 +45,11 @@ def split_record(line: Column) -> Column:
     return F.when(is_plain, F.split(line, ",")).when(line.rlike(_RECORD), fields)
 
 
+def has_loose_quotes(line: Column) -> Column:
+    """Whether a line holds a quote that belongs to no field which it both opens and closes."""
+    return line.contains('"') & ~line.rlike(_RECORD)
+
+
 def has_odd_quotes(line: Column) -> Column:
     """Whether a line on its own leaves a quote unmatched."""
     return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1

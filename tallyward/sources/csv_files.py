@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from tallyward.files import Location
-from tallyward.functions.csv_text import plain_decimal
+from tallyward.functions.csv_text import has_loose_quotes, plain_decimal
 from tallyward.functions.logic import quoted
 from tallyward.functions.money import nan_to_null
 from tallyward.schemas import DELIVERED_NAMES
@@ -23,7 +24,6 @@ WRITE_OPTIONS = _DIALECT | {
     "emptyValue": "",
 }
 READ_OPTIONS = _DIALECT | {
-    "multiLine": "true",
     "enforceSchema": "false",
     "mode": "FAILFAST",
     # Left unset, this is the NUL character, which the parser then drops from quoted values.
@@ -41,9 +41,11 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
     """Read CSV files that share one header, binding their columns to ``schema`` by name.
 
-    A malformed record is an error. For deliveries that may be dirty, use ``csv_lines``.
+    Large files are split among tasks, unless a record spans lines; ``csv_records`` splits those
+    too. A malformed record is an error. For deliveries that may be dirty, use ``csv_lines``.
     """
-    return conform(spark.read.options(**READ_OPTIONS).csv(path), schema)
+    reader = spark.read.options(**READ_OPTIONS, multiLine=not _should_split(spark, path))
+    return conform(reader.csv(path), schema)
 
 
 def load_or_materialize(
@@ -64,3 +66,14 @@ def save_source(rows: DataFrame, location: Location) -> None:
     draft = location.draft()
     write_csv(rows.withColumnsRenamed(DELIVERED_NAMES), draft.path)
     draft.rename_to(location)
+
+
+def _should_split(spark: SparkSession, path: str | list[str]) -> bool:
+    """Whether some file is too large for one task, and every line can be read by itself."""
+    lines, text = spark.read.text(path), F.col("value")
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    # The listing answers this filter, so small files are not read.
+    if lines.where(F.col("_metadata.file_size") > task_bytes).isEmpty():
+        return False
+    # Reading by lines would skip one that holds only blanks and control characters.
+    return lines.where(has_loose_quotes(text) | text.rlike(r"\A[\x00-\x20]++\z")).isEmpty()

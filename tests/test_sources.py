@@ -73,6 +73,23 @@ def test_csv_from_other_tools_is_bound_by_name(spark, tmp_path):
     assert rows.first().asDict() == {"desk": "NA", "txn_time": at(1), "account_id": "007"}
 
 
+@pytest.mark.parametrize(
+    ("last_memo", "is_split"),
+    [("plain", True), ("two\nlines", False), ("two\rlines", False), (" ", False)],
+)
+def test_a_large_file_is_split_if_each_line_stands_alone(spark, tmp_path, last_memo, is_split):
+    memos = [row["memo"] for row in hostile_ledger()]
+    memos = [memo for memo in memos if memo.strip(" \t\0") and not {"\r", "\n"} & set(memo)]
+    memos += ["memo", last_memo]
+    path = tmp_path / "ledger.csv"
+    with path.open("w", newline="", encoding="utf-8") as lines:
+        csv.writer(lines).writerows([memo] for memo in ["memo", *memos])
+    in_splits = session_with(spark, {"spark.sql.files.maxPartitionBytes": "4000"})
+    rows = csv_files.load_or_materialize(in_splits, str(path), schemas.LEDGER, pytest.fail)
+    assert rows_of(rows) == [(memo,) for memo in sorted(memos)]
+    assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+
+
 def test_a_source_is_produced_only_while_it_is_absent_or_unfinished(spark, tmp_path):
     path, ledger = str(tmp_path / "raw" / "ledger"), frame(spark, "ledger", [txn(1)])
     failing = ledger.repartition(1).withColumn("memo", F.raise_error("cut off").cast("string"))
