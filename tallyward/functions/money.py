@@ -42,11 +42,19 @@ def to_usd(amount: ColumnOrName, usd_rate: ColumnOrName) -> Column:
     return finite(round_to_cent(column(amount) * column(usd_rate)))
 
 
-def to_cents(amount: ColumnOrName) -> Column:
-    """A finite amount as a whole number of cents."""
+def to_cents(amount: ColumnOrName, key: str | None = None) -> Column:
+    """A finite amount as a whole number of cents.
+
+    An amount with more digits than ``CENTS`` is an error, which names its row by column ``key``.
+    """
     whole = F.rint(column(amount) * 100)
+    wide = whole.cast(CENTS)
+    if key:
+        complaint = F.format_string(f"the amount %s of {key} %s is too large to sum", amount, key)
+        is_too_large = F.abs(finite(whole)) >= float(10**CENTS.precision)
+        wide = F.when(is_too_large, F.raise_error(complaint)).otherwise(wide)
     # Going through a long is much cheaper than casting a double straight to a decimal.
-    return F.coalesce(whole.try_cast(LongType()).cast(CENTS), whole.cast(CENTS))
+    return F.coalesce(whole.try_cast(LongType()).cast(CENTS), wide)
 
 
 def from_cents(cents: ColumnOrName) -> Column:
@@ -54,9 +62,9 @@ def from_cents(cents: ColumnOrName) -> Column:
     return (column(cents) * Decimal("0.01")).cast(DoubleType())
 
 
-def sum_cents(amount: ColumnOrName) -> Column:
-    """Aggregate: the exact total in cents, 0 if there is no amount."""
-    return or_zero(F.sum(to_cents(amount)))
+def sum_cents(amount: ColumnOrName, key: str | None = None) -> Column:
+    """Aggregate: the exact total in cents, 0 if there is no amount. See ``to_cents``."""
+    return or_zero(F.sum(to_cents(amount, key)))
 
 
 def sum_money(amount: ColumnOrName) -> Column:

@@ -26,7 +26,7 @@ def jurisdiction_totals(fact: DataFrame) -> DataFrame:
     return fact.groupBy("jurisdiction").agg(
         F.count_distinct("account_id").alias("account_count"),
         F.count("*").alias("row_count"),
-        F.sum(to_cents("amount_usd")).alias("cents"),
+        F.sum(to_cents("amount_usd", "account_id")).alias("cents"),
         F.count_if("is_large_transaction").alias("large_transaction_count"),
         F.count_if(is_flagged()).alias("flagged_count"),
     )

@@ -140,7 +140,7 @@ def _totals() -> dict[str, Column]:
     return {
         "transaction_count": F.count("transaction_id"),
         "priced_count": F.count("amount_usd"),
-        "volume_cents": sum_cents("amount_usd"),
+        "volume_cents": sum_cents("amount_usd", "ledger_seq"),
         "large_transaction_count": F.count_if("is_large_transaction"),
         "high_risk_counterparty_count": F.count_if("is_high_risk_counterparty"),
         "max_transaction_usd": F.max("amount_usd"),

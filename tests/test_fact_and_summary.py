@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyward.operators import summary
@@ -40,6 +41,17 @@ def test_amounts_are_converted_and_flags_are_never_null(fact):
     assert rows_of(flagged_transactions(fact), "ledger_seq") == [(3,), (4,), (6,)]
 
 
+def test_an_amount_too_large_to_sum_is_named_with_its_row(spark):
+    tables = sources(spark, [txn(1, amount=1e30), txn(7, account_id="B", amount=1e40)])
+    fact = compile_fact(*tables)
+    with pytest.raises(PySparkException, match="amount 1.0E40 of ledger_seq 7"):
+        summary.account_summary(fact, tables[1]).collect()
+    with pytest.raises(PySparkException, match="amount 1.0E40 of account_id B"):
+        jurisdiction_exposure(fact).collect()
+    within_range = summary.account_summary(fact.where("ledger_seq = 1"), tables[1])
+    assert within_range.first().total_volume_usd == pytest.approx(1e30)
+
+
 def test_summary_of_active_accounts_by_volume(spark, fact):
     ordered = summary.by_volume(summary.account_summary(fact, frame(spark, "accounts", REGISTER)))
     assert ordered.select("account_id", *summary.SUMMARY_FIGURES).collect() == [
