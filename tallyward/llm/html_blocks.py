@@ -7,6 +7,10 @@ from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
+# Deeper elements become siblings, as in browsers, so that unclosed tags cannot make a page slow.
+# They still inherit what the markup says about the elements around them.
+MAX_DEPTH = 128
+
 # Elements that begin a new block. All others, unknown ones included, flow within the text.
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote body button caption center dd details dialog dir div dl dt "
@@ -55,6 +59,7 @@ class Slot(NamedTuple):
     Attributes:
         key: a hash of the path, equal for the same place on different pages of a task.
         parent: the enclosing slot.
+        depth: how many slots enclose it.
         tag: the element's name.
         furniture: the markup says that this is a menu, advert, comment or the like.
         suspicions: how many enclosing elements are headers, forms or named like furniture.
@@ -63,6 +68,7 @@ class Slot(NamedTuple):
 
     key: int
     parent: Slot | None
+    depth: int
     tag: str
     furniture: bool
     suspicions: int
@@ -77,7 +83,7 @@ class Block(NamedTuple):
     link_chars: int
 
 
-ROOT = Slot(0, None, "", furniture=False, suspicions=0, article=False)
+ROOT = Slot(0, None, 0, "", furniture=False, suspicions=0, article=False)
 
 
 def blocks_of(html: str, known: dict[tuple, Slot]) -> list[Block]:
@@ -157,6 +163,8 @@ def _slot(parent: Slot, tag: str, attributes: str, known: dict[tuple, Slot]) ->
         "suspicions": parent.suspicions + is_suspect,
         "article": not roles.isdisjoint({"article", "articlebody", "main"}),
     }
-    key = hash((parent.key, tag, *traits.values(), *values.get("class", "").split()[:1]))
-    slot = known[parent.key, tag, attributes] = Slot(key, parent, tag, **traits)
+    has_room = parent.depth < (2 * MAX_DEPTH if parent.article else MAX_DEPTH)
+    outer = parent if has_room else parent.parent
+    key = hash((outer.key, tag, *traits.values(), *values.get("class", "").split()[:1]))
+    slot = known[parent.key, tag, attributes] = Slot(key, outer, outer.depth + 1, tag, **traits)
     return slot

@@ -9,30 +9,35 @@ a host with a single page.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from numpy.typing import ArrayLike
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.llm.batches import covered
 from tallyward.llm.html_blocks import ROOT, Block, Slot, blocks_of
 from tallyward.llm.suffix_array import owners_of_repeats
-from tallyward.llm.text import or_empty
+from tallyward.llm.text import or_empty, sorted_set
 from tallyward.operators.frames import named
-from tallyward.operators.joins import lookup
+from tallyward.operators.joins import lookup, with_maybe
 from tallyward.scratch import materialize
 
 # A block is its words between two markers of its slot, so a whole block of three words is a repeat.
 REPEAT_TOKENS = 5
 SHARD_PAGES = 200
 SHARD_BYTES = 4 * 2**20
+# Pages of one layout reach a shard in hands, of which this many fill it.
+HANDS_PER_SHARD = 8
 # A slot is template if repeats cover this share of its words; so is a block, for site-wide ones.
 TEMPLATE_SHARE = 0.7
-# A repeat is site-wide if it stands on this share of the pages, and on at least so many.
+# A repeat is site-wide if it stands on this share of the pages that have its slot, and on at least
+# so many. A slot on less than half of all pages is judged as if it stood on half.
 SITE_WIDE_SHARE, SITE_WIDE_PAGES = 0.9, 8
 # A page with less text of its own is a near copy, whose repeats say nothing about the template.
 ORIGINAL_SHARE = 0.2
@@ -40,7 +45,11 @@ ORIGINAL_SHARE = 0.2
 LINK_SHARE = 0.7
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
+# Without digits, which tend to number a page rather than name a part of its layout.
+_CLASS_NAME = r"""class=["']?([A-Za-z_-]+)"""
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+_PAGE = ["page_id", "url", "draw"]
+_RESULT = "page_id long, url string, draw long, text string, n_template_blocks long"
 
 
 def extract_main_text(
@@ -49,9 +58,10 @@ def extract_main_text(
     """Reduce each page's ``html`` to its article, as blocks in page order joined by spaces.
 
     A host with more than ``shard_pages`` pages or ``shard_bytes`` of markup is dealt by hash into
-    shards of about that size, each with its own suffix array. A template stands on most pages of
-    its host, so every shard sees it. Copies of an article count as one page, and a passage that a
-    few articles share stays in all of them.
+    shards of about that size, each with its own suffix array. Pages that use the same class names
+    have one *layout*. A common layout reaches every shard and a rare one is kept together, so that
+    its template is found however large the host is. Copies of an article count as one page, and a
+    passage that a few articles share stays in all of them.
 
     A null or textless page gives the empty text. Pages without a URL form one host. Repeated rows
     are each reported, ``page_id`` may be null, other columns are ignored, and no rows give no rows.
@@ -60,20 +70,65 @@ def extract_main_text(
         For each row: the integer ``page_id``, ``url``, ``text``, and ``n_template_blocks``, the
         number of blocks that the suffix array found to be template.
     """
-    host = F.regexp_extract(F.lower(or_empty("url")), _HOST, 1)
+    html = or_empty("html")
     hosted = pages.select(
-        "url", *named(page_id=F.col("page_id").cast("long"), html=or_empty("html"), host=host)
-    ).withColumn("draw", F.xxhash64("page_id", "url", F.octet_length("html")))
-    fill = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes)
-    sizes = hosted.groupBy("host").agg(F.ceil(fill).alias("shards"))
-    large = materialize(sizes.where(F.col("shards") > 1))
-    shard = F.pmod("draw", F.coalesce("shards", F.lit(1)))
-    sharded = lookup(hosted, large, ["host"], spread_by="draw").withColumn("shard", shard)
-    return (
-        sharded.drop("draw", "shards")
-        .groupBy("host", "shard")
-        .applyInArrow(_extract, "page_id long, url string, text string, n_template_blocks long")
-    )
+        *named(
+            page_id=F.col("page_id").cast("long"),
+            url="url",
+            html=html,
+            host=F.regexp_extract(F.lower(or_empty("url")), _HOST, 1),
+            layout=F.xxhash64(sorted_set(F.regexp_extract_all(html, F.lit(_CLASS_NAME), 1))),
+        )
+    ).withColumn("draw", F.xxhash64("page_id", "url", "html"))
+    # A short page weighs as much as its share of a shard's pages.
+    weight = F.greatest(F.octet_length("html"), F.lit(shard_bytes // shard_pages))
+    sizes = named(rows=F.count("*"), weight=F.max(weight))
+    outlines = materialize(hosted.groupBy("host", "layout", "draw").agg(*sizes))
+
+    rows, weight = F.col("rows"), F.col("weight")
+    is_crowd = (rows > 1) & (rows * weight > shard_bytes)
+    deal = _deal(outlines, F.when(is_crowd, weight).otherwise(rows * weight), shard_bytes)
+    crowds, extract = outlines.where(is_crowd).select("draw"), partial(_extract_shards, deal=deal)
+    texts = extract(hosted) if crowds.isEmpty() else _once_per_crowd(hosted, crowds, extract)
+    return texts.select("page_id", "url", "text", "n_template_blocks")
+
+
+def _deal(outlines: DataFrame, load: Column, shard_bytes: int) -> DataFrame:
+    """For each layout of a large host: the host's ``shards``, and in how many ``hands`` it goes."""
+    layouts = outlines.groupBy("host", "layout").agg(F.sum(load).alias("load"))
+    hosts = outlines.groupBy("host").agg(F.ceil(F.sum(load) / shard_bytes).alias("shards"))
+    large = materialize(hosts.where(F.col("shards") > 1))
+    full_hands = F.floor(F.col("load") * HANDS_PER_SHARD / shard_bytes)
+    hands = F.least(F.greatest(full_hands, F.lit(1)), "shards").alias("hands")
+    dealt = lookup(layouts, large, ["host"], "inner", spread_by="layout")
+    return materialize(dealt.select("host", "layout", "shards", hands))
+
+
+def _extract_shards(hosted: DataFrame, deal: DataFrame) -> DataFrame:
+    """Send each page to its shard. A layout's hands go to consecutive shards from its hash on."""
+    shard = F.pmod(F.pmod("layout", "shards") + F.pmod("draw", "hands"), "shards")
+    dealt = lookup(hosted, deal, ["host", "layout"], spread_by="draw")
+    sharded = dealt.select(*_PAGE, "html", "host", F.coalesce(shard, F.lit(0)).alias("shard"))
+    return sharded.groupBy("host", "shard").applyInArrow(_extract, _RESULT)
+
+
+def _once_per_crowd(
+    hosted: DataFrame, crowds: DataFrame, extract: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Extract one row of each crowd of identical rows, and give its text to all of them.
+
+    No hash can split such a crowd, so it is merged by partial aggregation before the shuffle.
+    """
+
+    def split(rows: DataFrame) -> list[DataFrame]:
+        marked = with_maybe(rows, crowds, ["draw"])
+        return [marked.where(F.col("maybe") == side).drop("maybe") for side in (False, True)]
+
+    others, crowded = split(hosted)
+    other_texts, crowd_texts = split(materialize(extract(others.unionByName(crowded.distinct()))))
+    members = materialize(crowded.select(*_PAGE, F.monotonically_increasing_id().alias("serial")))
+    restored = lookup(members, materialize(crowd_texts), _PAGE, "inner", spread_by="serial")
+    return other_texts.unionByName(restored.drop("serial"))
 
 
 def _extract(shard: pa.Table) -> pa.Table:
@@ -85,7 +140,7 @@ def _extract(shard: pa.Table) -> pa.Table:
         texts.append(" ".join(block.text for block in compress(unique, _in_article(unique))))
         dropped.append(len(blocks) - len(unique))
     found = {"text": pa.array(texts, pa.string()), "n_template_blocks": dropped}
-    return pa.table({"page_id": shard["page_id"], "url": shard["url"], **found})
+    return pa.table({name: shard[name] for name in _PAGE} | found)
 
 
 def _templates(pages: Sequence[list[Block]]) -> list[np.ndarray]:
@@ -100,7 +155,9 @@ def _templates(pages: Sequence[list[Block]]) -> list[np.ndarray]:
     owner = np.repeat(edition, page_sizes)
     keys = [block.slot.key for block in blocks]
     _, samples, slot = np.unique(keys, return_index=True, return_inverse=True)
-    everywhere = max(SITE_WIDE_PAGES, SITE_WIDE_SHARE * len(copies))
+    with_slot = np.bincount(np.unique(slot * len(copies) + owner) // len(copies))
+    possible = np.maximum(with_slot[slot], len(copies) / 2)
+    everywhere = np.maximum(SITE_WIDE_PAGES, SITE_WIDE_SHARE * possible)
     words, repeated, site_wide = _words_in_repeats(blocks, slot, owner, [1, 2, everywhere])
 
     is_likely = np.concatenate(likely)
@@ -118,9 +175,12 @@ def _templates(pages: Sequence[list[Block]]) -> list[np.ndarray]:
 
 
 def _words_in_repeats(
-    blocks: Sequence[Block], slot: np.ndarray, owner: np.ndarray, page_counts: Sequence[float]
+    blocks: Sequence[Block], slot: np.ndarray, owner: np.ndarray, page_counts: Sequence[ArrayLike]
 ) -> Iterator[np.ndarray]:
-    """For each count: how many words of each block lie in a repeat on at least so many pages."""
+    """For each count: how many words of each block lie in a repeat on at least so many pages.
+
+    A count is one number, or one for each block.
+    """
     words = pc.split_pattern(pa.array([block.text for block in blocks], pa.large_string()), " ")
     coded, offsets = words.flatten().dictionary_encode(), words.offsets.to_numpy()
     edges = np.column_stack([offsets[:-1], offsets[1:]]).ravel()
@@ -128,7 +188,7 @@ def _words_in_repeats(
     tokens, sizes = np.insert(coded.indices.to_numpy(), edges, markers), np.diff(offsets) + 2
     spread = owners_of_repeats(tokens, np.repeat(owner, sizes), REPEAT_TOKENS)
     for count in page_counts:
-        starts = np.flatnonzero(spread >= count)
+        starts = np.flatnonzero(spread >= np.repeat(np.broadcast_to(count, len(sizes)), sizes))
         is_covered = covered(starts, starts + REPEAT_TOKENS, len(tokens))
         is_word = tokens < len(coded.dictionary)
         yield np.add.reduceat(is_covered & is_word, np.cumsum(sizes) - sizes)

@@ -1,5 +1,7 @@
 """Suffix arrays, and the extraction of main text from made-up web pages."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -37,6 +39,8 @@ LONE_PAGES = [
     (f"<div class=a>Welcome</div><div class=b><h1>T</h1><p>{BODY}</p></div>", f"T {BODY}"),
     ("<div class='ad'>Buy</div><article><h1></h1></article><footer>Legal</footer>", ""),
     ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
+    ("<div>open" * 20_000, " ".join(["open"] * 20_000)),
+    ("<div>out" * 5000 + "<article><h1>T</h1><div><p>in</p><nav><p>m</nav></article>out", "T in"),
     ("<p>word word</p>" * 50_000, " ".join(["word"] * 100_000)),
 ]
 
@@ -91,6 +95,27 @@ def test_repeats_reveal_a_template_that_the_markup_does_not_name(request, sessio
     assert rows_of(found, "page_id", "text", "n_template_blocks") == expected
 
 
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_a_rare_layout_of_a_large_host_loses_its_template(request, session):
+    articles = {at: prose(f"article{at}", 40) for at in range(804)}
+    markup = {at: unmarked_page(at, [article]) for at, article in articles.items()}
+    for at in range(800, 804):
+        markup[at] = f"<div class=shop>{BODY}</div><div class=item>{articles[at]}</div>"
+    rows = [(at, f"https://news.example/{at}", html) for at, html in markup.items()]
+    found = extract_main_text(pages(request.getfixturevalue(session), rows), shard_pages=40)
+    assert mapping(found, "page_id", "text") == articles
+
+
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_a_crowd_of_identical_rows_is_reported_row_by_row(request, session):
+    articles = {at: prose(f"article{at}", 40) for at in [None, *range(30)]}
+    ids = [*range(30), 3, *[7] * 100, *[None] * 3000]
+    rows = [(at, None, unmarked_page(at or 0, [articles[at]])) for at in ids]
+    found = extract_main_text(pages(request.getfixturevalue(session), rows), shard_pages=40)
+    expected = Counter((at, None, articles[at], 4) for at in ids)
+    assert Counter(map(tuple, found.collect())) == expected
+
+
 @pytest.mark.parametrize("tag", ["article", "div"])
 def test_a_host_of_copies_keeps_its_article(spark, tag):
     rows = [
