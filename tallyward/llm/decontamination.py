@@ -159,7 +159,10 @@ def _candidates(docs: DataFrame, index: DataFrame, guarantees: list[int], width:
     words = F.col("words")
     marks = F.concat(*[winnow(words, span) for span in guarantees])
     split = docs.select("doc_id", *named(key=row_key(), words=folded_words("text")))
-    marked = split.select("*", F.posexplode_outer(marks).alias("number", "mark")).select(
+    # Only a plain column is exploded in generated code. Exploding the expression itself would copy
+    # all of a document's words for each of its fingerprints.
+    winnowed = split.withColumn("marks", marks)
+    marked = winnowed.select("*", F.posexplode_outer("marks").alias("number", "mark")).select(
         "doc_id", "key", "words", "mark.*", (F.coalesce("number", F.lit(0)) == 0).alias("is_first")
     )
     context_start = F.greatest(F.col("at") - width + 1, F.lit(0))

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyward.llm.decontamination import benchmark_overlap, drop_contaminated, winnow
+from tallyward.llm.decontamination import _candidates, benchmark_overlap, drop_contaminated, winnow
 from tests.helpers import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, patchwork, prose
 
@@ -53,6 +53,14 @@ def test_hits_are_extended_to_maximal_spans_at_the_end_of_a_long_text(spark):
     assert [tuple(span) for span in found.spans] == [(100_000, 100_012)]
 
 
+def test_a_text_is_not_copied_for_each_of_its_fingerprints(spark):
+    index = spark.createDataFrame([(1,)], "hash long")
+    found = _candidates(documents(spark, [prose(0, 50)]), index, [10], 10)
+    found.collect()
+    # A star marks the steps that pass values on inside generated code, without building rows.
+    assert re.search(r"\*\(\d+\) Generate", found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_winnowing_keeps_a_fraction_of_the_grams(spark):
     words = spark.createDataFrame([(prose(0, 5000).split(),)], "words array<string>")
     assert 1200 < words.select(F.size(winnow(F.col("words"), 10))).first()[0] < 1700
