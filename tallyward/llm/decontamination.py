@@ -131,7 +131,9 @@ def _windows(benchmark: DataFrame, width: int) -> DataFrame:
         lambda start: F.array_join(F.slice(words, start + 1, width), " "),
     )
     items = benchmark.select("item_id", folded_words("text").alias("words"))
-    return items.select("item_id", size.alias("size"), F.explode(texts).alias("window")).distinct()
+    # Taking the size first keeps an item's words out of the row of each of its windows.
+    sized = items.withColumn("size", size)
+    return sized.select("item_id", "size", F.explode(texts).alias("window")).distinct()
 
 
 def _index(windows: DataFrame, guarantees: list[int], width: int) -> DataFrame:

@@ -53,6 +53,12 @@ def test_hits_are_extended_to_maximal_spans_at_the_end_of_a_long_text(spark):
     assert [tuple(span) for span in found.spans] == [(100_000, 100_012)]
 
 
+def test_the_end_of_a_long_item_is_found(spark):
+    item = prose("item", 100_000)
+    docs = documents(spark, [" ".join(item.split()[-12:])])
+    assert rows_of(benchmark_overlap(docs, benchmark(spark, [(1, item)])), "n_hit") == [(12,)]
+
+
 def test_a_text_is_not_copied_for_each_of_its_fingerprints(spark):
     index = spark.createDataFrame([(1,)], "hash long")
     found = _candidates(documents(spark, [prose(0, 50)]), index, [10], 10)
