@@ -45,14 +45,14 @@ def to_usd(amount: ColumnOrName, usd_rate: ColumnOrName) -> Column:
 def to_cents(amount: ColumnOrName, key: str | None = None) -> Column:
     """A finite amount as a whole number of cents.
 
-    An amount with more digits than ``CENTS`` is an error, which names its row by column ``key``.
+    An amount with more digits than ``CENTS`` is an error, which states the amount and, if given,
+    the row's value in the column ``key``.
     """
     whole = F.rint(column(amount) * 100)
-    wide = whole.cast(CENTS)
-    if key:
-        complaint = F.format_string(f"the amount %s of {key} %s is too large to sum", amount, key)
-        is_too_large = F.abs(finite(whole)) >= float(10**CENTS.precision)
-        wide = F.when(is_too_large, F.raise_error(complaint)).otherwise(wide)
+    owner = F.format_string(f" of {key} %s", key) if key else F.lit("")
+    complaint = F.format_string("the amount %s%s is too large to sum", amount, owner)
+    is_too_large = F.abs(finite(whole)) >= float(10**CENTS.precision)
+    wide = F.when(is_too_large, F.raise_error(complaint)).otherwise(whole.cast(CENTS))
     # Going through a long is much cheaper than casting a double straight to a decimal.
     return F.coalesce(whole.try_cast(LongType()).cast(CENTS), wide)
 

@@ -2,6 +2,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyward.functions.money import sum_money
 from tallyward.operators import summary
 from tallyward.operators.exposure import jurisdiction_exposure
 from tallyward.operators.fact import compile_fact, flagged_transactions
@@ -48,6 +49,8 @@ def test_an_amount_too_large_to_sum_is_named_with_its_row(spark):
         summary.account_summary(fact, tables[1]).collect()
     with pytest.raises(PySparkException, match="amount 1.0E40 of account_id B"):
         jurisdiction_exposure(fact).collect()
+    with pytest.raises(PySparkException, match="amount 1.0E40 is too large to sum"):
+        fact.agg(sum_money("amount_usd")).collect()
     within_range = summary.account_summary(fact.where("ledger_seq = 1"), tables[1])
     assert within_range.first().total_volume_usd == pytest.approx(1e30)
 
