@@ -7,6 +7,8 @@ from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
+import xxhash
+
 # Deeper elements become siblings, as in browsers, so that unclosed tags cannot make a page slow.
 # They still inherit what the markup says about the elements around them.
 MAX_DEPTH = 128
@@ -57,7 +59,7 @@ class Slot(NamedTuple):
     """A place in a site's layout: the path of tags and classes that leads to an element.
 
     Attributes:
-        key: a hash of the path, equal for the same place on different pages of a task.
+        key: a hash of the path, equal for the same place on all pages.
         parent: the enclosing slot.
         depth: how many slots enclose it.
         tag: the element's name.
@@ -86,6 +88,11 @@ class Block(NamedTuple):
 ROOT = Slot(0, None, 0, "", furniture=False, suspicions=0, article=False)
 
 
+def stable_hash(*parts: str | int) -> int:
+    """A signed 64-bit hash of values without line breaks, which is the same in every process."""
+    return xxhash.xxh3_64_intdigest("\n".join(map(str, parts)).encode()) - 2**63
+
+
 def blocks_of(html: str, known: dict[tuple, Slot]) -> list[Block]:
     """The page's blocks in order, with references decoded and white space collapsed.
 
@@ -165,6 +172,6 @@ def _slot(parent: Slot, tag: str, attributes: str, known: dict[tuple, Slot]) ->
     }
     has_room = parent.depth < (2 * MAX_DEPTH if parent.article else MAX_DEPTH)
     outer = parent if has_room else parent.parent
-    key = hash((outer.key, tag, *traits.values(), *values.get("class", "").split()[:1]))
+    key = stable_hash(outer.key, tag, *traits.values(), *values.get("class", "").split()[:1])
     slot = known[parent.key, tag, attributes] = Slot(key, outer, outer.depth + 1, tag, **traits)
     return slot

@@ -1,39 +1,36 @@
 """The main text of web pages, found by comparing the pages of each host.
 
-The token streams of a host's pages are concatenated, and a suffix array finds the long substrings
-that occur on several distinct pages. What they cover is the site's template; the unique runs are
-the content. The markup settles what repetition cannot show, such as reader comments, or the menu of
-a host with a single page.
+The token streams of a host's pages are concatenated in shards. Suffix arrays count on how many
+distinct pages each substring of a few tokens occurs, and the counts are summed over the whole host.
+What the repeats cover is the site's template; the unique runs are the content. The markup settles
+what repetition cannot show, such as reader comments, or the menu of a host with a single page.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.llm.batches import covered
-from tallyward.llm.html_blocks import ROOT, Block, Slot, blocks_of
-from tallyward.llm.suffix_array import owners_of_repeats
-from tallyward.llm.text import or_empty, sorted_set
+from tallyward.functions.logic import holds
+from tallyward.llm.batches import limit_batches
+from tallyward.llm.html_blocks import ROOT, Block, Slot, blocks_of, stable_hash
+from tallyward.llm.html_repeats import host_spread, map_shards, with_totals
+from tallyward.llm.html_shards import Shard, Tokens
+from tallyward.llm.substring_dedup import _shuffles_released
+from tallyward.llm.text import or_empty
 from tallyward.operators.frames import named
-from tallyward.operators.joins import lookup, with_maybe
+from tallyward.operators.joins import lookup
 from tallyward.scratch import materialize
 
-# A block is its words between two markers of its slot, so a whole block of three words is a repeat.
-REPEAT_TOKENS = 5
 SHARD_PAGES = 200
 SHARD_BYTES = 4 * 2**20
-# Pages of one layout reach a shard in hands, of which this many fill it.
-HANDS_PER_SHARD = 8
 # A slot is template if repeats cover this share of its words; so is a block, for site-wide ones.
 TEMPLATE_SHARE = 0.7
 # A repeat is site-wide if it stands on this share of the pages that have its slot, and on at least
@@ -45,11 +42,13 @@ ORIGINAL_SHARE = 0.2
 LINK_SHARE = 0.7
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
-# Without digits, which tend to number a page rather than name a part of its layout.
-_CLASS_NAME = r"""class=["']?([A-Za-z_-]+)"""
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
-_PAGE = ["page_id", "url", "draw"]
-_RESULT = "page_id long, url string, draw long, text string, n_template_blocks long"
+_SHARDS = "packed binary, size long, tokens long, pages array<struct<host: long, edition: long>>"
+_USAGE = (
+    "shard long, host long, edition long, slot long, needed double, "
+    "words long, repeated long, likely long, own long, repeats long"
+)
+_RESULT = "page_id long, url string, text string, n_template_blocks long"
 
 
 def extract_main_text(
@@ -57,141 +56,179 @@ def extract_main_text(
 ) -> DataFrame:
     """Reduce each page's ``html`` to its article, as blocks in page order joined by spaces.
 
-    A host with more than ``shard_pages`` pages or ``shard_bytes`` of markup is dealt by hash into
-    shards of about that size, each with its own suffix array. Pages that use the same class names
-    have one *layout*. A common layout reaches every shard and a rare one is kept together, so that
-    its template is found however large the host is. Copies of an article count as one page, and a
-    passage that a few articles share stays in all of them.
+    Tasks work on shards of up to ``shard_pages`` pages or about ``shard_bytes`` of markup. That
+    only bounds their memory: every page is judged by the counts of its whole host, so the shards
+    do not change the result. Copies of an article count as one page, and a passage that a few
+    articles share stays in all of them.
 
     A null or textless page gives the empty text. Pages without a URL form one host. Repeated rows
     are each reported, ``page_id`` may be null, other columns are ignored, and no rows give no rows.
 
     Returns:
         For each row: the integer ``page_id``, ``url``, ``text``, and ``n_template_blocks``, the
-        number of blocks that the suffix array found to be template.
+        number of blocks that the repeats showed to be template.
     """
-    html = or_empty("html")
+    limit_batches(pages.sparkSession)
     hosted = pages.select(
         *named(
             page_id=F.col("page_id").cast("long"),
             url="url",
-            html=html,
-            host=F.regexp_extract(F.lower(or_empty("url")), _HOST, 1),
-            layout=F.xxhash64(sorted_set(F.regexp_extract_all(html, F.lit(_CLASS_NAME), 1))),
+            html=or_empty("html"),
+            bytes=F.octet_length(or_empty("html")),
+            host=F.xxhash64(F.regexp_extract(F.lower(or_empty("url")), _HOST, 1)),
         )
-    ).withColumn("draw", F.xxhash64("page_id", "url", "html"))
-    # A short page weighs as much as its share of a shard's pages.
-    weight = F.greatest(F.octet_length("html"), F.lit(shard_bytes // shard_pages))
-    sizes = named(rows=F.count("*"), weight=F.max(weight))
-    outlines = materialize(hosted.groupBy("host", "layout", "draw").agg(*sizes))
-
-    rows, weight = F.col("rows"), F.col("weight")
-    is_crowd = (rows > 1) & (rows * weight > shard_bytes)
-    deal = _deal(outlines, F.when(is_crowd, weight).otherwise(rows * weight), shard_bytes)
-    crowds, extract = outlines.where(is_crowd).select("draw"), partial(_extract_shards, deal=deal)
-    texts = extract(hosted) if crowds.isEmpty() else _once_per_crowd(hosted, crowds, extract)
-    return texts.select("page_id", "url", "text", "n_template_blocks")
-
-
-def _deal(outlines: DataFrame, load: Column, shard_bytes: int) -> DataFrame:
-    """For each layout of a large host: the host's ``shards``, and in how many ``hands`` it goes."""
-    layouts = outlines.groupBy("host", "layout").agg(F.sum(load).alias("load"))
-    hosts = outlines.groupBy("host").agg(F.ceil(F.sum(load) / shard_bytes).alias("shards"))
-    large = materialize(hosts.where(F.col("shards") > 1))
-    full_hands = F.floor(F.col("load") * HANDS_PER_SHARD / shard_bytes)
-    hands = F.least(F.greatest(full_hands, F.lit(1)), "shards").alias("hands")
-    dealt = lookup(layouts, large, ["host"], "inner", spread_by="layout")
-    return materialize(dealt.select("host", "layout", "shards", hands))
-
-
-def _extract_shards(hosted: DataFrame, deal: DataFrame) -> DataFrame:
-    """Send each page to its shard. A layout's hands go to consecutive shards from its hash on."""
-    shard = F.pmod(F.pmod("layout", "shards") + F.pmod("draw", "hands"), "shards")
-    dealt = lookup(hosted, deal, ["host", "layout"], spread_by="draw")
-    sharded = dealt.select(*_PAGE, "html", "host", F.coalesce(shard, F.lit(0)).alias("shard"))
-    return sharded.groupBy("host", "shard").applyInArrow(_extract, _RESULT)
-
-
-def _once_per_crowd(
-    hosted: DataFrame, crowds: DataFrame, extract: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Extract one row of each crowd of identical rows, and give its text to all of them.
-
-    No hash can split such a crowd, so it is merged by partial aggregation before the shuffle.
+    )
+    cut = partial(_shards, shard_pages=shard_pages, shard_bytes=shard_bytes)
+    parsed = hosted.sortWithinPartitions("host").mapInArrow(cut, _SHARDS)
+    shards = materialize(parsed.withColumn("shard", F.monotonically_increasing_id()))
+    with _shuffles_released(pages.sparkSession):
+        held = shards.select("shard", F.inline("pages")).groupBy("shard", "host", "edition").count()
+        sizes = named(copies=F.sum("count"), shards=F.count("*"))
+        editions = materialize(held.groupBy("host", "edition").agg(*sizes))
+        scattered = held.join(editions.where(F.col("shards") > 1), "edition", "left_semi")
+        counted = with_totals(shards, scattered)
+        usage = materialize(map_shards(counted, _usage, _USAGE))
+        places = usage.select("shard", "host", "slot").distinct()
+        judged = places.join(_judge_slots(usage, editions), ["host", "slot"])
+        verdicts = F.collect_list(F.struct(*judged.drop("shard").columns)).alias("verdicts")
+        by_shard = materialize(judged.groupBy("shard").agg(verdicts))
+    return map_shards(counted.join(by_shard, "shard", "left"), _extract, _RESULT)
+
+
+def _shards(
+    batches: Iterator[pa.RecordBatch], shard_pages: int, shard_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Cut a task's pages into shards, each of which becomes one row."""
+    rows, size = [], 0
+    for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+        rows.append(row)
+        size += row["bytes"]
+        if len(rows) >= shard_pages or size >= shard_bytes:
+            yield _parse(rows)
+            rows, size = [], 0
+    if rows:
+        yield _parse(rows)
+
+
+def _parse(rows: Sequence[dict]) -> pa.RecordBatch:
+    known: dict[tuple, Slot] = {}
+    pages, hosts = [blocks_of(row["html"], known) for row in rows], [row["host"] for row in rows]
+    blocks, likely = list(chain.from_iterable(pages)), list(map(_in_article, pages))
+    # Pages to which the markup leaves the same text are copies, and count as one edition.
+    editions = [
+        stable_hash(host, *(block.text for block in compress(page, is_likely)))
+        for host, page, is_likely in zip(hosts, pages, likely)
+    ]
+    slots = {slot.key: slot for slot in [ROOT, *known.values()]}
+    shard = Shard(
+        page_id=[row["page_id"] for row in rows],
+        url=[row["url"] for row in rows],
+        host=np.array(hosts, np.int64),
+        edition=np.array(editions, np.int64),
+        page=np.repeat(np.arange(len(pages)), list(map(len, pages))),
+        slot=np.array([block.slot.key for block in blocks], np.int64),
+        text=[block.text for block in blocks],
+        link_chars=[block.link_chars for block in blocks],
+        is_likely=np.fromiter(chain.from_iterable(likely), bool),
+        layout=[(key, slot.parent and slot.parent.key, *slot[2:]) for key, slot in slots.items()],
+    )
+    tokens = Tokens.of(shard)
+    packed = shard._replace(spread=tokens.spread(shard.edition)).packed()
+    listed = [{"host": host, "edition": edition} for host, edition in zip(hosts, editions)]
+    page = pa.struct({"host": pa.int64(), "edition": pa.int64()})
+    outline = {"tokens": [len(tokens.codes)], "pages": pa.array([listed], pa.list_(page))}
+    return pa.record_batch({name: [value] for name, value in packed.items()} | outline)
+
+
+def _usage(row: dict) -> pa.Table:
+    """For each edition and slot of a shard: its words, and how many of them the host repeats."""
+    shard = Shard.unpacked(row)
+    tokens, slots = Tokens.of(shard), shard.slots()
+    words = tokens.per_block(tokens.is_word)
+    repeated = tokens.per_block(tokens.words_in(host_spread(tokens, row["totals"]) > 1))
+    keys, slot = np.unique(shard.slot, return_inverse=True)
+    places = {
+        "shard": np.full(len(words), row["shard"]),
+        "host": shard.host[shard.page],
+        "edition": shard.edition[shard.page],
+        "slot": shard.slot,
+        "needed": np.array([_pages_needed(slots[key]) for key in keys], float)[slot],
+    }
+    counts = {
+        "words": words,
+        "repeated": repeated,
+        "likely": words * shard.is_likely,
+        "own": (words - repeated) * shard.is_likely,
+        "repeats": (2 * repeated >= words).astype(np.int64),
+    }
+    groups = pa.table(places | counts).group_by(list(places), use_threads=False)
+    sums = groups.aggregate([(name, "sum") for name in counts])
+    return pa.table({n: sums[n] for n in places} | {n: sums[f"{n}_sum"] for n in counts})
+
+
+def _judge_slots(usage: DataFrame, editions: DataFrame) -> DataFrame:
+    """Whether each slot of a host ``is_template``, and how many pages are ``everywhere`` in it.
+
+    On a host that consists mostly of near copies, no number of pages is.
     """
-
-    def split(rows: DataFrame) -> list[DataFrame]:
-        marked = with_maybe(rows, crowds, ["draw"])
-        return [marked.where(F.col("maybe") == side).drop("maybe") for side in (False, True)]
-
-    others, crowded = split(hosted)
-    other_texts, crowd_texts = split(materialize(extract(others.unionByName(crowded.distinct()))))
-    members = materialize(crowded.select(*_PAGE, F.monotonically_increasing_id().alias("serial")))
-    restored = lookup(members, materialize(crowd_texts), _PAGE, "inner", spread_by="serial")
-    return other_texts.unionByName(restored.drop("serial"))
-
-
-def _extract(shard: pa.Table) -> pa.Table:
-    slots: dict[tuple, Slot] = {}
-    pages = [blocks_of(html.as_py(), slots) for html in shard["html"]]
-    texts, dropped = [], []
-    for blocks, is_template in zip(pages, _templates(pages)):
-        unique = list(compress(blocks, ~is_template))
-        texts.append(" ".join(block.text for block in compress(unique, _in_article(unique))))
-        dropped.append(len(blocks) - len(unique))
-    found = {"text": pa.array(texts, pa.string()), "n_template_blocks": dropped}
-    return pa.table({name: shard[name] for name in _PAGE} | found)
-
-
-def _templates(pages: Sequence[list[Block]]) -> list[np.ndarray]:
-    """For each page, which of its blocks belong to the host's template."""
-    blocks = [block for page in pages for block in page]
-    if not blocks:
-        return [np.zeros(0, bool) for _ in pages]
-    page_sizes, likely = list(map(len, pages)), list(map(_in_article, pages))
-    # Pages to which the markup leaves the same text are copies, and count as one.
-    contents = [hash(tuple(b.text for b in compress(*pair))) for pair in zip(pages, likely)]
-    _, edition, copies = np.unique(contents, return_inverse=True, return_counts=True)
-    owner = np.repeat(edition, page_sizes)
-    keys = [block.slot.key for block in blocks]
-    _, samples, slot = np.unique(keys, return_index=True, return_inverse=True)
-    with_slot = np.bincount(np.unique(slot * len(copies) + owner) // len(copies))
-    possible = np.maximum(with_slot[slot], len(copies) / 2)
-    everywhere = np.maximum(SITE_WIDE_PAGES, SITE_WIDE_SHARE * possible)
-    words, repeated, site_wide = _words_in_repeats(blocks, slot, owner, [1, 2, everywhere])
-
-    is_likely = np.concatenate(likely)
-    own_words = np.bincount(owner, (words - repeated) * is_likely)
-    is_original = own_words > ORIGINAL_SHARE * np.bincount(owner, words * is_likely)
-    weight = is_original[owner] / copies[owner]
-    is_repeat = 2 * repeated >= words
-    sightings = np.unique((slot * len(copies) + owner)[is_repeat & is_original[owner]])
-    seen_on = np.bincount(sightings // len(copies), minlength=len(samples))
-    is_template_slot = (seen_on >= [_pages_needed(blocks[sample].slot) for sample in samples]) & (
-        np.bincount(slot, repeated * weight) >= TEMPLATE_SHARE * np.bincount(slot, words * weight)
+    edition, is_original = ["host", "edition"], holds(F.col("is_original"))
+    has_own_text = (F.sum("own") > ORIGINAL_SHARE * F.sum("likely")).alias("is_original")
+    editions = materialize(editions.join(usage.groupBy(*edition).agg(has_own_text), edition, "left"))
+    hosts = editions.groupBy("host").agg(
+        *named(editions=F.count("*"), originals=F.count_if(is_original))
     )
-    is_site_wide = (site_wide >= TEMPLATE_SHARE * words) & (is_original.mean() > 0.5)
-    return np.split(is_template_slot[slot] & is_repeat | is_site_wide, np.cumsum(page_sizes)[:-1])
 
+    def in_originals(words: str) -> Column:
+        # Decimals add up to the same in any order.
+        per_copy = (F.col(words) / F.col("copies")).cast("decimal(28, 9)")
+        return F.sum(F.when(is_original, per_copy))
+
+    sums = [F.sum(name).alias(name) for name in ("words", "repeated", "repeats")]
+    filled = usage.groupBy(*edition, "slot", "needed").agg(*sums).join(editions, edition)
+    is_common = F.count_if(is_original & (F.col("repeats") > 0)) >= F.col("needed")
+    is_covered = in_originals("repeated") >= TEMPLATE_SHARE * in_originals("words")
+    slots = filled.groupBy("host", "slot", "needed").agg(
+        *named(with_slot=F.count("*"), is_template=holds(is_common & is_covered))
+    )
+    possible = F.greatest("with_slot", F.col("editions") / 2)
+    everywhere = F.when(
+        2 * F.col("originals") > F.col("editions"),
+        F.greatest(F.lit(SITE_WIDE_PAGES), SITE_WIDE_SHARE * possible),
+    ).otherwise(np.inf)
+    sized = lookup(materialize(slots), materialize(hosts), ["host"], spread_by="slot")
+    return sized.select("host", "slot", "is_template", everywhere.alias("everywhere"))
+
+
+def _extract(row: dict) -> pa.Table:
+    shard = Shard.unpacked(row)
+    slots, is_template = shard.slots(), _templates(shard, row)
+    pages: list[list[Block]] = [[] for _ in shard.url]
+    for at in np.flatnonzero(~is_template):
+        block = Block(slots[shard.slot[at]], shard.text[at], shard.link_chars[at])
+        pages[shard.page[at]].append(block)
+    texts = [" ".join(block.text for block in compress(page, _in_article(page))) for page in pages]
+    return pa.table(
+        {
+            "page_id": pa.array(shard.page_id, pa.int64()),
+            "url": pa.array(shard.url, pa.string()),
+            "text": pa.array(texts, pa.string()),
+            "n_template_blocks": np.bincount(shard.page[is_template], minlength=len(pages)),
+        }
+    )
 
-def _words_in_repeats(
-    blocks: Sequence[Block], slot: np.ndarray, owner: np.ndarray, page_counts: Sequence[ArrayLike]
-) -> Iterator[np.ndarray]:
-    """For each count: how many words of each block lie in a repeat on at least so many pages.
 
-    A count is one number, or one for each block.
-    """
-    words = pc.split_pattern(pa.array([block.text for block in blocks], pa.large_string()), " ")
-    coded, offsets = words.flatten().dictionary_encode(), words.offsets.to_numpy()
-    edges = np.column_stack([offsets[:-1], offsets[1:]]).ravel()
-    markers = np.repeat(len(coded.dictionary) + slot, 2)
-    tokens, sizes = np.insert(coded.indices.to_numpy(), edges, markers), np.diff(offsets) + 2
-    spread = owners_of_repeats(tokens, np.repeat(owner, sizes), REPEAT_TOKENS)
-    for count in page_counts:
-        starts = np.flatnonzero(spread >= np.repeat(np.broadcast_to(count, len(sizes)), sizes))
-        is_covered = covered(starts, starts + REPEAT_TOKENS, len(tokens))
-        is_word = tokens < len(coded.dictionary)
-        yield np.add.reduceat(is_covered & is_word, np.cumsum(sizes) - sizes)
+def _templates(shard: Shard, row: dict) -> np.ndarray:
+    """Which of a shard's blocks belong to their host's template."""
+    tokens = Tokens.of(shard)
+    by_place = {(found["host"], found["slot"]): found for found in row["verdicts"] or []}
+    verdicts = [by_place[place] for place in zip(shard.host[shard.page], shard.slot)]
+    in_template_slot = np.array([verdict["is_template"] for verdict in verdicts], bool)
+    everywhere = np.repeat([verdict["everywhere"] for verdict in verdicts], tokens.sizes)
+    spread = host_spread(tokens, row["totals"])
+    words, repeated, site_wide = (
+        tokens.per_block(tokens.words_in(spread >= count)) for count in (1, 2, everywhere)
+    )
+    return in_template_slot & (2 * repeated >= words) | (site_wide >= TEMPLATE_SHARE * words)
 
 
 def _pages_needed(slot: Slot) -> float:

@@ -116,6 +116,21 @@ def test_a_crowd_of_identical_rows_is_reported_row_by_row(request, session):
     assert Counter(map(tuple, found.collect())) == expected
 
 
+@pytest.mark.parametrize("shard_pages", [5, 1000])
+def test_thinly_spread_notices_go_whatever_the_size_of_the_shards(spark, shard_pages):
+    articles = {at: prose(f"article{at}", 40) for at in range(300)}
+    notices = {at: prose(f"notice{at % 150}", 12) for at in articles}
+    # Copies in different shards, and a notice that only another host repeats, are no repeats.
+    for at in range(300, 340):
+        articles[at], notices[at] = articles[at % 20], notices[at % 20]
+    markup = {at: f"<main><p>{articles[at]}</p><div>{notices[at]}</div></main>" for at in articles}
+    rows = [(at, f"https://news.example/{at}", html) for at, html in markup.items()]
+    rows += [(-at, f"https://other.example/{at}", markup[at % 10]) for at in range(1, 31)]
+    alone = {-at: f"{articles[at % 10]} {notices[at % 10]}" for at in range(1, 31)}
+    found = extract_main_text(pages(spark, rows), shard_pages)
+    assert mapping(found, "page_id", "text") == articles | alone
+
+
 @pytest.mark.parametrize("tag", ["article", "div"])
 def test_a_host_of_copies_keeps_its_article(spark, tag):
     rows = [
