@@ -9,7 +9,7 @@ what repetition cannot show, such as reader comments, or the menu of a host with
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import chain, compress
 
@@ -22,7 +22,7 @@ from tallyward.functions.logic import holds
 from tallyward.llm.batches import limit_batches
 from tallyward.llm.html_blocks import ROOT, Block, Slot, blocks_of, stable_hash
 from tallyward.llm.html_repeats import host_spread, map_shards, with_totals
-from tallyward.llm.html_shards import Shard, Tokens
+from tallyward.llm.html_shards import REPEAT_TOKENS, Shard, Tokens
 from tallyward.llm.substring_dedup import _shuffles_released
 from tallyward.llm.text import or_empty
 from tallyward.operators.frames import named
@@ -36,6 +36,9 @@ TEMPLATE_SHARE = 0.7
 # A repeat is site-wide if it stands on this share of the pages that have its slot, and on at least
 # so many. A slot on less than half of all pages is judged as if it stood on half.
 SITE_WIDE_SHARE, SITE_WIDE_PAGES = 0.9, 8
+# Articles share phrases and quotations too. So in a marked article a repeat needs so many words,
+# and a slot must hold repeats on this share of the pages that have such an article.
+PASSAGE_WORDS, ARTICLE_SHARE = 8, 0.1
 # A page with less text of its own is a near copy, whose repeats say nothing about the template.
 ORIGINAL_SHARE = 0.2
 # A slot of a page with more of its text in links is a menu.
@@ -45,7 +48,7 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _SHARDS = "packed binary, size long, tokens long, pages array<struct<host: long, edition: long>>"
 _USAGE = (
-    "shard long, host long, edition long, slot long, needed double, "
+    "shard long, host long, edition long, slot long, article long, needed double, "
     "words long, repeated long, likely long, own long, repeats long"
 )
 _RESULT = "page_id long, url string, text string, n_template_blocks long"
@@ -61,12 +64,15 @@ def extract_main_text(
     do not change the result. Copies of an article count as one page, and a passage that a few
     articles share stays in all of them.
 
+    Only repeated runs of words are cut. In a block that is mostly template, gaps of fewer than
+    ``REPEAT_TOKENS`` words go with them, as they are its fields, such as a date or a page number.
+
     A null or textless page gives the empty text. Pages without a URL form one host. Repeated rows
     are each reported, ``page_id`` may be null, other columns are ignored, and no rows give no rows.
 
     Returns:
         For each row: the integer ``page_id``, ``url``, ``text``, and ``n_template_blocks``, the
-        number of blocks that the repeats showed to be template.
+        number of blocks that the repeats showed to be template from end to end.
     """
     limit_batches(pages.sparkSession)
     hosted = pages.select(
@@ -145,14 +151,15 @@ def _usage(row: dict) -> pa.Table:
     shard = Shard.unpacked(row)
     tokens, slots = Tokens.of(shard), shard.slots()
     words = tokens.per_block(tokens.is_word)
-    repeated = tokens.per_block(tokens.words_in(host_spread(tokens, row["totals"]) > 1))
-    keys, slot = np.unique(shard.slot, return_inverse=True)
+    article = _of_slots(shard, slots, _marked_article).astype(np.int64)
+    repeated = tokens.per_block(_repeated(tokens, host_spread(tokens, row["totals"]), article))
     places = {
         "shard": np.full(len(words), row["shard"]),
         "host": shard.host[shard.page],
         "edition": shard.edition[shard.page],
         "slot": shard.slot,
-        "needed": np.array([_pages_needed(slots[key]) for key in keys], float)[slot],
+        "article": article,
+        "needed": _of_slots(shard, slots, _pages_needed).astype(float),
     }
     counts = {
         "words": words,
@@ -184,28 +191,43 @@ def _judge_slots(usage: DataFrame, editions: DataFrame) -> DataFrame:
         return F.sum(F.when(is_original, per_copy))
 
     sums = [F.sum(name).alias(name) for name in ("words", "repeated", "repeats")]
-    filled = usage.groupBy(*edition, "slot", "needed").agg(*sums).join(editions, edition)
-    is_common = F.count_if(is_original & (F.col("repeats") > 0)) >= F.col("needed")
-    is_covered = in_originals("repeated") >= TEMPLATE_SHARE * in_originals("words")
-    slots = filled.groupBy("host", "slot", "needed").agg(
-        *named(with_slot=F.count("*"), is_template=holds(is_common & is_covered))
+    slot = ["slot", "article", "needed"]
+    filled = usage.groupBy(*edition, *slot).agg(*sums).join(editions, edition)
+    slots = filled.groupBy("host", *slot).agg(
+        *named(
+            with_slot=F.count("*"),
+            seen_on=F.count_if(is_original & (F.col("repeats") > 0)),
+            is_covered=holds(in_originals("repeated") >= TEMPLATE_SHARE * in_originals("words")),
+        )
     )
+    marked = usage.where(F.col("article") != ROOT.key).groupBy("host", "article")
+    articles = marked.agg(F.count_distinct("edition").alias("with_article"))
+    slots = slots.join(articles, ["host", "article"], "left")
+    needed = F.greatest("needed", ARTICLE_SHARE * F.col("with_article"))
+    is_template = F.col("is_covered") & (F.col("seen_on") >= needed)
     possible = F.greatest("with_slot", F.col("editions") / 2)
     everywhere = F.when(
         2 * F.col("originals") > F.col("editions"),
         F.greatest(F.lit(SITE_WIDE_PAGES), SITE_WIDE_SHARE * possible),
     ).otherwise(np.inf)
     sized = lookup(materialize(slots), materialize(hosts), ["host"], spread_by="slot")
-    return sized.select("host", "slot", "is_template", everywhere.alias("everywhere"))
+    return sized.select("host", "slot", *named(is_template=is_template, everywhere=everywhere))
 
 
 def _extract(row: dict) -> pa.Table:
     shard = Shard.unpacked(row)
-    slots, is_template = shard.slots(), _templates(shard, row)
+    tokens, slots = Tokens.of(shard), shard.slots()
+    is_cut = _template_words(shard, tokens, slots, row)
+    cuts, ends = tokens.per_block(is_cut), np.cumsum(tokens.sizes)
+    is_template = cuts == tokens.per_block(tokens.is_word)
     pages: list[list[Block]] = [[] for _ in shard.url]
     for at in np.flatnonzero(~is_template):
-        block = Block(slots[shard.slot[at]], shard.text[at], shard.link_chars[at])
-        pages[shard.page[at]].append(block)
+        text = whole = shard.text[at]
+        if cuts[at]:
+            is_kept = ~is_cut[ends[at] - tokens.sizes[at] + 1 : ends[at] - 1]
+            text = " ".join(compress(whole.split(" "), is_kept))
+        link_chars = shard.link_chars[at] * len(text) // len(whole)
+        pages[shard.page[at]].append(Block(slots[shard.slot[at]], text, link_chars))
     texts = [" ".join(block.text for block in compress(page, _in_article(page))) for page in pages]
     return pa.table(
         {
@@ -217,18 +239,46 @@ def _extract(row: dict) -> pa.Table:
     )
 
 
-def _templates(shard: Shard, row: dict) -> np.ndarray:
-    """Which of a shard's blocks belong to their host's template."""
-    tokens = Tokens.of(shard)
+def _template_words(shard: Shard, tokens: Tokens, slots: dict[int, Slot], row: dict) -> np.ndarray:
+    """For each token, whether it is a word of its host's template."""
     by_place = {(found["host"], found["slot"]): found for found in row["verdicts"] or []}
     verdicts = [by_place[place] for place in zip(shard.host[shard.page], shard.slot)]
     in_template_slot = np.array([verdict["is_template"] for verdict in verdicts], bool)
-    everywhere = np.repeat([verdict["everywhere"] for verdict in verdicts], tokens.sizes)
-    spread = host_spread(tokens, row["totals"])
-    words, repeated, site_wide = (
-        tokens.per_block(tokens.words_in(spread >= count)) for count in (1, 2, everywhere)
-    )
-    return in_template_slot & (2 * repeated >= words) | (site_wide >= TEMPLATE_SHARE * words)
+    per_token = partial(np.repeat, repeats=tokens.sizes)
+    spread, words = host_spread(tokens, row["totals"]), tokens.per_block(tokens.is_word)
+    repeated = _repeated(tokens, spread, _of_slots(shard, slots, _marked_article))
+    site_wide = tokens.words_in(spread >= per_token([found["everywhere"] for found in verdicts]))
+
+    in_repeat = per_token(in_template_slot & (2 * tokens.per_block(repeated) >= words))
+    in_site_wide = per_token(tokens.per_block(site_wide) >= TEMPLATE_SHARE * words)
+    is_cut = repeated & in_repeat | site_wide & in_site_wide | (_runs(site_wide) >= PASSAGE_WORDS)
+    is_left = tokens.is_word & ~is_cut
+    return is_cut | is_left & (in_repeat | in_site_wide) & (_runs(is_left) < REPEAT_TOKENS)
+
+
+def _repeated(tokens: Tokens, spread: np.ndarray, article: np.ndarray) -> np.ndarray:
+    """For each token, whether it is a word in a repeat that is long enough for its place."""
+    least = np.where(article == ROOT.key, 1, PASSAGE_WORDS)
+    return _runs(tokens.words_in(spread > 1)) >= np.repeat(least, tokens.sizes)
+
+
+def _runs(flags: np.ndarray) -> np.ndarray:
+    """For each flag, the length of the run of true ones that it is part of, or 0."""
+    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    sizes, lengths = edges[1::2] - edges[::2], np.zeros(len(flags), np.int64)
+    lengths[flags] = np.repeat(sizes, sizes)
+    return lengths
+
+
+def _of_slots(shard: Shard, slots: dict[int, Slot], trait: Callable[[Slot], float]) -> np.ndarray:
+    """For each block, a trait of its slot."""
+    keys, slot = np.unique(shard.slot, return_inverse=True)
+    return np.array([trait(slots[key]) for key in keys])[slot]
+
+
+def _marked_article(slot: Slot) -> int:
+    """The key of the outermost marked article around a slot, or else that of the root."""
+    return [ROOT, *(outer for outer in _ancestry(slot) if outer.article)][-1].key
 
 
 def _pages_needed(slot: Slot) -> float:

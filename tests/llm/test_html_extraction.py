@@ -131,6 +131,22 @@ def test_thinly_spread_notices_go_whatever_the_size_of_the_shards(spark, shard_p
     assert mapping(found, "page_id", "text") == articles | alone
 
 
+def test_only_template_runs_are_cut_and_what_a_few_articles_share_stays(spark):
+    plea, legal, quotation = (prose(seed, 12) for seed in ("plea", "legal", "quotation"))
+    rows, expected = [], {}
+    for at in range(60):
+        body, caption = prose(f"article{at}", 40), prose(f"caption{at}", 6)
+        quoted = [quotation] * (at < 3)
+        heading = ["What comes next"] * (at < 20)
+        html = (
+            f"<article><p>{body} {plea}</p><div>{caption} {legal}</div>"
+            f"<blockquote>{''.join(quoted)}</blockquote><h2>{''.join(heading)}</h2></article>"
+        )
+        rows.append((at, f"https://news.example/{at}", html))
+        expected[at] = " ".join([body, caption, *quoted, *heading])
+    assert mapping(extract_main_text(pages(spark, rows)), "page_id", "text") == expected
+
+
 @pytest.mark.parametrize("tag", ["article", "div"])
 def test_a_host_of_copies_keeps_its_article(spark, tag):
     rows = [
