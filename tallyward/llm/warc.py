@@ -12,6 +12,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from datetime import datetime
 from itertools import chain
 from urllib.parse import quote
@@ -45,7 +46,9 @@ _RECORD_DDL = (
     "archive string, offset long, length long, digest binary, record_id string, target_uri string"
 )
 _READ_BYTES = 2**20
+# Enough to recognise a header. A longer one is then read on to its blank line.
 _HEAD_BYTES = 2**12
+_BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _FIRST_LINES = re.compile(rb"WARC/[01]\.\d+\r\n[A-Za-z-]+:")
 
@@ -167,12 +170,16 @@ def _up_to(limit: int, first: bytes, rest: Iterator[bytes]) -> Iterator[bytes]:
 def _records(file: pa.NativeFile, archive: str, start: int, end: int) -> Iterator[dict]:
     """The records that begin in a split. The last of them may reach beyond it."""
     offset, head = (0, b"") if start == 0 else (None, b"")
-    headers = _headers(file, start, archive.endswith(".gz"))
+    compressed = archive.endswith(".gz")
+    headers = _headers(file, start, compressed)
     for next_offset, next_head in chain(headers, [(file.size(), None)]):
         if offset is not None and (next_offset > offset or next_head is None):
             digest = hashlib.sha256()
             for at in range(offset, next_offset, _READ_BYTES):
                 digest.update(file.read_at(min(_READ_BYTES, next_offset - at), at))
+            if head and _BLANK_LINE not in head:
+                head = _whole_header(file, offset, next_offset, compressed)
+            head = head.partition(_BLANK_LINE)[0]
             yield {
                 "archive": archive,
                 "offset": offset,
@@ -195,14 +202,37 @@ def _headers(file: pa.NativeFile, start: int, compressed: bool) -> Iterator[tupl
             head = data[match.start() : match.start() + _HEAD_BYTES]
             head = _inflated_head(head) if compressed else head
             if match.start() < _READ_BYTES and _FIRST_LINES.match(head):
-                yield base + match.start(), head.partition(b"\r\n\r\n")[0]
+                yield base + match.start(), head
+
+
+def _whole_header(file: pa.NativeFile, start: int, end: int, compressed: bool) -> bytes:
+    """Read a record up to its blank line. If damage comes first, give the complete lines."""
+    parts = (file.read_at(min(_HEAD_BYTES, end - at), at) for at in range(start, end, _HEAD_BYTES))
+    header = bytearray()
+    for part in _inflated(parts) if compressed else parts:
+        header += part
+        if _BLANK_LINE in header[-len(part) - len(_BLANK_LINE) :]:
+            return bytes(header)
+    return bytes(header).rpartition(b"\r\n")[0]
+
+
+def _inflated(parts: Iterable[bytes]) -> Iterator[bytes]:
+    """Inflate a gzip member as far as it is intact, in small steps since a failing one is lost."""
+    inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+    with suppress(zlib.error):
+        for part in parts:
+            while step := inflater.decompress(part, 16):
+                yield step
+                part = inflater.unconsumed_tail
+            if inflater.eof:
+                return
 
 
 def _inflated_head(member: bytes) -> bytes:
     """Inflate a gzip member up to the end of its WARC header, or as far as it is intact."""
     inflater, head = zlib.decompressobj(zlib.MAX_WBITS | 16), b""
     try:
-        while member and len(head) < _HEAD_BYTES and b"\r\n\r\n" not in head and not inflater.eof:
+        while member and len(head) < _HEAD_BYTES and _BLANK_LINE not in head and not inflater.eof:
             head += inflater.decompress(member, max(len(head), 64))
             member = inflater.unconsumed_tail
     except zlib.error:

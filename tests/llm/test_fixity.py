@@ -67,6 +67,20 @@ def test_splits_do_not_change_the_records(spark, tmp_path, split_bytes):
     ]
 
 
+def test_fields_are_read_from_headers_of_any_length(spark, tmp_path):
+    uris = [f"https://a.example/{prose(size, size).replace(' ', '/')}" for size in (1, 900, 250_000)]
+    parts = [
+        record(at).replace(b"\r\n", f"\r\nWARC-Target-URI: {uri}\r\n".encode(), 1)
+        for at, uri in enumerate(uris)
+    ]
+    packed = [gzip.compress(part, mtime=0) for part in parts]
+    files = {"a.warc": parts, "b.warc.gz": packed, "c.warc.gz": [flipped(p, -6) for p in packed]}
+    expected = [(name, f"<urn:{at}>", uri) for name in files for at, uri in enumerate(uris)]
+    found = list_records(spark, folder_of(tmp_path, files | {"cut.warc": [parts[1][:5000]]}))
+    fields = rows_of(found, "archive", "record_id", "target_uri")
+    assert fields == [*expected, ("cut.warc", None, None)]
+
+
 @pytest.mark.parametrize("session", ["spark", "large_spark"])
 def test_each_kind_of_damage_is_located(request, session, tmp_path):
     plain = [record(number) for number in range(200)]
