@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from tallyward.files import Location
-from tallyward.functions.csv_text import has_loose_quotes, plain_decimal
-from tallyward.functions.logic import quoted
+from tallyward.functions.csv_text import has_loose_quotes, plain_decimal, split_record, unquote
+from tallyward.functions.logic import holds, quoted
 from tallyward.functions.money import nan_to_null
+from tallyward.operators.joins import lookup
 from tallyward.schemas import DELIVERED_NAMES
+from tallyward.scratch import materialize
+from tallyward.sources.csv_records import read_records
 from tallyward.sources.tables import conform
 
 # RFC 4180. Spark's defaults would escape with backslashes, trim values and cut off microseconds.
@@ -41,11 +44,13 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
     """Read CSV files that share one header, binding their columns to ``schema`` by name.
 
-    Large files are split among tasks, unless a record spans lines; ``csv_records`` splits those
-    too. A malformed record is an error. For deliveries that may be dirty, use ``csv_lines``.
+    Large files are split among tasks, even if records span lines, as long as they follow RFC 4180.
+    A malformed record is an error. For deliveries that may be dirty, use ``csv_lines``.
     """
-    reader = spark.read.options(**READ_OPTIONS, multiLine=not _should_split(spark, path))
-    return conform(reader.csv(path), schema)
+    is_large = _has_large_file(spark, path)
+    by_lines = is_large and _lines_stand_alone(spark, path)
+    rows = spark.read.options(**READ_OPTIONS, multiLine=not by_lines).csv(path)
+    return conform(_by_records(rows, path) if is_large and not by_lines else rows, schema)
 
 
 def load_or_materialize(
@@ -68,12 +73,38 @@ def save_source(rows: DataFrame, location: Location) -> None:
     draft.rename_to(location)
 
 
-def _should_split(spark: SparkSession, path: str | list[str]) -> bool:
-    """Whether some file is too large for one task, and every line can be read by itself."""
-    lines, text = spark.read.text(path), F.col("value")
+def _has_large_file(spark: SparkSession, path: str | list[str]) -> bool:
+    """Whether some file is too large for one task."""
     task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     # The listing answers this filter, so small files are not read.
-    if lines.where(F.col("_metadata.file_size") > task_bytes).isEmpty():
-        return False
+    return not spark.read.text(path).where(F.col("_metadata.file_size") > task_bytes).isEmpty()
+
+
+def _lines_stand_alone(spark: SparkSession, path: str | list[str]) -> bool:
+    """Whether every line can be read by itself."""
+    lines, text = spark.read.text(path), F.col("value")
     # Reading by lines would skip one that holds only blanks and control characters.
     return lines.where(has_loose_quotes(text) | text.rlike(r"\A[\x00-\x20]++\z")).isEmpty()
+
+
+def _by_records(whole: DataFrame, path: str | list[str]) -> DataFrame:
+    """The rows of ``whole``, a scan with one task per file, read by many tasks.
+
+    Irregular input, such as stray quotes, differing headers or nested folders, is left to that
+    scan, so that the size of a file does not decide what is accepted.
+    """
+    spark, names, text = whole.sparkSession, whole.columns, F.col("line_text")
+    if len(spark.read.text(path, recursiveFileLookup=True).inputFiles()) != len(whole.inputFiles()):
+        return whole
+    records = materialize(read_records(spark, path).where(text != ""))
+    headers = materialize(records.groupBy("file_name").agg(F.min("line_id").alias("header_id")))
+    split = lookup(records, headers, ["file_name"], spread_by="line_id").select(
+        (F.col("line_id") == F.col("header_id")).alias("is_header"),
+        F.transform(split_record(text), unquote).alias("values"),
+    )
+    is_header, values = F.col("is_header"), F.col("values")
+    fits = F.when(is_header, values == F.lit(names)).otherwise(F.array_size(values) == len(names))
+    if not split.where(~holds(fits)).isEmpty():
+        return whole
+    fields = [F.nullif(F.get(values, at), F.lit("")).alias(name) for at, name in enumerate(names)]
+    return split.where(~is_header).select(fields)

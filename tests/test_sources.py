@@ -73,11 +73,8 @@ def test_csv_from_other_tools_is_bound_by_name(spark, tmp_path):
     assert rows.first().asDict() == {"desk": "NA", "txn_time": at(1), "account_id": "007"}
 
 
-@pytest.mark.parametrize(
-    ("last_memo", "is_split"),
-    [("plain", True), ("two\nlines", False), ("two\rlines", False), (" ", False)],
-)
-def test_a_large_file_is_split_if_each_line_stands_alone(spark, tmp_path, last_memo, is_split):
+@pytest.mark.parametrize("last_memo", ["plain", "two\nlines", "two\rlines", " "])
+def test_a_large_file_is_split_whether_or_not_each_line_stands_alone(spark, tmp_path, last_memo):
     memos = [row["memo"] for row in hostile_ledger()]
     memos = [memo for memo in memos if memo.strip(" \t\0") and not {"\r", "\n"} & set(memo)]
     memos += ["memo", last_memo]
@@ -87,7 +84,16 @@ def test_a_large_file_is_split_if_each_line_stands_alone(spark, tmp_path, last_m
     in_splits = session_with(spark, {"spark.sql.files.maxPartitionBytes": "4000"})
     rows = csv_files.load_or_materialize(in_splits, str(path), schemas.LEDGER, pytest.fail)
     assert rows_of(rows) == [(memo,) for memo in sorted(memos)]
-    assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_any_value_survives_the_splitting_of_one_large_file(spark, tmp_path):
+    original, path = frame(spark, "ledger", hostile_ledger()), str(tmp_path / "ledger")
+    csv_files.write_csv(original.coalesce(1), path)
+    in_splits = session_with(spark, {"spark.sql.files.maxPartitionBytes": "40000"})
+    rows = csv_files.read_csv(in_splits, path, schemas.LEDGER)
+    assert rows_of(rows) == rows_of(original)
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
 
 
 def test_a_source_is_produced_only_while_it_is_absent_or_unfinished(spark, tmp_path):
