@@ -104,8 +104,10 @@ def unmatched(
     return lookup(rows, parent.select(key).distinct(), [key], "left_anti", spread_by=spread_by)
 
 
-def with_maybe(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the boolean ``maybe``, which is false only if no row of ``members`` has the same keys.
+def with_maybe(
+    rows: DataFrame, members: DataFrame, keys: Sequence[str], flag: str = "maybe"
+) -> DataFrame:
+    """Add the boolean ``flag``, which is false only if no row of ``members`` has the same keys.
 
     ``rows`` are not shuffled. They pass a *sieve*: a one-hash Bloom filter that is kept as a table
     of 64-bit words and is always small enough to broadcast. The few rows that it lets through by
@@ -118,7 +120,7 @@ def with_maybe(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> Data
     sieve = members.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     joined = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
     is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
-    return joined.withColumn("maybe", is_set).drop("_word", "_bits")
+    return joined.withColumn(flag, is_set).drop("_word", "_bits")
 
 
 def sifted(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -96,7 +96,7 @@ def _by_records(whole: DataFrame, path: str | list[str]) -> DataFrame:
     spark, names, text = whole.sparkSession, whole.columns, F.col("line_text")
     if len(spark.read.text(path, recursiveFileLookup=True).inputFiles()) != len(whole.inputFiles()):
         return whole
-    records = materialize(read_records(spark, path).where(text != ""))
+    records = read_records(spark, path).where(text != "")
     headers = materialize(records.groupBy("file_name").agg(F.min("line_id").alias("header_id")))
     split = lookup(records, headers, ["file_name"], spread_by="line_id").select(
         (F.col("line_id") == F.col("header_id")).alias("is_header"),

@@ -17,7 +17,7 @@ from tallyward import schemas
 from tallyward.functions.csv_text import can_close_record, can_open_record, has_odd_quotes
 from tallyward.functions.logic import holds, or_zero
 from tallyward.operators.frames import named
-from tallyward.operators.joins import lookup
+from tallyward.operators.joins import with_maybe
 from tallyward.operators.ordered import following, latest, running, total_so_far
 from tallyward.scratch import materialize
 from tallyward.sources import csv_lines
@@ -68,22 +68,30 @@ def read_delivery(spark: SparkSession, path: str, source: CsvSource, position: s
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``csv_lines.read_lines``, with all lines of a record in one row."""
+    """Like ``csv_lines.read_lines``, with all lines of a record in one row.
+
+    The result rests on stored tables, so it can be read several times. Only lines that may be part
+    of a longer record are shuffled: its ends show by their quotes, and the rest pass a sieve.
+    """
     scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     lines = number_text_rows(csv_lines.locate_lines(scan), "line_id")
-    members = _spans(lines).select(
-        "first_id", F.explode(F.sequence("first_id", "last_id")).alias("line_id")
-    )
-    placed = lookup(lines, materialize(members), ["line_id"], spread_by="line_id")
+    spans = materialize(_spans(lines))
+    members = spans.withColumn("line_id", F.explode(F.sequence("first_id", "last_id")))
+    inner = members.where(~F.col("line_id").isin(F.col("first_id"), F.col("last_id")))
+    sieved = with_maybe(lines, inner, ["line_id"])
+    may_span = F.col("maybe") | has_odd_quotes(F.col("line_text"))
+    # Line numbers are stored so compactly that Spark would broadcast millions of them.
+    placed = sieved.where(may_span).join(members.hint("merge"), "line_id", "left")
     parts = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"]
     joined = (
-        placed.where(F.col("first_id").isNotNull())
-        .groupBy("file_name", "first_id")
+        placed.groupBy("file_name", F.coalesce("first_id", "line_id").alias("first_id"))
         .agg(F.array_join(parts, "\n").alias("line_text"))
         .withColumnRenamed("first_id", "line_id")
     )
-    records = placed.where(F.col("first_id").isNull()).drop("first_id").unionByName(joined)
-    return records.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+    records = sieved.where(~may_span).drop("maybe").unionByName(materialize(joined))
+    text = F.col("line_text")
+    trimmed = F.when(text.endswith("\r"), F.regexp_replace(text, r"\r\z", ""))
+    return records.withColumn("line_text", trimmed.otherwise(F.make_valid_utf8(text)))
 
 
 def _spans(lines: DataFrame) -> DataFrame:

@@ -136,3 +136,35 @@ def plan_metric(table, operator, metric):
             pending.append(node.plan())
         pending += [node.children().apply(at) for at in range(node.children().size())]
     return total
+
+
+def work_of(spark, action, operator, metric):
+    """Run the action, and list a row metric of each operator of that name in all its queries."""
+    bus = spark.sparkContext._jsc.sc().listenerBus()
+    history = spark._jsparkSession.sharedState().statusStore()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def newest():
+        bus.waitUntilEmpty()
+        return history.executionsList(history.executionsCount() - 1, 1).head().executionId()
+
+    spark.range(1).collect()
+    start, found = newest(), []
+    action()
+    for query in range(start + 1, newest() + 1):
+        values = dict(
+            entry.split(" -> ", 1)
+            for entry in history.executionMetrics(query).mkString("|").split("|")
+            if entry
+        )
+        for node in as_java(history.planGraph(query).allNodes()):
+            if node.name() == operator:
+                ids = [m.accumulatorId() for m in as_java(node.metrics()) if m.name() == metric]
+                found += [int(values.get(str(at), "0").replace(",", "")) for at in ids]
+    return found
+
+
+def whole_shuffles(spark, action, rows):
+    """How many shuffles of the action move more than half of ``rows`` rows."""
+    sizes = work_of(spark, action, "Exchange", "shuffle records written")
+    return sum(size > rows / 2 for size in sizes)
