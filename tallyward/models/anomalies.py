@@ -7,14 +7,16 @@ logarithm of how much less likely the transaction is than the account's most typ
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.logic import first_that_applies, or_zero
 from tallyward.operators.fact import is_flagged
-from tallyward.operators.frames import named
+from tallyward.operators.frames import named, union_all
 from tallyward.operators.joins import lookup
-from tallyward.operators.skew import settle
+from tallyward.operators.skew import find_hot_keys, settle
 
 HOURS_PER_BAND = 4
 # The general pattern weighs as much as this many of the account's own transactions.
@@ -25,6 +27,8 @@ PRIOR_VARIANCE = 1.5
 REVIEW_SCORE = 8.0
 # Logarithms are added up as exact decimals, so that scores do not depend on partitioning.
 _EXACT = "decimal(18,6)"
+# A task sorts about so many rows, once for each habit.
+ROWS_PER_TASK = 200_000
 
 HABITS = ("hour", "type", "country")
 
@@ -34,16 +38,22 @@ def anomaly_scores(fact: DataFrame, review_score: float = REVIEW_SCORE) -> DataF
 
     ``main_cause`` names the aspect that scores most. ``needs_review`` marks the rows that reach
     ``review_score`` although no compliance flag is set.
+
+    One shuffle by account serves all four aspects. The rows of hot accounts stay where they are,
+    and look their accounts' figures up.
     """
     shown = ("ledger_seq", "transaction_id", "account_id", "txn_time", "amount_usd")
     derived = named(is_flagged=is_flagged(), size=F.log1p(F.abs("amount_usd")), **_habit_values())
     rows = settle(fact.select(*shown, *derived))
-    compared = lookup(rows, settle(_amount_profiles(rows)), ["account_id"])
-    surprises = settle(_habit_surprises(rows))
-    for habit in HABITS:
-        own = surprises.where(F.col("habit") == habit).drop("habit")
-        own = own.withColumnsRenamed({"value": habit, "surprise": f"{habit}_surprise"})
-        compared = lookup(compared, own, ["account_id", habit], profile=rows)
+    count = rows.count()
+    share = (F.count("*") / count).alias("share")
+    shares = settle(_usage(rows).groupBy("habit", "value").agg(share))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, count // ROWS_PER_TASK)
+    hot = find_hot_keys(rows, ["account_id"])
+    ordinary = rows.where(~hot.is_hot()) if hot else rows
+    compared = _by_windows(ordinary.repartition(tasks, "account_id"), shares)
+    if hot:
+        compared = union_all([compared, _by_lookups(rows.where(hot.is_hot()), shares)])
 
     parts = {"amount": _amount_surprise()}
     parts |= {habit: F.col(f"{habit}_surprise") for habit in HABITS}
@@ -72,13 +82,49 @@ def _habit_values() -> dict[str, Column]:
     return dict(zip(HABITS, (band, F.col("transaction_type"), F.col("counterparty_country"))))
 
 
-def _amount_profiles(rows: DataFrame) -> DataFrame:
+def _by_windows(rows: DataFrame, shares: DataFrame) -> DataFrame:
+    """Add the account's amount profile and the surprise of each habit."""
+    account = Window.partitionBy("account_id")
+    for habit in HABITS:
+        uses = F.count("*").over(Window.partitionBy("account_id", habit))
+        shared = lookup(rows, _of_habit(shares, habit), [habit])
+        rows = shared.withColumn(f"{habit}_weight", _weight(uses)).drop("share")
+    weights = {f"{habit}_surprise": F.col(f"{habit}_weight") for habit in HABITS}
+    surprises = {name: F.log(F.max(own).over(account) / own) for name, own in weights.items()}
+    return rows.withColumns(surprises | _amount_profile(lambda total: total.over(account)))
+
+
+def _by_lookups(rows: DataFrame, shares: DataFrame) -> DataFrame:
+    """Like ``_by_windows``, without bringing an account's rows together."""
+    profiles = rows.groupBy("account_id").agg(*named(**_amount_profile()))
+    compared = lookup(rows, settle(profiles), ["account_id"])
+    surprises = settle(_habit_surprises(rows, shares))
+    for habit in HABITS:
+        own = _of_habit(surprises, habit).withColumnRenamed("surprise", f"{habit}_surprise")
+        compared = lookup(compared, own, ["account_id", habit], profile=rows)
+    return compared
+
+
+def _usage(rows: DataFrame) -> DataFrame:
+    return rows.unpivot("account_id", list(HABITS), "habit", "value")
+
+
+def _of_habit(table: DataFrame, habit: str) -> DataFrame:
+    return table.where(F.col("habit") == habit).drop("habit").withColumnRenamed("value", habit)
+
+
+def _weight(uses: Column) -> Column:
+    """An account's other uses of a value, blended with the value's ``share`` of all rows."""
+    return uses - 1 + PRIOR_WEIGHT * F.col("share")
+
+
+def _amount_profile(scope: Callable[[Column], Column] = lambda total: total) -> dict[str, Column]:
     size = F.col("size")
-    return rows.groupBy("account_id").agg(
-        F.count(size).alias("sizes"),
-        F.sum(size.cast(_EXACT)).cast("double").alias("size_sum"),
-        F.sum((size * size).cast(_EXACT)).cast("double").alias("square_sum"),
-    )
+    return {
+        "sizes": scope(F.count(size)),
+        "size_sum": scope(F.sum(size.cast(_EXACT))).cast("double"),
+        "square_sum": scope(F.sum((size * size).cast(_EXACT))).cast("double"),
+    }
 
 
 def _amount_surprise() -> Column:
@@ -90,14 +136,10 @@ def _amount_surprise() -> Column:
     return (size - mean) ** 2 / (2 * variance * (1 + 1 / others))
 
 
-def _habit_surprises(rows: DataFrame) -> DataFrame:
+def _habit_surprises(rows: DataFrame, shares: DataFrame) -> DataFrame:
     """For each account, habit and value that it used, the score of using it."""
-    usage = rows.unpivot("account_id", list(HABITS), "habit", "value")
-    uses = settle(usage.groupBy("account_id", "habit", "value").agg(F.count("*").alias("uses")))
-    share = (F.sum("uses") / rows.count()).alias("share")
-    shares = settle(uses.groupBy("habit", "value").agg(share))
-
-    weight = F.col("uses") - 1 + PRIOR_WEIGHT * F.col("share")
+    usage = _usage(rows).groupBy("account_id", "habit", "value")
+    uses, weight = settle(usage.agg(F.count("*").alias("uses"))), _weight(F.col("uses"))
     weighed = settle(lookup(uses, shares, ["habit", "value"], spread_by="account_id"))
     usual = weighed.groupBy("account_id", "habit").agg(F.max(weight).alias("most_usual"))
     return lookup(weighed, usual, ["account_id", "habit"], spread_by="value").select(
