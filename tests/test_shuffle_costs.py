@@ -3,6 +3,8 @@
 import pytest
 
 from tallyward.models.anomalies import anomaly_scores
+from tallyward.operators.fact import fact_from_raw
+from tallyward.plans import warehousing
 from tallyward.plans.books import Books
 from tallyward.scratch import materialize
 from tests import helpers
@@ -38,3 +40,22 @@ def test_anomaly_scores_shuffle_the_fact_rows_once(spark, session, bank_dir):
     assert whole_shuffles(spark, lambda: found.append(anomaly_scores(stored).toArrow()), ROWS) == 1
     none_hot = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"})
     assert_same_table(found[0], anomaly_scores(materialize(fact, none_hot)).toArrow())
+
+
+def shuffles_of(query, session, folder):
+    return whole_shuffles(session, lambda: query(session, folder).collect(), ROWS)
+
+
+def test_storing_the_fact_table_shuffles_the_ids_once_and_the_rows_once(session, bank_dir):
+    assert shuffles_of(warehousing.jurisdiction_exposure, session, bank_dir) == 2
+
+
+def test_fact_rows_by_account_are_the_same_whatever_comes_twice(spark, large_spark):
+    ledger = [txn(1), txn(1), txn(2, account_id=None), txn(3, amount=float("nan"))]
+    defects = [{"account_id": "unknown"}, {"currency": "XXX"}, {"amount": -1.0}, {}, {}]
+    ledger += [txn(10 + n, transaction_id=None, **defect) for n, defect in enumerate(defects)]
+    for session in (spark, large_spark):
+        tables = helpers.sources(session, ledger, map(account, ["A", "A", None]), RATES * 2)
+        grouped = fact_from_raw(*tables, by_account=True).toArrow()
+        assert sorted(grouped["ledger_seq"].to_pylist()) == [1, 2, 3, 13]
+        assert_same_table(grouped, fact_from_raw(*tables).toArrow())
