@@ -13,13 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyward.functions.logic import holds
+from tallyward.functions.logic import holds, or_zero
 from tallyward.functions.money import from_cents, sum_cents, to_cents
 from tallyward.functions.times import days, micros_between, time_block, to_micros
 from tallyward.operators.frames import named
 from tallyward.operators.joins import lookup
 from tallyward.operators.ordered import first_rows, following, running, total_so_far
-from tallyward.operators.skew import find_hot_keys, settle
+from tallyward.operators.skew import HotKeys, find_hot_keys, settle
 from tallyward.operators.trailing import Trailing, trailing_totals
 from tallyward.settings import DEFAULTS, Settings
 
@@ -85,19 +85,44 @@ def structuring_flags(
 ) -> DataFrame:
     """One row per account with a hit, describing its earliest.
 
-    One shuffle by account serves all steps for ordinary accounts. A hot account is reduced per
-    moment and per block before its rows meet. For ``profile``, see ``joins.lookup``.
+    For ``profile``, see ``joins.lookup``.
     """
-
-    def flags(rows: DataFrame) -> DataFrame:
-        return earliest_hits(moments(rows, settings), settings)
-
     rows = candidates(fact, settings).select("account_id", "txn_time", "amount_usd")
     hot = find_hot_keys(fact if profile is None else profile, ["account_id"])
+    return first_bursts(rows, F.lit(1), to_cents("amount_usd"), hot, settings)
+
+
+def first_bursts(
+    rows: DataFrame, row_count: Column, cents: Column, hot: HotKeys, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """``earliest_hits`` of rows that each stand for ``row_count`` candidates and may share a time.
+
+    An ordinary account is shuffled once and sorted once, and money is added up only in the window
+    that is reported. A ``hot`` one is reduced per moment and per block before its rows meet.
+    """
+    length = days(settings.structuring_window_days)
+    account = Window.partitionBy("account_id")
+
+    def count_until(age: int) -> Column:
+        frame = account.orderBy("_at").rangeBetween(Window.unboundedPreceding, -age)
+        return or_zero(F.sum(row_count).over(frame))
+
+    ordinary = rows.where(~hot.is_hot()) if hot else rows
+    count, total = F.sum(row_count), or_zero(F.sum(cents))
+    bursts = (
+        ordinary.repartition("account_id")
+        .withColumn("_at", to_micros("txn_time"))
+        .withColumn("transactions_in_window", count_until(0) - count_until(length))
+        .withColumn("window_end", F.min(F.when(is_hit(settings), F.col("txn_time"))).over(account))
+        .where((to_micros("window_end") - F.col("_at")).between(0, length - 1))
+        .groupBy("account_id", "window_end")
+        .agg(*named(transactions_in_window=count, total_amount_usd=from_cents(total)))
+    )
     if not hot:
-        return flags(rows.repartition("account_id"))
-    ordinary = rows.where(~hot.is_hot()).repartition("account_id")
-    return flags(ordinary).unionByName(flags(rows.where(hot.is_hot())))
+        return bursts
+    by_moment = rows.where(hot.is_hot()).groupBy("account_id", "txn_time")
+    timeline = by_moment.agg(*named(row_count=count, cents=total))
+    return bursts.unionByName(earliest_hits(timeline, settings))
 
 
 def rolling_activity(fact: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -129,3 +129,8 @@ def test_core_reports_scan_once_and_cut_repeats_before_the_shuffle(spark, awkwar
     assert plan.count("ledger.parquet") == 1
     assert "row_number(), 1, Partial" in plan
     assert "memo" not in plan
+
+
+def test_ordinary_accounts_are_sorted_once_for_their_flags(spark):
+    fact = materialize(fact_of(spark, map(txn, range(3))))
+    assert physical_plan(structuring_flags(fact)).count("Sort [") == 1
