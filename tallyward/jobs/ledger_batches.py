@@ -22,6 +22,7 @@ from tallyward.operators.accumulate import accumulate
 from tallyward.operators.fact import compile_fact, convert
 from tallyward.operators.frames import content_digest, named, union_all
 from tallyward.operators.joins import sifted
+from tallyward.operators.skew import find_hot_keys
 from tallyward.scratch import materialize
 from tallyward.settings import DEFAULTS, Settings
 from tallyward.sources import warehouse
@@ -163,16 +164,14 @@ def feed_structuring_alerts(batch: LedgerBatch) -> list[Write]:
     """
     store, settings = batch.target.store, batch.target.settings
     priced = convert(quarantine.accepted(batch.screened), batch.target.fx_rates, settings)
-    openings = structuring.opening_moments(structuring.moments(priced, settings), settings)
+    hot = find_hot_keys(batch.screened, ["account_id"])
+    openings = structuring.opening_rows(priced, hot, settings)
     times = {"at": to_micros("txn_time"), "period": time_block("txn_time", MOMENT_PERIOD)}
     timeline = fresh = materialize(openings.withColumns(times))
     if (remembered := store.read_if_present(OPEN_WINDOWS)) is not None:
-        timeline = (
-            union_all([fresh, _near(remembered, fresh, days(settings.structuring_window_days))])
-            .groupBy("account_id", "txn_time")
-            .agg(*named(row_count=F.sum("row_count"), cents=F.sum("cents")))
-        )
-    alerts = structuring.earliest_hits(timeline, settings)
+        near = _near(remembered, fresh, days(settings.structuring_window_days))
+        timeline = union_all([fresh, near])
+    alerts = structuring.first_bursts(timeline, F.col("row_count"), F.col("cents"), hot, settings)
     if (raised := store.read_if_present(warehouse.FLAGS, fresh.select("account_id"))) is not None:
         precedence = F.struct("window_end", (-F.col("transactions_in_window")).alias("fuller"))
         standing = raised.select("account_id", precedence.alias("standing"))

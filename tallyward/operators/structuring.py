@@ -54,6 +54,28 @@ def opening_moments(
     return first_rows(timeline, [*keys, block], ["txn_time"], count)
 
 
+def opening_rows(fact: DataFrame, hot: HotKeys, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ``opening_moments`` of fact rows, for ``first_bursts``.
+
+    Only in ``hot`` accounts are the candidates of a moment merged; the others need just one sort.
+    """
+    rows = candidates(fact, settings).select("account_id", "txn_time", "amount_usd")
+    block = time_block("txn_time", days(settings.structuring_window_days))
+    place = F.dense_rank().over(Window.partitionBy("account_id", block).orderBy("txn_time"))
+    figures = named(row_count=F.lit(1).cast("long"), cents=to_cents("amount_usd"))
+    ordinary = rows.where(~hot.is_hot()) if hot else rows
+    openings = (
+        ordinary.repartition("account_id")
+        .withColumn("_place", place)
+        .where(F.col("_place") <= settings.structuring_txn_count_threshold)
+        .select("account_id", "txn_time", *figures)
+    )
+    if not hot:
+        return openings
+    timeline = moments(rows.where(hot.is_hot()), settings)
+    return openings.unionByName(opening_moments(timeline, settings))
+
+
 def earliest_hits(
     timeline: DataFrame, settings: Settings = DEFAULTS, keys: Sequence[str] = ("account_id",)
 ) -> DataFrame:

@@ -2,11 +2,15 @@
 
 import pytest
 
+from tallyward.jobs import ledger_batches
 from tallyward.models.anomalies import anomaly_scores
 from tallyward.operators.fact import fact_from_raw
+from tallyward.operators.quarantine import screen
+from tallyward.operators.structuring import earliest_hits, moments
 from tallyward.plans import warehousing
 from tallyward.plans.books import Books
 from tallyward.scratch import materialize
+from tallyward.sources.warehouse import FLAGS
 from tests import helpers
 from tests.helpers import RATES, account, assert_same_table, at, session_with, txn, whole_shuffles
 
@@ -59,3 +63,17 @@ def test_fact_rows_by_account_are_the_same_whatever_comes_twice(spark, large_spa
         grouped = fact_from_raw(*tables, by_account=True).toArrow()
         assert sorted(grouped["ledger_seq"].to_pylist()) == [1, 2, 3, 13]
         assert_same_table(grouped, fact_from_raw(*tables).toArrow())
+
+
+def whole_batch(books):
+    screened = materialize(screen(books.ledger, books.accounts, books.fx_rates))
+    return ledger_batches.LedgerBatch(screened, books.new_target())
+
+
+def test_alerts_shuffle_a_batch_twice(session, bank_dir):
+    books = Books(session, bank_dir)
+    batch, feeds = whole_batch(books), [ledger_batches.feed_structuring_alerts]
+    assert whole_shuffles(session, lambda: batch.commit(feeds, "first"), ROWS) == 2
+    expected = earliest_hits(moments(books.fact)).toArrow()
+    assert len(expected) > 1
+    assert_same_table(batch.target.store.read(FLAGS).toArrow(), expected)
