@@ -145,7 +145,7 @@ def release_quarantine(target: LedgerTarget, feeds: Iterable[Feed] = ()) -> Data
             F.when(F.col(DEFECT).isNull(), F.col("amount_usd")).alias("amount_usd"),
         )
         store.commit(
-            warehouse.fact_write(batch.fact, "append"),
+            batch.fact_write(),
             warehouse.quarantine_write(still_held, "append", retires=CURABLE),
             Write(RELEASE_LOG, log),
             *batch.writes(feeds),

@@ -80,9 +80,11 @@ class LedgerBatch:
     @cached_property
     def fact(self) -> DataFrame:
         """The fact rows of the batch."""
-        target = self.target
-        clean = quarantine.accepted(self.screened)
-        return compile_fact(clean, target.accounts, target.fx_rates, target.settings)
+        return self._compiled(by_account=False)
+
+    def fact_write(self) -> Write:
+        """The write that appends the batch to the fact table."""
+        return warehouse.fact_write(self._compiled(by_account=True), "append", by_account=True)
 
     def writes(self, feeds: Iterable[Feed]) -> list[Write]:
         """What the feeds make of the batch."""
@@ -92,6 +94,11 @@ class LedgerBatch:
         """Store all feeds' writes and record the batch as done, in one commit."""
         self.target.store.commit(*self.writes(feeds), step=step)
 
+    def _compiled(self, by_account: bool) -> DataFrame:
+        target = self.target
+        tables = quarantine.accepted(self.screened), target.accounts, target.fx_rates
+        return compile_fact(*tables, target.settings, profile=self.screened, by_account=by_account)
+
 
 Feed = Callable[[LedgerBatch], list[Write]]
 
@@ -106,7 +113,7 @@ def feed_gate(batch: LedgerBatch) -> list[Write]:
 def feed_fact(batch: LedgerBatch) -> list[Write]:
     """Append clean rows to the fact table and the others to the quarantine; store the register."""
     return [
-        warehouse.fact_write(batch.fact, "append"),
+        batch.fact_write(),
         warehouse.quarantine_write(quarantine.quarantined(batch.screened), "append"),
         *batch.target.register_writes(),
     ]

@@ -77,3 +77,8 @@ def test_alerts_shuffle_a_batch_twice(session, bank_dir):
     expected = earliest_hits(moments(books.fact)).toArrow()
     assert len(expected) > 1
     assert_same_table(batch.target.store.read(FLAGS).toArrow(), expected)
+
+
+def test_a_batch_is_shuffled_once_on_its_way_to_the_fact_table(session, bank_dir):
+    batch, feeds = whole_batch(Books(session, bank_dir)), [ledger_batches.feed_fact]
+    assert whole_shuffles(session, lambda: batch.commit(feeds, "first"), ROWS) == 1
