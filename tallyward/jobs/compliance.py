@@ -179,8 +179,11 @@ class ComplianceRun:
         self._enforce_gate()
         inputs, checked = self.inputs, quarantine.accepted(self.audit.read(SCREENED))
         dimensions = inputs.accounts, inputs.fx_rates
-        fact = compile_fact(checked, *dimensions, self.settings, profile=inputs.ledger)
-        return [Write(warehouse.ACCOUNTS, inputs.accounts), warehouse.fact_write(fact)]
+        fact = compile_fact(
+            checked, *dimensions, self.settings, profile=inputs.ledger, by_account=True
+        )
+        register = Write(warehouse.ACCOUNTS, inputs.accounts)
+        return [register, warehouse.fact_write(fact, by_account=True)]
 
     def _analyse(self) -> list[Write]:
         totals = jurisdiction_totals(self._draft.table(warehouse.FACT))

@@ -19,6 +19,7 @@ from tallyward.operators.skew import (
     key_digest,
     key_types,
 )
+from tallyward.scratch import materialize
 
 # A sieve has at most this many rows of two longs, however many keys it holds.
 SIEVE_WORDS = 2**20
@@ -89,10 +90,29 @@ def salted_join(
 def mark_known(
     rows: DataFrame, parent: DataFrame, key: str, flag: str, *, profile: DataFrame | None = None
 ) -> DataFrame:
-    """Add the boolean ``flag``: whether ``parent`` holds the row's key, however often."""
+    """Add the boolean ``flag``: whether ``parent`` holds the row's key, however often.
+
+    Beyond the broadcast limit, rows are looked up in the usually few keys that ``parent`` lacks.
+    """
     known = parent.select(key).distinct().withColumn(flag, F.lit(True))
-    marked = lookup(rows, known, [key], profile=profile)
-    return marked.withColumn(flag, F.col(flag).isNotNull())
+    if rows.isStreaming or is_small(known):
+        marked = lookup(rows, known, [key], profile=profile)
+        return marked.withColumn(flag, F.col(flag).isNotNull())
+    _require_same_key_types(rows, known, [key])
+    unknown = materialize(join_null_safe(rows.select(key).distinct(), known, [key], "left_anti"))
+    marked = lookup(rows, unknown.withColumn(flag, F.lit(False)), [key], profile=profile)
+    return marked.withColumn(flag, F.col(flag).isNull())
+
+
+def lookup_rare(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], *, profile: DataFrame | None = None
+) -> DataFrame:
+    """A left ``lookup`` in a stored table that few rows match. Only about those are shuffled."""
+    if is_small(table):
+        return lookup(rows, table, keys)
+    likely, others = set_apart(rows, table, keys)
+    found = lookup(likely, table, keys, profile=rows if profile is None else profile)
+    return found.unionByName(others, allowMissingColumns=True)
 
 
 def matched(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.logic import first_that_applies, holds
 from tallyward.functions.money import nan_to_null
 from tallyward.operators.frames import named
-from tallyward.operators.joins import join_null_safe, lookup, mark_known, sifted
+from tallyward.operators.joins import join_null_safe, lookup_rare, mark_known, sifted
 from tallyward.operators.ordered import first_rows
 from tallyward.scratch import materialize
 from tallyward.settings import DEFAULTS, Settings
@@ -100,7 +100,7 @@ def mark_repeats(
 
     The ids are stored first. They are usually few, and their true size then allows a broadcast.
     """
-    compared = lookup(rows, materialize(contested), ["transaction_id"], profile=profile)
+    compared = lookup_rare(rows, materialize(contested), ["transaction_id"], profile=profile)
     is_repeat = holds(F.col("is_contested")) & ~F.col("ledger_seq").eqNullSafe(F.col("winner_seq"))
     return compared.withColumn("is_repeat", is_repeat).drop(*CONTEST_COLUMNS)
 
@@ -173,7 +173,7 @@ def first_per_id(rows: DataFrame) -> DataFrame:
 def clean(
     ledger: DataFrame, accounts: DataFrame, fx_rates: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The same rows as ``accepted(screen(...))``, from a single scan of the ledger."""
+    """The same rows as ``accepted(screen(...))``, without its pass to find the contested ids."""
     return first_per_id(accepted(screen_rows(ledger, accounts, fx_rates, settings)))
 
 

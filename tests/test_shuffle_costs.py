@@ -7,7 +7,7 @@ from tallyward.models.anomalies import anomaly_scores
 from tallyward.operators.fact import fact_from_raw
 from tallyward.operators.quarantine import screen
 from tallyward.operators.structuring import earliest_hits, moments
-from tallyward.plans import warehousing
+from tallyward.plans import runs, warehousing
 from tallyward.plans.books import Books
 from tallyward.scratch import materialize
 from tallyward.sources.warehouse import FLAGS
@@ -82,3 +82,7 @@ def test_alerts_shuffle_a_batch_twice(session, bank_dir):
 def test_a_batch_is_shuffled_once_on_its_way_to_the_fact_table(session, bank_dir):
     batch, feeds = whole_batch(Books(session, bank_dir)), [ledger_batches.feed_fact]
     assert whole_shuffles(session, lambda: batch.commit(feeds, "first"), ROWS) == 1
+
+
+def test_a_run_shuffles_the_ids_three_times_and_rows_and_candidates_once(session, bank_dir):
+    assert shuffles_of(runs.compliance_run, session, bank_dir) == 5
