@@ -17,6 +17,8 @@ from tallyward.files import TemporaryFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Modest row groups let many tasks share the reading of what a few tasks wrote.
 SPLITTABLE_PARQUET = {"parquet.block.row.count.limit": "100000"}
+# For tables as large as a whole delivery.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 _block_folders: ContextVar[list[TemporaryFolder]] = ContextVar("block_folders")
 
@@ -38,15 +40,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return TemporaryFolder(spark, shared_folder(spark), label).path
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, **options: str) -> DataFrame:
     """Compute ``rows`` once into a temporary table, to be read by ``spark`` or their own session.
 
     The table lasts until the enclosing ``temporary_tables`` block ends, or else the process.
+    ``options`` go to the Parquet writer.
     """
     spark = spark or rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark))
     _block_folders.get([]).append(folder)
-    rows.write.options(**SPLITTABLE_PARQUET).mode("append").parquet(folder.path)
+    rows.write.options(**SPLITTABLE_PARQUET, **options).mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 

@@ -3,6 +3,8 @@
 The input has one row per line: ``line_id`` (reading order), ``file_name`` and ``line_text``. Each
 file's first line is its header, and columns are bound by name, so files may differ in layout.
 Every other non-empty line is either accepted as a typed row or rejected with a reason.
+
+Several calls on the same lines can share their ``file_headers``, given as ``headers``.
 """
 
 from __future__ import annotations
@@ -68,10 +70,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_text_rows(locate_lines(spark.read.text(path)), "line_id")
 
 
-def check_headers(lines: DataFrame, source: CsvSource) -> DataFrame:
+def check_headers(
+    lines: DataFrame, source: CsvSource, headers: DataFrame | None = None
+) -> DataFrame:
     """One row per file: the required columns that it lacks, and how many records it holds."""
     failing_count = F.array_size("missing").cast("long")
-    return _headers(lines, source).select(
+    headers = file_headers(lines, source) if headers is None else headers
+    return headers.select(
         F.lit(source.name).alias("source_table"),
         "file_name",
         F.array_join("missing", ",").alias("missing_columns"),
@@ -80,9 +85,11 @@ def check_headers(lines: DataFrame, source: CsvSource) -> DataFrame:
     )
 
 
-def delivered_columns(lines: DataFrame, source: CsvSource) -> tuple[list[str], list[str]]:
+def delivered_columns(
+    lines: DataFrame, source: CsvSource, headers: DataFrame | None = None
+) -> tuple[list[str], list[str]]:
     """The headers that any file has, in their order, and the required columns that any lacks."""
-    headers = settle(_headers(lines, source))
+    headers = settle(file_headers(lines, source)) if headers is None else headers
     places = headers.select(F.posexplode("names")).groupBy("col").agg(F.min("pos").alias("pos"))
     found = [row.col for row in places.orderBy("pos", "col").take(MAX_COLUMNS + 1)]
     if len(found) > MAX_COLUMNS:
@@ -91,14 +98,15 @@ def delivered_columns(lines: DataFrame, source: CsvSource) -> tuple[list[str], l
     return found, [name for name in source.required if _header_name(name) in lacking]
 
 
-def parse_lines(lines: DataFrame, source: CsvSource) -> DataFrame:
+def parse_lines(lines: DataFrame, source: CsvSource, headers: DataFrame | None = None) -> DataFrame:
     """Every record with its typed columns and, if it cannot be accepted, the first ``reason``.
 
     Only an empty field is null, and nothing is trimmed: the country ``NA`` and leading zeros stay.
     """
-    headers = [*(_header_name(field.name) for field in source.fields), *source.extras]
-    positions = [F.array_position("names", header) for header in headers]
-    layouts = _headers(lines, source).select(
+    headers = file_headers(lines, source) if headers is None else headers
+    wanted = [*(_header_name(field.name) for field in source.fields), *source.extras]
+    positions = [F.array_position("names", header) for header in wanted]
+    layouts = headers.select(
         "file_name",
         "header_id",
         (F.array_size("missing") > 0).alias("lacks_column"),
@@ -144,13 +152,17 @@ def rejected_lines(parsed: DataFrame, source: CsvSource) -> DataFrame:
     return rejected.select(source_table, *schemas.CSV_LINES.names, "reason")
 
 
-def _headers(lines: DataFrame, source: CsvSource) -> DataFrame:
+def file_headers(lines: DataFrame, source: CsvSource) -> DataFrame:
     """One row per file with its header's ``names``, and the required ones that are ``missing``."""
+    # Spark sorts the input of an aggregate that holds text, so only the first lines go into one.
+    extent = named(line_id=F.min("line_id"), filled=F.count_if(F.col("line_text") != ""))
+    starts = settle(lines.groupBy("file_name").agg(*extent))
+    firsts = lookup(lines, starts, ["file_name", "line_id"], "inner", spread_by="line_id")
     header = F.min_by("line_text", "line_id")
-    files = lines.groupBy("file_name").agg(
+    files = firsts.groupBy("file_name").agg(
         F.min("line_id").alias("header_id"),
         without_byte_order_mark(header).alias("header"),
-        (F.count_if(F.col("line_text") != "") - (header != "").cast("int")).alias("record_count"),
+        (F.max("filled") - (header != "").cast("int")).alias("record_count"),
     )
     required = F.lit([_header_name(name) for name in source.required])
     names = F.coalesce(F.transform(split_record(F.col("header")), unquote), F.array())

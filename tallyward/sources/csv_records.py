@@ -19,7 +19,7 @@ from tallyward.functions.logic import holds, or_zero
 from tallyward.operators.frames import named
 from tallyward.operators.joins import with_maybe
 from tallyward.operators.ordered import following, latest, running, total_so_far
-from tallyward.scratch import materialize
+from tallyward.scratch import COMPACT_PARQUET, materialize
 from tallyward.sources import csv_lines
 from tallyward.sources.csv_lines import CsvSource
 from tallyward.sources.reading_order import number_text_rows
@@ -45,13 +45,16 @@ class Delivery(NamedTuple):
 
 def read_delivery(spark: SparkSession, path: str, source: CsvSource, position: str) -> Delivery:
     """Read a file, folder or glob, putting each record's reading order in ``position``."""
-    records = materialize(read_records(spark, path))
-    found, lacking = csv_lines.delivered_columns(records, source)
+    records = read_records(spark, path)
+    headers = materialize(csv_lines.file_headers(records, source))
+    found, lacking = csv_lines.delivered_columns(records, source, headers)
     declared = [field.name for field in source.fields]
     expected = [schemas.DELIVERED_NAMES.get(name, name) for name in declared]
     extras = tuple(name for name in found if name not in expected)
     lenient = replace(source, strict=False, extras=extras)
-    parsed = materialize(csv_lines.parse_lines(records, lenient))
+    typed = csv_lines.parse_lines(records, lenient, headers)
+    rejected_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+    parsed = materialize(typed.withColumn("line_text", rejected_text), **COMPACT_PARQUET)
 
     columns = [F.col("line_id").alias(position), *(n for n in declared if n not in lacking)]
     taken = {"", position, *declared}
@@ -63,7 +66,7 @@ def read_delivery(spark: SparkSession, path: str, source: CsvSource, position: s
     return Delivery(
         csv_lines.accepted_rows(parsed).select(columns),
         csv_lines.rejected_lines(parsed, source),
-        csv_lines.check_headers(records, source),
+        csv_lines.check_headers(records, source, headers),
     )
 
 

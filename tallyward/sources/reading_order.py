@@ -13,7 +13,7 @@ from tallyward.functions.logic import quoted
 from tallyward.operators.frames import named
 from tallyward.operators.joins import lookup
 from tallyward.operators.ordered import running, total_so_far
-from tallyward.scratch import materialize
+from tallyward.scratch import COMPACT_PARQUET, materialize
 
 _CHUNK = ["_file", "_chunk"]
 
@@ -36,7 +36,8 @@ def number_text_rows(scan: DataFrame, name: str) -> DataFrame:
     Such a row's place is only known relative to the chunk that a task read. The scan is stored, so
     that the numbers hold even if the files would be cut differently next time.
     """
-    return _number(materialize(scan.withColumn("_row", F.monotonically_increasing_id())), name)
+    placed = scan.withColumn("_row", F.monotonically_increasing_id())
+    return _number(materialize(placed, **COMPACT_PARQUET), name)
 
 
 def _number(placed: DataFrame, name: str) -> DataFrame:

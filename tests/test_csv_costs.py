@@ -1,6 +1,9 @@
 """What reading CSV records moves and stores."""
 
-from tallyward.sources import csv_records
+from random import Random
+from unittest.mock import patch
+
+from tallyward.sources import csv_lines, csv_records
 from tests.helpers import rows_of, work_of
 
 
@@ -13,3 +16,18 @@ def test_records_that_span_lines_are_not_listed_on_the_driver(spark, tmp_path):
         assert [text for _, text in rows_of(found, "line_id", "line_text")] == records
 
     assert 0 < max(work_of(spark, read, "BroadcastExchange", "number of output rows")) < 10
+
+
+def test_a_delivery_is_stored_once_as_lines_and_once_as_rows(spark, tmp_path):
+    # Made-up memos of random digits, of which each stored copy takes at least half the file's size.
+    noise = Random(0)
+    records = [f"T{n},A,1,USD,2025-01-01,{noise.randbytes(500).hex()}" for n in range(1000)]
+    path, shared = tmp_path / "ledger.csv", tmp_path / "shared"
+    header = "transaction_id,account_id,amount,currency,timestamp,memo"
+    path.write_text("\n".join([header, *records]))
+    with patch("tallyward.scratch.shared_folder", return_value=str(shared)):
+        delivery = csv_records.read_delivery(spark, str(path), csv_lines.LEDGER_CSV, "ledger_seq")
+    assert delivery.rows.count() == 1000
+    assert rows_of(delivery.headers, "record_count") == [(1000,)]
+    stored = sum(part.stat().st_size for part in shared.rglob("*.parquet"))
+    assert stored < 1.4 * path.stat().st_size
