@@ -81,7 +81,8 @@ def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     books = Books(spark, data_dir)
     target = books.new_target()
-    target.store.commit(fact_write(books.fact), quarantine_write(books.quarantined))
+    facts = fact_write(books.fact_by_account, by_account=True)
+    target.store.commit(facts, quarantine_write(books.quarantined))
     updated = replace(target, accounts=books.updated_accounts, fx_rates=books.updated_rates)
     return incremental.release_quarantine(updated)
 

@@ -7,7 +7,7 @@ from tallyward.models.anomalies import anomaly_scores
 from tallyward.operators.fact import fact_from_raw
 from tallyward.operators.quarantine import screen
 from tallyward.operators.structuring import earliest_hits, moments
-from tallyward.plans import runs, warehousing
+from tallyward.plans import maintenance, runs, warehousing
 from tallyward.plans.books import Books
 from tallyward.scratch import materialize
 from tallyward.sources.warehouse import FLAGS
@@ -29,6 +29,7 @@ def bank_dir(tmp_path_factory):
         ledger[n]["transaction_id"] = repeated
     accounts = [account(f"A{n}") for n in range(ACCOUNTS)]
     folder = tmp_path_factory.mktemp("bank")
+    helpers.write_tables(folder, account_updates=[], fx_quotes=[])
     return helpers.write_tables(folder, ledger=ledger, accounts=accounts, fx_rates=RATES)
 
 
@@ -86,3 +87,7 @@ def test_a_batch_is_shuffled_once_on_its_way_to_the_fact_table(session, bank_dir
 
 def test_a_run_shuffles_the_ids_three_times_and_rows_and_candidates_once(session, bank_dir):
     assert shuffles_of(runs.compliance_run, session, bank_dir) == 5
+
+
+def test_filling_and_releasing_the_quarantine_shuffles_whole_rows_once(session, bank_dir):
+    assert shuffles_of(maintenance.quarantine_release, session, bank_dir) == 3
