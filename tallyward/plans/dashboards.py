@@ -28,7 +28,7 @@ def bi_exports(spark: SparkSession, data_dir: str, export_dir: str | None = None
     books = Books(spark, data_dir)
     folder = exports.ExportFolder(spark, export_dir or new_folder(spark, "exports"))
     with temporary_tables():
-        fact = materialize(books.fact)
+        fact = materialize(books.fact_by_account)
         totals = exposure.jurisdiction_totals(fact)
         extracts = exports.csv_extracts(fact, totals, *books.summary_and_flags(fact))
         folder.replace(extracts)

@@ -7,7 +7,7 @@ from tallyward.models.anomalies import anomaly_scores
 from tallyward.operators.fact import fact_from_raw
 from tallyward.operators.quarantine import screen
 from tallyward.operators.structuring import earliest_hits, moments
-from tallyward.plans import maintenance, runs, warehousing
+from tallyward.plans import dashboards, maintenance, runs, warehousing
 from tallyward.plans.books import Books
 from tallyward.scratch import materialize
 from tallyward.sources.warehouse import FLAGS
@@ -91,3 +91,11 @@ def test_a_run_shuffles_the_ids_three_times_and_rows_and_candidates_once(session
 
 def test_filling_and_releasing_the_quarantine_shuffles_whole_rows_once(session, bank_dir):
     assert shuffles_of(maintenance.quarantine_release, session, bank_dir) == 3
+
+
+def test_exports_rank_only_the_rows_whose_id_may_repeat(session, bank_dir):
+    def export():
+        dashboards.bi_exports(session, bank_dir)
+
+    ranked = helpers.work_of(session, export, "WindowGroupLimit", "number of output rows")
+    assert 0 < max(ranked) < ROWS / 10
