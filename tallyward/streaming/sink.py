@@ -16,9 +16,11 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A change log keeps frequent commits short. A query that soon ends never gets to fold it into a
+# snapshot, though, so that each start would have to replay the changes of all earlier ones.
+CHANGE_LOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def start(
@@ -55,7 +57,8 @@ def start(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    with _unless_set(stream.sparkSession, STATE_SETTINGS):
+    settings = STATE_SETTINGS | {CHANGE_LOG_SETTING: "true" if interval else "false"}
+    with _unless_set(stream.sparkSession, settings):
         return writer.option("checkpointLocation", f"{store.root}/checkpoints/{name}").start()
 
 

@@ -1,0 +1,22 @@
+"""What a stream leaves behind for its next start."""
+
+from pathlib import Path
+
+from tallyward.jobs.ledger_batches import LedgerTarget, feed_fact
+from tallyward.sources.warehouse import FACT
+from tallyward.streaming.ledger import start_ledger_stream
+from tallyward.streaming.replay import replay
+from tests.helpers import rows_of, sources, txn
+
+
+def test_a_scheduled_stream_resumes_without_replaying_its_history(spark, store, tmp_path):
+    ledger, *dimensions = sources(spark, [txn(1), txn(2), txn(3, transaction_id="T1"), txn(4)])
+    target = LedgerTarget(store, *dimensions)
+
+    def start(stream):
+        return start_ledger_stream(stream, target, [feed_fact])
+
+    replay(ledger, "ledger_seq", str(tmp_path / "landing"), start, deliveries=2)
+    assert rows_of(store.read(FACT), "ledger_seq") == [(1,), (2,), (4,)]
+    assert list(Path(store.root).rglob("2.zip"))
+    assert not list(Path(store.root).rglob("*.changelog"))
