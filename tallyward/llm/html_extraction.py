@@ -27,7 +27,7 @@ from tallyward.llm.substring_dedup import _shuffles_released
 from tallyward.llm.text import or_empty
 from tallyward.operators.frames import named
 from tallyward.operators.joins import lookup
-from tallyward.scratch import materialize
+from tallyward.scratch import materialize, materialize_by
 
 SHARD_PAGES = 200
 SHARD_BYTES = 4 * 2**20
@@ -86,7 +86,7 @@ def extract_main_text(
     )
     cut = partial(_shards, shard_pages=shard_pages, shard_bytes=shard_bytes)
     parsed = hosted.sortWithinPartitions("host").mapInArrow(cut, _SHARDS)
-    shards = materialize(parsed.withColumn("shard", F.monotonically_increasing_id()))
+    shards = materialize_by(parsed.withColumn("shard", F.monotonically_increasing_id()), "shard")
     with _shuffles_released(pages.sparkSession):
         held = shards.select("shard", F.inline("pages")).groupBy("shard", "host", "edition").count()
         sizes = named(copies=F.sum("count"), shards=F.count("*"))

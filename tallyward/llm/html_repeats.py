@@ -51,7 +51,8 @@ def with_totals(shards: DataFrame, scattered: DataFrame) -> DataFrame:
     buckets = max(LEAST_BUCKETS, tokens // (TURNS * BUCKET_WINDOWS))
     listed = materialize(scattered.groupBy("shard").agg(F.collect_list("edition").alias("shared")))
     senders = shards.select("shard", "packed", "size")
-    marked, replies = senders.join(listed, "shard", "left"), []
+    # Merging reads the shards with a task per stored bucket, not one per few small files.
+    marked, replies = senders.join(listed.hint("merge"), "shard", "left"), []
     for turn in range(TURNS):
         sent = map_shards(marked, partial(_sightings, turn=turn, buckets=buckets), _SIGHTINGS)
         summed = sent.groupBy("bucket").applyInArrow(_totals, "shard long, totals binary")

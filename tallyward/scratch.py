@@ -6,6 +6,7 @@ A written table cuts lineage, outlives any executor and gives Spark a true size
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -47,12 +48,25 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, **options: s
     ``options`` go to the Parquet writer.
     """
     spark = spark or rows.sparkSession
-    folder = TemporaryFolder(spark, shared_folder(spark))
-    _block_folders.get([]).append(folder)
+    folder = _table_folder(spark)
     rows.write.options(**SPLITTABLE_PARQUET, **options).mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def materialize_by(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``materialize``, in buckets of ``key``: joins on it then shuffle only the other side.
+
+    Spark learns of buckets through its catalog, where the table has a name until it is opened.
+    """
+    spark, name = rows.sparkSession, f"tallyward_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+    try:
+        writer.saveAsTable(name, "parquet", path=_table_folder(spark).uri)
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 @contextmanager
 def temporary_tables() -> Iterator[None]:
     """Remove the tables that ``materialize`` made within the block when the block ends."""
@@ -64,3 +78,9 @@ def temporary_tables() -> Iterator[None]:
         _block_folders.reset(token)
         for folder in folders:
             folder.discard()
+
+
+def _table_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    _block_folders.get([]).append(folder)
+    return folder
