@@ -18,6 +18,7 @@ from tallyward.operators.skew import (
     is_small,
     key_digest,
     key_types,
+    tasks_to_sort,
 )
 from tallyward.scratch import materialize
 
@@ -58,25 +59,35 @@ def lookup(
             Without one, all keys of a stream are salted.
         grouped: leave the rows of each key in one task, or in a few if it is hot. That takes
             exactly one shuffle of ``rows``, before they get wider, whatever the table's size.
+            The number of tasks grows with the rows, so that each can sort its own in memory.
     """
     _require_same_key_types(rows, table, keys)
     if is_small(table):
         return join_null_safe(rows.hint("rebalance", *keys) if grouped else rows, table, keys, how)
-    hot = find_hot_keys(rows if profile is None else profile, keys)
-    return salted_join(rows, table, hot, how, spread_by, grouped)
+    profile = rows if profile is None else profile
+    tasks = tasks_to_sort(profile, rows, table) if grouped else None
+    hot = find_hot_keys(profile, keys, tasks=tasks)
+    return salted_join(rows, table, hot, how, spread_by, grouped, tasks)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, hot: HotKeys, how: str, spread_by: str, grouped: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    hot: HotKeys,
+    how: str,
+    spread_by: str,
+    grouped: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join on ``hot.keys``, cutting a hot key's rows into pieces that each get the table's row.
 
     The salt is a hash, so a retried task sends every row where the first attempt did. If the table
     fits into the tasks' memory it is hashed there, which spares sorting the large side.
+    ``tasks`` takes the place of the session's number of shuffle partitions.
     """
     keys = list(hot.keys)
     # A hint would keep Spark from broadcasting a table that is small once its columns are pruned.
-    if fits_hash_join(table) and (grouped or not is_small(table.select(*keys))):
+    if fits_hash_join(table, tasks) and (grouped or not is_small(table.select(*keys))):
         table = table.hint("shuffle_hash")
     elif grouped:
         table = table.hint("merge")
@@ -84,6 +95,8 @@ def salted_join(
         keys.append(_SALT)
         rows = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), hot.piece_count()))
         table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.piece_count() - 1)))
+    if tasks:
+        return _join_in_tasks(rows, table, keys, how, tasks).drop(_SALT)
     return join_null_safe(rows, table, keys, how).drop(_SALT)
 
 
@@ -162,6 +175,21 @@ def set_apart(
     return marked.where(maybe).drop("_maybe"), marked.where(~maybe).drop("_maybe")
 
 
+def _join_in_tasks(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, tasks: int
+) -> DataFrame:
+    """``join_null_safe`` in a given number of tasks.
+
+    Structs are equal if their fields are, null ones too. Unlike a null-safe comparison, theirs
+    lets Spark see that both sides are already partitioned for the join.
+    """
+    aliases = {key: f"_right_{key}" for key in keys}
+    fields = ", ".join(f"key_{n}: {kind}" for n, kind in enumerate(key_types(left, keys)))
+    ours, theirs = (F.struct(*side).cast(f"struct<{fields}>") for side in (keys, aliases.values()))
+    renamed = right.withColumnsRenamed(aliases).repartition(tasks, theirs)
+    return left.repartition(tasks, ours).join(renamed, ours == theirs, how).drop(*aliases.values())
+
+
 def _require_same_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
     ours, theirs = key_types(left, keys), key_types(right, keys)
     if ours != theirs:

@@ -25,6 +25,8 @@ TINY_SHARE = 0.1
 HASH_BYTES_PER_TASK = 16 * 2**20
 # A stream cannot be measured, so each of its keys is cut into this many pieces.
 STREAM_PIECES = 16
+# About how many times smaller rows are in a shuffle than in memory.
+SHUFFLE_COMPRESSION = 4
 
 _INTEGERS = ("tinyint", "smallint", "int", "bigint")
 # What has been found out about each table, so that a job probes it only once.
@@ -82,9 +84,24 @@ def is_small(rows: DataFrame, share: float = 1) -> bool:
     return _estimated_bytes(rows) <= share * limit
 
 
-def fits_hash_join(rows: DataFrame) -> bool:
+def fits_hash_join(rows: DataFrame, tasks: int | None = None) -> bool:
     """Tell whether each task of a shuffle can hold an even share of ``rows`` in memory."""
-    return _estimated_bytes(rows) <= HASH_BYTES_PER_TASK * _shuffle_tasks(rows)
+    return _estimated_bytes(rows) <= HASH_BYTES_PER_TASK * (tasks or _shuffle_tasks(rows))
+
+
+def tasks_to_sort(rows: DataFrame, *joined: DataFrame) -> int | None:
+    """How many tasks give each the session's advisory partition size of ``rows`` to sort.
+
+    Each row counts as wide as the ``joined`` tables together. None if the session's shuffle
+    partitions are enough: Spark merges those that are too small, but never adds any.
+    """
+    if rows.isStreaming or is_small(rows, TINY_SHARE):
+        return None
+    spark, setting = rows.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    size = rows.count() * sum(table._jdf.schema().defaultSize() for table in joined)
+    tasks = math.ceil(size / SHUFFLE_COMPRESSION / as_bytes(spark.conf.get(setting)))
+    return tasks if tasks > _shuffle_tasks(rows) else None
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -92,25 +109,28 @@ def settle(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows, TINY_SHARE) else materialize(rows)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], task_share: float = 0.5) -> HotKeys:
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], task_share: float = 0.5, tasks: int | None = None
+) -> HotKeys:
     """Estimate which values of ``keys`` would fill more than ``task_share`` of a shuffle's task.
 
     There can only be a few of them per shuffle partition, which bounds what is collected.
+    ``tasks`` is the number of those partitions, if it is not the session's.
     """
     digest = key_digest(rows, keys)
     if rows.isStreaming:
         return HotKeys(keys, digest, {}, STREAM_PIECES)
     if is_small(rows, TINY_SHARE):
         return HotKeys(keys, digest, {})
-    known, question = _probed.setdefault(rows, {}), (*keys, task_share)
+    tasks = tasks or _shuffle_tasks(rows)
+    known, question = _probed.setdefault(rows, {}), (*keys, task_share, tasks)
     if question not in known:
-        known[question] = _hot_pieces(rows.select(digest.alias("key")), task_share)
+        known[question] = _hot_pieces(rows.select(digest.alias("key")), task_share, tasks)
     return HotKeys(keys, digest, known[question])
 
 
-def _hot_pieces(digests: DataFrame, task_share: float) -> dict[int, int]:
+def _hot_pieces(digests: DataFrame, task_share: float, tasks: int) -> dict[int, int]:
     """One pass over a sample gives both its size and its most frequent keys."""
-    tasks = _shuffle_tasks(digests)
     counts = digests.sample(PROBE_FRACTION, seed=0).rollup("key").count()
     leaders = dict(counts.orderBy(F.desc("count")).take(math.ceil(tasks / task_share) + 1))
     per_task = leaders.pop(None, 0) / tasks

@@ -19,6 +19,7 @@ from tallyward.operators.register import live_accounts
 from tallyward.operators.structuring import structuring_flags
 from tallyward.operators.summary import SUMMARY_COLUMNS, by_volume, summary_of_stored
 from tallyward.operators.validation import check_one_rate_per_currency, require_valid
+from tallyward.scratch import COMPACT_PARQUET
 from tallyward.settings import DEFAULTS, Settings
 from tallyward.sources.exports import KPI_EXPORT, csv_extracts
 from tallyward.sources.store import TableStore, Write
@@ -33,7 +34,7 @@ QUARANTINED = "quarantined_transactions"
 # The fact table's partition column: the first day of the transaction's month.
 MONTH = "txn_month"
 # Short pages let Parquet's page index skip all but the neighbours of an account.
-_FACT_OPTIONS = {"parquet.page.row.count.limit": "1000"}
+_FACT_OPTIONS = {**COMPACT_PARQUET, "parquet.page.row.count.limit": "1000"}
 # A request for any number of accounts reaches the scan as at most this many ranges of ids.
 PUSHED_RANGES = 64
 
