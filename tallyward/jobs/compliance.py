@@ -18,7 +18,7 @@ from tallyward.operators import quarantine, validation
 from tallyward.operators.exposure import jurisdiction_totals
 from tallyward.operators.fact import compile_fact
 from tallyward.operators.frames import named, side_by_side
-from tallyward.scratch import temporary_tables
+from tallyward.scratch import COMPACT_PARQUET, temporary_tables
 from tallyward.settings import DEFAULTS, Settings
 from tallyward.sources import warehouse
 from tallyward.sources.exports import KPI_EXPORT, ExportFolder
@@ -158,7 +158,8 @@ class ComplianceRun:
             self.audit.commit(*writes)
             raise RunHalted(self, self.audit.read(RAW_REPORT))
         screened = quarantine.screen(inputs.ledger, inputs.accounts, inputs.fx_rates, self.settings)
-        return [*writes, Write(SCREENED, screened, partition_by=quarantine.DEFECT)]
+        ledger = Write(SCREENED, screened, partition_by=quarantine.DEFECT, options=COMPACT_PARQUET)
+        return [*writes, ledger]
 
     def _revalidate(self) -> list[Write]:
         screened = self.audit.read(SCREENED)

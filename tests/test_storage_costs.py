@@ -6,6 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyward import scratch
+from tallyward.jobs import inputs
+from tallyward.jobs.compliance import SCREENED, ComplianceRun
 from tallyward.operators.joins import lookup
 from tallyward.plans import warehousing
 from tallyward.plans.books import Books
@@ -78,3 +80,10 @@ def test_fact_rows_are_sorted_in_small_shares_and_stored_compactly(
     assert per_task.total() == ROWS - 1
     assert max(per_task.values()) < ROWS / 4
     assert codecs(files) == {"ZSTD"}
+
+
+def test_a_run_stores_its_screened_ledger_compactly(session, bank_dir, tmp_path):
+    ComplianceRun(inputs.from_parquet(session, bank_dir), str(tmp_path)).execute("screen")
+    files = stored_files(tmp_path, SCREENED)
+    assert sum(file.num_rows for file in files.values()) == ROWS
+    assert codecs(files) == {"ZSTD"}
