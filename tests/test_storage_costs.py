@@ -9,7 +9,7 @@ from tallyward import scratch
 from tallyward.jobs import inputs
 from tallyward.jobs.compliance import SCREENED, ComplianceRun
 from tallyward.operators.joins import lookup
-from tallyward.plans import warehousing
+from tallyward.plans import runs, warehousing
 from tallyward.plans.books import Books
 from tallyward.sources.warehouse import FACT
 from tests import helpers
@@ -72,6 +72,7 @@ def test_more_tasks_give_the_same_rows_in_one_shuffle(session, bank_dir, how, co
         warehousing.jurisdiction_exposure,
         warehousing.warehouse_account_statements,
         warehousing.warehouse_period_report,
+        runs.compliance_run_custom_settings,
     ],
 )
 def test_fact_rows_are_sorted_in_small_shares_and_stored_compactly(
