@@ -73,6 +73,7 @@ def test_more_tasks_give_the_same_rows_in_one_shuffle(session, bank_dir, how, co
         warehousing.warehouse_account_statements,
         warehousing.warehouse_period_report,
         runs.compliance_run_custom_settings,
+        runs.compliance_run_restart,
     ],
 )
 def test_fact_rows_are_sorted_in_small_shares_and_stored_compactly(
