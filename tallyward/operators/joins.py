@@ -106,6 +106,7 @@ def mark_known(
     """Add the boolean ``flag``: whether ``parent`` holds the row's key, however often.
 
     Beyond the broadcast limit, rows are looked up in the usually few keys that ``parent`` lacks.
+    If those are beyond it too, only about the rows that have such a key are shuffled.
     """
     known = parent.select(key).distinct().withColumn(flag, F.lit(True))
     if rows.isStreaming or is_small(known):
@@ -113,7 +114,7 @@ def mark_known(
         return marked.withColumn(flag, F.col(flag).isNotNull())
     _require_same_key_types(rows, known, [key])
     unknown = materialize(join_null_safe(rows.select(key).distinct(), known, [key], "left_anti"))
-    marked = lookup(rows, unknown.withColumn(flag, F.lit(False)), [key], profile=profile)
+    marked = lookup_rare(rows, unknown.withColumn(flag, F.lit(False)), [key], profile=profile)
     return marked.withColumn(flag, F.col(flag).isNull())
 
 
