@@ -130,10 +130,23 @@ def lookup_rare(
 
 
 def matched(
-    rows: DataFrame, parent: DataFrame, key: str, *, spread_by: str = "ledger_seq"
+    rows: DataFrame,
+    parent: DataFrame,
+    key: str,
+    *,
+    spread_by: str = "ledger_seq",
+    profile: DataFrame | None = None,
 ) -> DataFrame:
-    """Keep the rows whose key is in ``parent``."""
-    return lookup(rows, parent.select(key).distinct(), [key], "left_semi", spread_by=spread_by)
+    """Keep the rows whose key is in ``parent``. For ``profile``, see ``lookup``.
+
+    Beyond the broadcast limit, only about the rows that are kept are shuffled.
+    """
+    wanted = parent.select(key).distinct()
+    if is_small(wanted):
+        return lookup(rows, wanted, [key], "left_semi")
+    # Spark may move a semi join ahead of the sieve, but not an inner one.
+    likely, profile = sifted(rows, wanted, [key]), rows if profile is None else profile
+    return lookup(likely, wanted, [key], "inner", spread_by=spread_by, profile=profile)
 
 
 def unmatched(

@@ -87,7 +87,8 @@ class Warehouse:
 
     def transactions_of(self, requests: DataFrame) -> DataFrame:
         """Fact rows of the accounts that ``requests`` names, however often, in ``account_id``."""
-        return matched(self.table(FACT).where(_in_ranges_of(requests)), requests, "account_id")
+        fact = self.table(FACT)
+        return matched(fact.where(_in_ranges_of(requests)), requests, "account_id", profile=fact)
 
     def register_views(self) -> None:
         """Make the tables that exist available, as they are now, by name in this session's SQL.

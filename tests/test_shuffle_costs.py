@@ -8,9 +8,9 @@ from tallyward.operators.fact import fact_from_raw
 from tallyward.operators.quarantine import screen
 from tallyward.operators.structuring import earliest_hits, moments
 from tallyward.plans import dashboards, maintenance, runs, warehousing
-from tallyward.plans.books import Books
+from tallyward.plans.books import Books, new_warehouse
 from tallyward.scratch import materialize
-from tallyward.sources.warehouse import FLAGS
+from tallyward.sources.warehouse import FLAGS, fact_write
 from tests import helpers
 from tests.helpers import RATES, account, assert_same_table, at, session_with, txn, whole_shuffles
 
@@ -99,3 +99,17 @@ def test_exports_rank_only_the_rows_whose_id_may_repeat(session, bank_dir):
 
     ranked = helpers.work_of(session, export, "WindowGroupLimit", "number of output rows")
     assert 0 < max(ranked) < ROWS / 10
+
+
+def test_many_requests_shuffle_only_the_rows_of_their_accounts(session, bank_dir):
+    books, warehouse, found = Books(session, bank_dir), new_warehouse(session), []
+    warehouse.store.commit(fact_write(books.fact))
+    asked = "account_id LIKE '%7'"
+    requests = books.accounts.union(books.accounts).where(asked)
+
+    def answer():
+        found.append(warehouse.transactions_of(requests).toArrow())
+
+    shuffled = helpers.work_of(session, answer, "Exchange", "shuffle records written")
+    assert_same_table(found[0], books.fact.where(asked).toArrow())
+    assert max(shuffled) < 1.1 * len(found[0])
