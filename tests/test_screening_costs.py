@@ -49,6 +49,7 @@ def test_marking_unknown_accounts_leaves_the_other_rows_in_place(session, bank_d
 @pytest.mark.parametrize(
     ("query", "overrides"),
     [
+        (runs.compliance_run_custom_settings, runs.BRANCH_POLICY),
         (runs.compliance_run_restart, {}),
     ],
 )
