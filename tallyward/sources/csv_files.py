load_or_materialize: save files that one task can read

Symptom: Cost jumped once the saved ledger files outgrew one read split: 2 rows were read per ledger row at 30,000 rows, and 15 from 300,000 on.
Evidence: Memos hold line breaks, so both requests stored, numbered and rejoined every line of those files. At 3 million rows that took 64 scans and 109 stages.
Fix: Save the rows in files planned to fit one read task, so Spark's CSV reader takes them directly. Large files from other tools are split as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1937 -> 476 s, shuffle 0.45 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.46 -> 4.64 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 75 -> 0 MB; at 6 GB of input CPU 7233 -> 2263 s, shuffle 2.67 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 110.48 -> 27.81 GB, longest task 32 -> 25 s, peak JVM execution memory of a task 201 -> 0 MB; with hot keys, at 1 GB of input CPU 1662 -> 522 s, shuffle 0.45 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.30 -> 4.63 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 75 -> 0 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,13 +33,15 @@ READ_OPTIONS = _DIALECT | {
     # Left unset, this is the NUL character, which the parser then drops from quoted values.
     "charToEscapeQuoteEscaping": '"',
 }
+# A saved file is planned to fill this share of a reading task, which leaves room for long texts.
+FILE_SHARE = 0.25
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, **options: str) -> None:
     """Write a new folder of CSV files with headers. Null, NaN and empty text are left empty."""
     doubles = [field.name for field in rows.schema if field.dataType == DoubleType()]
     rows = rows.withColumns({name: plain_decimal(nan_to_null(quoted(name))) for name in doubles})
-    rows.write.options(**WRITE_OPTIONS).csv(path)
+    rows.write.options(**WRITE_OPTIONS, **options).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
@@ -56,23 +59,37 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) ->
 def load_or_materialize(
     spark: SparkSession, path: str, schema: StructType, produce: Callable[[], DataFrame]
 ) -> DataFrame:
-    """Read the CSV data at ``path``, first saving what ``produce`` returns if there is none."""
+    """Read the CSV data at ``path``, first saving what ``produce`` returns if there is none.
+
+    The rows are saved in files that one task can read whole. Splitting a file whose records span
+    lines would cost every later request several passes and shuffles.
+    """
     location = Location(spark, path)
     if not location.exists():
-        save_source(produce(), location)
+        rows = produce()
+        save_source(rows, location, maxRecordsPerFile=str(_records_per_file(rows)))
     return read_csv(spark, path, schema)
 
 
-def save_source(rows: DataFrame, location: Location) -> None:
+def save_source(rows: DataFrame, location: Location, **options: str) -> None:
     """Write a source under the headers that it is delivered with.
 
     The files get their final name only when complete, so an interrupted save is never reused.
+    ``options`` go to the CSV writer.
     """
     draft = location.draft()
-    write_csv(rows.withColumnsRenamed(DELIVERED_NAMES), draft.path)
+    write_csv(rows.withColumnsRenamed(DELIVERED_NAMES), draft.path, **options)
     draft.rename_to(location)
 
 
+def _records_per_file(rows: DataFrame) -> int:
+    """How many rows fill ``FILE_SHARE`` of a task, unless the session asks for fewer."""
+    conf = rows.sparkSession._jsparkSession.sessionState().conf()
+    row_bytes = rows._jdf.schema().defaultSize()
+    fitting = math.ceil(FILE_SHARE * conf.filesMaxPartitionBytes() / row_bytes)
+    return min(fitting, conf.maxRecordsPerFile()) if conf.maxRecordsPerFile() > 0 else fitting
+
+
 def _has_large_file(spark: SparkSession, path: str | list[str]) -> bool:
     """Whether some file is too large for one task."""
     task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()

@@ -3,8 +3,39 @@
 from random import Random
 from unittest.mock import patch
 
-from tallyward.sources import csv_lines, csv_records
-from tests.helpers import rows_of, work_of
+import pytest
+
+from tallyward import schemas
+from tallyward.sources import csv_files, csv_lines, csv_records
+from tests.helpers import frame, rows_of, session_with, txn, work_of
+
+SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "40000"}
+
+
+def test_a_saved_source_is_loaded_by_many_tasks_without_a_shuffle(spark, tmp_path):
+    session, path = session_with(spark, SMALL_TASKS), str(tmp_path / "ledger")
+    # Made-up memos that span lines, a row that comes twice, and rows without values.
+    ledger = [txn(n, memo=f'two\r\n"lines", {n}\n') for n in range(1000)] + [txn(0), txn(0), {}]
+    produced = frame(session, "ledger", [*ledger, txn(-1, memo="", amount=float("nan"))])
+    expected = rows_of(frame(session, "ledger", [*ledger, txn(-1, amount=None)]))
+
+    def load_twice():
+        for produce in (lambda: produced.coalesce(1), pytest.fail):
+            loaded = csv_files.load_or_materialize(session, path, schemas.LEDGER, produce)
+            assert rows_of(loaded) == expected
+            assert loaded.rdd.getNumPartitions() > 1
+
+    assert work_of(session, load_twice, "Exchange", "shuffle records written") == []
+
+
+@pytest.mark.parametrize("count", [0, 100])
+def test_a_source_is_saved_whole_with_no_rows_or_very_long_ones(spark, tmp_path, count):
+    session, path = session_with(spark, SMALL_TASKS), str(tmp_path / "ledger")
+    ledger = [txn(n, memo="long " * 400 + "\nmemo") for n in range(count)]
+    produced = frame(session, "ledger", ledger).coalesce(1)
+    loaded = csv_files.load_or_materialize(session, path, schemas.LEDGER, lambda: produced)
+    assert loaded.dtypes == produced.dtypes
+    assert rows_of(loaded) == rows_of(produced)
 
 
 def test_records_that_span_lines_are_not_listed_on_the_driver(spark, tmp_path):
