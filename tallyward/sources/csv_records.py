@@ -46,7 +46,7 @@ class Delivery(NamedTuple):
 def read_delivery(spark: SparkSession, path: str, source: CsvSource, position: str) -> Delivery:
     """Read a file, folder or glob, putting each record's reading order in ``position``."""
     records = read_records(spark, path)
-    headers = materialize(csv_lines.file_headers(records, source))
+    headers = materialize(csv_lines.file_headers(records.where("is_first"), source))
     found, lacking = csv_lines.delivered_columns(records, source, headers)
     declared = [field.name for field in source.fields]
     expected = [schemas.DELIVERED_NAMES.get(name, name) for name in declared]
@@ -66,35 +66,58 @@ def read_delivery(spark: SparkSession, path: str, source: CsvSource, position: s
     return Delivery(
         csv_lines.accepted_rows(parsed).select(columns),
         csv_lines.rejected_lines(parsed, source),
-        csv_lines.check_headers(records, source, headers),
+        csv_lines.check_headers(records, source, _with_record_counts(headers, parsed)),
     )
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Like ``csv_lines.read_lines``, with all lines of a record in one row.
 
-    The result rests on stored tables, so it can be read several times. Only lines that may be part
-    of a longer record are shuffled: its ends show by their quotes, and the rest pass a sieve.
+    The result rests on stored tables, so it can be read several times. One pass sets aside the
+    lines that begin a file or have an odd number of quotes. A filter on ``is_first``, which marks
+    the first record of each file, therefore does not read the other lines.
     """
     scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    lines = number_text_rows(csv_lines.locate_lines(scan), "line_id")
-    spans = materialize(_spans(lines))
+    lines = number_text_rows(csv_lines.locate_lines(scan), "line_id", first="is_first")
+    text = F.col("line_text")
+    is_edge = F.col("is_first") | has_odd_quotes(text)
+    edges = materialize(lines.where(is_edge), **COMPACT_PARQUET)
+    records = _join_lines(edges, lines.where(~is_edge).withColumn("is_first", F.lit(False)))
+    trimmed = F.when(text.endswith("\r"), F.regexp_replace(text, r"\r\z", ""))
+    return records.withColumn("line_text", trimmed.otherwise(F.make_valid_utf8(text)))
+
+
+def _with_record_counts(headers: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Headers that were read on their own, with the ``record_count`` of their whole files."""
+    counts = parsed.groupBy("file_name").count()
+    counted = headers.join(counts, "file_name", "left")
+    return counted.withColumn("record_count", or_zero("count")).drop("count")
+
+
+def _join_lines(edges: DataFrame, others: DataFrame) -> DataFrame:
+    """The records of both sets of lines, of which only ``edges`` can have an odd number of quotes.
+
+    Only lines that may be part of a longer record are shuffled: its ends are among ``edges``, and
+    any lines between them are picked from ``others`` by a sieve.
+    """
+    if edges.where(has_odd_quotes(F.col("line_text"))).isEmpty():
+        return others.unionByName(edges)
+    spans = materialize(_spans(edges))
     members = spans.withColumn("line_id", F.explode(F.sequence("first_id", "last_id")))
     inner = members.where(~F.col("line_id").isin(F.col("first_id"), F.col("last_id")))
-    sieved = with_maybe(lines, inner, ["line_id"])
-    may_span = F.col("maybe") | has_odd_quotes(F.col("line_text"))
+    if not inner.isEmpty():
+        sieved, maybe = with_maybe(others, inner, ["line_id"]), F.col("maybe")
+        edges = edges.unionByName(sieved.where(maybe).drop("maybe"))
+        others = sieved.where(~maybe).drop("maybe")
     # Line numbers are stored so compactly that Spark would broadcast millions of them.
-    placed = sieved.where(may_span).join(members.hint("merge"), "line_id", "left")
+    placed = edges.join(members.hint("merge"), "line_id", "left")
     parts = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"]
     joined = (
         placed.groupBy("file_name", F.coalesce("first_id", "line_id").alias("first_id"))
-        .agg(F.array_join(parts, "\n").alias("line_text"))
+        .agg(*named(line_text=F.array_join(parts, "\n"), is_first=F.bool_or("is_first")))
         .withColumnRenamed("first_id", "line_id")
     )
-    records = sieved.where(~may_span).drop("maybe").unionByName(materialize(joined))
-    text = F.col("line_text")
-    trimmed = F.when(text.endswith("\r"), F.regexp_replace(text, r"\r\z", ""))
-    return records.withColumn("line_text", trimmed.otherwise(F.make_valid_utf8(text)))
+    return others.unionByName(materialize(joined))
 
 
 def _spans(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ stands first in the delivery. The numbers are unique and have gaps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.logic import quoted
@@ -30,20 +30,23 @@ def with_chunk(scan: DataFrame) -> DataFrame:
     return scan.select("*", *chunk)
 
 
-def number_text_rows(scan: DataFrame, name: str) -> DataFrame:
+def number_text_rows(scan: DataFrame, name: str, *, first: str | None = None) -> DataFrame:
     """Put the reading order of the unshuffled rows of ``with_chunk`` in a new first column.
 
     Such a row's place is only known relative to the chunk that a task read. The scan is stored, so
-    that the numbers hold even if the files would be cut differently next time.
+    that the numbers hold even if the files would be cut differently next time. If named, the
+    column ``first`` tells whether a row is the first of its file.
     """
     placed = scan.withColumn("_row", F.monotonically_increasing_id())
-    return _number(materialize(placed, **COMPACT_PARQUET), name)
+    opens_chunk = F.col("_last_row") - F.col("_row") + 1 == F.col("_size")
+    marks = [(opens_chunk & (F.col("_chunk") == 0)).alias(first)] if first else []
+    return _number(materialize(placed, **COMPACT_PARQUET), name, *marks)
 
 
-def _number(placed: DataFrame, name: str) -> DataFrame:
+def _number(placed: DataFrame, name: str, *marks: Column) -> DataFrame:
     sizes = placed.groupBy(*_CHUNK).agg(*named(_size=F.count("*"), _last_row=F.max("_row")))
     chunks = materialize(sizes.withColumn("_delivery", F.lit(0)))
     ends = running(chunks, ["_delivery"], _CHUNK, _end=total_so_far("_size"))
     number = F.col("_end") - (F.col("_last_row") - F.col("_row"))
     data = [quoted(column) for column in placed.drop(*_CHUNK, "_row").columns]
-    return lookup(placed, ends, _CHUNK, spread_by="_row").select(number.alias(name), *data)
+    return lookup(placed, ends, _CHUNK, spread_by="_row").select(number.alias(name), *data, *marks)

@@ -10,6 +10,7 @@ from tallyward.sources import csv_files, csv_lines, csv_records
 from tests.helpers import frame, rows_of, session_with, txn, work_of
 
 SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "40000"}
+HEADER = "transaction_id,account_id,amount,currency,timestamp,memo"
 
 
 def test_a_saved_source_is_loaded_by_many_tasks_without_a_shuffle(spark, tmp_path):
@@ -62,3 +63,50 @@ def test_a_delivery_is_stored_once_as_lines_and_once_as_rows(spark, tmp_path):
     assert rows_of(delivery.headers, "record_count") == [(1000,)]
     stored = sum(part.stat().st_size for part in shared.rglob("*.parquet"))
     assert stored < 1.4 * path.stat().st_size
+
+
+@pytest.mark.parametrize(("memo", "passes"), [("one", 4), ("one\ntwo", 4), ("one\ntwo\nthree", 5)])
+def test_headers_and_record_ends_are_found_in_one_pass(spark, tmp_path, memo, passes):
+    records = [f"T{n},A,1,USD,2025-01-01," for n in range(2000)]
+    records[7] += f'"{memo}"'
+    (tmp_path / "ledger.csv").write_text("\n".join([HEADER, *records]))
+
+    def read():
+        found = csv_records.read_delivery(spark, str(tmp_path), csv_lines.LEDGER_CSV, "ledger_seq")
+        assert rows_of(found.headers, "record_count") == [(len(records),)]
+
+    scanned = work_of(spark, read, "Scan parquet ", "number of output rows")
+    assert sum(scanned) // len(records) == passes
+
+
+def test_odd_files_keep_their_headers_counts_and_order(spark, tmp_path):
+    # Made up for the test: blank, broken and two-line headers, repeats, and an open quote.
+    row = "T1,A,1,USD,2025-01-01,"
+    files = {
+        "a": "",
+        "b": HEADER,
+        "c": f"\n{HEADER}\n{row}\n",
+        "d": f'{HEADER},"my\ndesk"\r\n{row},7\r\n\r\n,,,,,"x\n\n{HEADER}\ny",\r\n',
+        "e": f'\ufeff{HEADER}\n{row}\n{row}\n{row}"open\n',
+        "f": f'"{HEADER}\n{row}\n',
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "50"})
+    found = csv_records.read_delivery(session, str(tmp_path), csv_lines.LEDGER_CSV, "ledger_seq")
+
+    headers = rows_of(found.headers, "file_name", "passed", "record_count")
+    assert [(name[-1], *rest) for name, *rest in headers] == [
+        ("b", True, 0),
+        ("c", False, 2),
+        ("d", True, 2),
+        ("e", True, 3),
+        ("f", False, 1),
+    ]
+    assert rows_of(found.rows, "ledger_seq", "memo", "`my\ndesk`") == [
+        (7, None, "7"),
+        (9, f"x\n\n{HEADER}\ny", None),
+        (14, None, None),
+        (15, None, None),
+    ]
+    assert rows_of(found.rejected, "line_id") == [(3,), (4,), (16,), (18,)]
