@@ -18,6 +18,7 @@ from tallyward.jobs.ledger_batches import (
     Feed,
     LedgerBatch,
     LedgerTarget,
+    StagedBatch,
     feed_account_summary,
     feed_fact,
     feed_gate,
@@ -25,11 +26,11 @@ from tallyward.jobs.ledger_batches import (
     updated_summary,
 )
 from tallyward.operators import quarantine, validation
-from tallyward.operators.exposure import jurisdiction_totals
-from tallyward.operators.fact import convert
+from tallyward.operators.exposure import account_exposure, over_all_accounts
+from tallyward.operators.fact import convert, flagged_transactions
 from tallyward.operators.frames import content_digest, named, union_all
 from tallyward.operators.quarantine import DEFECT, DUPLICATE
-from tallyward.scratch import materialize, temporary_tables
+from tallyward.scratch import COMPACT_PARQUET, materialize, temporary_tables
 from tallyward.sources import warehouse
 from tallyward.sources.exports import KPI_EXPORT, ExportFolder
 from tallyward.sources.store import TableStore, Write
@@ -37,6 +38,10 @@ from tallyward.sources.warehouse import QUARANTINED, Warehouse
 
 LOAD_AUDIT = "load_audit"
 RELEASE_LOG = "quarantine_releases"
+# All that the exports need of the fact table, and the step that names the version they reflect.
+FLAGGED_FACTS = "flagged_facts"
+ACCOUNT_EXPOSURE = "account_exposure"
+_EXTRACTED = "extracted/"
 
 # Reasons that an update of the register or the rates can cure.
 CURABLE = (quarantine.ORPHAN, quarantine.UNKNOWN_CURRENCY)
@@ -74,7 +79,7 @@ def load_ledger_batch(
 
     with temporary_tables():
         screened = _screen_against_stored(quarantine.once_each(ledger), target)
-        LedgerBatch(screened, target).commit([*feeds, feed_fact, feed_audit], step)
+        StagedBatch(screened, target).commit([*feeds, feed_fact, feed_audit], step)
 
 
 def refresh_warehouse(
@@ -93,13 +98,15 @@ def refresh_warehouse(
     load_ledger_batch(ledger, batch_start, target, feeds)
     step = f"exports/{batch_start}"
     if not store.is_done(step):
+        _extract_new_facts(store)
         published = Warehouse(store.spark, store.root, store.catalog).snapshot()
         with temporary_tables():
-            totals = materialize(jurisdiction_totals(published.table(warehouse.FACT)))
+            totals = materialize(over_all_accounts(store.read(ACCOUNT_EXPOSURE)))
             extracts = published.extracts(totals)
-            extracts[KPI_EXPORT] = materialize(extracts[KPI_EXPORT])
+            kpis = store.stage(Write(KPI_EXPORT, extracts[KPI_EXPORT]))
+            extracts |= {"flagged_transactions": store.read(FLAGGED_FACTS), KPI_EXPORT: kpis.rows}
             ExportFolder(store.spark, export_dir or f"{store.root}/exports").replace(extracts)
-            store.commit(Write(KPI_EXPORT, extracts[KPI_EXPORT]), step=step)
+            store.commit(kpis, step=step)
     return store.read(KPI_EXPORT)
 
 
@@ -167,6 +174,25 @@ def _screen_against_stored(ledger: DataFrame, target: LedgerTarget) -> DataFrame
     return materialize(screened)
 
 
+def _extract_new_facts(store: TableStore) -> None:
+    """Bring the tables behind the exports up to date from the fact rows that they lack.
+
+    If earlier fact rows have changed too, as in a backfill, both tables are built anew.
+    """
+    done = [step.removeprefix(_EXTRACTED) for step in store.steps() if step.startswith(_EXTRACTED)]
+    fact = store.read_appended(warehouse.FACT, since=max(map(int, done), default=0))
+    if fact is None:
+        fact, earlier, mode = store.read(warehouse.FACT), None, "replace"
+    else:
+        earlier, mode = store.read(ACCOUNT_EXPOSURE), "append"
+    flagged = flagged_transactions(fact).drop(warehouse.MONTH)
+    store.commit(
+        Write(FLAGGED_FACTS, flagged, mode, options=COMPACT_PARQUET),
+        Write(ACCOUNT_EXPOSURE, account_exposure(fact, earlier)),
+        step=f"{_EXTRACTED}{store.version()}",
+    )
+
+
 def _audit_row(batch: LedgerBatch, batch_start: date) -> DataFrame:
     """What became of the batch's rows, and the fact table's totals with them."""
     target, defect = batch.target, F.col(DEFECT)

@@ -15,16 +15,22 @@ from tallyward.operators.fact import is_flagged
 from tallyward.operators.frames import named
 from tallyward.settings import DEFAULTS, Settings
 
+# The figures of ``jurisdiction_totals`` that add up across batches of fact rows.
+_ADDED_TOTALS = ("row_count", "cents", "large_transaction_count", "flagged_count")
+
 
 def jurisdiction_exposure(fact: DataFrame) -> DataFrame:
     """Active accounts, USD volume and large transactions per jurisdiction, largest first."""
     return exposure_report(jurisdiction_totals(fact))
 
 
-def jurisdiction_totals(fact: DataFrame) -> DataFrame:
+def jurisdiction_totals(fact: DataFrame, *, per_account: bool = False) -> DataFrame:
     """In one pass, all that the exposure report and the key figures need of the fact table."""
-    return fact.groupBy("jurisdiction").agg(
-        F.count_distinct("account_id").alias("account_count"),
+    keys, account_count = ["jurisdiction"], F.count_distinct("account_id")
+    if per_account:
+        keys, account_count = [*keys, "account_id"], F.col("account_id").isNotNull().cast("long")
+    return fact.groupBy(*keys).agg(
+        account_count.alias("account_count"),
         F.count("*").alias("row_count"),
         F.sum(to_cents("amount_usd", "account_id")).alias("cents"),
         F.count_if("is_large_transaction").alias("large_transaction_count"),
@@ -32,6 +38,22 @@ def jurisdiction_totals(fact: DataFrame) -> DataFrame:
     )
 
 
+def account_exposure(fact: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """``jurisdiction_totals`` per account, added to what this gave for ``earlier`` fact rows."""
+    totals = jurisdiction_totals(fact, per_account=True)
+    if earlier is None:
+        return totals
+    sums = [F.sum(name).alias(name) for name in _ADDED_TOTALS]
+    by_account = totals.unionByName(earlier).groupBy("jurisdiction", "account_id")
+    return by_account.agg(F.max("account_count").alias("account_count"), *sums)
+
+
+def over_all_accounts(exposure: DataFrame) -> DataFrame:
+    """``jurisdiction_totals``, from ``account_exposure``."""
+    sums = [F.sum(name).alias(name) for name in ("account_count", *_ADDED_TOTALS)]
+    return exposure.groupBy("jurisdiction").agg(*sums)
+
+
 def exposure_report(totals: DataFrame) -> DataFrame:
     """``jurisdiction_exposure``, from ``jurisdiction_totals``."""
     volume = from_cents("cents").alias("total_volume_usd")

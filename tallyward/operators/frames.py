@@ -49,6 +49,15 @@ def report_lines(rows: DataFrame, lines: Sequence[Mapping[str, Column]]) -> Data
     return rows.agg(F.array(*structs).alias("lines")).select(F.inline("lines"))
 
 
+def as_constant(report: DataFrame) -> DataFrame:
+    """Evaluate a report once and for all. Only for reports with a fixed, small number of rows."""
+    lines = [
+        F.struct(*[F.lit(row[name]).cast(kind).alias(name) for name, kind in report.dtypes])
+        for row in report.collect()
+    ]
+    return report.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*lines)))
+
+
 def with_overall(report: DataFrame, **aggregates: Column) -> DataFrame:
     """Repeat aggregates of a whole report on each of its rows.
 

@@ -20,17 +20,17 @@ class GateClosed(ValueError):
 
 
 def validate(
-    ledger: DataFrame, accounts: DataFrame, fx_rates: DataFrame, settings: Settings = DEFAULTS
+    ledger: DataFrame,
+    accounts: DataFrame,
+    fx_rates: DataFrame,
+    settings: Settings = DEFAULTS,
+    dimension_report: DataFrame | None = None,
 ) -> DataFrame:
-    """Run all ten checks. They are independent: a row can fail several."""
-    register = (
-        Checks(accounts, "accounts")
-        .required_columns(1, REQUIRED_ACCOUNT_COLUMNS)
-        .unique(4, "account_id")
-        .one_of(9, "risk_rating", settings.valid_risk_ratings)
-        .null_rate(10, "kyc_status", settings.max_null_rate)
-    )
-    rates = Checks(fx_rates, "fx_rates").required_columns(3, REQUIRED_RATE_COLUMNS)
+    """Run all ten checks. They are independent: a row can fail several.
+
+    Several ledgers can share one result of ``validate_dimensions``, given as ``dimension_report``.
+    """
+    register, rates = _dimension_checks(accounts, fx_rates, settings)
     transactions = (
         Checks(ledger, "transactions")
         .required_columns(2, REQUIRED_LEDGER_COLUMNS)
@@ -39,9 +39,18 @@ def validate(
         .references(7, "currency", rates, NO_RATE_DETAIL)
         .at_least(8, "amount", settings.min_amount)
     )
+    if dimension_report is not None:
+        return dimension_report.unionByName(transactions.run())
     return union_all(checks.run() for checks in (register, transactions, rates))
 
 
+def validate_dimensions(
+    accounts: DataFrame, fx_rates: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The five of the ten checks that do not depend on the ledger."""
+    return union_all(checks.run() for checks in _dimension_checks(accounts, fx_rates, settings))
+
+
 def check_one_rate_per_currency(fx_rates: DataFrame) -> DataFrame:
     """A precondition of compiling, beyond the ten checks: a second rate would double rows."""
     return Checks(fx_rates, "fx_rates").unique(11, "currency").run()
@@ -101,3 +110,16 @@ def before_and_after(raw_report: DataFrame, clean_report: DataFrame) -> DataFram
         "may_proceed",
     )
     return before.join(after, "check_no")
+
+
+def _dimension_checks(
+    accounts: DataFrame, fx_rates: DataFrame, settings: Settings
+) -> tuple[Checks, Checks]:
+    register = (
+        Checks(accounts, "accounts")
+        .required_columns(1, REQUIRED_ACCOUNT_COLUMNS)
+        .unique(4, "account_id")
+        .one_of(9, "risk_rating", settings.valid_risk_ratings)
+        .null_rate(10, "kyc_status", settings.max_null_rate)
+    )
+    return register, Checks(fx_rates, "fx_rates").required_columns(3, REQUIRED_RATE_COLUMNS)

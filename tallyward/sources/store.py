@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import lru_cache
 from typing import Literal
 
@@ -43,6 +43,7 @@ class Write:
         partition_by: a column with one folder per value, which filters on it can skip.
         retires: values of ``partition_by`` whose earlier rows leave the table in any mode.
         options: for the Parquet writer.
+        staged: the folders that already hold ``rows``; see ``TableStore.stage``.
     """
 
     table: str
@@ -52,6 +53,7 @@ class Write:
     partition_by: str | None = None
     retires: Sequence[str] = ()
     options: Mapping[str, str] = field(default_factory=dict)
+    staged: Sequence[str] | None = None
 
 
 @dataclass
@@ -142,21 +144,30 @@ class TableStore:
         entry = self._manifest().tables.get(table)
         if entry is None:
             return None
-        schema, paths = StructType.fromJson(entry.schema), self._paths(table, entry)
-        reader = self.spark.read.format(entry.file_format).schema(schema)
-        if not paths:
-            return reader.load()
-        rows = reader.option("basePath", f"{self.root}/{table}").load(paths)
-        if near is not None:
-            rows = sifted(rows, near, near.columns)
-        if entry.keys and len(paths) > 1:
-            rows = first_rows(rows, entry.keys, [F.desc(_VERSION)])
-        return rows.drop(_VERSION)
+        return self._read(table, entry, near)
+
+    def read_appended(self, table: str, since: int) -> DataFrame | None:
+        """The rows appended after the ``version`` ``since``. None if more than that has changed."""
+        earlier = TableStore(self.spark, self.root, self.catalog, since)
+        before, now = earlier._manifest().tables.get(table), self._manifest().tables[table]
+        if before is None or before.schema != now.schema or now.keys:
+            return None
+        kept, added = now.folders[: len(before.folders)], now.folders[len(before.folders) :]
+        return self._read(table, replace(now, folders=added)) if kept == before.folders else None
+
+    def stage(self, write: Write) -> Write:
+        """Write the rows ahead of the next commit, so that its other writes can read them back.
+
+        The result takes the place of ``write`` in that commit, before which no reader sees it.
+        """
+        folders = self._write(write, _next_version(self._manifest()))
+        entry = _Table("parquet", write.rows.schema.jsonValue(), [], folders)
+        return replace(write, rows=self._read(write.table, entry), staged=folders)
 
     def commit(self, *writes: Write, step: str | None = None) -> None:
         """Run the writes side by side, then make them all visible and record ``step`` as done."""
         manifest = self._manifest()
-        version = f"{_VERSION}={manifest.number + 1:010d}-{uuid.uuid4().hex[:12]}"
+        version = _next_version(manifest)
         written = in_parallel(self.spark, lambda write: self._write(write, version), writes)
         for write, folders in zip(writes, written):
             kept = _folders_kept(manifest.tables.get(write.table), write, folders)
@@ -174,8 +185,22 @@ class TableStore:
         manifest.tables |= {table: offered[table] for table in tables}
         self._save(manifest, step)
 
+    def _read(self, table: str, entry: _Table, near: DataFrame | None = None) -> DataFrame:
+        schema, paths = StructType.fromJson(entry.schema), self._paths(table, entry)
+        reader = self.spark.read.format(entry.file_format).schema(schema)
+        if not paths:
+            return reader.load()
+        rows = reader.option("basePath", f"{self.root}/{table}").load(paths)
+        if near is not None:
+            rows = sifted(rows, near, near.columns)
+        if entry.keys and len(paths) > 1:
+            rows = first_rows(rows, entry.keys, [F.desc(_VERSION)])
+        return rows.drop(_VERSION)
+
     def _write(self, write: Write, version: str) -> list[str]:
         """Write the rows and return their folders, relative to the table's."""
+        if write.staged is not None:
+            return list(write.staged)
         path = f"{self.root}/{write.table}/{version}"
         write.rows.write.options(**write.options).parquet(path, partitionBy=write.partition_by)
         if not write.partition_by:
@@ -203,6 +228,10 @@ class TableStore:
         self._manifest_file(manifest.number).write_text(json.dumps(asdict(manifest)))
 
 
+def _next_version(manifest: _Manifest) -> str:
+    return f"{_VERSION}={manifest.number + 1:010d}-{uuid.uuid4().hex[:12]}"
+
+
 def _folders_kept(before: _Table | None, write: Write, written: Sequence[str]) -> list[str]:
     """The table's earlier folders that remain part of it after ``write``."""
     if before is None or write.mode == "replace":

@@ -1,8 +1,10 @@
 """How often the jobs shuffle a whole ledger."""
 
+from datetime import date
+
 import pytest
 
-from tallyward.jobs import ledger_batches
+from tallyward.jobs import incremental, ledger_batches
 from tallyward.models.anomalies import anomaly_scores
 from tallyward.operators.fact import fact_from_raw
 from tallyward.operators.quarantine import screen
@@ -10,7 +12,7 @@ from tallyward.operators.structuring import earliest_hits, moments
 from tallyward.plans import dashboards, maintenance, runs, warehousing
 from tallyward.plans.books import Books, new_warehouse
 from tallyward.scratch import materialize
-from tallyward.sources.warehouse import FLAGS, fact_write
+from tallyward.sources.warehouse import FLAGS, SUMMARY, fact_write
 from tests import helpers
 from tests.helpers import RATES, account, assert_same_table, at, session_with, txn, whole_shuffles
 
@@ -85,6 +87,19 @@ def test_a_batch_is_shuffled_once_on_its_way_to_the_fact_table(session, bank_dir
     assert whole_shuffles(session, lambda: batch.commit(feeds, "first"), ROWS) == 1
 
 
+def test_a_load_joins_the_register_once_for_the_fact_table_and_the_summary(session, bank_dir):
+    books, feeds = Books(session, bank_dir), [ledger_batches.feed_account_summary]
+    target = books.new_target()
+
+    def load():
+        incremental.load_ledger_batch(books.ledger, date(2025, 1, 1), target, feeds)
+
+    # The positions, the ids and the clean rows.
+    assert whole_shuffles(session, load, ROWS) == 3
+    expected = books.summary.toArrow()
+    assert_same_table(target.store.read(SUMMARY).select(expected.column_names).toArrow(), expected)
+
+
 def test_a_run_shuffles_the_ids_three_times_and_rows_and_candidates_once(session, bank_dir):
     assert shuffles_of(runs.compliance_run, session, bank_dir) == 5
 
